@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetledger.functions.expressions import all_present, batch_of, derive, one_of, summarize
-from fleetledger.operators.ordered import OrderedGroups, sum_so_far
+from fleetledger.operators.ordered import ordered_groups, sum_so_far
 from fleetledger.operators.ranges import explode_range
 
 REQUEST = ["invoice_number", "vin", "region"]
@@ -24,8 +24,8 @@ def region_lists(backlog: DataFrame, runs: Sequence[str] | None = None, size: in
     rows = backlog.where("run_id IS NOT NULL")
     if runs is not None:
         rows = rows.where(one_of("run_id", runs))
-    queues = OrderedGroups(rows, ["run_id"], REQUEST)
-    requests = queues.scan(queues.count_copies(rows), last_number=sum_so_far("copies"))
+    queues = ordered_groups(rows, ["run_id"], REQUEST, count_copies=True)
+    requests = queues.scan(last_number=sum_so_far("copies")).rows()
     spans = requests.selectExpr("run_id", *REQUEST, "last_number - copies + 1 AS first_number", "last_number")
 
     # The copies of a request have consecutive numbers and may reach into further batches.

@@ -7,10 +7,10 @@ headers is then one row to one row, whatever the size of an invoice.
 from pyspark.sql import DataFrame
 
 from fleetledger.functions.amounts import as_total, total
-from fleetledger.functions.expressions import all_present, derive, one_of, summarize
+from fleetledger.functions.expressions import all_present, derive, one_of
 from fleetledger.functions.text import ascii_upper, joined
 from fleetledger.invoices.checks import LONGEST_LINE_VALUES
-from fleetledger.operators.ordered import OrderedGroups, first_so_far, last_before, position, sum_so_far
+from fleetledger.operators.ordered import OrderedGroups, first_so_far, last_before, ordered_groups, position, sum_so_far
 from fleetledger.operators.skew import salted_join
 from fleetledger.sources.schemas import BUCKET_CODES, BUCKETS, LINE_BUSINESS_COLUMNS
 
@@ -43,14 +43,14 @@ def distinct_rows(lines: DataFrame) -> DataFrame:
 def sequence_rows(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The headers' distinct current rows with their place `seq` in line order and `starts_line`."""
     staged = lines.where(all_present(*STAGING_KEY))
-    invoices = OrderedGroups(staged, STAGING_KEY, LINE_ORDER)
-    rows = invoices.scan(invoices.count_copies(staged), seq=position(), previous_line=last_before("line_number"))
+    invoices = ordered_groups(staged, STAGING_KEY, LINE_ORDER, count_copies=True)
+    rows = invoices.scan(seq=position(), previous_line=last_before("line_number")).rows()
     marked = derive(rows, starts_line=_STARTS_LINE)
     current = salted_join(marked, headers.select(*STAGING_KEY), STAGING_KEY, "left_semi", like=staged)
     return current.selectExpr(*LINE_BUSINESS_COLUMNS, "seq", "starts_line")
 
 
-def check_rows(lines: DataFrame, key: list[str], count_repeats: bool) -> DataFrame:
+def check_rows(lines: DataFrame, key: list[str], count_repeats: bool) -> OrderedGroups:
     """Judge every distinct row against the rows before it.
 
     The first row with both an organization and a company code sets the invoice's company. A row
@@ -58,25 +58,20 @@ def check_rows(lines: DataFrame, key: list[str], count_repeats: bool) -> DataFra
     that are matched to a PO and those that are not form two separate sequences, and a row is a
     `po_change` if it names another PO than its predecessor there.
     """
-    staged = lines.where(all_present(*key))
-    invoices = OrderedGroups(staged, key, LINE_ORDER)
-    rows = invoices.scan(
-        invoices.count_copies(staged),
+    invoices = ordered_groups(lines.where(all_present(*key)), key, LINE_ORDER, count_copies=True).scan(
         seq=position(),
         previous_line=last_before("line_number"),
         company=first_so_far(f"CASE WHEN {all_present('org_id', 'segment1')} THEN struct(org_id, segment1) END"),
     )
     in_company = "org_id = company.org_id AND segment1 = company.segment1"
-    rows = derive(
-        rows,
+    invoices = invoices.derive(
         weight="copies" if count_repeats else "1",
         starts_line=_STARTS_LINE,
         matched="po_distribution_id IS NOT NULL",
         mismatch=f"({in_company}) IS NOT TRUE",
         active=f"({in_company} AND line_type <> 'TAX') IS TRUE",
     )
-    rows = invoices.scan(
-        rows,
+    invoices = invoices.scan(
         mismatches_so_far=sum_so_far("IF(mismatch, weight, 0)"),
         previous_unmatched=last_before("CASE WHEN active AND NOT matched THEN struct(conv_po_num) END"),
         previous_matched=last_before("CASE WHEN active AND matched THEN struct(po_header_id) END"),
@@ -84,8 +79,7 @@ def check_rows(lines: DataFrame, key: list[str], count_repeats: bool) -> DataFra
     other_po = """IF(matched, po_header_id <> previous_matched.po_header_id,
                               conv_po_num <> previous_unmatched.conv_po_num)"""
     amount = as_total("amount * CAST(weight AS decimal(15,0))") if count_repeats else "amount"
-    return derive(
-        rows,
+    return invoices.derive(
         po_change=f"(active AND {other_po}) IS TRUE",
         unmapped=f"active AND NOT {one_of('tag', BUCKET_CODES)}",
         cost=f"coalesce({amount}, 0) + IF(starts_line, coalesce(discount, 0), 0)",
@@ -98,9 +92,7 @@ def summarize_lines(lines: DataFrame, all_staged: bool = False) -> DataFrame:
     With `all_staged` there is one row per invoice instead, over all its runs and with repeats counted.
     """
     key = ["invoice_id"] if all_staged else STAGING_KEY
-    return summarize(
-        check_rows(lines, key, count_repeats=all_staged),
-        key,
+    return check_rows(lines, key, count_repeats=all_staged).summarize(
         row_count="sum(weight)",
         company="max(company)",
         mismatches="max(mismatches_so_far)",

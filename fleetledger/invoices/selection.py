@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.expressions import all_present, batch_of, derive, literal, one_of
 from fleetledger.invoices.releases import FINAL_STATUSES, Release
-from fleetledger.operators.ordered import OrderedGroups, position
+from fleetledger.operators.ordered import ordered_groups, position
 
 PAGE_SIZE = 100
 IS_FINAL = one_of("sent_status", FINAL_STATUSES)
@@ -53,20 +53,19 @@ def select_invoices(invoices: DataFrame, release: Release, scope: Scope = EVERYT
     selected = invoices.where(is_selected(release, scope))
     if not scope.offset and scope.limit is None:
         return selected
-    numbered = OrderedGroups(selected, ["header_region"], ["invoice_id"]).scan(selected, row_no=position())
+    numbered = ordered_groups(selected, ["header_region"], ["invoice_id"]).scan(row_no=position()).rows()
     page = numbered.where(f"row_no > {scope.offset}")
     if scope.limit is not None:
         page = page.where(f"row_no <= {scope.offset + scope.limit}")
-    return page.selectExpr(*invoices.columns)
+    return page.drop("row_no")
 
 
 def assign_pages(headers: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each selectable header's number, page and page offset within its region."""
     page_no = batch_of("row_no", page_size)
     staged = headers.where(all_present("region", "run_id")).select("invoice_id", "region")
-    numbered = OrderedGroups(staged, ["region"], ["invoice_id"]).scan(staged, row_no=position())
-    paged = derive(numbered, page_no=page_no, page_offset=f"({page_no} - 1) * {page_size}")
-    return paged.selectExpr("invoice_id", "region", "row_no", "page_no", "page_offset")
+    numbered = ordered_groups(staged, ["region"], ["invoice_id"]).scan(row_no=position()).rows()
+    return derive(numbered, page_no=page_no, page_offset=f"({page_no} - 1) * {page_size}")
 
 
 def count_invoices(

@@ -6,16 +6,15 @@ ones comes from a table with one row per slice. Without a large group the plan i
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fleetledger.functions.expressions import derive, nulls_last_key, summarize
-from fleetledger.operators.skew import SAMPLE_SEED, SAMPLES_PER_PART, find_hot_keys
+from fleetledger.operators.skew import SAMPLE_SEED, SAMPLES_PER_PART, HotKeys, find_hot_keys
 
 
 @dataclass(frozen=True)
@@ -67,82 +66,106 @@ def last_before(value: str) -> Running:
     return Running("last", value, with_current_row=False)
 
 
+@dataclass(frozen=True)
 class OrderedGroups:
-    """Groups of rows with equal `by` columns, ordered by the `order` columns ascending, nulls last.
-
-    `like` is sampled to place the cuts; any frame with a similar spread of these columns will do,
-    since cuts affect only the balance of tasks. Rows that tie in `order` stay in one slice, so the
-    order should tell rows apart: reduce repeated rows with `count_copies` first.
-    """
+    """Rows in ordered groups: those of groups that stay `whole`, and those of hot groups, `sliced`."""
+
+    by: list[str]
+    order: list[str]
+    whole: DataFrame
+    sliced: DataFrame | None
+
+    def scan(self, **running: Running) -> "OrderedGroups":
+        """Add the named running values. Consecutive scans share one shuffle and sort."""
+        sliced = None if self.sliced is None else self._scan_slices(running)
+        return replace(self, whole=self._windowed(self.whole, self.by, running), sliced=sliced)
+
+    def derive(self, **expressions: str) -> "OrderedGroups":
+        """Add columns that depend on their own row only."""
+        sliced = None if self.sliced is None else derive(self.sliced, **expressions)
+        return replace(self, whole=derive(self.whole, **expressions), sliced=sliced)
+
+    def rows(self) -> DataFrame:
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop("_slice"))
+
+    def summarize(self, **aggregates: str) -> DataFrame:
+        """One row per group. Whole groups are not shuffled again for it."""
+        groups = summarize(self.whole, self.by, **aggregates)
+        return groups if self.sliced is None else groups.union(summarize(self.sliced, self.by, **aggregates))
+
+    def _windowed(self, rows: DataFrame, partition: list[str], running: dict[str, Running]) -> DataFrame:
+        order = ", ".join(f"{column} NULLS LAST" for column in self.order)
+        window = f"PARTITION BY {', '.join(partition)} ORDER BY {order}"
+        return derive(rows, **{name: value.over(window) for name, value in running.items()})
+
+    def _scan_slices(self, running: dict[str, Running]) -> DataFrame:
+        slice_key = [*self.by, "_slice"]
+        keyed = derive(self.sliced, _sort_key=nulls_last_key(self.order))
+        slices = summarize(keyed, slice_key, **{name: value.of_slice("_sort_key") for name, value in running.items()})
+
+        # The values at the start of each slice. There are about twice MAX_PARTS slices at most.
+        window = f"PARTITION BY {', '.join(self.by)} ORDER BY _slice"
+        before = {name: Running(value.function, name, with_current_row=False) for name, value in running.items()}
+        earlier = slices.selectExpr(
+            *(f"{column} AS _of_{column}" for column in slice_key),
+            *(f"{value.over(window)} AS _earlier_{name}" for name, value in before.items()),
+        )
 
-    def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]):
-        self.by = list(by)
-        self.order = list(order)
-        self._hot = find_hot_keys(like, by)
-        self._slice = f"_slice_{uuid4().hex[:8]}"
-        self._slice_number = self._plan_slices(like) if self._hot else None
-
-    def count_copies(self, rows: DataFrame) -> DataFrame:
-        """The distinct `by` and `order` values with their number of `copies`, laid out for `scan`."""
-        columns = self.by + self.order
-        rows = rows.selectExpr(*columns, "1L AS copies")
-        if not self._hot:
-            return summarize(rows.repartition(*self.by), columns, copies="sum(copies)")
-
-        # Only a hot group can hold a flood of copies, so only hot groups are reduced before the shuffle.
-        hot = summarize(rows.where(self._hot.condition), columns, copies="sum(copies)")
-        rest = rows.where(f"NOT {self._hot.condition}")
-        sliced = hot.withColumn(self._slice, self._slice_number).unionByName(rest, allowMissingColumns=True)
-        return summarize(sliced.repartition(*self.by, self._slice), [*columns, self._slice], copies="sum(copies)")
-
-    def scan(self, rows: DataFrame, /, **running: Running) -> DataFrame:
-        """Add the named running values.
-
-        The result may keep a helper column, through which further scans share the same shuffle
-        and sort. Select the columns you need at the end.
-        """
-        order_by = "ORDER BY " + ", ".join(f"{column} NULLS LAST" for column in self.order)
-        if not self._hot:
-            window = f"PARTITION BY {', '.join(self.by)} {order_by}"
-            return derive(rows, **{name: value.over(window) for name, value in running.items()})
-
-        if self._slice not in rows.columns:
-            rows = rows.withColumn(self._slice, F.when(F.expr(self._hot.condition), self._slice_number))
-        slice_key = [*self.by, self._slice]
-        window = f"PARTITION BY {', '.join(slice_key)} {order_by}"
-        local = derive(rows, **{name: value.over(window) for name, value in running.items()})
-        earlier = self._earlier_slices(rows, running)
-        same_slice = " AND ".join(f"{column} <=> _of_{column}" for column in slice_key)
-        both = local.join(F.broadcast(earlier), F.expr(same_slice), "left")
+        same_slice = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in slice_key))
+        both = self._windowed(self.sliced, slice_key, running).join(F.broadcast(earlier), same_slice, "left")
         complete = derive(both, **{name: value.combined(f"_earlier_{name}", name) for name, value in running.items()})
         return complete.drop(*earlier.columns)
 
-    def _earlier_slices(self, rows: DataFrame, running: dict[str, Running]) -> DataFrame:
-        """One row per slice of a hot group, so about twice MAX_PARTS at most: the values at its start."""
-        slice_key = [*self.by, self._slice]
-        hot_rows = derive(rows.where(f"{self._slice} IS NOT NULL"), _sort_key=nulls_last_key(self.order))
-        slices = summarize(hot_rows, slice_key, **{name: value.of_slice("_sort_key") for name, value in running.items()})
-        window = f"PARTITION BY {', '.join(self.by)} ORDER BY {self._slice}"
-        return slices.selectExpr(
-            *(f"{column} AS _of_{column}" for column in slice_key),
-            *(
-                f"{Running(value.function, name, with_current_row=False).over(window)} AS _earlier_{name}"
-                for name, value in running.items()
-            ),
-        )
 
-    def _plan_slices(self, like: DataFrame) -> Column:
-        """Pick evenly spaced cuts from a sample of the hot groups; return the number of a row's slice."""
-        place = f"named_struct('key_hash', {self._hot.key_hash}, 'sort_key', {nulls_last_key(self.order)})"
-        rate = min(1.0, SAMPLES_PER_PART / self._hot.part_rows)
-        spacing = max(1, int(rate * self._hot.part_rows))
-        sample = like.where(self._hot.condition).sample(rate, SAMPLE_SEED).selectExpr(f"{place} AS place")
-        numbered = derive(sample, number="row_number() OVER (PARTITION BY place.key_hash ORDER BY place)")
-        cuts = [row[0] for row in numbered.where(f"number % {spacing} = 0").selectExpr("to_json(place)").collect()]
+def ordered_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], count_copies: bool = False
+) -> OrderedGroups:
+    """Group rows by the `by` columns and order each group by the `order` columns, ascending, nulls last.
+
+    Rows that tie stay in one slice, so the order should tell rows apart. Where rows repeat, ask
+    for `count_copies`: it keeps the distinct `by` and `order` values with their number of `copies`.
+    """
+    by, order = list(by), list(order)
+    hot = find_hot_keys(rows, by)
+
+    def distinct(some: DataFrame) -> DataFrame:
+        return summarize(some, by + order, copies="count(*)")
+
+    whole = rows.where(f"NOT {hot.condition}") if hot else rows
+    if count_copies:
+        # A small group cannot hold a flood of copies, so it is reduced after the one shuffle it needs anyway.
+        whole = distinct(whole.repartition(*by))
+    if not hot:
+        return OrderedGroups(by, order, whole, None)
+
+    large = rows.where(hot.condition)
+    sliced = (distinct(large) if count_copies else large).withColumn("_slice", _slice_number(large, hot, order))
+    return OrderedGroups(by, order, whole, sliced)
+
+
+def _slice_number(large: DataFrame, hot: HotKeys, order: list[str]) -> Column:
+    """Pick evenly spaced cuts from a sample of the hot groups, and count the cuts up to a row.
+
+    The cuts become a constant of the plan, so a retried task puts every row in the same slice.
+    """
+    columns = [hot.key_hash, *order]
+    rate = min(1.0, SAMPLES_PER_PART / hot.part_rows)
+    spacing = max(1, int(rate * hot.part_rows))
+    places = large.sample(rate, SAMPLE_SEED).selectExpr(f"{nulls_last_key(columns)} AS place")
+    numbered = derive(places, number="row_number() OVER (PARTITION BY place.value_0 ORDER BY place)")
+    cuts = numbered.where(f"number % {spacing} = 0").selectExpr("place", "to_json(place) AS json").collect()
+
+    # Every hot row is compared with the cuts, so compare only as many columns as tell the cuts apart.
+    def different_cuts(width: int) -> int:
+        return len({tuple(cut.place[f"value_{i}"] for i in range(width)) for cut in cuts})
+
+    width = next(n for n in range(2, len(columns) + 1) if different_cuts(n) == different_cuts(len(columns)))
+    place = F.expr(nulls_last_key(columns[:width]))
 
-        # JSON keeps the values' types and folds into one constant, however many cuts there are.
-        constant = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema["place"].dataType))
-        return _count_up_to(F.sort_array(constant), len(cuts), F.expr(place))
+    # JSON keeps the values' types and folds into one constant, however many cuts there are.
+    text = "[" + ",".join(cut.json for cut in cuts) + "]"
+    constant = F.from_json(F.lit(text), ArrayType(large.select(place).schema[0].dataType))
+    return _count_up_to(F.sort_array(constant), len(cuts), place)
 
 
 def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
@@ -152,5 +175,4 @@ def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
     def advance(count: Column, stride: Column) -> Column:
         return F.when(F.try_element_at(ascending, count + stride) <= value, count + stride).otherwise(count)
 
-    # The search never gives null. Saying so lets the optimizer drop null tests that would repeat it.
-    return F.coalesce(F.aggregate(strides, F.lit(0), advance), F.lit(0))
+    return F.aggregate(strides, F.lit(0), advance)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.expressions import derive, summarize
+from fleetledger.sources.schemas import conform
 from fleetledger.sources.store import Store
 from fleetledger.vehicles.feed import LAYOUT, RECORD_LENGTH, all_records
 
@@ -17,7 +18,8 @@ QUARANTINE_REASON = """CASE WHEN run_id IS NULL THEN 'no_run'
 
 def read_feed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of the UTF-8 files under `<landing_dir>/run_id=<run>/`. A blank line is a record too."""
-    return spark.read.schema("vehicle_record string, run_id bigint").text(landing_dir)
+    lines = spark.read.text(landing_dir).withColumnRenamed("value", "vehicle_record")
+    return conform(lines, {"run_id": "bigint", "vehicle_record": "string"})
 
 
 def ingest_feed_files(store: Store, landing_dir: str) -> None:

@@ -42,24 +42,7 @@ def vehicle_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A recovery drill: abandon a load after its master is published, start again and count each run's rows."""
     interrupted = Store.scratch(spark, sf_dir)
     VehicleLoad.begin(interrupted, CLOSING_TIME).publish_master()
-
-    store = interrupted.reopened()
-    load = load_vehicles(store, CLOSING_TIME)
-    rows = (
-        store.read("vehicle_master").selectExpr("run_id", "'master' AS place")
-        .union(load.value_changes().selectExpr("batch_id", "'queue'"))
-        .union(store.read("vehicle_feed").selectExpr("run_id", "'staging'"))
-        .unionByName(load.report().select("run_id", "outcome"), allowMissingColumns=True)
-    )
-    runs = summarize(
-        rows,
-        ["run_id"],
-        outcome="max(outcome)",
-        master_rows="count_if(place = 'master')",
-        value_rows="count_if(place = 'queue')",
-        staged_rows="count_if(place = 'staging')",
-    )
-    return runs.where("outcome IS NOT NULL")
+    return load_vehicles(interrupted.reopened(), CLOSING_TIME).totals()
 
 
 def vehicle_drop_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

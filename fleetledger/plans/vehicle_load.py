@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.expressions import summarize
+from fleetledger.functions.expressions import literal, summarize
 from fleetledger.operators.skew import lookup_join
 from fleetledger.sources.schemas import FEED_RUNS
 from fleetledger.sources.store import Store
@@ -108,6 +108,25 @@ class VehicleLoad:
             if not self.store.table(table).has(self.label):
                 step()
 
+    def totals(self) -> DataFrame:
+        """Where each run's records are now, counted from the stored tables."""
+        added = self.store.read("vehicle_master").where(f"creation_date = {literal(self.job_time)}")
+        rows = (
+            added.selectExpr("run_id", "'master' AS place")
+            .union(self.value_changes().selectExpr("batch_id", "'queue'"))
+            .union(self.store.read("vehicle_feed").selectExpr("run_id", "'staging'"))
+            .unionByName(self.report().select("run_id", "outcome"), allowMissingColumns=True)
+        )
+        runs = summarize(
+            rows,
+            ["run_id"],
+            outcome="max(outcome)",
+            master_rows="count_if(place = 'master')",
+            value_rows="count_if(place = 'queue')",
+            staged_rows="count_if(place = 'staging')",
+        )
+        return runs.where("outcome IS NOT NULL")
+
 
 def load_vehicles(store: Store, job_time: datetime, runs: Sequence[int] | None = None) -> VehicleLoad:
     """Finish any interrupted load, then load the given runs, by default all that are waiting.

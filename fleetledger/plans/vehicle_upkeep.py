@@ -9,11 +9,12 @@ from fleetledger.plans.vehicle_load import only_runs
 from fleetledger.sources.store import Store
 from fleetledger.vehicles import master, value_sets
 from fleetledger.vehicles.feed import listed_records
-from fleetledger.vehicles.timeline import vehicle_versions
+from fleetledger.vehicles.timeline import run_reports, vehicle_versions
 
 DROPPED_DUPLICATES = "dropped_duplicates"
 VALUE_BATCHES = "value_batches"
 VALUE_SET = "value_set"
+RUN_REPORTS = "vehicle_run_reports"
 VEHICLE_HISTORY = "vehicle_history"
 
 
@@ -54,6 +55,10 @@ def refresh_value_set(store: Store) -> None:
 
 
 def record_history(store: Store) -> None:
-    """Store the versions of each vehicle that the waiting feed holds. Run it before the load consumes them."""
+    """Add the waiting feed to the vehicles' history. Run it before the load consumes the feed.
+
+    What every run reported is kept, so a file that comes late still takes its place between the others.
+    """
     records = listed_records(store.read("vehicle_feed"), store.read("feed_runs"))
-    store.table(VEHICLE_HISTORY).replace(vehicle_versions(records))
+    store.table(RUN_REPORTS).upsert(run_reports(records), ["run_id"])
+    store.table(VEHICLE_HISTORY).replace(vehicle_versions(store.read(RUN_REPORTS)))

@@ -10,13 +10,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from fleetledger.functions.expressions import derive
 from fleetledger.invoices.checks import IS_OVERLONG, PLACEHOLDER_AREA
 from fleetledger.invoices.lines import PREFIX_LENGTH, has_po_prefix
 from fleetledger.invoices.releases import REPROCESS
 from fleetledger.invoices.rules import STATUS_CODE, advance
 from fleetledger.invoices.selection import select_invoices
-from fleetledger.operators.ordered import OrderedGroups, last_so_far, sum_so_far
+from fleetledger.operators.ordered import last_so_far, ordered_groups, sum_so_far
 from fleetledger.sources.scratch import materialize
 
 
@@ -27,14 +26,15 @@ def find_carry_overs(worksheet: DataFrame, job_time: datetime) -> DataFrame:
     because a predecessor's PO source lingers, it is that predecessor.
     """
     invoices = materialize(_values_set(worksheet, job_time))
-    walks = OrderedGroups(invoices, ["region", "run_id"], ["invoice_id"])
-    rows = walks.scan(
-        invoices, source=last_so_far("sets_source"), area=last_so_far("sets_area"), code=last_so_far("sets_code")
+    rows = (
+        ordered_groups(invoices, ["region", "run_id"], ["invoice_id"])
+        .scan(source=last_so_far("sets_source"), area=last_so_far("sets_area"), code=last_so_far("sets_code"))
+        # Every passing invoice under a prefixing source shortens the lingering PO once more.
+        .derive(cuts=f"int(passed AND {has_po_prefix('source.value')})")
+        .scan(cuts_so_far=sum_so_far("cuts"))
+        .scan(po=last_so_far("sets_po"), cuts_before=last_so_far("IF(sets_po IS NULL, NULL, cuts_so_far - cuts)"))
+        .rows()
     )
-    # Every passing invoice under a prefixing source shortens the lingering PO once more.
-    rows = derive(rows, cuts=f"int(passed AND {has_po_prefix('source.value')})")
-    rows = walks.scan(rows, cuts_so_far=sum_so_far("cuts"))
-    rows = walks.scan(rows, po=last_so_far("sets_po"), cuts_before=last_so_far("nvl2(sets_po, cuts_so_far - cuts, NULL)"))
 
     lost = f"int(least({PREFIX_LENGTH} * (cuts_so_far - cuts_before), length(po.value)))"
     fields = f"""

@@ -8,7 +8,7 @@ from fleetledger.functions.dates import leading_day
 from fleetledger.functions.expressions import derive, nulls_last_key, one_of, summarize
 from fleetledger.invoices.lines import summarize_lines, with_line_summary
 from fleetledger.invoices.releases import OUTBOUND_STATUSES
-from fleetledger.operators.ordered import OrderedGroups, position
+from fleetledger.operators.ordered import ordered_groups, position
 from fleetledger.sources.schemas import BUCKETS, COST_BUCKETS
 from fleetledger.sources.scratch import materialize
 
@@ -44,13 +44,13 @@ def acquisition_costs(headers: DataFrame, lines: DataFrame, master: DataFrame) -
     """
     invoices = with_line_summary(headers.where("vin IS NOT NULL"), summarize_lines(lines))
     cost = total(" + ".join(f"total_{bucket}" for bucket in COST_BUCKETS))
-    costs = summarize(invoices, ["vin"], vehicle_invoices="count(*)", cost=cost)
+    costs = summarize(invoices, ["vin"], headers="count(*)", cost=cost)
 
     latest_first = nulls_last_key(["(TIMESTAMP_NTZ '1970-01-01' - creation_date)", "country", "model"])
     kinds = summarize(master, ["vin"], kind=f"min_by(struct(country, model), {latest_first})")
     vehicles = materialize(costs.join(kinds, "vin"))
 
-    totals = summarize(vehicles, ["kind"], vehicles="count(*)", invoices="sum(vehicle_invoices)", total_cost=total("cost"))
-    by_cost = OrderedGroups(vehicles, ["kind"], ["cost", "vin"]).scan(vehicles, place=position())
+    totals = summarize(vehicles, ["kind"], vehicles="count(*)", invoices="sum(headers)", total_cost=total("cost"))
+    by_cost = ordered_groups(vehicles, ["kind"], ["cost", "vin"]).scan(place=position()).rows()
     medians = by_cost.join(derive(totals, place="(vehicles + 1) div 2"), ["kind", "place"])
     return medians.selectExpr("kind.*", "vehicles", "invoices", "total_cost", "cost AS median_cost")

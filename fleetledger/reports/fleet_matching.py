@@ -6,7 +6,7 @@ from fleetledger.functions.amounts import total
 from fleetledger.functions.expressions import derive, summarize
 from fleetledger.functions.text import ascii_upper, clean_identifier
 from fleetledger.invoices.checks import VIN_LENGTH
-from fleetledger.operators.ordered import OrderedGroups, last_so_far
+from fleetledger.operators.ordered import last_so_far, ordered_groups
 from fleetledger.operators.skew import salted_join
 
 
@@ -44,8 +44,8 @@ def vehicles_as_of_staging(headers: DataFrame, records: DataFrame) -> DataFrame:
     questions = headers.selectExpr("vin", "creation_date AS instant", "invoice_id", "plate_number")
     events = reports.unionByName(questions, allowMissingColumns=True)
 
-    vehicles = OrderedGroups(events, ["vin"], ["instant", "run_id", "record_id", "invoice_id"])
-    answered = vehicles.scan(events, latest=last_so_far("report")).where("invoice_id IS NOT NULL")
+    vehicles = ordered_groups(events, ["vin"], ["instant", "run_id", "record_id", "invoice_id"])
+    answered = vehicles.scan(latest=last_so_far("report")).rows().where("invoice_id IS NOT NULL")
     timed = derive(answered, latest="IF(instant IS NULL, NULL, latest)")
     return timed.selectExpr("invoice_id", "latest.*", "latest.license <> plate_number AS plate_differs")
 

@@ -9,7 +9,7 @@ from fleetledger.functions.dates import leading_day
 from fleetledger.functions.expressions import all_present, derive, literal, summarize
 from fleetledger.functions.text import clean_identifier
 from fleetledger.invoices.selection import IS_FINAL
-from fleetledger.operators.ordered import OrderedGroups, last_before, last_so_far, position, sum_so_far
+from fleetledger.operators.ordered import last_before, last_so_far, ordered_groups, position, sum_so_far
 from fleetledger.operators.skew import salted_join
 from fleetledger.sources.scratch import materialize
 
@@ -50,9 +50,12 @@ def match_credit_notes(headers: DataFrame) -> DataFrame:
         f"{leading_day('invoice_date')} AS day",
     )
     entries = entries.where(f"is_credit OR {all_present('vendor_id', 'vin', 'day')}")
-    accounts = OrderedGroups(entries, ["vendor_id", "vin"], ["day", "is_credit", "invoice_id"])
-    summed = accounts.scan(entries, credited=sum_so_far("IF(is_credit, amount, 0)"))
-    matched = accounts.scan(summed, purchase=last_so_far("IF(is_credit, NULL, (invoice_id, day, amount, credited))"))
+    matched = (
+        ordered_groups(entries, ["vendor_id", "vin"], ["day", "is_credit", "invoice_id"])
+        .scan(credited=sum_so_far("IF(is_credit, amount, 0)"))
+        .scan(purchase=last_so_far("IF(is_credit, NULL, struct(invoice_id, day, amount, credited))"))
+        .rows()
+    )
     return derive(matched.where("is_credit"), purchase="IF(day IS NULL, NULL, purchase)").selectExpr(
         "invoice_id AS credit_id",
         "purchase.invoice_id AS matched_id",
@@ -75,7 +78,10 @@ def age_open_invoices(state: DataFrame, as_of: date) -> DataFrame:
     rows = materialize(derive(suppliers, largest_first="-open_amount"))
 
     # Suppliers that tie share the place of the first of them.
-    regions = OrderedGroups(rows, ["region"], ["largest_first", "vendor_id"])
-    placed = regions.scan(rows, place=position(), amount_above=last_before("open_amount"))
-    ranked = regions.scan(placed, region_rank=last_so_far("IF(open_amount <=> amount_above, NULL, place)"))
+    ranked = (
+        ordered_groups(rows, ["region"], ["largest_first", "vendor_id"])
+        .scan(place=position(), amount_above=last_before("open_amount"))
+        .scan(region_rank=last_so_far("IF(open_amount <=> amount_above, NULL, place)"))
+        .rows()
+    )
     return ranked.selectExpr(*suppliers.columns, "region_rank")

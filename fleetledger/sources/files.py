@@ -16,15 +16,9 @@ class Folder:
     def _entry(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
-    def exists(self, name: str = "") -> bool:
+    def exists(self, name: str) -> bool:
         return self._file_system.exists(self._entry(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted names of a folder's entries; none if it does not exist."""
-        if not self.exists(subfolder):
-            return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._entry(subfolder)))
-
     def make(self, subfolder: str) -> None:
         self._file_system.mkdirs(self._entry(subfolder))
 

@@ -1,7 +1,7 @@
 """Parquet tables whose writes appear whole or not at all, and happen once however often they are tried.
 
 Spark writes each change to a new folder, `<table>/_write=<n>`. The change counts only once a small
-note, `<table>/_commits/<n>.json`, exists, so a job that stops half-way leaves nothing that a reader
+note in `<table>/_commits` names it, so a job that stops half-way leaves nothing that a reader
 sees. Notes carry the label of the step that made them, which is all the progress a restarted job
 needs. Nothing is overwritten or deleted. A table has one writer at a time.
 """
@@ -9,7 +9,7 @@ needs. Nothing is overwritten or deleted. A table has one writer at a time.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import groupby
+from itertools import count, groupby
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,14 +50,13 @@ class Table:
         self.path = path
         self._initial = initial
         self._folder = Folder(spark, path)
-        self._notes: dict[str, Write] = {}
+        self._committed: list[Write] = []
 
     def history(self) -> list[Write]:
         """The committed writes, oldest first."""
-        for name in self._folder.names("_commits"):
-            if name not in self._notes:
-                self._notes[name] = Write(**json.loads(self._folder.read_text(f"_commits/{name}")))
-        return sorted(self._notes.values(), key=lambda write: write.number)
+        while self._folder.exists(self._next_note()):
+            self._committed.append(Write(**json.loads(self._folder.read_text(self._next_note()))))
+        return list(self._committed)
 
     def has(self, label: str) -> bool:
         """Whether the step with this label has committed."""
@@ -120,8 +119,8 @@ class Table:
         columns = dict(rows.dtypes)
         if mode != "replace":
             self._require_stored_types(columns)
-        taken = [int(name.partition("=")[2]) for name in self._folder.names() if name.startswith("_write=")]
-        write = Write(max(taken, default=0) + 1, label, mode, columns, partition_by, list(key), nulls_match)
+        number = next(n for n in count(self.version() + 1) if not self._folder.exists(f"_write={n}"))
+        write = Write(number, label, mode, columns, partition_by, list(key), nulls_match)
         # Rebalancing gives small partition values one file each and spreads large ones over many tasks.
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
         writer.parquet(self._location(write))
@@ -129,7 +128,12 @@ class Table:
 
     def commit(self, write: Write) -> None:
         """Make a prepared change part of the table."""
-        self._folder.create_text(f"_commits/{write.number}.json", json.dumps(asdict(write)))
+        if write.number <= self.version():
+            raise RuntimeError(f"{self.path} has changed since this write was prepared")
+        self._folder.create_text(self._next_note(), json.dumps(asdict(write)))
+
+    def _next_note(self) -> str:
+        return f"_commits/{len(self._committed) + 1}.json"
 
     def _write_once(self, rows: DataFrame, mode: Mode, label: str | None, **options) -> None:
         if label is None or not self.has(label):

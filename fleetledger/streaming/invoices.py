@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetledger.functions.amounts import TOTAL_TYPE, as_total, total
+from fleetledger.functions.amounts import TOTAL_TYPE, total
 from fleetledger.functions.expressions import all_present, derive, summarize
 from fleetledger.invoices.backfill import backfill_candidates
 from fleetledger.invoices.lines import STAGING_KEY, summarize_lines

@@ -4,19 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.expressions import derive, summarize
-from fleetledger.operators.ordered import OrderedGroups, last_before
+from fleetledger.operators.ordered import last_before, ordered_groups
 from fleetledger.sources.scratch import materialize
 from fleetledger.vehicles.master import HAS_KEY, IN_FLEET, VEHICLE_KEY
 
 FEED_ORDER = ["received_at", "run_id", "record_id"]
 
 
-def vehicle_versions(records: DataFrame) -> DataFrame:
-    """Each vehicle's successive plate, area and status with the time they held, from listed records."""
+def run_reports(records: DataFrame) -> DataFrame:
+    """The plate, area and status that each run of the listed records last gave for each vehicle."""
     last_word = "max_by(struct(license, area_num, status_code), record_id)"
-    reports = summarize(records.where(HAS_KEY), [*VEHICLE_KEY, "received_at", "run_id"], details=last_word)
+    return summarize(records.where(HAS_KEY), [*VEHICLE_KEY, "received_at", "run_id"], details=last_word)
 
-    # A vehicle now has at most one row per run, so these windows stay small however often it repeats.
+
+def vehicle_versions(reports: DataFrame) -> DataFrame:
+    """Each vehicle's successive details in the `run_reports`, with the time that they held."""
+    # A vehicle has at most one row per run, so these windows stay small however often it repeats.
     in_run_order = "OVER (PARTITION BY vin, country ORDER BY received_at, run_id)"
     marked = derive(reports, is_new=f"details IS DISTINCT FROM lag(details) {in_run_order}")
     versions = summarize(
@@ -33,8 +36,8 @@ def find_mileage_rollbacks(records: DataFrame) -> DataFrame:
     """The listed records whose mileage is below the same VIN's previous reading, in any country."""
     readable = records.where(r"vin IS NOT NULL AND mileage RLIKE r'\A[0-9]+\z'")
     readings = readable.selectExpr("vin", *FEED_ORDER, "try_cast(mileage AS bigint) AS mileage")
-    odometers = OrderedGroups(readings, ["vin"], FEED_ORDER)
-    compared = odometers.scan(readings, previous=last_before("struct(record_id, mileage, received_at)"))
+    odometers = ordered_groups(readings, ["vin"], FEED_ORDER)
+    compared = odometers.scan(previous=last_before("struct(record_id, mileage, received_at)")).rows()
     return compared.where("mileage < previous.mileage").selectExpr(
         "record_id",
         "vin",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fleetledger.functions.expressions import all_present, batch_of, derive, literal, summarize
 from fleetledger.functions.text import joined
-from fleetledger.operators.ordered import OrderedGroups, sum_so_far
+from fleetledger.operators.ordered import ordered_groups, sum_so_far
 from fleetledger.operators.skew import salted_join
 from fleetledger.sources.schemas import VALUE_CHANGES, conform
 from fleetledger.vehicles.feed import IS_MOVEMENT_FILE
@@ -47,8 +47,8 @@ def number_batches(changes: DataFrame, batch_size: int = BATCH_SIZE) -> DataFram
     key = ["batch_id", "action", "vs_value"]
     first_row_batch = batch_of("last_number - copies + 1", batch_size)
     numberable = changes.where(f"action IN ('I', 'D') AND {all_present(*key)}")
-    queues = OrderedGroups(numberable, ["batch_id", "action"], ["vs_value"])
-    values = queues.scan(queues.count_copies(numberable), last_number=sum_so_far("copies"))
+    queues = ordered_groups(numberable, ["batch_id", "action"], ["vs_value"], count_copies=True)
+    values = queues.scan(last_number=sum_so_far("copies")).rows()
     batches = values.selectExpr(*key, f"{first_row_batch} AS batch_no")
     return salted_join(changes, batches, key, "left").selectExpr(*changes.columns, "batch_no")
 

@@ -1,8 +1,10 @@
 """Helpers for building small tables and for comparing results with DuckDB."""
 
+import io
 import os
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,7 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from fleetledger.portable_sql import statement
 from fleetledger.sources.schemas import MONEY, TABLES, TIME
+from fleetledger.sources.store import Store
 from fleetledger.vehicles.feed import LAYOUT, RECORD_LENGTH
 
 _ARROW_TYPES = {
@@ -78,3 +82,15 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     expected = run_sql(folder, sql)
     assert result.columns == expected.column_names
     assert_same_rows(bag(result), bag(expected))
+
+
+def assert_stores(store: Store, table: str, statement_name: str) -> None:
+    """The stored table holds, in the statement's columns, what the statement makes of the store's input."""
+    expected = run_sql(store.input_dir, statement(statement_name))
+    assert_same_rows(bag(store.read(table).select(*expected.column_names)), bag(expected))
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
