@@ -15,8 +15,8 @@ def as_total(amount: str) -> str:
 
 def total(amount: str, where: str | None = None) -> str:
     """Aggregate: the sum of an amount over the rows that meet `where`, 0 if there is nothing to add."""
-    counted = f"CASE WHEN {where} THEN {amount} END" if where else amount
-    return as_total(f"coalesce(sum({counted}), 0)")
+    condition = f" FILTER (WHERE {where})" if where else ""
+    return as_total(f"coalesce(sum({amount}){condition}, 0)")
 
 
 def in_whole_cents(amount: str) -> str:
@@ -29,13 +29,14 @@ def encode_overpunch(amount: str) -> str:
 
     Null is written as zero. Fractions of a cent give null, because money is never rounded silently.
     """
+    # Digits are cut from the amount's text, which is several times faster than dividing wide decimals.
+    text = f"string(CAST({amount} AS decimal(38,2)))"
     return f"""CASE
         WHEN {amount} IS NULL OR {amount} = 0 THEN '{ENCODED_ZERO}'
         WHEN {in_whole_cents(amount)} THEN concat(
-            CAST(floor(abs({amount}) * 10) AS string),
-            substring(
-                IF({amount} > 0, '{POSITIVE_DIGITS}', '{NEGATIVE_DIGITS}'),
-                CAST(abs({amount}) * 100 % 10 AS int) + 1, 1))
+            trim(LEADING '-0' FROM substring_index({text}, '.', 1)),
+            substring({text}, -2, 1),
+            substring(IF({amount} > 0, '{POSITIVE_DIGITS}', '{NEGATIVE_DIGITS}'), int(substring({text}, -1)) + 1, 1))
         END"""
 
 

@@ -23,14 +23,17 @@ def literal(value: str | date | datetime) -> str:
         return f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat(sep=' ')}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark would expand ${name} even inside quotes.
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def one_of(column: str, values: Iterable[str | None]) -> str:
     """Whether the column holds one of the values, where None stands for null. Never null itself."""
     values = list(values)
     texts = ", ".join(literal(value) for value in values if value is not None)
-    return f"coalesce({column} IN ({texts}), {None in values})" if texts else f"({column} IS NULL)"
+    if not texts:
+        return f"({column} IS NULL)" if values else "false"
+    return f"coalesce({column} IN ({texts}), {None in values})"
 
 
 def all_present(*columns: str) -> str:

@@ -47,7 +47,8 @@ def overlong_values(worksheet: DataFrame) -> DataFrame:
     """One row per invoice and column whose value does not fit. Values are never cut to fit."""
     measured = ", ".join(f"'{name}', {width}, {_LENGTHS[name]}" for name, width in _WIDTHS.items())
     columns = f"stack({len(_WIDTHS)}, {measured}) AS (column_name, max_width, longest)"
-    return worksheet.where(IS_OVERLONG).selectExpr("invoice_id", columns).where("longest > max_width")
+    values = worksheet.where(IS_OVERLONG).selectExpr("invoice_id", "header_region AS region", columns)
+    return values.where("longest > max_width")
 
 
 def withdraw_incomplete(invoices: DataFrame, applies: str, missing_po_text: str) -> DataFrame:

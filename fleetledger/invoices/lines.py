@@ -1,18 +1,17 @@
-"""Reading an invoice's accounting rows in order: company and PO checks, cost buckets and attributes.
+"""An invoice's accounting rows: which count, their order, and what their summary means for the header.
 
-Rows are checked per invoice and staging run, before they meet their header. The join to the
+Rows are summarized per invoice and staging run before they meet their header. The join to the
 headers is then one row to one row, whatever the size of an invoice.
 """
 
 from pyspark.sql import DataFrame
 
-from fleetledger.functions.amounts import as_total, total
-from fleetledger.functions.expressions import all_present, derive, one_of
+from fleetledger.functions.expressions import all_present, derive
 from fleetledger.functions.text import ascii_upper, joined
-from fleetledger.invoices.checks import LONGEST_LINE_VALUES
-from fleetledger.operators.ordered import OrderedGroups, first_so_far, last_before, ordered_groups, position, sum_so_far
+from fleetledger.invoices.findings import read_invoices, starts_line
+from fleetledger.operators.ordered import last_before, ordered_groups, position
 from fleetledger.operators.skew import salted_join
-from fleetledger.sources.schemas import BUCKET_CODES, BUCKETS, LINE_BUSINESS_COLUMNS
+from fleetledger.sources.schemas import LINE_BUSINESS_COLUMNS
 
 # A header's current rows are those staged under its id in its own run.
 STAGING_KEY = ["invoice_id", "run_id"]
@@ -32,8 +31,6 @@ MATCHED_PO_FAULT = "--Matched with multiple PO "
 BUCKET_FAULT = ";Bucket code not found in bucket mapping table."
 ERROR_TEXT_WIDTH = 2000
 
-_STARTS_LINE = "coalesce(line_number <> coalesce(previous_line, 0), false)"
-
 
 def distinct_rows(lines: DataFrame) -> DataFrame:
     """The business columns of each invoice and run, with repeats removed."""
@@ -45,69 +42,19 @@ def sequence_rows(headers: DataFrame, lines: DataFrame) -> DataFrame:
     staged = lines.where(all_present(*STAGING_KEY))
     invoices = ordered_groups(staged, STAGING_KEY, LINE_ORDER, count_copies=True)
     rows = invoices.scan(seq=position(), previous_line=last_before("line_number")).rows()
-    marked = derive(rows, starts_line=_STARTS_LINE)
+    marked = derive(rows, starts_line=starts_line("line_number", "previous_line"))
     current = salted_join(marked, headers.select(*STAGING_KEY), STAGING_KEY, "left_semi", like=staged)
     return current.selectExpr(*LINE_BUSINESS_COLUMNS, "seq", "starts_line")
 
 
-def check_rows(lines: DataFrame, key: list[str], count_repeats: bool) -> OrderedGroups:
-    """Judge every distinct row against the rows before it.
-
-    The first row with both an organization and a company code sets the invoice's company. A row
-    that differs from it is a `mismatch`; the others, except tax rows, are `active`. Active rows
-    that are matched to a PO and those that are not form two separate sequences, and a row is a
-    `po_change` if it names another PO than its predecessor there.
-    """
-    invoices = ordered_groups(lines.where(all_present(*key)), key, LINE_ORDER, count_copies=True).scan(
-        seq=position(),
-        previous_line=last_before("line_number"),
-        company=first_so_far(f"CASE WHEN {all_present('org_id', 'segment1')} THEN struct(org_id, segment1) END"),
-    )
-    in_company = "org_id = company.org_id AND segment1 = company.segment1"
-    invoices = invoices.derive(
-        weight="copies" if count_repeats else "1",
-        starts_line=_STARTS_LINE,
-        matched="po_distribution_id IS NOT NULL",
-        mismatch=f"({in_company}) IS NOT TRUE",
-        active=f"({in_company} AND line_type <> 'TAX') IS TRUE",
-    )
-    invoices = invoices.scan(
-        mismatches_so_far=sum_so_far("IF(mismatch, weight, 0)"),
-        previous_unmatched=last_before("CASE WHEN active AND NOT matched THEN struct(conv_po_num) END"),
-        previous_matched=last_before("CASE WHEN active AND matched THEN struct(po_header_id) END"),
-    )
-    other_po = """IF(matched, po_header_id <> previous_matched.po_header_id,
-                              conv_po_num <> previous_unmatched.conv_po_num)"""
-    amount = as_total("amount * CAST(weight AS decimal(15,0))") if count_repeats else "amount"
-    return invoices.derive(
-        po_change=f"(active AND {other_po}) IS TRUE",
-        unmapped=f"active AND NOT {one_of('tag', BUCKET_CODES)}",
-        cost=f"coalesce({amount}, 0) + IF(starts_line, coalesce(discount, 0), 0)",
-    )
-
-
 def summarize_lines(lines: DataFrame, all_staged: bool = False) -> DataFrame:
     """One row of findings and totals per invoice and run.
 
     With `all_staged` there is one row per invoice instead, over all its runs and with repeats counted.
     """
     key = ["invoice_id"] if all_staged else STAGING_KEY
-    return check_rows(lines, key, count_repeats=all_staged).summarize(
-        row_count="sum(weight)",
-        company="max(company)",
-        mismatches="max(mismatches_so_far)",
-        first_mismatch="min(seq) FILTER (WHERE mismatch)",
-        unmatched_changes="count_if(po_change AND NOT matched)",
-        matched_changes="count_if(po_change AND matched)",
-        last_change="max_by(struct(matched, mismatches_so_far), seq) FILTER (WHERE po_change)",
-        unmapped_rows="count_if(unmapped)",
-        unmapped_before_mismatch="bool_or(unmapped AND mismatches_so_far = 0)",
-        last_unmatched="max_by(struct(conv_po_num), seq) FILTER (WHERE active AND NOT matched)",
-        last_matched="max_by(struct(interface_source_code), seq) FILTER (WHERE active AND matched)",
-        last_active="max_by(struct(lookup_code), seq) FILTER (WHERE active)",
-        **LONGEST_LINE_VALUES,
-        **{f"total_{bucket}": total("cost", f"active AND tag = '{bucket.upper()}'") for bucket in BUCKETS},
-    )
+    invoices = ordered_groups(lines.where(all_present(*key)), key, LINE_ORDER, count_copies=True)
+    return read_invoices(invoices, count_repeats=all_staged)
 
 
 def has_po_prefix(source_code: str) -> str:
@@ -124,7 +71,6 @@ def with_line_summary(headers: DataFrame, summary: DataFrame) -> DataFrame:
     prefix = f"IF({has_po_prefix('last_matched.interface_source_code')}, {PREFIX_LENGTH}, 0)"
     return derive(
         headers.join(summary, key, "left"),
-        **{f"total_{bucket}": f"coalesce(total_{bucket}, 0)" for bucket in BUCKETS},
         unmapped_rows="coalesce(unmapped_rows, 0)",
         line_po_number=f"nullif(substring(last_unmatched.conv_po_num, 1 + {prefix}), '')",
         line_area_number="last_active.lookup_code",

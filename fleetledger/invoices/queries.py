@@ -67,7 +67,8 @@ def invoice_company_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each invoice with rows, its company and how many rows are booked to another."""
     invoices = _summarized(spark, sf_dir).where("row_count IS NOT NULL")
     company = ["company.org_id AS org_id", "company.segment1 AS company_code"]
-    return invoices.selectExpr("invoice_id", *company, "row_count", "mismatches", "first_mismatch")
+    first_mismatch = "IF(mismatches > 0, rows_before_mismatch + 1, NULL) AS first_mismatch"
+    return invoices.selectExpr("invoice_id", *company, "row_count", "mismatches", first_mismatch)
 
 
 def invoice_multi_po_check(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def invoice_multi_po_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def invoice_bucket_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each invoice's cost in the eleven buckets, with a line's discount counted once."""
-    buckets = (f"total_{bucket} AS {bucket}" for bucket in BUCKETS)
+    buckets = (f"coalesce(total_{bucket}, 0) AS {bucket}" for bucket in BUCKETS)
     return _summarized(spark, sf_dir).selectExpr("invoice_id", *buckets, "unmapped_rows")
 
 

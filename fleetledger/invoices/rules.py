@@ -9,7 +9,7 @@ from fleetledger.functions.expressions import derive, literal, one_of
 from fleetledger.invoices.checks import PLACEHOLDER_AREA, withdraw_incomplete
 from fleetledger.invoices.releases import Release, moved_status
 from fleetledger.invoices.selection import START_STATUS
-from fleetledger.sources.schemas import BUCKETS, COST_BUCKETS, EXTRACTED_STATE, HEADER_AMOUNTS, INVOICE_HEADERS
+from fleetledger.sources.schemas import BUCKETS, EXTRACTED_STATE, HEADER_AMOUNTS, INVOICE_HEADERS
 
 # The state columns that a new invoice copies from its header, with the header's name for each.
 _COPIED_FROM_HEADER = {
@@ -36,8 +36,7 @@ def _update(rows: DataFrame, where: str, /, **values: str) -> DataFrame:
 
 def encoded_amounts(header_prefix: str = "") -> dict[str, str]:
     """The encoded columns, from a header and its bucket totals. A total that cannot be encoded is '0'."""
-    totals = {f"frm_{bucket}": f"total_{bucket}" for bucket in BUCKETS}
-    totals["sum_of_amounts"] = "(" + " + ".join(f"total_{bucket}" for bucket in COST_BUCKETS) + ")"
+    totals = {f"frm_{bucket}": f"total_{bucket}" for bucket in BUCKETS} | {"sum_of_amounts": "total_cost"}
     return {
         **{f"frm_{name}": encode_overpunch(header_prefix + name) for name in HEADER_AMOUNTS},
         **{name: f"coalesce({encode_overpunch(amount)}, '0')" for name, amount in totals.items()},
@@ -97,9 +96,9 @@ def decide_status(seeded: DataFrame, release: Release, job_time: datetime) -> Da
 
 def store_totals(decided: DataFrame, release: Release) -> DataFrame:
     """Store the buckets, encoded amounts, PO and area of the invoices whose rows were read and passed."""
-    buckets = {bucket: f"total_{bucket}" for bucket in BUCKETS}
+    buckets = {bucket: f"coalesce(total_{bucket}, 0)" for bucket in BUCKETS}
     if not release.stores_signed_ic:
-        buckets["ic"] = "abs(total_ic)"
+        buckets["ic"] = f"abs({buckets['ic']})"
     return _update(
         decided,
         "outcome = 'passed' AND reads_lines",

@@ -7,12 +7,12 @@ here, so the rules that follow are plain projections.
 
 from pyspark.sql import DataFrame
 
-from fleetledger.functions.expressions import derive
+from fleetledger.functions.expressions import derive, summarize
 from fleetledger.invoices.backfill import backfill_candidates
-from fleetledger.invoices.checks import check_headers
-from fleetledger.invoices.lines import summarize_lines, with_line_summary
+from fleetledger.invoices.checks import LINE_WIDTHS, LONGEST_LINE_VALUES, check_headers
+from fleetledger.invoices.lines import STAGING_KEY, summarize_lines, with_line_summary
 from fleetledger.invoices.releases import REPROCESS, Release
-from fleetledger.sources.schemas import EXTRACTED_STATE, INVOICE_HEADERS, conform
+from fleetledger.sources.schemas import ENCODED_AMOUNTS, INVOICE_HEADERS
 
 EXTRACT_INPUTS = ("invoice_headers", "invoice_lines", "extract_state")
 
@@ -25,8 +25,10 @@ def with_state(headers: DataFrame, state: DataFrame) -> DataFrame:
     """Put each header beside its stored state; further columns of `headers` are kept as they are."""
     own = set(INVOICE_HEADERS) - {"invoice_id"}
     prefixed = headers.toDF(*(f"header_{name}" if name in own else name for name in headers.columns))
-    stored = derive(conform(state, EXTRACTED_STATE), was_stored="true")
-    return derive(prefixed.join(stored, "invoice_id", "left"), was_stored="was_stored IS NOT NULL")
+    invoices = prefixed.join(derive(state, was_stored="true"), "invoice_id", "left")
+    # A state that no extract has written yet lacks the encoded amounts.
+    absent = {name: "string(NULL)" for name in ENCODED_AMOUNTS if name not in state.columns}
+    return derive(invoices, was_stored="was_stored IS NOT NULL", **absent)
 
 
 def assemble_worksheet(headers: DataFrame, summary: DataFrame, backfill: DataFrame, state: DataFrame) -> DataFrame:
@@ -39,3 +41,10 @@ def build_worksheet(headers: DataFrame, lines: DataFrame, state: DataFrame, rele
     """The worksheet of all headers, with their rows read as the release reads them."""
     summary = summarize_lines(lines, all_staged=not release.knows_runs)
     return assemble_worksheet(headers, summary, backfill_candidates(lines), state)
+
+
+def width_worksheet(headers: DataFrame, lines: DataFrame, state: DataFrame, release: Release = REPROCESS) -> DataFrame:
+    """Just enough of the worksheet to find overlong values. Only the few overlong rows are shuffled."""
+    key = STAGING_KEY if release.knows_runs else ["invoice_id"]
+    wide_rows = lines.where(" OR ".join(f"length({name}) > {width}" for name, width in LINE_WIDTHS.items()))
+    return with_state(headers.join(summarize(wide_rows, key, **LONGEST_LINE_VALUES), key, "left"), state)

@@ -16,6 +16,9 @@ from pyspark.sql.types import ArrayType
 from fleetledger.functions.expressions import derive, nulls_last_key, summarize
 from fleetledger.operators.skew import SAMPLE_SEED, SAMPLES_PER_PART, HotKeys, find_hot_keys
 
+# The column that numbers the slices of a large group, in the group's order.
+SLICE = "_slice"
+
 
 @dataclass(frozen=True)
 class Running:
@@ -50,14 +53,22 @@ def position() -> Running:
 
 
 def sum_so_far(value: str) -> Running:
+    """The sum up to and including the current row."""
     return Running("sum", value)
 
 
+def sum_before(value: str) -> Running:
+    """The sum over the earlier rows; null in the first."""
+    return Running("sum", value, with_current_row=False)
+
+
 def first_so_far(value: str) -> Running:
+    """The first non-null value up to the current row."""
     return Running("first", value)
 
 
 def last_so_far(value: str) -> Running:
+    """The latest non-null value up to the current row."""
     return Running("last", value)
 
 
@@ -66,6 +77,12 @@ def last_before(value: str) -> Running:
     return Running("last", value, with_current_row=False)
 
 
+def with_running(rows: DataFrame, by: Sequence[str], order: Sequence[str], /, **running: Running) -> DataFrame:
+    """Add running values with a plain window. Each group must be known to fit in a task."""
+    window = f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(f'{column} NULLS LAST' for column in order)}"
+    return derive(rows, **{name: value.over(window) for name, value in running.items()})
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in ordered groups: those of groups that stay `whole`, and those of hot groups, `sliced`."""
@@ -78,7 +95,7 @@ class OrderedGroups:
     def scan(self, **running: Running) -> "OrderedGroups":
         """Add the named running values. Consecutive scans share one shuffle and sort."""
         sliced = None if self.sliced is None else self._scan_slices(running)
-        return replace(self, whole=self._windowed(self.whole, self.by, running), sliced=sliced)
+        return replace(self, whole=with_running(self.whole, self.by, self.order, **running), sliced=sliced)
 
     def derive(self, **expressions: str) -> "OrderedGroups":
         """Add columns that depend on their own row only."""
@@ -86,33 +103,22 @@ class OrderedGroups:
         return replace(self, whole=derive(self.whole, **expressions), sliced=sliced)
 
     def rows(self) -> DataFrame:
-        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop("_slice"))
-
-    def summarize(self, **aggregates: str) -> DataFrame:
-        """One row per group. Whole groups are not shuffled again for it."""
-        groups = summarize(self.whole, self.by, **aggregates)
-        return groups if self.sliced is None else groups.union(summarize(self.sliced, self.by, **aggregates))
-
-    def _windowed(self, rows: DataFrame, partition: list[str], running: dict[str, Running]) -> DataFrame:
-        order = ", ".join(f"{column} NULLS LAST" for column in self.order)
-        window = f"PARTITION BY {', '.join(partition)} ORDER BY {order}"
-        return derive(rows, **{name: value.over(window) for name, value in running.items()})
+        """All rows, with the columns added so far."""
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
 
     def _scan_slices(self, running: dict[str, Running]) -> DataFrame:
-        slice_key = [*self.by, "_slice"]
+        slice_key = [*self.by, SLICE]
         keyed = derive(self.sliced, _sort_key=nulls_last_key(self.order))
         slices = summarize(keyed, slice_key, **{name: value.of_slice("_sort_key") for name, value in running.items()})
 
         # The values at the start of each slice. There are about twice MAX_PARTS slices at most.
-        window = f"PARTITION BY {', '.join(self.by)} ORDER BY _slice"
-        before = {name: Running(value.function, name, with_current_row=False) for name, value in running.items()}
-        earlier = slices.selectExpr(
-            *(f"{column} AS _of_{column}" for column in slice_key),
-            *(f"{value.over(window)} AS _earlier_{name}" for name, value in before.items()),
-        )
+        before = {f"_earlier_{name}": Running(value.function, name, False) for name, value in running.items()}
+        starts = with_running(slices, self.by, [SLICE], **before)
+        earlier = starts.selectExpr(*(f"{column} AS _of_{column}" for column in slice_key), *before)
 
         same_slice = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in slice_key))
-        both = self._windowed(self.sliced, slice_key, running).join(F.broadcast(earlier), same_slice, "left")
+        within = with_running(self.sliced, slice_key, self.order, **running)
+        both = within.join(F.broadcast(earlier), same_slice, "left")
         complete = derive(both, **{name: value.combined(f"_earlier_{name}", name) for name, value in running.items()})
         return complete.drop(*earlier.columns)
 
@@ -126,46 +132,50 @@ def ordered_groups(
     for `count_copies`: it keeps the distinct `by` and `order` values with their number of `copies`.
     """
     by, order = list(by), list(order)
-    hot = find_hot_keys(rows, by)
 
-    def distinct(some: DataFrame) -> DataFrame:
-        return summarize(some, by + order, copies="count(*)")
+    def gathered(some: DataFrame, partition: list[str]) -> DataFrame:
+        # What fits in a task is reduced after the one shuffle that it needs anyway.
+        return summarize(some.repartition(*partition), partition + order, copies="count(*)") if count_copies else some
 
-    whole = rows.where(f"NOT {hot.condition}") if hot else rows
-    if count_copies:
-        # A small group cannot hold a flood of copies, so it is reduced after the one shuffle it needs anyway.
-        whole = distinct(whole.repartition(*by))
+    hot = find_hot_keys(rows, by)
     if not hot:
-        return OrderedGroups(by, order, whole, None)
+        return OrderedGroups(by, order, gathered(rows, by), None)
 
     large = rows.where(hot.condition)
-    sliced = (distinct(large) if count_copies else large).withColumn("_slice", _slice_number(large, hot, order))
-    return OrderedGroups(by, order, whole, sliced)
+    cuts = _Cuts.sample(large, hot, order[:1])
+    if cuts.repeat and len(order) > 1:
+        cuts = _Cuts.sample(large, hot, order)
+    if cuts.repeat and count_copies:
+        # The copies of one row would fill more than a task, so they are counted before they are shuffled.
+        sliced = summarize(large, by + order, copies="count(*)").withColumn(SLICE, cuts.slice_number)
+    else:
+        sliced = gathered(large.withColumn(SLICE, cuts.slice_number), [*by, SLICE])
+    return OrderedGroups(by, order, gathered(rows.where(f"NOT {hot.condition}"), by), sliced)
 
 
-def _slice_number(large: DataFrame, hot: HotKeys, order: list[str]) -> Column:
-    """Pick evenly spaced cuts from a sample of the hot groups, and count the cuts up to a row.
-
-    The cuts become a constant of the plan, so a retried task puts every row in the same slice.
-    """
-    columns = [hot.key_hash, *order]
-    rate = min(1.0, SAMPLES_PER_PART / hot.part_rows)
-    spacing = max(1, int(rate * hot.part_rows))
-    places = large.sample(rate, SAMPLE_SEED).selectExpr(f"{nulls_last_key(columns)} AS place")
-    numbered = derive(places, number="row_number() OVER (PARTITION BY place.value_0 ORDER BY place)")
-    cuts = numbered.where(f"number % {spacing} = 0").selectExpr("place", "to_json(place) AS json").collect()
-
-    # Every hot row is compared with the cuts, so compare only as many columns as tell the cuts apart.
-    def different_cuts(width: int) -> int:
-        return len({tuple(cut.place[f"value_{i}"] for i in range(width)) for cut in cuts})
-
-    width = next(n for n in range(2, len(columns) + 1) if different_cuts(n) == different_cuts(len(columns)))
-    place = F.expr(nulls_last_key(columns[:width]))
-
-    # JSON keeps the values' types and folds into one constant, however many cuts there are.
-    text = "[" + ",".join(cut.json for cut in cuts) + "]"
-    constant = F.from_json(F.lit(text), ArrayType(large.select(place).schema[0].dataType))
-    return _count_up_to(F.sort_array(constant), len(cuts), place)
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the hot groups are cut. Cuts `repeat` if more rows than fit in a slice tie in the compared columns."""
+
+    slice_number: Column
+    repeat: bool
+
+    @classmethod
+    def sample(cls, large: DataFrame, hot: HotKeys, columns: list[str]) -> "_Cuts":
+        """Pick evenly spaced rows, about MAX_PARTS at most, from a sample of the hot groups.
+
+        They become a constant of the plan, so a retried task puts every row in the same slice.
+        """
+        rate = min(1.0, SAMPLES_PER_PART / hot.part_rows)
+        spacing = max(1, int(rate * hot.part_rows))
+        place = F.expr(nulls_last_key([hot.key_hash, *columns]))
+        places = large.sample(rate, SAMPLE_SEED).select(place.alias("place"))
+        numbered = derive(places, number="row_number() OVER (PARTITION BY place.value_0 ORDER BY place)")
+        cuts = [cut for (cut,) in numbered.where(f"number % {spacing} = 0").selectExpr("to_json(place)").collect()]
+
+        # JSON keeps the values' types and folds into one constant, however many cuts there are.
+        constant = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema["place"].dataType))
+        return cls(_count_up_to(F.sort_array(constant), len(cuts), place), len(set(cuts)) < len(cuts))
 
 
 def _count_up_to(ascending: Column, length: int, value: Column) -> Column:

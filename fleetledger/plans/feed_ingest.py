@@ -1,9 +1,11 @@
-"""Reading delivered fixed-width files into typed staging."""
+"""Reading delivered fixed-width files: raw into the queue of the load, or typed into staging."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.expressions import derive, summarize
-from fleetledger.sources.schemas import conform
+from fleetledger.operators.ordered import ordered_groups, position
+from fleetledger.sources.schemas import VEHICLE_FEED, conform
+from fleetledger.sources.scratch import materialize
 from fleetledger.sources.store import Store
 from fleetledger.vehicles.feed import LAYOUT, RECORD_LENGTH, all_records
 
@@ -18,8 +20,22 @@ QUARANTINE_REASON = """CASE WHEN run_id IS NULL THEN 'no_run'
 
 def read_feed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of the UTF-8 files under `<landing_dir>/run_id=<run>/`. A blank line is a record too."""
-    lines = spark.read.text(landing_dir).withColumnRenamed("value", "vehicle_record")
-    return conform(lines, {"run_id": "bigint", "vehicle_record": "string"})
+    lines = spark.read.text(landing_dir).selectExpr("*", "value AS vehicle_record", "_metadata.*")
+    columns = {"run_id": "bigint", "vehicle_record": "string", "file_path": "string", "file_block_start": "bigint"}
+    return conform(lines, columns)
+
+
+def queue_feed_files(store: Store, landing_dir: str) -> None:
+    """Add a delivery to the records that wait for the load, numbered in file order. A folder is queued only once."""
+    feed = store.table("vehicle_feed")
+    if feed.has(landing_dir):
+        return
+    (last_id,) = feed.read(empty_as=VEHICLE_FEED).selectExpr("coalesce(max(record_id), 0)").first()
+    # The generated id only orders the lines of one block, and is stored so that a retry cannot change it.
+    lines = derive(read_feed_files(store.spark, landing_dir), line="monotonically_increasing_id()", last_id=f"{last_id}L")
+    delivery = ordered_groups(materialize(lines), ["last_id"], ["file_path", "file_block_start", "line"])
+    numbered = delivery.scan(number=position()).derive(record_id="last_id + number").rows()
+    feed.append(conform(numbered, VEHICLE_FEED), label=landing_dir)
 
 
 def ingest_feed_files(store: Store, landing_dir: str) -> None:

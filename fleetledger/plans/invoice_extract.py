@@ -4,6 +4,7 @@ A pass is not idempotent: a second one can move a status on again. So every comm
 made from the job time, and repeating a call with the same arguments does nothing.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, reduce
 
@@ -11,50 +12,73 @@ from pyspark.sql import DataFrame
 
 from fleetledger.functions.expressions import derive, literal, summarize
 from fleetledger.invoices.checks import IS_OVERLONG, overlong_values
-from fleetledger.invoices.releases import RELEASES, REPROCESS, STRICT, Release
+from fleetledger.invoices.releases import REPROCESS, STRICT, Release
 from fleetledger.invoices.rules import advance, state_rows
 from fleetledger.invoices.selection import EVERYTHING, Scope, is_selected, select_invoices
-from fleetledger.invoices.worksheet import EXTRACT_INPUTS, build_worksheet, with_state
+from fleetledger.invoices.worksheet import EXTRACT_INPUTS, build_worksheet, width_worksheet, with_state
 from fleetledger.operators.keys import require_unique
 from fleetledger.operators.skew import salted_join
+from fleetledger.sources.schemas import EXTRACTED_STATE
 from fleetledger.sources.scratch import materialize
 from fleetledger.sources.store import Store, Write
 
 EXTRACT_REJECTS = "extract_rejects"
-REGIONAL_WORKSHEET = "regional_worksheet"
+PENDING_STATE = "regional_pending_state"
+PENDING_REJECTS = "regional_pending_rejects"
 STATE_KEY = ["invoice_id"]
 # The longest path through the statuses takes a handful of passes; more would mean that the rules cycle.
 MAX_PASSES = 20
 
 
-def selected_worksheet(
-    store: Store, release: Release, scope: Scope = EVERYTHING, work_list: DataFrame | None = None
-) -> DataFrame:
-    """The worksheet of the invoices to process. Fails if an invoice id repeats in headers or state."""
-    headers, lines, state = map(store.read, EXTRACT_INPUTS)
-    require_unique("invoice_id", invoice_headers=headers, extract_state=state)
-    if scope == EVERYTHING and work_list is None:
-        return select_invoices(build_worksheet(headers, lines, state, release), release)
+@dataclass(frozen=True)
+class ExtractPass:
+    """One pass, planned but not written: the worksheet of the `accepted` invoices, and the `rejects`."""
 
-    # Choose first, so that only the chosen invoices' rows are sorted and checked.
-    if work_list is not None:
-        headers = headers.join(work_list.select("invoice_id").distinct(), "invoice_id", "left_semi")
-    chosen = materialize(select_invoices(with_state(headers, state), release, scope).select("invoice_id"))
-    their_lines = salted_join(lines, chosen, ["invoice_id"], "left_semi")
-    return build_worksheet(headers.join(chosen, "invoice_id", "left_semi"), their_lines, state, release)
-
-
-def rejects_of(worksheet: DataFrame, job_time: datetime) -> DataFrame:
-    """The values that keep invoices of the worksheet out of the extract."""
-    return derive(overlong_values(worksheet), rejected_at=literal(job_time))
+    accepted: DataFrame
+    rejects: DataFrame
+    release: Release
+    job_time: datetime
 
+    @classmethod
+    def of_worksheet(
+        cls, selected: DataFrame, release: Release, job_time: datetime, widths: DataFrame | None = None
+    ) -> "ExtractPass":
+        """Split the selected invoices. `widths` is a cheaper worksheet of them to take the rejects from."""
+        overlong = overlong_values(selected if widths is None else widths)
+        rejects = derive(overlong, rejected_at=literal(job_time))
+        return cls(selected.where(f"NOT {IS_OVERLONG}"), rejects, release, job_time)
 
-def publish_pass(store: Store, worksheet: DataFrame, release: Release, job_time: datetime, label: str) -> None:
-    """Reject the overlong invoices of a worksheet and upsert the new state of the others."""
-    worksheet = materialize(worksheet)
-    store.table(EXTRACT_REJECTS).append(rejects_of(worksheet, job_time), label)
-    advanced = advance(worksheet.where(f"NOT {IS_OVERLONG}"), release, job_time)
-    store.table("extract_state").upsert(state_rows(advanced), STATE_KEY, label)
+    @classmethod
+    def of_store(
+        cls,
+        store: Store,
+        release: Release,
+        job_time: datetime,
+        scope: Scope = EVERYTHING,
+        work_list: DataFrame | None = None,
+    ) -> "ExtractPass":
+        """Plan a pass over staging. Fails if an invoice id repeats in headers or state."""
+        headers, lines, state = map(store.read, EXTRACT_INPUTS)
+        require_unique("invoice_id", invoice_headers=headers, extract_state=state)
+        if work_list is not None:
+            headers = headers.join(work_list.select("invoice_id").distinct(), "invoice_id", "left_semi")
+        if work_list is not None or scope != EVERYTHING:
+            # Choose first, so that only the chosen invoices' rows are sorted and checked.
+            chosen = materialize(select_invoices(with_state(headers, state), release, scope).select("invoice_id"))
+            headers, state = (rows.join(chosen, "invoice_id", "left_semi") for rows in (headers, state))
+            lines = salted_join(lines, chosen, ["invoice_id"], "left_semi")
+        worksheet = select_invoices(build_worksheet(headers, lines, state, release), release)
+        widths = select_invoices(width_worksheet(headers, lines, state, release), release)
+        return cls.of_worksheet(worksheet, release, job_time, widths)
+
+    def advanced(self) -> DataFrame:
+        """The worksheet with the new state of the accepted invoices."""
+        return advance(self.accepted, self.release, self.job_time)
+
+    def publish(self, store: Store, label: str) -> None:
+        """Append the rejects and upsert the state. The state goes last, so it tells that the pass is done."""
+        store.table(EXTRACT_REJECTS).append(self.rejects, label)
+        store.table("extract_state").upsert(state_rows(self.advanced()), STATE_KEY, label)
 
 
 def run_extract(
@@ -70,69 +94,66 @@ def run_extract(
     """
     label = f"extract {job_time.isoformat()} {release.name} {scope}{'' if work_list is None else ' listed'}"
     if not store.table("extract_state").has(label):
-        publish_pass(store, selected_worksheet(store, release, scope, work_list), release, job_time, label)
+        ExtractPass.of_store(store, release, job_time, scope, work_list).publish(store, label)
 
 
 class RegionalExtract:
     """One pass that commits a region at a time.
 
-    The joins are done once and stored by region, so a region costs a scan of its own rows only and
-    a restart does not repeat them. No other job may change the state until the pass is finished.
+    Line staging has no region, so working out each region separately would scan it once per region.
+    The pass is worked out once instead and held by region as pending rows, from which a restart
+    goes on. No other job may change the state until the pass is finished.
     """
 
     def __init__(self, store: Store, label: str):
         self.store = store
         self.label = label
-        _, job_time, release = label.split()
-        self.job_time = datetime.fromisoformat(job_time)
-        self.release = RELEASES[release]
         self._state = store.table("extract_state")
+        self._rows = store.table(PENDING_STATE).written_by(label)
+        self._rejects = store.table(PENDING_REJECTS).written_by(label)
 
     @classmethod
     def begin(cls, store: Store, job_time: datetime, release: Release = REPROCESS) -> "RegionalExtract":
-        """Resume the last pass if it is unfinished; otherwise store the worksheet of this one."""
-        worksheets = store.table(REGIONAL_WORKSHEET)
-        for write in worksheets.history()[-1:]:
+        """Resume the last pass if it is unfinished; otherwise work out this one."""
+        pending = store.table(PENDING_STATE)
+        for write in pending.history()[-1:]:
             last = cls(store, write.label)
             if last.open_regions():
                 return last
         label = f"regional {job_time.isoformat()} {release.name}"
-        if not worksheets.has(label):
-            worksheets.replace(selected_worksheet(store, release), label, partition_by="header_region")
+        if not pending.has(label):
+            planned = ExtractPass.of_store(store, release, job_time)
+            store.table(PENDING_REJECTS).replace(planned.rejects, label, partition_by="region")
+            rows = planned.advanced().selectExpr(*EXTRACTED_STATE, "header_region")
+            pending.replace(rows, label, partition_by="header_region")
         return cls(store, label)
 
-    def open_regions(self) -> list[str]:
+    def open_regions(self) -> list[str | None]:
         """The regions that are not committed yet."""
         done = {write.label for write in self._state.history()}
-        return [region for region in sorted(self._has_rejects) if self._label(region) not in done]
+        return [region for region in sorted(self._has_rejects, key=str) if self._label(region) not in done]
 
-    def write_region(self, region: str) -> Write:
+    def write_region(self, region: str | None) -> Write:
         """Commit a region's rejects and write its state rows, which stay invisible until committed."""
-        in_region = f"header_region = {literal(region)}"
         if self._has_rejects[region]:
-            rejects = rejects_of(self._worksheet.where(in_region), self.job_time)
+            rejects = self._rejects.where(self._rejects.region.eqNullSafe(region))
             self.store.table(EXTRACT_REJECTS).append(rejects, self._label(region))
-        rows = state_rows(self._advanced.where(in_region))
-        return self._state.prepare(rows, "upsert", self._label(region), key=STATE_KEY)
+        rows = self._rows.where(self._rows.header_region.eqNullSafe(region))
+        return self._state.prepare(state_rows(rows), "upsert", self._label(region), key=STATE_KEY)
 
     def finish(self) -> None:
+        """Write and commit the open regions, one after another."""
         for region in self.open_regions():
             self._state.commit(self.write_region(region))
 
-    def _label(self, region: str) -> str:
-        return f"{self.label} {region}"
-
-    @cached_property
-    def _worksheet(self) -> DataFrame:
-        return self.store.table(REGIONAL_WORKSHEET).written_by(self.label)
-
-    @cached_property
-    def _advanced(self) -> DataFrame:
-        return advance(self._worksheet.where(f"NOT {IS_OVERLONG}"), self.release, self.job_time)
+    def _label(self, region: str | None) -> str:
+        return f"{self.label} {region!r}"
 
     @cached_property
-    def _has_rejects(self) -> dict[str, bool]:
-        return dict(summarize(self._worksheet, ["header_region"], rejects=f"bool_or({IS_OVERLONG})").collect())
+    def _has_rejects(self) -> dict[str | None, bool]:
+        accepted = self._rows.selectExpr("header_region AS region", "false AS rejected")
+        invoices = accepted.union(self._rejects.selectExpr("region", "true"))
+        return dict(summarize(invoices, ["region"], rejects="bool_or(rejected)").collect())
 
 
 def extract_by_region(store: Store, job_time: datetime, release: Release = REPROCESS) -> None:
@@ -147,28 +168,32 @@ def extract_until_stable(store: Store, job_time: datetime, release: Release = ST
     are done once and each pass takes only the invoices that the previous one changed. Returns the
     `last_changed_pass` of every processed invoice.
     """
-    label = f"settle {job_time.isoformat()} {release.name}"
-    worksheet = materialize(selected_worksheet(store, release))
-    moving = derive(worksheet.where(f"NOT {IS_OVERLONG}"), last_changed_pass="0")
+    planned = ExtractPass.of_store(store, release, job_time)
+    moving = derive(planned.accepted, last_changed_pass="0")
+    goes_on = f"(changed AND {is_selected(release)})"
     settled = []
-    for number in range(1, MAX_PASSES + 1):
-        passed = materialize(_one_pass(moving, number, release, job_time))
-        goes_on = f"(last_changed_pass = {number} AND {is_selected(release)})"
+    for _ in range(MAX_PASSES):
+        passed = materialize(_one_pass(moving, release, job_time))
         settled.append(passed.where(f"{goes_on} IS NOT TRUE"))
-        moving = passed.where(goes_on)
+        moving = passed.where(goes_on).drop("changed")
         if moving.isEmpty():
             break
     else:
         raise RuntimeError(f"invoices still change after {MAX_PASSES} passes under the {release.name} rules")
 
     invoices = reduce(DataFrame.union, settled)
-    store.table(EXTRACT_REJECTS).append(rejects_of(worksheet, job_time), label)
+    label = f"settle {job_time.isoformat()} {release.name}"
+    store.table(EXTRACT_REJECTS).append(planned.rejects, label)
     store.table("extract_state").upsert(state_rows(invoices), STATE_KEY, label)
     return invoices.select("invoice_id", "last_changed_pass")
 
 
-def _one_pass(worksheet: DataFrame, number: int, release: Release, job_time: datetime) -> DataFrame:
+def _one_pass(worksheet: DataFrame, release: Release, job_time: datetime) -> DataFrame:
+    """The worksheet after a pass, with whether it `changed` the invoice, as every earlier pass did."""
     watched = "struct(sent_status, error_flag, error_desc)"
+    changed = f"NOT (was_stored AND before = {watched})"
     advanced = advance(derive(worksheet, before=watched), release, job_time)
-    last_change = f"IF(was_stored AND before = {watched}, last_changed_pass, {number})"
-    return derive(advanced, last_changed_pass=last_change, was_stored="true").selectExpr(*worksheet.columns)
+    counted = derive(
+        advanced, changed=changed, last_changed_pass=f"last_changed_pass + int({changed})", was_stored="true"
+    )
+    return counted.selectExpr(*worksheet.columns, "changed")

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from fleetledger.functions.amounts import total
 from fleetledger.functions.expressions import derive, literal, summarize
 from fleetledger.invoices import backlog, checks, payments
-from fleetledger.invoices.lines import STAGING_KEY
-from fleetledger.invoices.worksheet import EXTRACT_INPUTS, with_state
+from fleetledger.invoices.worksheet import EXTRACT_INPUTS, width_worksheet
 from fleetledger.sources.csv_files import read_csv
 from fleetledger.sources.schemas import INVOICE_HEADERS, TABLES
 from fleetledger.sources.scratch import materialize
@@ -69,19 +68,17 @@ def staging_totals(store: Store) -> DataFrame:
     return headers.union(lines)
 
 
-def merge_payment_updates(store: Store) -> None:
+def merge_payment_updates(store: Store, label: str | None = None) -> None:
     """Publish header staging with the latest restaged payments; quarantine updates that fit no header."""
     headers, updates = store.read("invoice_headers"), store.read("payment_updates")
-    store.table(PAYMENT_QUARANTINE).replace(payments.unusable_updates(headers, updates))
-    store.table("invoice_headers").replace(payments.merge_payments(headers, updates))
+    store.table(PAYMENT_QUARANTINE).replace(payments.unusable_updates(headers, updates), label)
+    store.table("invoice_headers").replace(payments.merge_payments(headers, updates), label)
 
 
 def screen_widths(store: Store) -> None:
     """Split all headers into accepted and rejected ones, and list the values that are too wide."""
     headers, lines, state = map(store.read, EXTRACT_INPUTS)
-    wide_rows = lines.where(" OR ".join(f"length({name}) > {width}" for name, width in checks.LINE_WIDTHS.items()))
-    measured = headers.join(summarize(wide_rows, STAGING_KEY, **checks.LONGEST_LINE_VALUES), STAGING_KEY, "left")
-    store.table(OVERLONG_VALUES).replace(checks.overlong_values(with_state(measured, state)))
+    store.table(OVERLONG_VALUES).replace(checks.overlong_values(width_worksheet(headers, lines, state)))
 
     overlong = store.read(OVERLONG_VALUES)
     store.table(ACCEPTED_HEADERS).replace(headers.join(overlong, "invoice_id", "left_anti"))

@@ -23,9 +23,10 @@ def add_run_id(store: Store, tables: Sequence[str] = STAGING_TABLES) -> list[str
     """
     changed = []
     for name in tables:
-        rows = store.read(name)
+        table = store.table_as_stored(name)
+        rows = table.read()
         if "run_id" not in rows.columns:
-            store.table(name).append(derive(rows.where("false"), run_id="CAST(NULL AS bigint)"))
+            table.append(derive(rows.where("false"), run_id="CAST(NULL AS bigint)"))
             changed.append(name)
     return changed
 
@@ -34,10 +35,11 @@ def retype_run_id(store: Store, tables: Sequence[str] = TABLES_WITH_RUN_ID) -> l
     """Turn a numeric `run_id` into plain digits in a last, text column. Returns the tables it changed."""
     changed = []
     for name in tables:
-        rows = store.read(name)
+        table = store.table_as_stored(name)
+        rows = table.read()
         if dict(rows.dtypes)["run_id"] != "string":
             others = [column for column in rows.columns if column != "run_id"]
-            store.table(name).replace(rows.selectExpr(*others, "string(CAST(run_id AS decimal(38,0))) AS run_id"))
+            table.replace(rows.selectExpr(*others, "string(CAST(run_id AS decimal(38,0))) AS run_id"))
             changed.append(name)
     return changed
 

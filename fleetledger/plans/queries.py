@@ -12,6 +12,7 @@ from fleetledger.invoices.releases import MAX_BACKFILL, REPROCESS, STRICT, Relea
 from fleetledger.period import CLOSING_TIME
 from fleetledger.plans import invoice_staging, outbound, vehicle_upkeep
 from fleetledger.plans.daily_cycle import run_daily_cycle
+from fleetledger.plans.invoice_cycle import run_invoice_cycle
 from fleetledger.plans.invoice_extract import RegionalExtract, extract_by_region, extract_until_stable, run_extract
 from fleetledger.plans.vehicle_load import VehicleLoad, load_vehicles
 from fleetledger.sources.schemas import BUCKETS, ENCODED_AMOUNTS
@@ -142,7 +143,7 @@ def invoice_reject_overlong(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The values that are too wide for the extract, by invoice and column."""
     store = Store.scratch(spark, sf_dir)
     invoice_staging.screen_widths(store)
-    return store.read(invoice_staging.OVERLONG_VALUES)
+    return store.read(invoice_staging.OVERLONG_VALUES).drop("region")
 
 
 def header_payment_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -170,3 +171,8 @@ def backlog_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
 def invoice_outbound_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The control totals, decoded from the written files, of all sent and paid invoices."""
     return outbound.send_invoices(Store.scratch(spark, sf_dir), CLOSING_TIME)
+
+
+def invoice_daily_cycle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The control totals of the files that go out after payments are merged and the extract has run."""
+    return run_invoice_cycle(Store.scratch(spark, sf_dir), CLOSING_TIME)

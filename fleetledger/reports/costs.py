@@ -9,7 +9,7 @@ from fleetledger.functions.expressions import derive, nulls_last_key, one_of, su
 from fleetledger.invoices.lines import summarize_lines, with_line_summary
 from fleetledger.invoices.releases import OUTBOUND_STATUSES
 from fleetledger.operators.ordered import ordered_groups, position
-from fleetledger.sources.schemas import BUCKETS, COST_BUCKETS
+from fleetledger.sources.schemas import BUCKETS
 from fleetledger.sources.scratch import materialize
 
 
@@ -43,8 +43,7 @@ def acquisition_costs(headers: DataFrame, lines: DataFrame, master: DataFrame) -
     A vehicle is filed under its latest master row. The median is exact, the lower of two middle values.
     """
     invoices = with_line_summary(headers.where("vin IS NOT NULL"), summarize_lines(lines))
-    cost = total(" + ".join(f"total_{bucket}" for bucket in COST_BUCKETS))
-    costs = summarize(invoices, ["vin"], headers="count(*)", cost=cost)
+    costs = summarize(invoices, ["vin"], headers="count(*)", cost=total("total_cost"))
 
     latest_first = nulls_last_key(["(TIMESTAMP_NTZ '1970-01-01' - creation_date)", "country", "model"])
     kinds = summarize(master, ["vin"], kind=f"min_by(struct(country, model), {latest_first})")

@@ -5,35 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetledger.sketches import staging, vehicles
 from fleetledger.sources.schemas import read_table
 from fleetledger.sources.store import Store
-from fleetledger.vehicles.feed import listed_records
-
-RUN_SUMMARIES = "run_summaries"
-VIN_FILTER = "known_vin_filter"
-
-
-def store_run_summaries(store: Store) -> None:
-    """Summarize the runs now in staging. The summaries of runs that a load has since consumed stay."""
-    records = listed_records(store.read("vehicle_feed"), store.read("feed_runs"))
-    store.table(RUN_SUMMARIES).upsert(vehicles.summarize_runs(records), ["run_id"])
-
-
-def store_vin_filter(store: Store) -> None:
-    """Rebuild the filter of known VINs from the master."""
-    store.table(VIN_FILTER).replace(vehicles.build_vin_filter(store.read("vehicle_master")))
 
 
 def approx_distinct_vehicles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct vehicles seen by country and month, from the stored per-run summaries alone."""
     store = Store.scratch(spark, sf_dir)
-    store_run_summaries(store)
-    return vehicles.distinct_vehicles(store.read(RUN_SUMMARIES))
+    vehicles.store_run_summaries(store)
+    return vehicles.distinct_vehicles(store.read(vehicles.RUN_SUMMARIES))
 
 
 def approx_known_vin_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which invoice VINs are certainly not in the master, from the stored filter alone."""
     store = Store.scratch(spark, sf_dir)
-    store_vin_filter(store)
-    return vehicles.screen_vins(store.read("invoice_headers"), store.read(VIN_FILTER))
+    vehicles.store_vin_filter(store)
+    return vehicles.screen_vins(store.read("invoice_headers"), store.read(vehicles.VIN_FILTER))
 
 
 def approx_amount_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.functions.expressions import derive, summarize
+from fleetledger.sources.store import Store
+from fleetledger.vehicles.feed import listed_records
 from fleetledger.vehicles.master import HAS_KEY
 
+RUN_SUMMARIES = "run_summaries"
+VIN_FILTER = "known_vin_filter"
+
 # 2^14 HyperLogLog registers: at most 16 KB per summary and a standard error of 0.8%.
 HLL_BITS = 14
 
@@ -27,6 +32,12 @@ def summarize_runs(records: DataFrame) -> DataFrame:
     )
 
 
+def store_run_summaries(store: Store) -> None:
+    """Summarize the runs now in staging. The summaries of runs that a load has since consumed stay."""
+    records = listed_records(store.read("vehicle_feed"), store.read("feed_runs"))
+    store.table(RUN_SUMMARIES).upsert(summarize_runs(records), ["run_id"])
+
+
 def distinct_vehicles(summaries: DataFrame) -> DataFrame:
     """Records and estimated distinct VINs by country, by month, by both and overall; null stands for all."""
     months = derive(summaries, feed_month="left(string(received_at), 7)")
@@ -53,6 +64,11 @@ def build_vin_filter(master: DataFrame) -> DataFrame:
     return derive(summarize(derive(vins, block=_block(blocks)), ["block"], **words), blocks=f"{blocks}L")
 
 
+def store_vin_filter(store: Store) -> None:
+    """Rebuild the filter of known VINs from the master."""
+    store.table(VIN_FILTER).replace(build_vin_filter(store.read("vehicle_master")))
+
+
 def screen_vins(headers: DataFrame, vin_filter: DataFrame) -> DataFrame:
     """Each distinct invoice VIN with `maybe_known`, which is false only for VINs that the master lacks."""
     blocks = next((row.blocks for row in vin_filter.select("blocks").take(1)), 1)

@@ -62,6 +62,10 @@ class Table:
         """Whether the step with this label has committed."""
         return any(write.label == label for write in self.history())
 
+    def exists(self) -> bool:
+        """Whether the table has starting rows or a committed write."""
+        return self._initial is not None or bool(self.history())
+
     def version(self) -> int:
         """A number that grows with every commit; 0 before the first."""
         return max((write.number for write in self.history()), default=0)
@@ -195,17 +199,29 @@ class Store:
         return Store(self.spark, self.input_dir, self.output_dir)
 
     def path(self, name: str) -> str:
+        """Where the changes to a table, or other output of that name, are kept."""
         return f"{self.output_dir}/{name}"
 
     def table(self, name: str) -> Table:
+        """The table of that name, whether or not it holds anything yet."""
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, self.path(name), self._initial_rows(name))
+            initial = read_table(self.spark, self.input_dir, name) if self._has_input(name) else None
+            self._tables[name] = Table(self.spark, self.path(name), initial)
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
+        """The current rows of a table."""
         return self.table(name).read()
 
-    def _initial_rows(self, name: str) -> DataFrame | None:
-        if name in TABLES and self.input_dir and Folder(self.spark, self.input_dir).exists(f"{name}.parquet"):
-            return read_table(self.spark, self.input_dir, name)
-        return None
+    def export(self, folder: str, names: Sequence[str] | None = None) -> None:
+        """Write tables, by default the input tables as they are now, as new `<folder>/<name>.parquet` folders."""
+        for name in names or [name for name in TABLES if self.table(name).exists()]:
+            self.read(name).write.parquet(f"{folder}/{name}.parquet")
+
+    def table_as_stored(self, name: str) -> Table:
+        """The table with its input files read in their own schema, which may be older than the declared one."""
+        initial = self.spark.read.parquet(f"{self.input_dir}/{name}.parquet") if self._has_input(name) else None
+        return Table(self.spark, self.path(name), initial)
+
+    def _has_input(self, name: str) -> bool:
+        return bool(name in TABLES and self.input_dir and Folder(self.spark, self.input_dir).exists(f"{name}.parquet"))

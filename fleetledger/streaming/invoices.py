@@ -14,11 +14,11 @@ from fleetledger.invoices.selection import select_invoices
 from fleetledger.invoices.worksheet import assemble_worksheet
 from fleetledger.operators.keys import require_unique
 from fleetledger.operators.skew import salted_join
-from fleetledger.plans.invoice_extract import publish_pass
+from fleetledger.plans.invoice_extract import ExtractPass
 from fleetledger.sources.schemas import LINE_BUSINESS_COLUMNS, TIME
 from fleetledger.sources.scratch import materialize
 from fleetledger.sources.store import Store
-from fleetledger.streaming.sinks import start_batches, start_files, state_on_disk
+from fleetledger.streaming.sinks import start_batches, start_distinct
 
 LINE_SUMMARY = "line_summary"
 BACKFILL_CANDIDATES = "backfill_candidates"
@@ -56,16 +56,19 @@ def start_invoice_extract(
 
     def extract(batch: DataFrame, label: str) -> None:
         require_unique("invoice_id", invoice_headers=batch)
-        worksheet = assemble_worksheet(batch, summary.read(), backfill.read(), store.read("extract_state"))
-        publish_pass(store, select_invoices(worksheet, REPROCESS), REPROCESS, job_time or datetime.now(), label)
+        # Cutting the large tables down to the batch first spares them a shuffle while batches are small.
+        tables = (summary.read(), backfill.read(), store.read("extract_state"))
+        named = (rows.join(batch.select("invoice_id"), "invoice_id", "left_semi") for rows in tables)
+        worksheet = select_invoices(assemble_worksheet(batch, *named), REPROCESS)
+        ExtractPass.of_worksheet(worksheet, REPROCESS, job_time or datetime.now()).publish(store, label)
 
     return start_batches(store, "invoice_extract", headers, extract, interval)
 
 
 def start_line_dedup(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Store each line of a run the first time it is seen; a retry differs only in its audit columns."""
-    with state_on_disk(store.spark):
-        return start_files(store, DISTINCT_LINES, lines.dropDuplicates([*LINE_BUSINESS_COLUMNS, "run_id"]), interval)
+    key = [*LINE_BUSINESS_COLUMNS, "run_id"]
+    return start_distinct(store, DISTINCT_LINES, lines, key, store.table(DISTINCT_LINES).append, interval)
 
 
 def start_header_line_match(
@@ -82,7 +85,8 @@ def start_header_line_match(
     arrivals, waiting = store.table(LINE_ARRIVALS), store.table(WAITING_LINES)
 
     def match(batch: DataFrame, label: str) -> None:
-        stored = arrivals.read(empty_as=ARRIVAL_COLUMNS)
+        named = batch.select("invoice_id").distinct()
+        stored = arrivals.read(empty_as=ARRIVAL_COLUMNS).join(named, "invoice_id", "left_semi")
         new_headers = batch.where("header_at IS NOT NULL").select(*STAGING_KEY, "header_at")
         known = new_headers.union(stored.select(*new_headers.columns)).distinct()
         new_lines = summarize(

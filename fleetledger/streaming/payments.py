@@ -8,7 +8,7 @@ from fleetledger.invoices.releases import REPROCESS, moved_status
 from fleetledger.sources.schemas import TIME
 from fleetledger.sources.scratch import materialize
 from fleetledger.sources.store import Store
-from fleetledger.streaming.sinks import start_batches, state_on_disk
+from fleetledger.streaming.sinks import start_distinct
 
 PAYMENT_STATUS = "payment_status"
 
@@ -41,8 +41,7 @@ def start_payment_status(store: Store, updates: DataFrame, interval: str | None
         stored = statuses.read(empty_as=STATUS_COLUMNS)
         statuses.upsert(apply_updates(stored, materialize(batch), store.read("extract_state")), ["invoice_id"], label)
 
-    with state_on_disk(store.spark):
-        return start_batches(store, PAYMENT_STATUS, timed.dropDuplicates(), correct, interval)
+    return start_distinct(store, PAYMENT_STATUS, timed, timed.columns, correct, interval)
 
 
 def apply_updates(stored: DataFrame, fresh: DataFrame, state: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetledger.functions.amounts import total
 from fleetledger.functions.expressions import summarize
 from fleetledger.period import CLOSING_TIME
-from fleetledger.sources.schemas import EXTRACTED_STATE, INVOICE_LINES, conform, ddl
+from fleetledger.sources.schemas import EXTRACTED_STATE, INVOICE_LINES, conform
 from fleetledger.sources.store import Store
 from fleetledger.streaming import backlog, invoices, payments, vehicles
 from fleetledger.streaming.landing import Replay
@@ -35,7 +35,7 @@ def stream_vehicle_master(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_value_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct add and remove requests that the streamed movement files hold."""
     store = _replayed(spark, sf_dir, vehicles.start_value_changes, "vehicle_feed")
-    return spark.read.schema(ddl(vehicles.CHANGE_COLUMNS)).parquet(store.path(vehicles.EMITTED_CHANGES))
+    return store.table(vehicles.EMITTED_CHANGES).read(empty_as=vehicles.CHANGE_COLUMNS)
 
 
 def stream_fleet_movements(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,8 +60,10 @@ def stream_header_line_match(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Control totals per run of the lines that were stored once each."""
     store = _replayed(spark, sf_dir, invoices.start_line_dedup, "invoice_lines")
-    kept = spark.read.schema(ddl(INVOICE_LINES)).parquet(store.path(invoices.DISTINCT_LINES))
-    return summarize(kept, ["run_id"], kept_rows="count(*)", invoices="count(DISTINCT invoice_id)", amount=total("amount"))
+    kept = store.table(invoices.DISTINCT_LINES).read(empty_as=INVOICE_LINES)
+    return summarize(
+        kept, ["run_id"], kept_rows="count(*)", invoices="count(DISTINCT invoice_id)", amount=total("amount")
+    )
 
 
 def stream_payment_status(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,13 +1,22 @@
-"""Starting streams so that a stop at any moment neither loses nor doubles a row."""
+"""Starting streams so that a stop at any moment neither loses nor doubles a row.
 
-from collections.abc import Callable, Iterator
+Each function calls `handle(batch, label)` for every batch. After a stop Spark repeats the last
+batch with the same rows and label, so a handler that commits under that label takes effect exactly
+once. With an `interval` such as '5 minutes' the query keeps running; without, it ends once it has
+caught up.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from fleetledger.functions.expressions import derive, summarize
 from fleetledger.sources.store import Store
 
+Handler = Callable[[DataFrame, str], None]
+
 # Without a watermark, state grows with the input, so it belongs on disk rather than on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,8 +26,55 @@ STATE_ON_DISK = {
 }
 
 
+def start_batches(
+    store: Store, name: str, stream: DataFrame, handle: Handler, interval: str | None = None
+) -> StreamingQuery:
+    """Hand on a stream's new rows. The job's checkpoint is kept in the store under `name`."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, number: handle(batch, f"{name} {number}"))
+        .option("checkpointLocation", store.path(f"checkpoints/{name}"))
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def start_updates(
+    store: Store, name: str, aggregate: DataFrame, handle: Handler, interval: str | None = None
+) -> StreamingQuery:
+    """Hand on the changed groups of a streaming aggregate, to a handler that commits to the table `name`."""
+
+    def handle_once(batch: DataFrame, label: str) -> None:
+        if store.table(name).has(label):
+            # A repeated batch must still be computed, since that is what saves its state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            handle(batch, label)
+
+    return start_batches(store, name, aggregate, handle_once, interval)
+
+
+def start_distinct(
+    store: Store, name: str, stream: DataFrame, key: Sequence[str], handle: Handler, interval: str | None = None
+) -> StreamingQuery:
+    """Hand on one row per key, in the batch in which the key first appears.
+
+    A stream's `dropDuplicates` sends every copy of a row to the same task. An aggregate combines
+    copies before the shuffle, and a key is new as long as only one batch has touched it.
+    """
+    groups = summarize(
+        derive(stream, _batch_time="current_timestamp()"),
+        key,
+        **{column: f"first({column})" for column in stream.columns if column not in key},
+        _is_new="min(_batch_time) = max(_batch_time)",
+    )
+    with _state_on_disk(store.spark):
+        return start_updates(store, name, groups.where("_is_new").select(*stream.columns), handle, interval)
+
+
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let the streams started inside keep their state in RocksDB, unless the session has made its own choice."""
     unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
     for name in unset:
@@ -28,31 +84,3 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-def start_batches(
-    store: Store,
-    name: str,
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
-    interval: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Call `handle(batch, label)` for every batch.
-
-    After a stop Spark repeats the last batch with the same rows and label. A handler that commits
-    under that label therefore takes effect exactly once.
-    """
-    writer = stream.writeStream.outputMode(output_mode)
-    return _start(store, name, writer.foreachBatch(lambda batch, number: handle(batch, f"{name} {number}")), interval)
-
-
-def start_files(store: Store, name: str, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append to the Parquet folder `store.path(name)` through Spark's own exactly-once file sink."""
-    return _start(store, name, stream.writeStream.format("parquet").option("path", store.path(name)), interval)
-
-
-def _start(store: Store, name: str, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:
-    """With an interval such as '5 minutes' the query keeps running; without, it ends once it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).trigger(**trigger).start()

@@ -11,7 +11,7 @@ from fleetledger.plans.feed_ingest import QUARANTINE_REASON
 from fleetledger.sources.schemas import VEHICLE_FEED
 from fleetledger.sources.scratch import materialize
 from fleetledger.sources.store import Store
-from fleetledger.streaming.sinks import start_batches, start_files, state_on_disk
+from fleetledger.streaming.sinks import start_batches, start_distinct, start_updates
 from fleetledger.vehicles.feed import all_records, movements
 from fleetledger.vehicles.master import NOT_DELETED, VEHICLE_KEY, as_master_rows, replace_by_key
 from fleetledger.vehicles.value_sets import change_requests
@@ -55,8 +55,8 @@ def start_vehicle_master(
 def start_value_changes(store: Store, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Emit each add or remove request of a run once, however often and however late it is delivered."""
     requests = change_requests(movements(feed, store.read("feed_runs"))).select(*CHANGE_COLUMNS)
-    with state_on_disk(store.spark):
-        return start_files(store, EMITTED_CHANGES, requests.dropDuplicates(), interval)
+    emitted = store.table(EMITTED_CHANGES)
+    return start_distinct(store, EMITTED_CHANGES, requests, requests.columns, emitted.append, interval)
 
 
 def start_fleet_movements(store: Store, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -71,7 +71,6 @@ def start_fleet_movements(store: Store, feed: DataFrame, interval: str | None =
     )
 
     def upsert(changed: DataFrame, label: str) -> None:
-        # A repeated batch must still be computed, since that is what saves its state.
-        store.table(FLEET_MOVEMENTS).upsert(materialize(changed), ["window_start", "country"], label)
+        store.table(FLEET_MOVEMENTS).upsert(changed, ["window_start", "country"], label)
 
-    return start_batches(store, FLEET_MOVEMENTS, weeks, upsert, interval, output_mode="update")
+    return start_updates(store, FLEET_MOVEMENTS, weeks, upsert, interval)
