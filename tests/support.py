@@ -5,16 +5,18 @@ import os
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import redirect_stdout
+from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from fleetledger.portable_sql import statement
 from fleetledger.sources.schemas import MONEY, TABLES, TIME
-from fleetledger.sources.store import Store
+from fleetledger.sources.store import Table
 from fleetledger.vehicles.feed import LAYOUT, RECORD_LENGTH
 
 _ARROW_TYPES = {
@@ -28,6 +30,8 @@ _ARROW_TYPES = {
 
 MOVEMENT_FILE = "FLEET_UNITS_FEED_01.TXT"
 REFRESH_FILE = "FLEET_UNITS_FEED_02.TXT"
+NOW = datetime(2024, 7, 1, 3)
+EARLIER = datetime(2024, 4, 1)
 
 
 def sample_folder(name: str) -> str:
@@ -35,12 +39,17 @@ def sample_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def write_table(file: Path, table: str, rows: Iterable[dict]) -> None:
+    """Write rows of an input table; columns not given are null."""
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[table].items()})
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write every input table; those not given are empty and columns not given are null."""
+    """Write every input table; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in TABLES.items():
-        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, ())), schema), folder / f"{name}.parquet")
+    for name in TABLES:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, ()))
     return str(folder)
 
 
@@ -57,6 +66,86 @@ def record(**fields: str | None) -> str:
     return "".join(characters)
 
 
+def feed(*records: tuple[int, dict]) -> list[dict]:
+    """Feed rows from pairs of run and fields; by default a vehicle enters the French fleet."""
+    usual = {"country": "FR", "status_code": "I"}
+    return [
+        {"record_id": number, "run_id": run_id, "vehicle_record": record(**usual | fields)}
+        for number, (run_id, fields) in enumerate(records, 1)
+    ]
+
+
+def run(run_id: int, file_name: str = MOVEMENT_FILE, day: int = 0) -> dict:
+    """A listed feed run."""
+    origin = {"file_name": file_name, "object_number": "IN-1", "invoked_by": "clerk"}
+    return {"run_id": run_id, "received_at": EARLIER + timedelta(day)} | origin
+
+
+def header(invoice_id: int, **changes) -> dict:
+    """The header of a sound, unpaid invoice."""
+    return {
+        "invoice_id": invoice_id,
+        "invoice_number": "INV-1",
+        "invoice_date": "2024-05-02",
+        "dealer_invoice_amt": Decimal(100),
+        "payment": "N",
+        "vin": "QTESTVEHICLE00001",
+        "org_id": 1,
+        "region": "EU",
+        "run_id": "7",
+    } | changes
+
+
+def line(invoice_id: int | None, **changes) -> dict:
+    """A sound row for `header`."""
+    return {
+        "invoice_id": invoice_id,
+        "run_id": "7",
+        "line_number": 1,
+        "line_type": "ITEM",
+        "ccid": 1,
+        "amount": Decimal(100),
+        "tag": "BO",
+        "org_id": 1,
+        "segment1": "10",
+        "conv_po_num": "PO1",
+        "lookup_code": "11111",
+    } | changes
+
+
+def stored(invoice_id: int, status: str | None, **changes) -> dict:
+    """A row that an earlier extract stored."""
+    usual = {"region": "EU", "error_flag": "N", "last_update_date": EARLIER}
+    return {"invoice_id": invoice_id, "sent_status": status} | usual | changes
+
+
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+def _stopping(name: str, commits: bool):
+    commit = Table.commit
+
+    def commit_or_stop(table: Table, write) -> None:
+        is_target = Path(table.path).name == name
+        if commits or not is_target:
+            commit(table, write)
+        if is_target:
+            raise Stopped(name)
+
+    return patch.object(Table, "commit", commit_or_stop)
+
+
+def stopping_before(table: str):
+    """Within this context a job dies after writing the table's files, just before it commits them."""
+    return _stopping(table, commits=False)
+
+
+def stopping_after(table: str):
+    """Within this context a job dies just after it has committed to the table."""
+    return _stopping(table, commits=True)
+
+
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows as a multiset of tuples."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
@@ -84,12 +173,6 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(bag(result), bag(expected))
 
 
-def assert_stores(store: Store, table: str, statement_name: str) -> None:
-    """The stored table holds, in the statement's columns, what the statement makes of the store's input."""
-    expected = run_sql(store.input_dir, statement(statement_name))
-    assert_same_rows(bag(store.read(table).select(*expected.column_names)), bag(expected))
-
-
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
