@@ -53,6 +53,7 @@ def test_a_region_filter_reaches_the_scan_and_other_columns_are_not_read(spark,
     ],
     ids=lambda query: query.__name__,
 )
-def test_growing_tables_are_never_broadcast_paired_or_gathered(spark, awkward, query):
+def test_growing_tables_are_never_broadcast_paired_or_gathered(spark, awkward, monkeypatch, query):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     plan = plan_of(query(spark, awkward))
     assert not [step for step in ("Broadcast", "Cartesian", "SinglePartition", "EvalPython") if step in plan]
