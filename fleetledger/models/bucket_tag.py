@@ -20,36 +20,49 @@ FEATURES = {
 }
 HASHED_FEATURES = 1 << 14
 
+_IDENTITY = ["invoice_id", "line_number", "ccid", "amount", "tag"]
 _CODES = f"array({', '.join(map(literal, BUCKET_CODES))})"
 
 
-def suggest_tags(lines: DataFrame, cutoff: datetime, model_dir: str) -> Scored:
-    """Learn from mapped cost lines staged before the cut-off and suggest a tag for all other distinct ones.
+def line_cases(lines: DataFrame) -> DataFrame:
+    """The distinct cost lines with the model's features and the time they were `first_seen`."""
+    cost_lines = lines.where("line_type <> 'TAX'")
+    distinct = summarize(cost_lines, list(LINE_BUSINESS_COLUMNS), first_seen="min(creation_date)")
+    return distinct.selectExpr(*_IDENTITY, "first_seen", *(f"{value} AS {name}" for name, value in FEATURES.items()))
+
+
+def fit(mapped: DataFrame, model_dir: str) -> None:
+    """Learn from cases whose tag is a bucket code, and save the model to a new folder.
 
     Naive Bayes needs a single pass, and hashing fixes the model's size however many accounts there are.
     """
-    distinct = summarize(lines.where("line_type <> 'TAX'"), list(LINE_BUSINESS_COLUMNS), first_seen="min(creation_date)")
-    mapped = one_of("tag", BUCKET_CODES)
-    identity = ["invoice_id", "line_number", "ccid", "amount", "tag"]
-    cases = materialize(
-        distinct.selectExpr(
-            *identity,
-            *(f"{value} AS {name}" for name, value in FEATURES.items()),
-            f"""CASE WHEN NOT {mapped} THEN 'unmapped'
-                     WHEN first_seen < {literal(cutoff)} THEN 'training' ELSE 'test' END AS case_kind""",
-        )
-    )
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-    NaiveBayes(weightCol="weight", smoothing=0.01).fit(hasher.transform(_training_counts(cases))).save(model_dir)
+    counts = summarize(mapped, [*FEATURES, "tag"], weight="double(count(*))")
+    # One faint case per bucket, so that the model knows all eleven.
+    priors = mapped.sparkSession.range(1, numPartitions=1).selectExpr(f"explode({_CODES}) AS tag", "0.001D AS weight")
+    rows = counts.unionByName(priors, allowMissingColumns=True)
+    labelled = derive(rows, label=f"double(array_position({_CODES}, tag) - 1)")
+    NaiveBayes(weightCol="weight", smoothing=0.01).fit(_hashed(labelled)).save(model_dir)
 
-    model = NaiveBayesModel.load(model_dir)
-    scored = model.transform(hasher.transform(cases.where("case_kind <> 'training'")))
-    rows = scored.withColumn("chances", vector_to_array("probability")).selectExpr(
-        *identity,
-        "case_kind",
+
+def predict(cases: DataFrame, model: NaiveBayesModel) -> DataFrame:
+    """Add the `predicted_tag` and the model's `confidence` in it."""
+    scored = model.transform(_hashed(cases)).withColumn("chances", vector_to_array("probability"))
+    return scored.selectExpr(
+        *cases.columns,
         f"element_at({_CODES}, int(array_position(chances, array_max(chances)))) AS predicted_tag",
         "array_max(chances) AS confidence",
     )
+
+
+def suggest_tags(lines: DataFrame, cutoff: datetime, model_dir: str) -> Scored:
+    """Learn from mapped cost lines staged before the cut-off and suggest a tag for all other distinct ones."""
+    case_kind = f"""CASE WHEN NOT {one_of("tag", BUCKET_CODES)} THEN 'unmapped'
+                         WHEN first_seen < {literal(cutoff)} THEN 'training' ELSE 'test' END"""
+    cases = materialize(derive(line_cases(lines), case_kind=case_kind))
+    fit(cases.where("case_kind = 'training'"), model_dir)
+
+    model = NaiveBayesModel.load(model_dir)
+    rows = predict(cases.where("case_kind <> 'training'"), model)
     commonest = BUCKET_CODES[int(model.pi.toArray().argmax())]
     quality = summarize(
         rows.where("case_kind = 'test'"),
@@ -58,12 +71,8 @@ def suggest_tags(lines: DataFrame, cutoff: datetime, model_dir: str) -> Scored:
         accuracy="avg(int(predicted_tag = tag))",
         commonest_tag_accuracy=f"avg(int(tag = '{commonest}'))",
     )
-    return Scored(rows, quality.first().asDict())
+    return Scored(rows.select(*_IDENTITY, "case_kind", "predicted_tag", "confidence"), quality.first().asDict())
 
 
-def _training_counts(cases: DataFrame) -> DataFrame:
-    """The training cases as weighted rows, plus a faint one per bucket so that the model knows all eleven."""
-    counts = summarize(cases.where("case_kind = 'training'"), [*FEATURES, "tag"], weight="double(count(*))")
-    priors = cases.sparkSession.range(1, numPartitions=1).selectExpr(f"explode({_CODES}) AS tag", "0.001D AS weight")
-    rows = counts.unionByName(priors, allowMissingColumns=True)
-    return derive(rows, label=f"double(array_position({_CODES}, tag) - 1)")
+def _hashed(cases: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES).transform(cases)

@@ -18,31 +18,20 @@ BULK_LOAD_RATIO = 5
 
 
 def forecast_additions(changes: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> Scored:
-    """Forecast each country's daily additions from the cut-off on, beside those that really came.
-
-    One country's counts are small and noisy, so trend and weekday pattern are learned from the
-    whole fleet and shared out by each country's part of the recent additions.
-    """
+    """Forecast each country's daily additions from the cut-off on, beside those that really came."""
     additions = changes.where(f"action = 'I' AND {all_present('country', 'vs_value')}")
     additions = additions.where(f"creation_date < {literal(cutoff + timedelta(horizon_days))}")
     day = f"datediff(date(creation_date), {literal(cutoff)}) AS day"
     daily = materialize(summarize(additions, ["country", day], actual="count(DISTINCT vs_value)"))
 
-    history = np.zeros(HISTORY_WEEKS * WEEK)
-    for row in summarize(daily.where(f"day BETWEEN {-len(history)} AND -1"), ["day"], fleet="sum(actual)").collect():
-        history[row.day] = row.fleet
-    ordinary = ordinary_days(history)
-    curve = project(history, ordinary, horizon_days) / max(1.0, history[ordinary].sum())
-
-    is_ordinary = F.col("day").isin([int(index) - len(history) for index in np.flatnonzero(ordinary)])
-    past = daily.where("day < 0").withColumn("is_ordinary", is_ordinary)
-    countries = summarize(past, ["country"], recent="sum(IF(is_ordinary, actual, 0))")
-    grid = countries.select("*", F.posexplode(F.lit(curve.tolist())).alias("day", "ratio"))
-    last_week = daily.where(f"day BETWEEN {-WEEK} AND -1").selectExpr("country", f"day + {WEEK} AS weekday", "actual AS naive")
-    compared = derive(grid, weekday=f"day % {WEEK}", forecast="recent * ratio")
-    compared = compared.join(daily, ["country", "day"], "left").join(last_week, ["country", "weekday"], "left")
-    compared = compared.fillna(0, ["actual", "naive"])
-
+    last_week = daily.where(f"day BETWEEN {-WEEK} AND -1")
+    naive = last_week.selectExpr("country", f"day + {WEEK} AS weekday", "actual AS naive")
+    compared = (
+        derive(_share_out(daily.where("day < 0"), horizon_days), weekday=f"day % {WEEK}")
+        .join(daily, ["country", "day"], "left")
+        .join(naive, ["country", "weekday"], "left")
+        .fillna(0, ["actual", "naive"])
+    )
     quality = summarize(
         compared,
         [],
@@ -54,6 +43,24 @@ def forecast_additions(changes: DataFrame, cutoff: date, horizon_days: int = HOR
     return Scored(rows, quality.first().asDict())
 
 
+def _share_out(past: DataFrame, horizon_days: int) -> DataFrame:
+    """A `forecast` per country and day, where day 0 is the cut-off.
+
+    One country's counts are small and noisy, so trend and weekday pattern are learned from the
+    whole fleet's total on each recent day and shared out by each country's part of those.
+    """
+    history = np.zeros(HISTORY_WEEKS * WEEK)
+    for day, fleet in summarize(past.where(f"day >= {-len(history)}"), ["day"], fleet="sum(actual)").collect():
+        history[day] = fleet
+    ordinary = ordinary_days(history)
+    curve = project(history, ordinary, horizon_days) / max(1.0, history[ordinary].sum())
+
+    is_ordinary = F.col("day").isin([int(index) - len(history) for index in np.flatnonzero(ordinary)])
+    countries = past.groupBy("country").agg(F.sum(F.when(is_ordinary, F.col("actual")).otherwise(0)).alias("recent"))
+    days = countries.select("*", F.posexplode(F.lit(curve.tolist())).alias("day", "ratio"))
+    return days.selectExpr("country", "day", "recent * ratio AS forecast")
+
+
 def ordinary_days(history: np.ndarray) -> np.ndarray:
     """Which days to learn from: those since the first addition, bulk loads aside."""
     started = history.cumsum() > 0

@@ -21,38 +21,45 @@ PRIOR_VARIANCE = 1.0
 MAX_ITERATIONS = 25
 
 
-def score_invoices(headers: DataFrame, state: DataFrame, cutoff: datetime, model_dir: str) -> Scored:
-    """Learn from settled invoices stored before the cut-off; score later ones and headers not yet stored."""
-    features = [f"{value} AS {name}" for name, value in FEATURES.items()]
-    settled = check_headers(state.where("sent_status IN ('Error', 'Manual', 'Sent', 'Paid')")).selectExpr(
-        "invoice_id",
-        f"IF(creation_date < {literal(cutoff)}, 'training', 'test') AS case_kind",
-        "sent_status IN ('Error', 'Manual') AS failed",
-        *features,
-    )
-    unseen = check_headers(headers.join(state, "invoice_id", "left_anti"))
-    new = unseen.selectExpr("invoice_id", "'new' AS case_kind", "boolean(NULL) AS failed", *features)
+def fit(settled: DataFrame, model_dir: str) -> None:
+    """Learn from invoices that say whether they `failed`, and save the model to a new folder."""
+    cases = derive(check_headers(settled), **FEATURES, label="double(failed)")
+    counts = summarize(cases, [*FEATURES, "label"], weight="double(count(*))")
+    # Half a case of each outcome, so that neither is ever absent.
+    priors = settled.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
+    training = materialize(counts.unionByName(priors, allowMissingColumns=True))
 
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-    training = materialize(_training_counts(settled))
     (invoices,) = training.selectExpr("sum(weight)").first()
     learner = LogisticRegression(
         weightCol="weight", regParam=1 / (PRIOR_VARIANCE * invoices), standardization=False, maxIter=MAX_ITERATIONS
     )
-    learner.fit(hasher.transform(training)).save(model_dir)
+    learner.fit(_hashed(training)).save(model_dir)
+
+
+def predict(invoices: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Add each invoice's `risk`, from 0 to 1."""
+    scored = model.transform(_hashed(derive(check_headers(invoices), **FEATURES)))
+    return scored.select(*invoices.columns, vector_to_array("probability")[1].alias("risk"))
+
+
+def score_invoices(headers: DataFrame, state: DataFrame, cutoff: datetime, model_dir: str) -> Scored:
+    """Learn from settled invoices stored before the cut-off; score later ones and headers not yet stored."""
+    facts = ["invoice_id", "invoice_number", "vendor_id", "vin", "dealer_invoice_amt"]
+    settled = state.where("sent_status IN ('Error', 'Manual', 'Sent', 'Paid')").selectExpr(
+        *facts,
+        f"IF(creation_date < {literal(cutoff)}, 'training', 'test') AS case_kind",
+        "sent_status IN ('Error', 'Manual') AS failed",
+    )
+    fit(settled.where("case_kind = 'training'"), model_dir)
 
-    cases = settled.where("case_kind = 'test'").union(new)
-    scored = LogisticRegressionModel.load(model_dir).transform(hasher.transform(cases))
-    rows = scored.select("invoice_id", "case_kind", "failed", vector_to_array("probability")[1].alias("risk"))
+    new = headers.join(state, "invoice_id", "left_anti").selectExpr(*facts, "'new' AS case_kind")
+    cases = settled.where("case_kind = 'test'").unionByName(new, allowMissingColumns=True)
+    rows = predict(cases, LogisticRegressionModel.load(model_dir)).select("invoice_id", "case_kind", "failed", "risk")
     return Scored(rows, ranking_quality(rows.where("case_kind = 'test'")))
 
 
-def _training_counts(settled: DataFrame) -> DataFrame:
-    """The training cases as weighted rows, plus half a case of each outcome so that neither is ever absent."""
-    cases = derive(settled.where("case_kind = 'training'"), label="double(failed)")
-    counts = summarize(cases, [*FEATURES, "label"], weight="double(count(*))")
-    priors = settled.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
-    return counts.unionByName(priors, allowMissingColumns=True)
+def _hashed(cases: DataFrame) -> DataFrame:
+    return FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES).transform(cases)
 
 
 def ranking_quality(rows: DataFrame) -> dict[str, float | None]:

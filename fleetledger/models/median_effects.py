@@ -41,6 +41,7 @@ class MedianEffects:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "MedianEffects":
+        """The model that `fit` saved in the folder."""
         centre, factors = json.loads(Folder(spark, folder).read_text("model.json"))
         return cls(folder, centre, tuple(factors))
 

@@ -14,17 +14,30 @@ from fleetledger.sources.scratch import materialize
 FACTORS = ("vendor_id", "org_id")
 
 
+def delay_cases(headers: DataFrame) -> DataFrame:
+    """Each invoice with its `day` and, if it is paid in full, the `actual_days` until the payment."""
+    day = leading_day("invoice_date")
+    actual_days = f"IF(payment = 'Y', datediff({leading_day('check_date')}, {day}), NULL)"
+    return headers.selectExpr("invoice_id", *FACTORS, f"{day} AS day", f"{actual_days} AS actual_days")
+
+
+def fit(cases: DataFrame, model_dir: str) -> None:
+    """Learn from the paid cases, and save the model to a new folder."""
+    MedianEffects.fit(cases.where("actual_days IS NOT NULL"), "actual_days", FACTORS, model_dir)
+
+
+def predict(cases: DataFrame, model: MedianEffects) -> DataFrame:
+    """Each case's `predicted_days`, which are never negative."""
+    return model.predict(cases, "days").selectExpr("invoice_id", "actual_days", "greatest(days, 0) AS predicted_days")
+
+
 def predict_delays(headers: DataFrame, cutoff: date, model_dir: str) -> Scored:
     """Learn from paid invoices dated before the cut-off and predict the days until each later one is paid."""
-    dated = leading_day("invoice_date")
-    actual_days = f"IF(payment = 'Y', datediff({leading_day('check_date')}, {dated}), NULL) AS actual_days"
-    cases = materialize(headers.selectExpr("invoice_id", *FACTORS, f"{dated} < {literal(cutoff)} AS is_past", actual_days))
+    cases = materialize(delay_cases(headers))
+    fit(cases.where(f"day < {literal(cutoff)}"), model_dir)
 
-    MedianEffects.fit(cases.where("is_past AND actual_days IS NOT NULL"), "actual_days", FACTORS, model_dir)
     model = MedianEffects.load(headers.sparkSession, model_dir)
-    rows = model.predict(cases.where("NOT is_past"), "days").selectExpr(
-        "invoice_id", "actual_days", "greatest(days, 0) AS predicted_days"
-    )
+    rows = predict(cases.where(f"day >= {literal(cutoff)}"), model)
     quality = summarize(
         rows,
         [],

@@ -10,7 +10,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Scored:
-    """Predictions, and how good they are on the held-out rows beside a naive rule. Measures are None without such rows."""
+    """Predictions, and their quality beside a naive rule's. Without held-out rows the measures are None."""
 
     rows: DataFrame
     quality: dict[str, float | None]

@@ -16,30 +16,40 @@ FACTORS = ("mdl_code", "org_id", "vendor_id")
 SUSPECT_RATIO = 2
 
 
-def predict_prices(headers: DataFrame, master: DataFrame, records: DataFrame, cutoff: date, model_dir: str) -> Scored:
-    """Learn from purchases dated before the cut-off and give each later one its expected amount."""
+def price_cases(headers: DataFrame, master: DataFrame, records: DataFrame) -> DataFrame:
+    """Each purchase with its `day` and the model code that master or feed give its vehicle."""
     sightings = master.select("vin", "mdl_code").union(records.select("vin", "mdl_code"))
     vehicles = summarize(sightings, ["vin"], mdl_code="max(mdl_code)")
     purchases = headers.where("dealer_invoice_amt > 0").selectExpr(
-        "invoice_id",
-        "vin",
-        "org_id",
-        "vendor_id",
-        "dealer_invoice_amt",
-        "ln(dealer_invoice_amt) AS log_amount",
-        f"{leading_day('invoice_date')} < {literal(cutoff)} AS is_past",
+        "invoice_id", "vin", "org_id", "vendor_id", "dealer_invoice_amt", f"{leading_day('invoice_date')} AS day"
     )
-    cases = materialize(salted_join(purchases, vehicles, ["vin"], "left"))
+    return salted_join(purchases, vehicles, ["vin"], "left")
 
-    MedianEffects.fit(cases.where("is_past"), "log_amount", FACTORS, model_dir)
-    model = MedianEffects.load(headers.sparkSession, model_dir)
-    rows = model.predict(cases.where("NOT is_past"), "log_price").selectExpr(
+
+def fit(cases: DataFrame, model_dir: str) -> None:
+    """Learn from the cases' amounts, and save the model to a new folder."""
+    MedianEffects.fit(cases, "ln(dealer_invoice_amt)", FACTORS, model_dir)
+
+
+def predict(cases: DataFrame, model: MedianEffects) -> DataFrame:
+    """Each case's `expected_amt`, and whether its own amount is `suspect`."""
+    expected = "exp(log_price)"
+    return model.predict(cases, "log_price").selectExpr(
         "invoice_id",
         "dealer_invoice_amt",
-        "exp(log_price) AS expected_amt",
-        f"dealer_invoice_amt NOT BETWEEN exp(log_price) / {SUSPECT_RATIO} AND exp(log_price) * {SUSPECT_RATIO} AS suspect",
+        f"{expected} AS expected_amt",
+        f"dealer_invoice_amt NOT BETWEEN {expected} / {SUSPECT_RATIO} AND {expected} * {SUSPECT_RATIO} AS suspect",
     )
 
+
+def predict_prices(headers: DataFrame, master: DataFrame, records: DataFrame, cutoff: date, model_dir: str) -> Scored:
+    """Learn from purchases dated before the cut-off and give each later one its expected amount."""
+    cases = materialize(price_cases(headers, master, records))
+    fit(cases.where(f"day < {literal(cutoff)}"), model_dir)
+
+    model = MedianEffects.load(headers.sparkSession, model_dir)
+    rows = predict(cases.where(f"day >= {literal(cutoff)}"), model)
+
     def median_error(expected: str) -> str:
         return f"percentile_approx(abs({expected} / dealer_invoice_amt - 1), 0.5)"
 

@@ -15,5 +15,5 @@ def require_unique(key: str, /, **tables: DataFrame) -> None:
     """Raise if `key` repeats within any of the named tables. Reads only that column, in one job."""
     keys = (rows.selectExpr(f"{literal(name)} AS source", key) for name, rows in tables.items())
     repeats = reduce(DataFrame.union, keys).groupBy("source", key).count().where("count > 1")
-    for source, value, count in repeats.take(1):
+    for source, value, count in repeats.orderBy("source", key).take(1):
         raise RepeatedKeyError(f"{key} {value} occurs {count} times in {source}")

@@ -29,17 +29,20 @@ class Running:
     with_current_row: bool = True
 
     def over(self, window: str) -> str:
+        """The running value within one window."""
         call = f"sum({self.value})" if self.function == "sum" else f"{self.function}({self.value}) IGNORE NULLS"
         end = "CURRENT ROW" if self.with_current_row else "1 PRECEDING"
         return f"{call} OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
 
     def of_slice(self, sort_key: str) -> str:
+        """Aggregate: what a whole slice hands on to the later ones."""
         if self.function == "sum":
             return f"sum({self.value})"
         pick = "min_by" if self.function == "first" else "max_by"
         return f"{pick}({self.value}, {sort_key}) FILTER (WHERE ({self.value}) IS NOT NULL)"
 
     def combined(self, earlier_slices: str, this_slice: str) -> str:
+        """The running value in the group, from those of the earlier slices and of the row's own."""
         if self.function == "sum":
             return f"coalesce({earlier_slices} + {this_slice}, {earlier_slices}, {this_slice})"
         if self.function == "first":
@@ -147,9 +150,9 @@ def ordered_groups(
         cuts = _Cuts.sample(large, hot, order)
     if cuts.repeat and count_copies:
         # The copies of one row would fill more than a task, so they are counted before they are shuffled.
-        sliced = summarize(large, by + order, copies="count(*)").withColumn(SLICE, cuts.slice_number)
+        sliced = cuts.with_slice(summarize(large, by + order, copies="count(*)"))
     else:
-        sliced = gathered(large.withColumn(SLICE, cuts.slice_number), [*by, SLICE])
+        sliced = gathered(cuts.with_slice(large), [*by, SLICE])
     return OrderedGroups(by, order, gathered(rows.where(f"NOT {hot.condition}"), by), sliced)
 
 
@@ -157,7 +160,9 @@ def ordered_groups(
 class _Cuts:
     """Where the hot groups are cut. Cuts `repeat` if more rows than fit in a slice tie in the compared columns."""
 
-    slice_number: Column
+    place: Column
+    ascending: Column
+    count: int
     repeat: bool
 
     @classmethod
@@ -175,14 +180,16 @@ class _Cuts:
 
         # JSON keeps the values' types and folds into one constant, however many cuts there are.
         constant = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema["place"].dataType))
-        return cls(_count_up_to(F.sort_array(constant), len(cuts), place), len(set(cuts)) < len(cuts))
+        return cls(place, F.sort_array(constant), len(cuts), len(set(cuts)) < len(cuts))
 
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice: the number of cuts up to it.
 
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most the value, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(1, length.bit_length())))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, count + stride) <= value, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
+        This is a binary search with one projection per step. Spark compiles those, but not a lambda.
+        """
+        rows = rows.withColumns({"_place": self.place, SLICE: F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            further = F.col(SLICE) + (1 << bit)
+            reached = F.try_element_at(self.ascending, further) <= F.col("_place")
+            rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
+        return rows.drop("_place")

@@ -48,6 +48,7 @@ class HotKeys:
 
     @property
     def most_parts(self) -> int:
+        """Into how many parts the largest key is cut."""
         return math.ceil(max(self.estimated_rows.values()) / self.part_rows)
 
 
@@ -81,8 +82,9 @@ def salted_join(
     if not hot:
         return rows.join(table, list(on), how)
 
-    # The input partition is the salt: it separates identical rows, and a retried task repeats it.
-    salted = derive(rows, _salt=f"IF({hot.condition}, spark_partition_id() % {hot.most_parts}, 0)")
+    # Unlike a random salt, this one is the same when a task is retried. The partition separates identical rows.
+    salt = f"pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), {hot.most_parts})"
+    salted = derive(rows, _salt=f"IF({hot.condition}, {salt}, 0)")
     copied = derive(table, _salt=f"explode(sequence(0, IF({hot.condition}, {hot.most_parts - 1}, 0)))")
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 

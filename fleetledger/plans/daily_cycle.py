@@ -48,9 +48,11 @@ class DailyCycle:
         for name, job in jobs.items():
             stopped = any(result.status == "failed" for result in self.results)
             self.results.append(JobResult(name, "skipped") if stopped else _attempt(name, job))
+            log.info("Job %s: %s", name, self.results[-1].status)
         return self
 
     def raise_on_failure(self) -> "DailyCycle":
+        """Turn a failed job into an exception, for callers that cannot go on without it."""
         for result in self.results:
             if result.status == "failed":
                 raise RuntimeError(f"{result.job} failed: {result.error_text}")
@@ -83,8 +85,7 @@ class DailyCycle:
         self._load = load_vehicles(self.store, self.job_time)
 
     def _drop_duplicates(self) -> None:
-        runs = [run.run_id for run in self._load.loaded_runs().select("run_id").collect()]
-        vehicle_upkeep.drop_duplicates(self.store, runs, self._label("duplicates"))
+        vehicle_upkeep.drop_duplicates_of(self.store, self._load.loaded_runs(), self._label("duplicates"))
 
     def _flag_retention(self) -> None:
         vehicle_upkeep.apply_retention_list(self.store, self._label("retention"))

@@ -32,9 +32,9 @@ def queue_feed_files(store: Store, landing_dir: str) -> None:
         return
     (last_id,) = feed.read(empty_as=VEHICLE_FEED).selectExpr("coalesce(max(record_id), 0)").first()
     # The generated id only orders the lines of one block, and is stored so that a retry cannot change it.
-    lines = derive(read_feed_files(store.spark, landing_dir), line="monotonically_increasing_id()", last_id=f"{last_id}L")
-    delivery = ordered_groups(materialize(lines), ["last_id"], ["file_path", "file_block_start", "line"])
-    numbered = delivery.scan(number=position()).derive(record_id="last_id + number").rows()
+    lines = derive(read_feed_files(store.spark, landing_dir), line="monotonically_increasing_id()", delivery="1")
+    delivery = ordered_groups(materialize(lines), ["delivery"], ["file_path", "file_block_start", "line"])
+    numbered = delivery.scan(number=position()).derive(record_id=f"{last_id} + number").rows()
     feed.append(conform(numbered, VEHICLE_FEED), label=landing_dir)
 
 

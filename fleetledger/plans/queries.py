@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.amounts import total
 from fleetledger.functions.expressions import derive, summarize
-from fleetledger.invoices.releases import MAX_BACKFILL, REPROCESS, STRICT, Release
+from fleetledger.invoices.releases import FULL_PAYMENT_ONLY, INITIAL, MAX_BACKFILL, REPROCESS, STRICT, Release
 from fleetledger.period import CLOSING_TIME
 from fleetledger.plans import invoice_staging, outbound, vehicle_upkeep
 from fleetledger.plans.daily_cycle import run_daily_cycle
@@ -58,8 +58,8 @@ def vehicle_retention_flag(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = Store.scratch(spark, sf_dir)
     entries = store.read("retention_list")
     vehicle_upkeep.apply_retention_list(store)
-    flagged = mark_listed(store.read("vehicle_master"), entries, ["unit", "license"], "listed_as_pair")
-    return flagged.select("run_id", "vin", "country", "unit", "license", "data_retention_flag", "listed_as_pair")
+    flagged = store.read("vehicle_master").select("run_id", "vin", "country", "unit", "license", "data_retention_flag")
+    return mark_listed(flagged, entries, ["unit", "license"], "listed_as_pair")
 
 
 def value_batch_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,6 +110,16 @@ def invoice_extract_max_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _extracted(spark, sf_dir, MAX_BACKFILL).selectExpr(*_STATUS_COLUMNS, "sum_of_amounts")
 
 
+def invoice_extract_full_payment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The extract state after a pass in which only a payment in full makes an invoice paid."""
+    return _extracted(spark, sf_dir, FULL_PAYMENT_ONLY).selectExpr(*_STATUS_COLUMNS, *BUCKETS)
+
+
+def invoice_extract_initial(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The extract state after a pass of the first release, which knows no regions or runs and counts repeated rows."""
+    return _extracted(spark, sf_dir, INITIAL).selectExpr(*_STATUS_COLUMNS, *BUCKETS)
+
+
 def invoice_extract_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A recovery drill: abandon a regional extract before its first commit, start again and count the moves."""
     interrupted = Store.scratch(spark, sf_dir)

@@ -77,6 +77,7 @@ class VehicleLoad:
         return self.store.table(LOAD_REPORT).written_by(self.label)
 
     def loaded_runs(self) -> DataFrame:
+        """The runs that this load takes, in the columns of `feed_runs`."""
         return self.report().where("outcome = 'loaded'").selectExpr(*FEED_RUNS)
 
     def value_changes(self) -> DataFrame:
@@ -84,16 +85,19 @@ class VehicleLoad:
         return self.store.table("value_changes").written_by(self.label)
 
     def publish_master(self) -> None:
+        """Replace the master's vehicles by those of the loaded runs."""
         records = listed_records(self.store.read("vehicle_feed"), self.loaded_runs())
         arrivals = as_master_rows(records, self.store.read("lookup_values"), self.job_time)
         master = replace_by_key(self.store.read("vehicle_master").drop("received_at"), arrivals)
         self.store.table("vehicle_master").replace(master.drop("received_at"), self.label)
 
     def queue_value_changes(self) -> None:
+        """Ask the ledger to add or remove the vehicles of the loaded movement files."""
         records = listed_records(self.store.read("vehicle_feed"), self.loaded_runs().where(IS_MOVEMENT_FILE))
         self.store.table("value_changes").append(queued_changes(records, self.job_time), self.label)
 
     def clear_staging(self) -> None:
+        """Leave only the records of failed, unlisted and other runs waiting."""
         remaining = lookup_join(self.store.read("vehicle_feed"), self.loaded_runs(), ["run_id"], "left_anti")
         self.store.table("vehicle_feed").replace(remaining.select("record_id", "run_id", "vehicle_record"), self.label)
 

@@ -18,16 +18,16 @@ RUN_REPORTS = "vehicle_run_reports"
 VEHICLE_HISTORY = "vehicle_history"
 
 
-def drop_duplicates(store: Store, runs: Sequence[int] | None = None, label: str | None = None) -> DataFrame:
-    """Drop one surplus row per vehicle that a movement file among the runs, by default all, loaded twice.
-
-    The dropped rows are kept in a table of their own, and returned.
-    """
-    label = label or f"duplicates {uuid4().hex}"
+def drop_duplicates_of(store: Store, feed_runs: DataFrame, label: str) -> None:
+    """Drop one surplus row per vehicle that a movement file among `feed_runs` loaded twice, and keep it aside."""
     vehicles, dropped = store.table("vehicle_master"), store.table(DROPPED_DUPLICATES)
-    dropped.append(master.surplus_rows(vehicles.read(), only_runs(store.read("feed_runs"), runs)), label)
+    dropped.append(master.surplus_rows(vehicles.read(), feed_runs), label)
     vehicles.replace(master.drop_surplus(vehicles.read(), dropped.written_by(label)), label)
-    return dropped.written_by(label)
+
+
+def drop_duplicates(store: Store, runs: Sequence[int] | None = None) -> None:
+    """Clean the given runs, by default all. Each call drops one more row of a vehicle loaded three times or more."""
+    drop_duplicates_of(store, only_runs(store.read("feed_runs"), runs), f"duplicates {uuid4().hex}")
 
 
 def apply_retention_list(store: Store, label: str | None = None) -> None:

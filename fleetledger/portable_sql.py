@@ -11,6 +11,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL states the result of that name."""
     return name in _FILES
 
 

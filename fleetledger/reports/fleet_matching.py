@@ -40,7 +40,8 @@ def vehicles_as_of_staging(headers: DataFrame, records: DataFrame) -> DataFrame:
     no feed run, which places it after the records of the same instant.
     """
     report = "struct(record_id, received_at, country, license, status_code) AS report"
-    reports = records.where("vin IS NOT NULL").selectExpr("vin", "received_at AS instant", "run_id", "record_id", report)
+    identified = records.where("vin IS NOT NULL")
+    reports = identified.selectExpr("vin", "received_at AS instant", "run_id", "record_id", report)
     questions = headers.selectExpr("vin", "creation_date AS instant", "invoice_id", "plate_number")
     events = reports.unionByName(questions, allowMissingColumns=True)
 
@@ -69,7 +70,8 @@ def suggest_vins(headers: DataFrame, master: DataFrame) -> DataFrame:
     candidates = probes.join(index, "pattern").drop("pattern").distinct()
 
     suggestions = salted_join(headers.select("invoice_id", "vin"), candidates, ["vin"])
-    return suggestions.selectExpr("invoice_id", "candidate_vin", "clean_vin", "int(candidate_vin <> clean_vin) AS distance")
+    distance = "int(candidate_vin <> clean_vin) AS distance"
+    return suggestions.selectExpr("invoice_id", "candidate_vin", "clean_vin", distance)
 
 
 def _edits(text: str, positions: int, inserted: str, removed: int) -> str:

@@ -31,7 +31,7 @@ def find_duplicate_invoices(headers: DataFrame) -> DataFrame:
     groups = summarize(
         purchases, key, original_id="min(invoice_id)", copies="count(*)", paid_copies="count_if(payment IN ('Y', 'P'))"
     )
-    members = salted_join(purchases, groups.where("copies > 1"), key)
+    members = salted_join(purchases.select("invoice_id", *key), groups.where("copies > 1"), key)
     return members.select("invoice_id", "vendor_id", "clean_number", "original_id", "copies", "paid_copies")
 
 

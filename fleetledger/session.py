@@ -7,6 +7,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A stream checkpoints with every batch; let Spark drop the checkpoints that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One extract compiles more than the 100 classes that Spark caches by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolation, every stream start gets a class loader of its own and compiles everything again.

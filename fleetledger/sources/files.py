@@ -17,12 +17,15 @@ class Folder:
         return self._to_path(f"{self.path}/{name}")
 
     def exists(self, name: str) -> bool:
+        """Whether the folder has a file or subfolder of that name."""
         return self._file_system.exists(self._entry(name))
 
     def make(self, subfolder: str) -> None:
+        """Create a subfolder unless it exists."""
         self._file_system.mkdirs(self._entry(subfolder))
 
     def size(self, name: str) -> int:
+        """A file's length in bytes."""
         return self._file_system.getFileStatus(self._entry(name)).getLen()
 
     def move(self, name: str, new_name: str) -> None:
@@ -33,6 +36,7 @@ class Folder:
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -159,7 +159,10 @@ class Table:
         return rows.selectExpr(*columns) if writes[0].partition_by else rows
 
     def _merge(self, stored: DataFrame | None, upserts: list[Write]) -> DataFrame:
-        """Add the upserts' rows and drop every row whose key a later upsert holds."""
+        """Add the upserts' rows and drop every row whose key a later upsert holds.
+
+        This is a plain anti join, whose hot keys adaptive execution splits.
+        """
         newest = upserts[-1]
         older = None if stored is None else stored.withColumn("_write", F.lit(0))
         if len(upserts) > 1:

@@ -34,7 +34,8 @@ def start_backlog_bursts(store: Store, backlog: DataFrame, interval: str | None
         bursts.upsert(merge_bursts(bursts.read(empty_as=BURST_COLUMNS), attempts), BURST_KEY, label)
 
     usable = backlog.where(all_present("invoice_number", "creation_date"))
-    return start_batches(store, BACKLOG_BURSTS, usable.select(*BURST_KEY, "creation_date", "load_status"), merge, interval)
+    stream = usable.select(*BURST_KEY, "creation_date", "load_status")
+    return start_batches(store, BACKLOG_BURSTS, stream, merge, interval)
 
 
 def merge_bursts(stored: DataFrame, attempts: DataFrame) -> DataFrame:

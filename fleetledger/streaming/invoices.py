@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.functions.amounts import TOTAL_TYPE, total
-from fleetledger.functions.expressions import all_present, derive, summarize
+from fleetledger.functions.expressions import all_present, summarize
 from fleetledger.invoices.backfill import backfill_candidates
 from fleetledger.invoices.lines import STAGING_KEY, summarize_lines
 from fleetledger.invoices.releases import REPROCESS
@@ -36,7 +36,13 @@ ARRIVAL_COLUMNS = {
     "last_line_at": TIME,
     "missing_lines": "boolean",
 }
-_WAITING_COLUMNS = {"invoice_id": "bigint", "run_id": "string", "line_at": TIME, "lines": "bigint", "amount": TOTAL_TYPE}
+_WAITING_COLUMNS = {
+    "invoice_id": "bigint",
+    "run_id": "string",
+    "line_at": TIME,
+    "lines": "bigint",
+    "amount": TOTAL_TYPE,
+}
 
 
 def start_invoice_extract(
@@ -59,7 +65,7 @@ def start_invoice_extract(
         # Cutting the large tables down to the batch first spares them a shuffle while batches are small.
         tables = (summary.read(), backfill.read(), store.read("extract_state"))
         named = (rows.join(batch.select("invoice_id"), "invoice_id", "left_semi") for rows in tables)
-        worksheet = select_invoices(assemble_worksheet(batch, *named), REPROCESS)
+        worksheet = materialize(select_invoices(assemble_worksheet(batch, *named), REPROCESS))
         ExtractPass.of_worksheet(worksheet, REPROCESS, job_time or datetime.now()).publish(store, label)
 
     return start_batches(store, "invoice_extract", headers, extract, interval)

@@ -48,6 +48,7 @@ class Replay:
                 self._folder.move(f"waiting/{part}", f"landing/{part}")
 
     def streams(self) -> list[DataFrame]:
+        """One stream per table, of whatever has been delivered."""
         return [read_landing(self.spark, self.landing_dir, table) for table in self.tables]
 
     def run(self, start: Callable[..., StreamingQuery], numbers: Iterable[int] | None = None) -> None:

@@ -54,7 +54,8 @@ def apply_updates(stored: DataFrame, fresh: DataFrame, state: DataFrame) -> Data
     # Spark applies a limit on a row number before the shuffle, so a busy invoice does not swamp a task.
     place = "row_number() OVER (PARTITION BY invoice_id, payment ORDER BY staged_at, check_date NULLS FIRST)"
     earliest = derive(candidates, place=place).where(f"place <= {_DECIDING_PER_FLAG}")
-    deciding = summarize(earliest, ["invoice_id"], deciding="sort_array(collect_list((staged_at, payment, check_date)))")
+    in_order = "sort_array(collect_list(struct(staged_at, payment, check_date)))"
+    deciding = summarize(earliest, ["invoice_id"], deciding=in_order)
 
     rows = invoices.drop("deciding").join(deciding, "invoice_id", "left")
     rows = rows.join(state.selectExpr("invoice_id", "sent_status AS start_status"), "invoice_id", "left")
@@ -78,4 +79,5 @@ def _replayed_status() -> str:
         (so_far, step) -> IF(
             {moved} IS NULL,
             so_far,
-            ({moved} AS status, so_far.moves + 1 AS moves, step.staged_at AS moved_at, step.check_date AS check_date)))"""
+            ({moved} AS status, so_far.moves + 1 AS moves,
+             step.staged_at AS moved_at, step.check_date AS check_date)))"""

@@ -115,4 +115,4 @@ def mark_listed(
 ) -> DataFrame:
     """Add the boolean `flag`: whether one entry of the list holds the row's values of `on`."""
     entries = retention_list.selectExpr(*on, f"true AS {flag}").distinct()
-    return derive(salted_join(master, entries, on, "left", like), **{flag: f"{flag} IS NOT NULL"})
+    return salted_join(master, entries, on, "left", like).selectExpr(*master.columns, f"{flag} IS NOT NULL AS {flag}")

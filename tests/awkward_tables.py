@@ -15,10 +15,12 @@ INVOICES = 500
 VINS = [f"QTESTVEHICLE{number:05d}" for number in range(150)]
 BAD_VINS = [None, "TBA", " ", VINS[1].lower(), VINS[2][1:], VINS[3] + "X", f" {VINS[4]}", "QTEST-VEHICLE00005"]
 BAD_VINS += ["QTESTVEHICLÉ00006", VINS[7] + "\n", "QTESTVEHICLE 0008", "QTESTVEHICLE0000🚗"]
-HARD_TEXTS = ['say "hi"', "a,b", "back\\slash", '\\"', "two\nlines", "cr\rlf\r\n", " padded ", "tab\t", "电动🚗", "～", "#1", '"']
+HARD_TEXTS = ['say "hi"', "a,b", "back\\slash", '\\"', "two\nlines", "cr\rlf\r\n"]
+HARD_TEXTS += [" padded ", "tab\t", "电动🚗", "～", "#1", '"']
 AMOUNTS = [None, "0", "0.05", "0.5", "5", "12.34", "100", "100", "1.005", "999999999999999.99", "-12", "-0.05"]
 DAYS = ["2024-01-05", "2024-03-31", "2024-04-02", "2024-05-02", "2024-06-01", "2024-07-09"]
-BAD_DAYS = [None, "2024-02-30", "0000-01-01", "0001-01-01", "1582-10-10", "2024-1-5", "05/01/2024", "2024-04-02T10:00:00"]
+BAD_DAYS = [None, "2024-02-30", "0000-01-01", "0001-01-01", "1582-10-10"]
+BAD_DAYS += ["2024-1-5", "05/01/2024", "2024-04-02T10:00:00"]
 STATUSES = [None, "N", "Sent", "Paid", "Error", "Manual", "Hold", "paid"]
 
 
@@ -166,7 +168,7 @@ class _Maker(random.Random):
             "org_id": self.mostly(1, 2, None, chance=0.96),
             "segment1": self.mostly("10", "20", None, chance=0.96),
             "conv_po_num": self.mostly("XXPO1", "XXPO2", "XX", "00001", None, None, "c" * 21),
-            "po_header_id": self.mostly(self.hot(1, invoice_id) if invoice_id == 0 else invoice_id, self.randrange(600), None),
+            "po_header_id": self.mostly(self.hot(1, 0) if invoice_id == 0 else invoice_id, self.randrange(600), None),
             "po_segment1": self.mostly("PO1", "PO2", "00009", None, None),
             "cancel_flag": self.mostly(None, "Y", "y"),
             "interface_source_code": self.pick("ARIBA", "Ariba", "ARIBA ", "arıba", None, None),

@@ -13,7 +13,8 @@ State = dict[int, dict]
 
 
 def stored_state(folder: str) -> State:
-    return {row["invoice_id"]: {name: row[name] for name in RESULT_COLUMNS} for row in read_rows(folder, "extract_state")}
+    rows = read_rows(folder, "extract_state")
+    return {row["invoice_id"]: {name: row[name] for name in RESULT_COLUMNS} for row in rows}
 
 
 def extract(folder: str, release: Release, state: State | None = None, carries_over: bool = False) -> State:
@@ -120,7 +121,8 @@ def _judge(header: dict, rows: list[dict], start: str | None, release: Release,
     if is_credit:
         return {"sent_status": "Manual", "error_flag": "Y", "error_desc": checks.CREDIT_NOTE_TEXT}
     if header["vin"] and not re.fullmatch("[A-Za-z0-9 ]{17}", header["vin"]):
-        return {"error_flag": "Y", "error_desc": f"Invoice number {header['invoice_number'] or ''}{checks.BAD_VIN_TEXT}"}
+        text = f"Invoice number {header['invoice_number'] or ''}{checks.BAD_VIN_TEXT}"
+        return {"error_flag": "Y", "error_desc": text}
 
     reads_rows = release.rechecks_sent or start in (None, "N", "Error")
     fault, totals = _read(header, rows if reads_rows else [], notes)

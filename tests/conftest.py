@@ -6,7 +6,7 @@ from fleetledger.operators.skew import MIN_PART_ROWS_SETTING
 from fleetledger.session import build_session
 from fleetledger.sources.store import Store
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import TINY_PART_ROWS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +15,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # Tests run many short jobs, on which the JVM's optimizing compiler only costs time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -26,8 +24,8 @@ def spark():
 
 @pytest.fixture
 def tiny_parts(spark):
-    """Split keys from 20 rows on, so that small tables take the paths of large ones."""
-    spark.conf.set(MIN_PART_ROWS_SETTING, "20")
+    """Split even small keys, so that small tables take the paths of large ones."""
+    spark.conf.set(MIN_PART_ROWS_SETTING, TINY_PART_ROWS)
     yield
     spark.conf.unset(MIN_PART_ROWS_SETTING)
 

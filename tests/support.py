@@ -32,6 +32,7 @@ MOVEMENT_FILE = "FLEET_UNITS_FEED_01.TXT"
 REFRESH_FILE = "FLEET_UNITS_FEED_02.TXT"
 NOW = datetime(2024, 7, 1, 3)
 EARLIER = datetime(2024, 4, 1)
+TINY_PART_ROWS = "20"
 
 
 def sample_folder(name: str) -> str:
@@ -167,9 +168,9 @@ def assert_same_rows(found: Counter, expected: Counter) -> None:
     )
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: pa.Table, folder: str, sql: str) -> None:
     expected = run_sql(folder, sql)
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(bag(result), bag(expected))
 
 

@@ -33,7 +33,8 @@ def test_counting_and_extracting_a_region_under_older_rules(store_of):
 
 
 def test_listing_the_backlog_of_one_run(store_of):
-    store = store_of(invoice_backlog=[{"run_id": run_id, "invoice_number": n} for run_id, n in ("7b", "7a", "7a", "8c")])
+    requests = [("7", "b"), ("7", "a"), ("7", "a"), ("8", "c")]
+    store = store_of(invoice_backlog=[{"run_id": run_id, "invoice_number": number} for run_id, number in requests])
     command(store, "list-backlog --runs 7")
     assert bag(store.read("backlog_lists").select("entries", "invoice_list")) == Counter([(3, "a,b")])
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from fleetledger.invoices.releases import EARLIER_RELEASES, INITIAL, REPROCESS, STRICT
+from fleetledger.invoices.releases import EARLIER_RELEASES, FULL_PAYMENT_ONLY, INITIAL, REPROCESS, STRICT
 from fleetledger.invoices.selection import Scope, count_invoices, select_invoices
 from fleetledger.invoices.worksheet import with_state
 from fleetledger.operators.keys import RepeatedKeyError
@@ -118,6 +118,15 @@ def test_an_interrupted_regional_pass_moves_no_invoice_twice(store_of):
     assert bag(store.read(EXTRACT_REJECTS).select("invoice_id")) == Counter([(8,), (9,)])
 
 
+@pytest.mark.parametrize(
+    ("query", "release"),
+    [(jobs.invoice_extract_initial, INITIAL), (jobs.invoice_extract_full_payment, FULL_PAYMENT_ONLY)],
+)
+def test_the_oldest_releases_equal_the_brute_force(spark, awkward, query, release):
+    expected = Counter((key, *row.values()) for key, row in brute_force.extract(awkward, release).items())
+    assert_same_rows(bag(query(spark, awkward).select("invoice_id", *RESULT_COLUMNS)), expected)
+
+
 def test_settling_equals_repeating_whole_passes(spark, awkward):
     def watched(row):
         return row and (row["sent_status"], row["error_flag"], row["error_desc"])

@@ -20,9 +20,9 @@ DISCOUNTED = {"line_number": 1, "discount": Decimal(-5)}
 EXAMPLES = {
     "no rows": ([], {"row_count": None, "line_error": None}),
     "a discount counts once per line": ([DISCOUNTED, DISCOUNTED | {"ccid": 2}], {"total_bo": 195}),
-    "a tax row can swallow the discount": ([DISCOUNTED | {"line_type": "TAX", "ccid": 0}, DISCOUNTED], {"total_bo": 100}),
+    "tax can swallow the discount": ([DISCOUNTED | {"line_type": "TAX", "ccid": 0}, DISCOUNTED], {"total_bo": 100}),
     "line 0 has no discount": ([DISCOUNTED | {"line_number": 0}], {"total_bo": 100}),
-    "repeats and other runs do not count": ([{}, {"line_number": 1, "created_by": 2}, {"run_id": "6"}], {"row_count": 1}),
+    "repeats and other runs drop out": ([{}, {"line_number": 1, "created_by": 2}, {"run_id": "6"}], {"row_count": 1}),
     "only some buckets are cost": ([{}, {"tag": "DT"}, {"tag": "LT"}], {"total_cost": 200, "total_lt": 100}),
     "each foreign row adds a sentence": ([{"org_id": None}, {}, {"segment1": "20"}], {"line_error": OTHER_COMPANY * 2}),
     "the text is cut": ([{}] + [{"org_id": 2}] * 40, {"line_error": (OTHER_COMPANY * 40)[:2000], "mismatches": 40}),

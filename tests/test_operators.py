@@ -72,11 +72,13 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(bag(salted_join(skewed, table, ["key"], how)), bag(skewed.join(table, "key", how)))
 
 
-def test_salted_join_spreads_a_hot_key(spark, skewed):
+@pytest.mark.parametrize("shape", ["copies in many partitions", "different rows in one partition"])
+def test_salted_join_spreads_a_hot_key(spark, skewed, shape):
+    rows = skewed.select("key") if shape.startswith("copies") else skewed.coalesce(1)
     table = skewed.select("key").distinct().hint("merge")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        tasks = bag(salted_join(skewed, table, ["key"]).selectExpr("key", "spark_partition_id()"))
+        tasks = bag(salted_join(rows, table, ["key"]).selectExpr("key", "spark_partition_id()"))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert max(tasks.values()) < ROWS / 6

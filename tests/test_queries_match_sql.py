@@ -1,26 +1,47 @@
 """Every query that plain SQL can state returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetledger.cli import ready_made_queries
+from fleetledger.operators.skew import MIN_PART_ROWS_SETTING
 from fleetledger.portable_sql import has_statement, statement
-from tests.support import assert_matches_sql, sample_folder, write_tables
+from fleetledger.sources.scratch import shared_folder
+from tests.support import TINY_PART_ROWS, assert_matches_sql, sample_folder, write_tables
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if has_statement(name)}
 WHOLE_JOBS = ["vehicle_daily_cycle", "invoice_daily_cycle", "backlog_region_lists"]
 
+# The awkward tables are run with their hot keys split, the others with the usual settings.
+CASES = [(name, "awkward") for name in QUERIES]
+CASES += [(name, tables) for name in WHOLE_JOBS for tables in ("sample", "empty")]
+
+
+@pytest.fixture(scope="module")
+def folders(awkward, tmp_path_factory) -> dict[str, str]:
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"awkward": awkward, "sample": sample_folder("sf0.001"), "empty": empty}
+
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward, tiny_parts, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, statement(name))
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result of each selected case. Small queries leave most cores idle, so several run at once."""
 
+    def compute(name: str, tables: str):
+        session = spark.newSession()
+        if tables == "awkward":
+            session.conf.set(MIN_PART_ROWS_SETTING, TINY_PART_ROWS)
+        return QUERIES[name](session, folders[tables]).toArrow()
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_sample_tables(spark, name):
-    folder = sample_folder("sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name))
+    shared_folder(spark)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compute, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path)).isEmpty()
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_statement(results, folders, case):
+    name, tables = case
+    assert_matches_sql(results[case].result(), folders[tables], statement(name))

@@ -22,7 +22,8 @@ def roughly(count: int):
 
 
 def test_distinct_vehicles(spark, folder):
-    sql = f"""SELECT country, strftime(received_at, '%Y-%m') AS feed_month, count(*) AS records, count(DISTINCT vin) AS vins
+    sql = f"""SELECT country, strftime(received_at, '%Y-%m') AS feed_month,
+                  count(*) AS records, count(DISTINCT vin) AS vins
               FROM ({statement("feed_records")}) WHERE listed AND vin IS NOT NULL AND country IS NOT NULL
               GROUP BY CUBE (country, feed_month)"""
     exact = run_sql(folder, sql).to_pylist()
@@ -92,4 +93,5 @@ def test_staging_profile(spark, folder):
             values = [row[column] for row in rows if row[column] is not None]
             longest = max(map(len, values), default=None) if kind == "string" else None
             expected[table, column] = (len(rows), len(rows) - len(values), longest, roughly(len(set(values))))
-    assert {tuple(row[:2]): tuple(row[2:]) for row in queries.approx_staging_profile(spark, folder).collect()} == expected
+    profile = queries.approx_staging_profile(spark, folder).collect()
+    assert {tuple(row[:2]): tuple(row[2:]) for row in profile} == expected
