@@ -9,7 +9,7 @@ another PO than its predecessor there. A line's discount counts on its first row
 from pyspark.sql import DataFrame
 
 from fleetledger.functions.amounts import as_total
-from fleetledger.functions.expressions import all_present, derive, one_of, summarize
+from fleetledger.functions.expressions import all_present, derive, literal, summarize
 from fleetledger.invoices.checks import LONGEST_LINE_VALUES
 from fleetledger.operators.ordered import (
     SLICE,
@@ -23,15 +23,17 @@ from fleetledger.operators.ordered import (
 from fleetledger.sources.schemas import BUCKET_CODES, BUCKETS, COST_BUCKETS
 from fleetledger.sources.scratch import materialize
 
-# Each total with the tags that count towards it. A total without rows is null.
+# Each total with the rows that count towards it, by the number of their `bucket`. A total without rows is null.
 TOTALS = {
-    **{f"total_{bucket}": [bucket.upper()] for bucket in BUCKETS},
-    "total_cost": [bucket.upper() for bucket in COST_BUCKETS],
+    **{f"total_{name}": f"bucket = {number}" for number, name in enumerate(BUCKETS)},
+    "total_cost": f"bucket IN {tuple(map(BUCKETS.index, COST_BUCKETS))}",
 }
 
+_BUCKET_NUMBER = f"CASE tag {' '.join(f'WHEN {literal(code)} THEN {n}' for n, code in enumerate(BUCKET_CODES))} END"
 _OWN_COMPANY = f"IF({all_present('org_id', 'segment1')}, struct(org_id, segment1), NULL)"
 _UNMATCHED = "active AND NOT matched"
 _MATCHED = "active AND matched"
+_UNMAPPED = "active AND bucket IS NULL"
 # Where a PO change stands among the rows, which decides what is left of the error text.
 _PLACE = "struct(seq, matched, mismatches_so_far)"
 
@@ -42,13 +44,13 @@ _FINDINGS = {
     "unmatched_changes": "count_if(po_change AND NOT matched)",
     "matched_changes": "count_if(po_change AND matched)",
     "last_change": f"max({_PLACE}) FILTER (WHERE po_change)",
-    "unmapped_rows": "count_if(unmapped)",
-    "unmapped_before_mismatch": "bool_or(unmapped AND mismatches_so_far = 0)",
+    "unmapped_rows": f"count_if({_UNMAPPED})",
+    "unmapped_before_mismatch": f"bool_or({_UNMAPPED} AND mismatches_so_far = 0)",
     "last_unmatched": f"max_by(struct(conv_po_num), seq) FILTER (WHERE {_UNMATCHED})",
     "last_matched": f"max_by(struct(po_header_id, interface_source_code), seq) FILTER (WHERE {_MATCHED})",
     "last_active": "max_by(struct(lookup_code), seq) FILTER (WHERE active)",
     **LONGEST_LINE_VALUES,
-    **{name: as_total(f"sum(cost) FILTER (WHERE active AND {one_of('tag', tags)})") for name, tags in TOTALS.items()},
+    **{name: as_total(f"sum(cost) FILTER (WHERE {counts})") for name, counts in TOTALS.items()},
 }
 
 
@@ -92,7 +94,7 @@ def _judge(rows: DataFrame, partition: list[str], order: list[str]) -> DataFrame
         rows,
         mismatches_so_far="seq - company_rows",
         po_change=f"(active AND {other_po}) IS TRUE",
-        unmapped=f"active AND NOT {one_of('tag', BUCKET_CODES)}",
+        bucket=f"IF(active, {_BUCKET_NUMBER}, NULL)",
         cost="coalesce(amount, 0) + IF(starts_line, coalesce(discount, 0), 0)",
     )
 
@@ -129,7 +131,7 @@ def _read_slices(invoices: OrderedGroups) -> DataFrame:
         **_FINDINGS,
         first_seq="min(seq)",
         last_line="max(line_number)",
-        first_row="max(struct(line_number, tag, discount)) FILTER (WHERE active AND seq = weight)",
+        first_row="max(struct(line_number, bucket, discount)) FILTER (WHERE seq = weight)",
         first_unmatched=f"min_by(struct(conv_po_num, {_PLACE} AS place), seq) FILTER (WHERE {_UNMATCHED})",
         first_matched=f"min_by(struct(po_header_id, {_PLACE} AS place), seq) FILTER (WHERE {_MATCHED})",
     )
@@ -165,6 +167,7 @@ def _join_slices(reports: DataFrame, key: list[str]) -> DataFrame:
     )
     slices = derive(
         slices.fillna(0, ["earlier_rows", "earlier_mismatches"]),
+        bucket="first_row.bucket",
         first_discount=f"IF({starts_line('first_row.line_number', 'previous_line')}, first_row.discount, NULL)",
         unmatched_seam="IF(first_unmatched.conv_po_num <> previous_unmatched.conv_po_num, first_unmatched.place, NULL)",
         matched_seam="IF(first_matched.po_header_id <> previous_matched.po_header_id, first_matched.place, NULL)",
@@ -189,7 +192,7 @@ def _join_slices(reports: DataFrame, key: list[str]) -> DataFrame:
         },
         **{name: f"max({name})" for name in LONGEST_LINE_VALUES},
         **{
-            name: as_total(f"sum({name} + IF({one_of('first_row.tag', tags)}, coalesce(first_discount, 0), 0))")
-            for name, tags in TOTALS.items()
+            name: as_total(f"sum({name} + IF({counts}, coalesce(first_discount, 0), 0))")
+            for name, counts in TOTALS.items()
         },
     )

@@ -34,7 +34,8 @@ def with_state(headers: DataFrame, state: DataFrame) -> DataFrame:
 def assemble_worksheet(headers: DataFrame, summary: DataFrame, backfill: DataFrame, state: DataFrame) -> DataFrame:
     """The worksheet from a line summary and back-fill candidates that are already at hand."""
     checked = with_line_summary(check_headers(headers.drop(*_UNUSED_HEADER_COLUMNS)), summary)
-    return with_state(checked.join(backfill, "invoice_id", "left"), state)
+    # Large tables need this shuffle for the joins anyway; for small ones it spreads the rules over all cores.
+    return with_state(checked.repartition("invoice_id").join(backfill, "invoice_id", "left"), state)
 
 
 def build_worksheet(headers: DataFrame, lines: DataFrame, state: DataFrame, release: Release = REPROCESS) -> DataFrame:

@@ -1,7 +1,8 @@
 """Finding keys that are too large for one task, and joining on them."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -44,12 +45,19 @@ class HotKeys:
     @property
     def condition(self) -> str:
         """Whether a row has a hot key."""
-        return f"({self.key_hash} IN ({', '.join(f'{value}L' for value in self.estimated_rows)}))"
+        return self._is_one_of(self.estimated_rows)
 
     @property
-    def most_parts(self) -> int:
-        """Into how many parts the largest key is cut."""
-        return math.ceil(max(self.estimated_rows.values()) / self.part_rows)
+    def parts(self) -> str:
+        """Into how many parts a row's key is cut. Powers of two keep this short for any number of keys."""
+        tiers = defaultdict(list)
+        for value, size in self.estimated_rows.items():
+            tiers[2 ** math.ceil(math.log2(size / self.part_rows))].append(value)
+        branches = (f"WHEN {self._is_one_of(values)} THEN {parts}" for parts, values in tiers.items())
+        return f"CASE {' '.join(branches)} ELSE 1 END"
+
+    def _is_one_of(self, hashes: Iterable[int]) -> str:
+        return f"({self.key_hash} IN ({', '.join(f'{value}L' for value in hashes)}))"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -83,9 +91,9 @@ def salted_join(
         return rows.join(table, list(on), how)
 
     # Unlike a random salt, this one is the same when a task is retried. The partition separates identical rows.
-    salt = f"pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), {hot.most_parts})"
+    salt = f"pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), {hot.parts})"
     salted = derive(rows, _salt=f"IF({hot.condition}, {salt}, 0)")
-    copied = derive(table, _salt=f"explode(sequence(0, IF({hot.condition}, {hot.most_parts - 1}, 0)))")
+    copied = derive(table, _salt=f"explode(sequence(0, {hot.parts} - 1))")
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 

@@ -67,7 +67,12 @@ def suggest_vins(headers: DataFrame, master: DataFrame) -> DataFrame:
                      WHEN {VIN_LENGTH} THEN {_edits("clean_vin", VIN_LENGTH, "?", 1)}
                      WHEN {VIN_LENGTH + 1} THEN {_edits("clean_vin", VIN_LENGTH + 1, "", 1)} END"""
     probes = derive(derive(unknown, clean_vin=clean_identifier("vin")), pattern=f"explode({wanted})")
-    candidates = probes.join(index, "pattern").drop("pattern").distinct()
+
+    # Hashes are cheaper to shuffle and sort than patterns. Spark sizes exploded rows by their input,
+    # so without the hint it might broadcast a side that is many times too large.
+    probes, index = (derive(rows, pattern="xxhash64(pattern)") for rows in (probes, index))
+    matches = probes.hint("merge").join(index, "pattern").drop("pattern")
+    candidates = matches.where("levenshtein(clean_vin, candidate_vin) <= 1").distinct()
 
     suggestions = salted_join(headers.select("invoice_id", "vin"), candidates, ["vin"])
     distance = "int(candidate_vin <> clean_vin) AS distance"
