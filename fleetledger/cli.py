@@ -20,6 +20,7 @@ from fleetledger.plans.vehicle_load import load_vehicles
 from fleetledger.reports import queries as report_queries
 from fleetledger.session import build_session
 from fleetledger.sketches import queries as sketch_queries
+from fleetledger.sources.schemas import TABLES
 from fleetledger.sources.store import Store
 from fleetledger.streaming import backlog as backlog_streams
 from fleetledger.streaming import invoices as invoice_streams
@@ -77,7 +78,12 @@ def _add(commands, name: str, purpose: str, job: Job, timed: bool = False) -> ar
     return parser
 
 
-def _add_vehicle_jobs(commands) -> None:
+def _add_region_and_run(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--region", help="by default all regions")
+    parser.add_argument("--run", help="staging run; by default all")
+
+
+def _add_feed_jobs(commands) -> None:
     queue = _add(
         commands,
         "queue-feed",
@@ -90,6 +96,17 @@ def _add_vehicle_jobs(commands) -> None:
         "cut delivered fixed-width files into typed staging, quarantining bad records",
         lambda store, args: feed_ingest.ingest_feed_files(store, args.landing),
     )
+    for parser in (queue, ingest):
+        parser.add_argument("--landing", required=True, help="folder with one run_id=<run> subfolder per feed run")
+    _add(
+        commands,
+        "record-history",
+        "add the waiting feed to the vehicles' history, before a load consumes it",
+        lambda store, args: vehicle_upkeep.record_history(store),
+    )
+
+
+def _add_vehicle_jobs(commands) -> None:
     load = _add(
         commands,
         "load-vehicles",
@@ -122,8 +139,12 @@ def _add_vehicle_jobs(commands) -> None:
         lambda store, args: DailyCycle(store, args.job_time, args.batch_size).run().raise_on_failure(),
         timed=True,
     )
-    for parser in (queue, ingest):
-        parser.add_argument("--landing", required=True, help="folder with one run_id=<run> subfolder per feed run")
+    _add(
+        commands,
+        "apply-values",
+        "bring the value set up to date with the queued changes",
+        lambda store, args: vehicle_upkeep.refresh_value_set(store),
+    )
     for parser in (load, duplicates, batches):
         parser.add_argument("--runs", type=int, nargs="+", help="feed runs to work on; by default all")
     for parser in (batches, cycle):
@@ -156,7 +177,7 @@ def _list_backlog(store: Store, args: argparse.Namespace) -> None:
     store.table("backlog_lists").replace(backlog.region_lists(store.read("invoice_backlog"), args.runs))
 
 
-def _add_invoice_jobs(commands) -> None:
+def _add_staging_jobs(commands) -> None:
     ingest = _add(commands, "ingest-invoices", "stage delivered header and line files", _ingest_invoices)
     ingest.add_argument("--headers", help="folder of header CSV files")
     ingest.add_argument("--lines", help="folder of line CSV files")
@@ -167,11 +188,15 @@ def _add_invoice_jobs(commands) -> None:
         lambda store, args: invoice_staging.merge_payment_updates(store),
     )
     count = _add(commands, "count-invoices", "write invoice_counts: invoices and pages to extract", _count_invoices)
+    _add_region_and_run(count)
     count.add_argument("--page-size", type=int, default=selection.PAGE_SIZE)
     lists = _add(commands, "list-backlog", "write backlog_lists: what to ask the source for again", _list_backlog)
     lists.add_argument("--runs", nargs="+", help="invoice runs to list; by default all")
 
+
+def _add_extract_jobs(commands) -> None:
     extract = _add(commands, "extract", "check, total and advance staged invoices", _extract, timed=True)
+    _add_region_and_run(extract)
     extract.add_argument("--offset", type=int, default=0, help="invoices to skip in each region")
     extract.add_argument("--limit", type=int, help="invoices to take in each region; by default all")
     extract.add_argument("--backlog", action="store_true", help="only the invoices that the backlog asks for")
@@ -203,9 +228,6 @@ def _add_invoice_jobs(commands) -> None:
         lambda store, args: run_invoice_cycle(store, args.job_time, RELEASES[args.release]),
         timed=True,
     )
-    for parser in (count, extract):
-        parser.add_argument("--region", help="by default all regions")
-        parser.add_argument("--run", help="staging run; by default all")
     for parser, default in ((extract, REPROCESS), (regional, REPROCESS), (cycle, REPROCESS), (settle, STRICT)):
         parser.add_argument("--release", choices=RELEASES, default=default.name, help="whose rules to apply")
 
@@ -233,6 +255,14 @@ def _add_other_jobs(commands) -> None:
     names = sorted(ready_made_queries())
     query.add_argument("name", choices=names, metavar="name", help=", ".join(names))
 
+    add = _add(
+        commands,
+        "add-rows",
+        "append delivered Parquet rows, such as new feed runs or retention entries, to an input table",
+        lambda store, args: store.add_rows(args.table, args.path),
+    )
+    add.add_argument("table", choices=TABLES)
+    add.add_argument("path")
     export = _add(
         commands,
         "export",
@@ -250,9 +280,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all sub-commands; each sets `job` to the function that runs it."""
     parser = argparse.ArgumentParser(prog="fleetledger", description="Fleet accounting jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    _add_vehicle_jobs(commands)
-    _add_invoice_jobs(commands)
-    _add_other_jobs(commands)
+    for add_jobs in (_add_feed_jobs, _add_vehicle_jobs, _add_staging_jobs, _add_extract_jobs, _add_other_jobs):
+        add_jobs(commands)
     return parser
 
 

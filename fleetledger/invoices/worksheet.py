@@ -12,7 +12,7 @@ from fleetledger.invoices.backfill import backfill_candidates
 from fleetledger.invoices.checks import LINE_WIDTHS, LONGEST_LINE_VALUES, check_headers
 from fleetledger.invoices.lines import STAGING_KEY, summarize_lines, with_line_summary
 from fleetledger.invoices.releases import REPROCESS, Release
-from fleetledger.sources.schemas import ENCODED_AMOUNTS, INVOICE_HEADERS
+from fleetledger.sources.schemas import INVOICE_HEADERS
 
 EXTRACT_INPUTS = ("invoice_headers", "invoice_lines", "extract_state")
 
@@ -26,9 +26,7 @@ def with_state(headers: DataFrame, state: DataFrame) -> DataFrame:
     own = set(INVOICE_HEADERS) - {"invoice_id"}
     prefixed = headers.toDF(*(f"header_{name}" if name in own else name for name in headers.columns))
     invoices = prefixed.join(derive(state, was_stored="true"), "invoice_id", "left")
-    # A state that no extract has written yet lacks the encoded amounts.
-    absent = {name: "string(NULL)" for name in ENCODED_AMOUNTS if name not in state.columns}
-    return derive(invoices, was_stored="was_stored IS NOT NULL", **absent)
+    return derive(invoices, was_stored="was_stored IS NOT NULL")
 
 
 def assemble_worksheet(headers: DataFrame, summary: DataFrame, backfill: DataFrame, state: DataFrame) -> DataFrame:

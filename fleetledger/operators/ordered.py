@@ -183,13 +183,17 @@ class _Cuts:
         return cls(place, F.sort_array(constant), len(cuts), len(set(cuts)) < len(cuts))
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice: the number of cuts up to it.
+        """Add each row's slice: the number of cuts up to it, found by binary search.
 
-        This is a binary search with one projection per step. Spark compiles those, but not a lambda.
+        The search is one fold. A projection per step would grow exponentially when the optimizer inlines it.
         """
-        rows = rows.withColumns({"_place": self.place, SLICE: F.lit(0)})
-        for bit in reversed(range(self.count.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            reached = F.try_element_at(self.ascending, further) <= F.col("_place")
-            rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(F.col(SLICE)))
-        return rows.drop("_place")
+
+        def state(place: Column, passed: Column) -> Column:
+            return F.struct(place.alias("place"), passed.alias("passed"))
+
+        def step(so_far: Column, stride: Column) -> Column:
+            reached = F.try_element_at(self.ascending, so_far.passed + stride) <= so_far.place
+            return state(so_far.place, so_far.passed + F.when(reached, stride).otherwise(0))
+
+        strides = F.lit([1 << bit for bit in reversed(range(max(1, self.count.bit_length())))])
+        return rows.withColumn(SLICE, F.aggregate(strides, state(self.place, F.lit(0)), step).passed)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.amounts import TOTAL_TYPE
+from fleetledger.functions.expressions import derive
 
 Columns = dict[str, str]
 
@@ -101,10 +102,12 @@ EXTRACT_STATE = {
     "creation_date": TIME,
     "created_by": "bigint",
     "last_update_date": TIME,
+    # Files that no extract has written lack these, and read them as null.
+    **dict.fromkeys(ENCODED_AMOUNTS, "string"),
 }
 
-# The state as the extract writes it: buckets wide enough for any total, and the encoded amounts.
-EXTRACTED_STATE = {**EXTRACT_STATE, **dict.fromkeys(BUCKETS, TOTAL_TYPE), **dict.fromkeys(ENCODED_AMOUNTS, "string")}
+# The state as the extract writes it, with buckets wide enough for any total.
+EXTRACTED_STATE = {**EXTRACT_STATE, **dict.fromkeys(BUCKETS, TOTAL_TYPE)}
 
 INVOICE_BACKLOG = {
     **_of("string", "run_id sent_flag file_name invoice_number vin region load_status error_message"),
@@ -141,6 +144,11 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
+def without_empty_texts(rows: DataFrame) -> DataFrame:
+    """The rows with null in place of empty text. The rules know only one kind of missing value."""
+    return derive(rows, **{name: f"nullif({name}, '')" for name, kind in rows.dtypes if kind == "string"})
+
+
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty table with the given columns."""
     return conform(spark.range(0).where("false").select(), columns)

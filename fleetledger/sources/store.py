@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.sources.files import Folder
-from fleetledger.sources.schemas import TABLES, Columns, ddl, no_rows, read_table
+from fleetledger.sources.schemas import TABLES, Columns, conform, ddl, no_rows, read_table, without_empty_texts
 from fleetledger.sources.scratch import new_folder
 
 Mode = Literal["replace", "append", "upsert"]
@@ -216,10 +216,20 @@ class Store:
         """The current rows of a table."""
         return self.table(name).read()
 
+    def add_rows(self, name: str, path: str) -> None:
+        """Append delivered Parquet rows to an input table. A path is added only once."""
+        delivered = self.spark.read.schema(ddl(TABLES[name])).parquet(path)
+        self.table(name).append(without_empty_texts(delivered), label=path)
+
     def export(self, folder: str, names: Sequence[str] | None = None) -> None:
-        """Write tables, by default the input tables as they are now, as new `<folder>/<name>.parquet` folders."""
+        """Write tables as they are now to new `<folder>/<name>.parquet` folders.
+
+        By default these are the input tables. They get their declared schemas, so that a new store
+        can start from them.
+        """
         for name in names or [name for name in TABLES if self.table(name).exists()]:
-            self.read(name).write.parquet(f"{folder}/{name}.parquet")
+            rows = conform(self.read(name), TABLES[name]) if name in TABLES else self.read(name)
+            rows.write.parquet(f"{folder}/{name}.parquet")
 
     def table_as_stored(self, name: str) -> Table:
         """The table with its input files read in their own schema, which may be older than the declared one."""

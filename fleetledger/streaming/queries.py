@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetledger.functions.amounts import total
 from fleetledger.functions.expressions import summarize
 from fleetledger.period import CLOSING_TIME
-from fleetledger.sources.schemas import EXTRACTED_STATE, INVOICE_LINES, conform
+from fleetledger.sources.schemas import INVOICE_LINES
 from fleetledger.sources.store import Store
 from fleetledger.streaming import backlog, invoices, payments, vehicles
 from fleetledger.streaming.landing import Replay
@@ -48,7 +48,7 @@ def stream_invoice_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The extract state after all headers have streamed in."""
     store = _replayed(spark, sf_dir, partial(invoices.start_invoice_extract, job_time=CLOSING_TIME), "invoice_headers")
     columns = "invoice_id run_id sent_status inv_status_code error_flag error_desc po_number area_number sum_of_amounts"
-    return conform(store.read("extract_state"), {name: EXTRACTED_STATE[name] for name in columns.split()})
+    return store.read("extract_state").select(*columns.split())
 
 
 def stream_header_line_match(spark: SparkSession, sf_dir: str) -> DataFrame:

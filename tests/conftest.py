@@ -6,17 +6,17 @@ from fleetledger.operators.skew import MIN_PART_ROWS_SETTING
 from fleetledger.session import build_session
 from fleetledger.sources.store import Store
 from tests.awkward_tables import awkward_tables
-from tests.support import TINY_PART_ROWS, write_tables
+from tests.support import TINY_PART_ROWS, settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
+    local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -25,9 +25,8 @@ def spark():
 @pytest.fixture
 def tiny_parts(spark):
     """Split even small keys, so that small tables take the paths of large ones."""
-    spark.conf.set(MIN_PART_ROWS_SETTING, TINY_PART_ROWS)
-    yield
-    spark.conf.unset(MIN_PART_ROWS_SETTING)
+    with settings(spark, {MIN_PART_ROWS_SETTING: TINY_PART_ROWS}):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ import pytest
 from fleetledger.invoices.lines import summarize_lines, with_line_summary
 from fleetledger.operators.skew import MIN_PART_ROWS_SETTING
 from fleetledger.sources.schemas import read_table, read_tables
-from tests.support import assert_same_rows, bag, header, line, plan_of, write_tables
+from tests.support import assert_same_rows, bag, header, line, plan_of, settings, write_tables
 
 NAME = "Invoice number INV-1  Organization id 1"
 OTHER_COMPANY = f";distribution lines having different company code for {NAME}"
@@ -88,12 +88,7 @@ def large_invoices() -> list[dict]:
 def test_slices_give_the_findings_of_whole_invoices(spark, tmp_path, all_staged):
     lines = read_table(spark, write_tables(tmp_path, invoice_lines=large_invoices()), "invoice_lines")
     whole = summarize_lines(lines, all_staged)
-    spark.conf.set(MIN_PART_ROWS_SETTING, "5")
-    spark.conf.set("spark.sql.shuffle.partitions", "64")
-    try:
+    with settings(spark, {MIN_PART_ROWS_SETTING: "5", "spark.sql.shuffle.partitions": "64"}):
         sliced = summarize_lines(lines, all_staged)
-    finally:
-        spark.conf.unset(MIN_PART_ROWS_SETTING)
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert "Union" in plan_of(sliced) and "Union" not in plan_of(whole)
     assert_same_rows(bag(sliced.selectExpr("to_json(struct(*))")), bag(whole.selectExpr("to_json(struct(*))")))

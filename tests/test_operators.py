@@ -20,8 +20,8 @@ from fleetledger.operators.ordered import (
     with_running,
 )
 from fleetledger.operators.ranges import explode_range, overlapping_spans, remove_copies
-from fleetledger.operators.skew import find_hot_keys, salted_join
-from tests.support import assert_same_rows, bag
+from fleetledger.operators.skew import MIN_PART_ROWS_SETTING, find_hot_keys, salted_join
+from tests.support import assert_same_rows, bag, settings
 
 pytestmark = pytest.mark.usefixtures("tiny_parts")
 
@@ -60,6 +60,19 @@ def test_running_values_equal_a_plain_window(skewed, order):
     assert_same_rows(bag(groups.scan(**running).rows()), bag(with_running(skewed, ["key"], order, **running)))
 
 
+def test_thousands_of_hot_keys_and_slices_can_be_planned(spark):
+    rows = spark.range(60_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 3000) AS key")
+    # Cut as for a large cluster, but run in a few tasks.
+    cluster = {
+        MIN_PART_ROWS_SETTING: "5",
+        "spark.sql.shuffle.partitions": "20000",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8",
+    }
+    with settings(spark, cluster):
+        numbered = bag(ordered_groups(rows, ["key"], ["id"]).scan(place=position()).rows())
+    assert_same_rows(numbered, bag(with_running(rows, ["key"], ["id"], place=position())))
+
+
 @pytest.mark.parametrize("order", ["sparse", "id"])
 def test_copies_are_counted_whether_or_not_they_flood_a_slice(skewed, order):
     counted = ordered_groups(skewed.union(skewed), ["key"], [order], count_copies=True).rows()
@@ -76,11 +89,8 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how):
 def test_salted_join_spreads_a_hot_key(spark, skewed, shape):
     rows = skewed.select("key") if shape.startswith("copies") else skewed.coalesce(1)
     table = skewed.select("key").distinct().hint("merge")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         tasks = bag(salted_join(rows, table, ["key"]).selectExpr("key", "spark_partition_id()"))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert max(tasks.values()) < ROWS / 6
 
 

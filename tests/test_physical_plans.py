@@ -9,15 +9,14 @@ from fleetledger.operators import skew
 from fleetledger.reports import queries as reports
 from fleetledger.sources.schemas import read_table, read_tables
 from fleetledger.vehicles import queries as vehicles
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 
 @pytest.fixture(autouse=True)
 def large_tables(spark):
     """Plan as if no table were small."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 def test_all_line_checks_share_one_shuffle_and_one_sort(spark, awkward):

@@ -5,10 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from fleetledger.plans.invoice_extract import run_extract
 from fleetledger.sources import store as store_module
 from fleetledger.sources.scratch import CHECKPOINT_SETTING, shared_folder
 from fleetledger.sources.store import Store, Table
-from tests.support import bag
+from tests.support import NOW, bag, header, line, stored, write_table
 
 
 @pytest.fixture
@@ -84,12 +85,20 @@ def test_a_table_that_was_never_written_is_an_error(table):
     assert table.read(empty_as={"key": "string"}).dtypes == [("key", "string")]
 
 
-def test_an_export_can_start_a_new_store(spark, store_of, tmp_path):
+def test_delivered_rows_are_added_once_and_without_empty_texts(store_of, tmp_path):
     store = store_of(retention_list=[{"unit": "U1"}])
-    store.table("retention_list").append(spark.createDataFrame([("U2", "L2")], "unit string, license string"))
-    store.export(str(tmp_path / "next"), ["retention_list"])
+    write_table(tmp_path / "more.parquet", "retention_list", [{"unit": "", "license": " "}])
+    for _ in range(2):
+        store.add_rows("retention_list", str(tmp_path / "more.parquet"))
+    assert bag(store.read("retention_list")) == Counter([("U1", None), (None, " ")])
+
+
+def test_an_export_after_an_extract_can_start_a_new_store(spark, store_of, tmp_path):
+    store = store_of(invoice_headers=[header(1)], invoice_lines=[line(1)], extract_state=[stored(2, "Paid")])
+    run_extract(store, NOW)
+    store.export(str(tmp_path / "next"), ["extract_state"])
     successor = Store(spark, str(tmp_path / "next"), str(tmp_path / "later"))
-    assert bag(successor.read("retention_list")) == Counter([("U1", None), ("U2", "L2")])
+    assert bag(successor.read("extract_state")) == bag(store.read("extract_state"))
 
 
 def test_a_cluster_never_gets_a_machine_local_working_folder():
