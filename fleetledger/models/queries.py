@@ -1,4 +1,4 @@
-"""Back-tests of the models on a folder of tables. Models are saved to a new working folder; quality is logged."""
+"""Back-tests of the models on a folder of tables. Each saves its model and quality to a new working folder."""
 
 from datetime import date, datetime
 
@@ -24,29 +24,32 @@ FLEET_ADDITIONS_CUTOFF = date(2024, 3, 18)
 def predict_bucket_tag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A suggested cost bucket for every unmapped line, and for the held-out mapped ones."""
     lines = read_table(spark, sf_dir, "invoice_lines")
-    return suggest_tags(lines, BUCKET_TAG_CUTOFF, new_folder(spark)).reported("bucket tag")
+    model_dir = new_folder(spark)
+    return suggest_tags(lines, BUCKET_TAG_CUTOFF, model_dir).reported(model_dir)
 
 
 def predict_payment_delay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The expected days from each recent invoice's date to its payment."""
     headers = read_table(spark, sf_dir, "invoice_headers")
-    return predict_delays(headers, PAYMENT_DELAY_CUTOFF, new_folder(spark)).reported("payment delay")
+    model_dir = new_folder(spark)
+    return predict_delays(headers, PAYMENT_DELAY_CUTOFF, model_dir).reported(model_dir)
 
 
 def predict_invoice_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The risk of error or manual handling for each new invoice, and for the held-out settled ones."""
     tables = read_tables(spark, sf_dir, "invoice_headers", "extract_state")
-    return score_invoices(*tables, INVOICE_FAILURE_CUTOFF, new_folder(spark)).reported("invoice failure")
+    model_dir = new_folder(spark)
+    return score_invoices(*tables, INVOICE_FAILURE_CUTOFF, model_dir).reported(model_dir)
 
 
 def predict_vehicle_price(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The expected amount of each recent purchase, and whether the invoice is far from it."""
     headers, master, feed = read_tables(spark, sf_dir, "invoice_headers", "vehicle_master", "vehicle_feed")
-    scored = predict_prices(headers, master, parse_records(feed), VEHICLE_PRICE_CUTOFF, new_folder(spark))
-    return scored.reported("vehicle price")
+    model_dir = new_folder(spark)
+    return predict_prices(headers, master, parse_records(feed), VEHICLE_PRICE_CUTOFF, model_dir).reported(model_dir)
 
 
 def forecast_fleet_additions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two weeks of expected daily vehicle additions per country, beside the actual ones."""
     changes = read_table(spark, sf_dir, "value_changes")
-    return forecast_additions(changes, FLEET_ADDITIONS_CUTOFF).reported("fleet additions")
+    return forecast_additions(changes, FLEET_ADDITIONS_CUTOFF).reported(new_folder(spark))

@@ -1,10 +1,13 @@
 """What every model job returns."""
 
+import json
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from fleetledger.sources.files import Folder
+
 log = logging.getLogger(__name__)
 
 
@@ -15,7 +18,9 @@ class Scored:
     rows: DataFrame
     quality: dict[str, float | None]
 
-    def reported(self, name: str) -> DataFrame:
-        """Log the quality and return the predictions."""
-        log.info("%s: %s", name, ", ".join(f"{measure}={value}" for measure, value in self.quality.items()))
+    def reported(self, folder: str) -> DataFrame:
+        """Save the quality as `quality.json` in the model's folder, log it and return the predictions."""
+        text = json.dumps(self.quality)
+        Folder(self.rows.sparkSession, folder).create_text("quality.json", text)
+        log.info("Quality of the model in %s: %s", folder, text)
         return self.rows

@@ -1,5 +1,6 @@
 """Each model beats its naive rule on held-out rows, and answers even where it has learned nothing."""
 
+import json
 import math
 from collections import Counter
 from decimal import Decimal
@@ -52,9 +53,10 @@ def test_vehicle_prices_beat_the_median_price(spark):
     assert rows.suspect.equals((amounts > 2 * rows.expected_amt) | (amounts < rows.expected_amt / 2))
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark):
+def test_the_forecast_beats_repeating_the_last_week(spark, tmp_path):
     changes = read_table(spark, sample_folder("sf0.1"), "value_changes")
-    quality = forecast_additions(changes, queries.FLEET_ADDITIONS_CUTOFF).quality
+    forecast_additions(changes, queries.FLEET_ADDITIONS_CUTOFF).reported(str(tmp_path))
+    quality = json.loads((tmp_path / "quality.json").read_text())
     assert quality["actual_additions"] >= 1000
     assert quality["absolute_error"] <= quality["last_week_error"]
 

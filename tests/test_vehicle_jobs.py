@@ -8,7 +8,7 @@ import pytest
 from fleetledger.plans import vehicle_upkeep
 from fleetledger.plans.daily_cycle import DailyCycle
 from fleetledger.plans.vehicle_load import load_vehicles
-from tests.support import MOVEMENT_FILE, NOW, REFRESH_FILE, Stopped, bag, feed, run, stopping_before
+from tests.support import MOVEMENT_FILE, NOW, REFRESH_FILE, Stopped, bag, feed, run, stopping_before, write_table
 
 
 @pytest.fixture
@@ -94,6 +94,20 @@ def test_a_value_is_never_split_and_a_run_can_be_renumbered(store_of):
     assert bag(batches) == Counter({(1, 1): 5, (2, 1): 4, (2, 3): 1})
 
 
+def test_a_late_file_takes_its_place_in_the_history(store_of, tmp_path):
+    store = store_of(
+        feed_runs=[run(day, day=day) for day in (1, 2, 3)],
+        vehicle_feed=feed((1, {"vin": "A", "license": "ONE"}), (3, {"vin": "A", "license": "ONE"})),
+    )
+    vehicle_upkeep.record_history(store)
+    store.table("vehicle_feed").replace(store.read("vehicle_feed").where("false"))
+    write_table(tmp_path / "late.parquet", "vehicle_feed", feed((2, {"vin": "A", "license": "TWO"})))
+    store.add_rows("vehicle_feed", str(tmp_path / "late.parquet"))
+    vehicle_upkeep.record_history(store)
+    versions = store.read(vehicle_upkeep.VEHICLE_HISTORY).select("version_no", "license")
+    assert bag(versions) == Counter([(1, "ONE"), (2, "TWO"), (3, "ONE")])
+
+
 def test_a_failed_job_stops_the_cycle_and_a_second_start_does_the_rest(store):
     with stopping_before("retention_list"):
         cycle = DailyCycle(store, NOW).run()
