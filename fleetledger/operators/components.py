@@ -8,7 +8,7 @@ so a chain of any length takes a logarithmic number of passes and the total work
 from pyspark.sql import DataFrame
 
 from fleetledger.functions.expressions import summarize
-from fleetledger.operators.skew import min_part_rows, salted_join
+from fleetledger.operators.skew import salted_join
 from fleetledger.sources.scratch import materialize
 
 
@@ -20,14 +20,18 @@ def linked_components(memberships: DataFrame) -> DataFrame:
     node of its component. A link joins its nodes as a star, never pairwise.
     """
     hubs = summarize(memberships, ["link"], hub="min(node)", rim="max(node)").where("hub <> rim").drop("rim")
-    edges = _distinct_edges(salted_join(memberships, hubs, ["link"]), "hub", "node")
+    return connected_components(salted_join(memberships, hubs, ["link"]), "hub", "node")
 
+
+def connected_components(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Each `node` that the columns `one` and `other` pair with another, and an arbitrary node of its `component`."""
+    edges = _distinct_edges(pairs, one, other)
     merges = []
-    while edges.count() > min_part_rows(edges.sparkSession):
+    while not merges or edges.count():
         merges.append(_choose_merges(edges, len(merges)))
         edges = _contract(edges, merges[-1])
 
-    components = _finish(edges)
+    components = merges.pop().withColumnRenamed("target", "component")
     for merged in reversed(merges):
         known = components.withColumnRenamed("node", "target")
         resolved = salted_join(merged, known, ["target"], "left")
@@ -55,31 +59,3 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     moved = salted_join(edges, merged.selectExpr("node AS a", "target AS new_a"), ["a"])
     moved = salted_join(moved, merged.selectExpr("node AS b", "target AS new_b"), ["b"], like=edges)
     return _distinct_edges(moved, "new_a", "new_b")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over the last edges, once they are counted to fit a single task."""
-
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def union_find(batches):
-        import pyarrow as pa
-
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        node_type = None
-        for batch in batches:
-            node_type = batch.schema.field("a").type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(b)] = root(a)
-        if parents:
-            nodes = list(parents)
-            columns = [pa.array(nodes, node_type), pa.array([root(node) for node in nodes], node_type)]
-            yield pa.record_batch(columns, names=["node", "component"])
-
-    return edges.repartition(1).mapInArrow(union_find, edges.toDF("node", "component").schema)
