@@ -1,5 +1,7 @@
 """Column expressions that the corpus operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def single_spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text is more than white space."""
+    return text.rlike(r"[^\x20\x09-\x0D]")
+
+
 def row_key(*more: Column) -> Column:
     """A hash that tells documents apart even if their ids are null or repeat, and spreads copies of a text."""
     return F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text", *more)
@@ -25,3 +32,15 @@ def spare_name(rows: DataFrame, wish: str) -> str:
     while wish in taken:
         wish += "_"
     return wish
+
+
+def with_new_text(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows and texts that an operator makes of the documents, in the documents' own columns.
+
+    The operator sees only `doc_id`, `text` and `source` by name, so its results replace no other column.
+    `n_chars`, if there is one, is brought up to date.
+    """
+    names = [name if name in ("doc_id", "text", "source") else f"own_{i}" for i, name in enumerate(docs.columns)]
+    length = F.length("text").cast("long")
+    columns = (length if own == "n_chars" else name for own, name in zip(docs.columns, names))
+    return operator(docs.toDF(*names)).select(*columns).toDF(*docs.columns)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.columns import row_key, single_spaced, spare_name, text_or_empty
+from fleetledger.llm.columns import has_word, row_key, single_spaced, spare_name, text_or_empty
 from fleetledger.operators.skew import salted_join
 from fleetledger.sources.scratch import materialize
 
@@ -79,7 +79,7 @@ def measure_text(text: Column) -> Column:
 
     def measures(spaced: Column) -> Column:
         n_words = _count_words(spaced)
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+        lines = F.filter(F.split(text, "\n"), has_word)
         counts = (
             n_words,
             F.length(spaced) - F.greatest(n_words - 1, F.lit(0)),

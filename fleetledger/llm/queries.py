@@ -1,12 +1,24 @@
 """Ready-made corpus queries: each applies one operator, with its default settings, to the tables of a folder."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger.llm.byte_bpe import ByteBpe
 from fleetledger.llm.columns import single_spaced, text_or_empty
+from fleetledger.llm.embedding_dedup import dedup_embeddings
+from fleetledger.llm.jaccard_join import jaccard_join
+from fleetledger.llm.labels import held_out
+from fleetledger.llm.mixing import mix_sources
+from fleetledger.llm.quality_classifier import LineCrf
 from fleetledger.llm.quality_rules import MEASURES, apply_quality_rules
 from fleetledger.llm.suffix_array import remove_later_copies
 from fleetledger.llm.suffix_tree import remove_repeated_passages
+from fleetledger.llm.toxicity import Lexicon
+
+GOOD_FROM = 0.3
+TOXIC_FROM = 0.5
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,16 +26,63 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def default_tokenizer(folder: str | None = None) -> ByteBpe:
+    """The 50,000-token vocabulary in `folder`, or in the one that the environment variable TOKENIZER_DIR names."""
+    return ByteBpe.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_corpus_table(spark, folder, "labels").where(~held_out())
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, from a field that never saw the labels of the held-out fifth."""
+    docs = _texts(spark, folder)
+    return _predictions(LineCrf.fit(docs, _training_labels(spark, folder)).score(docs), GOOD_FROM)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of near copies, by five-word shingles at a similarity of 0.8, and its class."""
+    return jaccard_join(_texts(spark, folder))
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95, its group, and whether it is the one of the group to keep."""
+    return dedup_embeddings(read_corpus_table(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, from a lexicon that never saw the labels of the held-out fifth."""
+    docs = _texts(spark, folder)
+    return _predictions(Lexicon().learn(docs, _training_labels(spark, folder)).score(docs), TOXIC_FROM)
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to passages of 35 words that repeat, and a digest of the words left."""
     digest = F.sha2(single_spaced(text_or_empty()), 256).alias("kept_sha256")
     return remove_repeated_passages(_texts(spark, folder)).select("doc_id", "n_words", "n_removed", digest)
 
 
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with digests of their ids and of the bytes that those decode to."""
+    tokenizer = default_tokenizer()
+    return tokenizer.decode(tokenizer.encode(_texts(spark, folder)).select("doc_id", "token_ids")).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes each document loses to 100-byte strings seen earlier, and a digest of the bytes left."""
     n_spans = F.size("removed_spans").cast("long").alias("n_spans")
@@ -31,6 +90,11 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return remove_later_copies(_texts(spark, folder)).select("doc_id", "n_bytes", "n_removed", n_spans, digest)
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """One shuffled epoch of the documents, in which each source weighs the square root of its size."""
+    return mix_sources(read_corpus_table(spark, folder, "documents"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, the boilerplate that it shares with its source, and whether it is worth keeping."""
     judged = apply_quality_rules(read_corpus_table(spark, folder, "documents"))

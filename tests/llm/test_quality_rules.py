@@ -26,7 +26,7 @@ def test_query_matches_its_sql_with_hot_lines_split(spark, tmp_path, tiny_parts)
 
 
 def test_measures_worked_by_hand(spark):
-    texts = ["a b c d e f\n#é 😀 <\na b c d e f\n\n\n a b", "x x x x x x", "x x x x x", None]
+    texts = ["a b c d e f\n#é\u00a0😀 <\na b c d e f\n\n\n a b", "x x x x x x", "x x x x x", None]
     found = [tuple(row[name] for name in MEASURES) for row in by_id(apply_quality_rules(documents(spark, texts)))]
     assert found == [(16, 19, 2, 1, 12), (6, 6, 0, 0, 6), (5, 5, 0, 0, 0), (0, 0, 0, 0, 0)]
 
