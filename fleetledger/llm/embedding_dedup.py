@@ -1,7 +1,8 @@
 """Near-duplicate detection on embeddings: cluster, compare within clusters, keep one of each group.
 
-Spherical k-means cuts the sphere into cells (as in SemDeDup: Abbas et al., 2023). Every vector joins its
-few nearest cells, so that close pairs on either side of a border still meet.
+Spherical k-means cuts the sphere into cells (as in SemDeDup: Abbas et al., 2023). A vector near a border
+also joins the cells beyond it, so that close pairs still meet. A crowd of near copies draws a centre to
+itself, and those within half the linking angle of it need no products: they all link with each other.
 """
 
 import hashlib
@@ -23,6 +24,9 @@ from fleetledger.sources.scratch import materialize
 SAMPLES_PER_CELL = 32
 MIN_SAMPLES_PER_CELL = 4
 _PRODUCTS_AT_ONCE = 1 << 22
+# Far more than rounding can add to a cosine with a single-precision centre.
+_ROUNDING = 1e-5
+_NO_CELL = -1
 
 
 @dataclass(frozen=True)
@@ -30,8 +34,8 @@ class CellIndex:
     """How the cells are made.
 
     There is a cell per `cell_size` distinct vectors, as far as `max_sample` vectors can fit centres for
-    them in `iterations` passes; only that sample reaches the driver. Each vector joins `probes` cells, and
-    a cell is compared in blocks of about `block_size` vectors, however full it is.
+    them in `iterations` passes; only that sample reaches the driver. Each vector joins up to `probes` cells,
+    and a cell is compared in blocks of about `block_size` vectors, however full it is.
     """
 
     cell_size: int = 256
@@ -52,30 +56,16 @@ def dedup_embeddings(vectors: DataFrame, threshold: float = 0.95, index: CellInd
     vectors of different lengths. Repeated rows link with each other and get the same result. A null id
     never names a component that has another. Other columns are ignored, and no rows give no rows.
     """
+    if not 0 < threshold < 1:
+        raise ValueError(f"the threshold must lie between 0 and 1, got {threshold}")
     rows = vectors.select(F.col("vec_id").alias("id"), F.lit(0).alias("key"), "embedding")
     members = append_columns(rows, ["embedding"], _digests, "node binary")
     nodes = materialize(collapse_copies(members, F.first("embedding").alias("embedding")))
-    centres = _fit_centres(nodes, index)
-    probes = min(index.probes, len(centres))
-
-    def assign(embeddings):
-        cells = _nearest(_directions(embeddings, centres.shape[1]), centres, probes)
-        return [lists_of(cells.astype(np.int32).ravel(), np.arange(len(cells) + 1) * probes)]
-
-    assigned = append_columns(nodes.drop("first"), ["embedding"], assign, "cells array<int>")
-    seats = assigned.withColumn("cell", F.explode("cells"))
-    sizes = seats.groupBy("cell").agg(F.ceil(F.count("*") / index.block_size).alias("n_blocks"))
-
-    def block(number):
-        return F.xxhash64("cell", F.size("embedding"), number.cast("long"))
-
-    visitors = salted_join(seats, sizes, ["cell"]).withColumns(
-        {
-            "block": block(F.pmod(F.hash("node"), "n_blocks")),
-            "partners": F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), block),
-        }
-    )
-    classes = find_classes(nodes, compare_tiles(visitors, partial(_compare, threshold)))
+    centres = _far_apart(_fit_centres(nodes, index), threshold)
+    assign = partial(_assign, centres, min(index.probes, len(centres)), threshold)
+    assigned = materialize(append_columns(nodes.drop("first"), ["embedding"], assign, "cells array<int>, core boolean"))
+    compared = compare_tiles(_arrange_blocks(assigned, index.block_size), partial(_compare, threshold))
+    classes = find_classes(nodes, compared.unionByName(_core_links(assigned)))
     return classify_members(members, classes).selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "id <=> class_id AS kept"
     )
@@ -107,6 +97,56 @@ def _fit_centres(nodes: DataFrame, index: CellIndex) -> np.ndarray:
     return spherical_k_means(np.concatenate(parts), n_cells, index.iterations)
 
 
+def _far_apart(centres: np.ndarray, threshold: float) -> np.ndarray:
+    """Drop centres within twice the linking angle of an earlier one, since they would split a crowd of near copies."""
+    kept = np.ones(len(centres), bool)
+    for i, centre in enumerate(centres):
+        if kept[i]:
+            kept[i + 1 :] &= centres[i + 1 :] @ centre < 2 * threshold**2 - 1
+    return centres[kept]
+
+
+def _assign(centres: np.ndarray, probes: int, threshold: float, embeddings: pa.Array) -> list:
+    """Each vector's nearest cells, as far as a link could reach them, and whether it is in the core of its only one."""
+    directions = _directions(embeddings, centres.shape[1])
+    cells = _nearest(directions, centres, probes)
+    own = centres[cells[:, 0]]
+    for others in cells.T[1:]:
+        normals = own - centres[others]
+        to_border = (directions * normals).sum(axis=1) / np.linalg.norm(normals, axis=1)
+        others[to_border > math.sqrt(1 - threshold**2) + _ROUNDING] = _NO_CELL
+    central = (directions * own).sum(axis=1) >= math.sqrt((1 + threshold) / 2) + _ROUNDING
+    usual_length = pc.list_value_length(embeddings).to_numpy() == centres.shape[1]
+    core = central & usual_length & (cells[:, 1:] == _NO_CELL).all(axis=1)
+    return [lists_of(cells.astype(np.int32).ravel(), np.arange(len(cells) + 1) * probes), core]
+
+
+def _arrange_blocks(assigned: DataFrame, block_size: int) -> DataFrame:
+    """One row per vector and cell, with its `block` and `partners`. Core blocks, numbered below 0, skip each other."""
+    seats = assigned.withColumn("cell", F.explode(F.array_remove("cells", _NO_CELL)))
+    sizes = seats.groupBy("cell").agg(
+        F.ceil(F.count_if("core") / block_size).alias("core_blocks"),
+        F.ceil(F.count_if(~F.col("core")) / block_size).alias("outer_blocks"),
+    )
+
+    def block(number):
+        return F.xxhash64("cell", F.size("embedding"), number)
+
+    return salted_join(seats, sizes.where("outer_blocks > 0"), ["cell"]).withColumns(
+        {
+            "block": block(F.expr("IF(core, -1 - pmod(hash(node), core_blocks), pmod(hash(node), outer_blocks))")),
+            "partners": F.transform(F.expr("sequence(IF(core, 0, -core_blocks), outer_blocks - 1)"), block),
+        }
+    )
+
+
+def _core_links(assigned: DataFrame) -> DataFrame:
+    """What comparing each core with itself would report."""
+    cores = assigned.where("core").selectExpr("cells[0] AS cell", "node", "copies")
+    totals = cores.groupBy("cell").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return salted_join(cores, totals, ["cell"]).selectExpr("node", "root", "total - copies AS n_links")
+
+
 def _nearest(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     found = np.empty((len(directions), count), np.int64)
     step = max(1, _PRODUCTS_AT_ONCE // len(centres))
@@ -149,7 +189,8 @@ def _compare(threshold: float, left: pa.RecordBatch, right: pa.RecordBatch) -> n
 
     # A pair that shares several cells counts in the first of them.
     own, theirs = (side["cells"].flatten().to_numpy().reshape(len(side), -1).T for side in (left, right))
-    for earlier in np.where(own < left["cell"].to_numpy(), own, -1):
-        for cells in theirs:
-            linked &= earlier[:, None] != cells
+    for cells in own:
+        earlier = (cells != _NO_CELL) & (cells < left["cell"].to_numpy())
+        for others in theirs:
+            linked[earlier] &= cells[earlier, None] != others
     return linked

@@ -122,6 +122,14 @@ def test_embedding_recall_for_pairs_just_above_the_threshold(spark):
     assert sum(row["n_links"] for row in found) >= 0.95 * sum(expected) > 2_000
 
 
+def test_a_crowd_of_near_copies_loses_no_link_however_many_centres_it_draws(spark):
+    draw = np.random.default_rng(3)
+    noise = np.repeat([0.03, 0.2, 0.3], [1_200, 150, 150])[:, None] * draw.normal(size=(1_500, 64))
+    vectors = draw.permutation(np.vstack([draw.normal(size=64) + noise, draw.normal(size=(1_500, 64))])).astype("f")
+    found = by_id(dedup_embeddings(embeddings(spark, vectors), index=CellIndex(cell_size=32, block_size=200)), "vec_id")
+    assert [(row["n_links"], row["component_id"]) for row in found] == all_pairs_of_vectors(vectors)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0, 0, 0], [1, None, 3], [1, nan, 3], [1, inf, 3]] * 2
