@@ -86,7 +86,8 @@ class Lexicon:
         telling = counts.where(precision >= max(min_precision, (1 + toxic_share) / 2))
         rated = telling.withColumn("evidence", toxic * F.log(precision / toxic_share) + against)
         best = rated.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term").limit(max_terms)
-        learned = replace(self, terms={**self.terms, **dict(best.select("term", toxic / (toxic + clean + 1)).collect())})
+        found = best.select("term", "evidence", toxic / (toxic + clean + 1)).collect()
+        learned = replace(self, terms={**self.terms, **_without_needless_stems(found)})
 
         usual = learned.score(sample.where("label = 1")).agg(F.median("density")).first()[0]
         return replace(learned, borderline_density=usual / 3 or self.borderline_density)
@@ -135,6 +136,15 @@ def _counted_hits(automaton: ahocorasick.Automaton, text: str) -> list[tuple[flo
     return [hit for start, hit in heaviest.items() if start not in excused]
 
 
+def _without_needless_stems(found: Sequence[tuple[str, float, float]]) -> dict[str, float]:
+    """Weights from terms with their evidence and weight. A stem stays only if it is surer than all that it covers."""
+    surest_covered = Counter()
+    for term, evidence, _ in found:
+        for stem in {f"{term.rstrip('*')[:length]}*" for length in STEM_LENGTHS} - {term}:
+            surest_covered[stem] = max(surest_covered[stem], evidence)
+    return {term: weight for term, evidence, weight in found if evidence > surest_covered[term]}
+
+
 def _fingerprints(texts: pa.Array) -> list[np.ndarray]:
     """The largest hash of any three consecutive words, which most near copies of a text share."""
     words = Words.of(texts)
