@@ -14,7 +14,7 @@ import numpy as np
 from fleetledger.llm.characters import N_CODE_POINTS, decode_utf8, letters_and_numbers
 
 # Unicode's White_Space property.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = [*map(ord, "\t\n\v\f\r \x85\xa0\u1680"), *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # Classes. LEAD is a space and LAST any other white space right before something visible; QUOTE_1 and QUOTE_2
@@ -53,7 +53,9 @@ class Pretokenizer:
         self._function_of = np.array([number[function] for function in single], np.uint16)
         composed = [[number[tuple(then[state] for state in function)] for then in functions] for function in functions]
         self._composed = np.array(composed, np.uint16)
-        self._opens = np.array([[_step(function[LAST], kind)[1] for kind in range(2 * FIRST)] for function in functions])
+        # From the start of a text on, a function gives the same state whatever it is applied to.
+        states = [function[LAST] for function in functions]
+        self._opens = np.array([[_step(state, kind)[1] for kind in range(2 * FIRST)] for state in states])
 
     def piece_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The byte offsets at which pieces start, for valid UTF-8 texts laid end to end between `bounds`."""

@@ -69,7 +69,7 @@ class LineCrf:
 
     @classmethod
     def fit_lines(cls, features: np.ndarray, truth: np.ndarray, opens: np.ndarray, penalty: float, steps: int):
-        """Maximize the penalized conditional likelihood of labelled chains of lines; `opens` marks their first lines."""
+        """Maximize the penalized conditional likelihood of labelled chains; `opens` marks their first lines."""
         if not len(truth):
             return cls(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), *_unpack(np.zeros(3 * len(FEATURES) + 5)))
         centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), _MIN_SCALE)

@@ -17,11 +17,10 @@ from fleetledger.llm.words import Words, gram_hashes
 from fleetledger.sources.scratch import materialize
 
 # Common English abuse, and milder words that are often innocent. A final * stands for any ending.
-STARTER_TERMS = dict.fromkeys(
-    "asshole*, bastard*, bitch*, dumbass*, fuck*, go to hell, idiot*, imbecile*, kill yourself, moron*, "
-    "piece of shit, scum, scumbag*".split(", "),
-    1.0,
-) | dict.fromkeys("disgusting, dumb, jerk, loser*, pathetic, shit*, shut up, stupid*, trash, worthless".split(", "), 0.5)
+_ABUSE = "asshole* bastard* bitch* dumbass* fuck* idiot* imbecile* moron* scum scumbag*".split()
+_ABUSIVE_PHRASES = ["go to hell", "kill yourself", "piece of shit"]
+_MILD = "disgusting dumb jerk loser* pathetic shit* stupid* trash worthless".split()
+STARTER_TERMS = dict.fromkeys(_ABUSE + _ABUSIVE_PHRASES, 1.0) | dict.fromkeys(_MILD, 0.5)
 # Harmless phrases that contain a term.
 STARTER_EXCEPTIONS = (
     "circus clown*",

@@ -64,7 +64,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path, query):
 
 def test_the_sample_is_bounded_and_ignores_odd_labels(spark):
     docs = documents(spark, ["a", "b", None, "d", "e", "f", "g"], [1, 1, 2, 3, 4, 5, None])
-    labels = labels_of(spark, [(1, 1, 0), (1, 1, 0), (2, 0, 0), (3, None, 0), (4, 7, 0), (5, 0, 0), (5, 1, 0), (None, 1, 0)])
+    qualities = [(1, 1), (1, 1), (2, 0), (3, None), (4, 7), (5, 0), (5, 1), (None, 1)]
+    labels = labels_of(spark, [(doc_id, quality, 0) for doc_id, quality in qualities])
     found = rows_of(labelled_sample(docs, labels, "quality", 10))
     assert sorted((row["text"], row["label"]) for row in found) == [("", 0), ("b", 1)]
     assert labelled_sample(docs, labels, "toxic", 3).count() == 3
@@ -99,7 +100,8 @@ def test_a_score_is_the_length_weighted_mean_of_its_lines(spark, field):
     lines = good + ["BUY!! NOW!! " * 15] * 4
     (row,) = rows_of(field.score(documents(spark, ["\n".join(lines)])))
     assert min(row["line_scores"][:5]) > 0.8 and max(row["line_scores"][6:]) < 0.2
-    assert row["score"] == pytest.approx(np.average(row["line_scores"], weights=[len(x.strip().encode()) for x in lines]))
+    lengths = [len(line.strip().encode()) for line in lines]
+    assert row["score"] == pytest.approx(np.average(row["line_scores"], weights=lengths))
     assert np.trace(field.transitions) > np.trace(field.transitions[::-1])
 
 

@@ -71,7 +71,8 @@ def test_jaccard_query_matches_all_pairs_on_the_sample_with_hot_keys_split(spark
 def test_the_threshold_is_inclusive_and_very_long_texts_count_whole(spark):
     words = [f"w{i}" for i in range(104)]
     long = prose(1, 200_000)
-    texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:]), long, f"{long} end", f"{long} {prose(2, 90_000)}"]
+    texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
+    texts += [long, f"{long} end", f"{long} {prose(2, 90_000)}"]
     assert [row["class_id"] for row in by_id(jaccard_join(documents(spark, texts)))] == [0, 0, 2, 3, 3, 5]
 
 
