@@ -1,5 +1,8 @@
 """Session set-up for the command line and for tests."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -20,3 +23,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Return a session; under spark-submit leave `master` out, so the cluster's settings apply."""
     builder = SparkSession.builder.appName("fleetledger").config(map=DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings within this context, except those for which the session has made its own choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

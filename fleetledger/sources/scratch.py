@@ -5,7 +5,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.session import unless_set
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,3 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """`materialize`, and let Spark drop the shuffle files behind the rows without waiting for garbage collection."""
+    with unless_set(rows.sparkSession, _SHUFFLE_CLEANUP):
+        # Spark reads the setting when a DataFrame is made.
+        return materialize(rows.select("*"))

@@ -6,13 +6,13 @@ once. With an `interval` such as '5 minutes' the query keeps running; without, i
 caught up.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.functions.expressions import derive, summarize
+from fleetledger.session import unless_set
 from fleetledger.sources.store import Store
 
 Handler = Callable[[DataFrame, str], None]
@@ -71,18 +71,5 @@ def start_distinct(
         **{column: f"first({column})" for column in stream.columns if column not in key},
         _is_new="min(_batch_time) = max(_batch_time)",
     )
-    with _state_on_disk(store.spark):
+    with unless_set(store.spark, STATE_ON_DISK):
         return start_updates(store, name, groups.where("_is_new").select(*stream.columns), handle, interval)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the streams started inside keep their state in RocksDB, unless the session has made its own choice."""
-    unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
