@@ -1,5 +1,6 @@
 """How many vehicles each country will add in the coming days, to plan value-set loads."""
 
+import math
 from datetime import date, timedelta
 
 import numpy as np
@@ -11,7 +12,6 @@ from fleetledger.models.scored import Scored
 from fleetledger.sources.scratch import materialize
 
 WEEK = 7
-HISTORY_WEEKS = 8
 HORIZON_DAYS = 14
 # A day with this many times the usual additions is a bulk load, not demand.
 BULK_LOAD_RATIO = 5
@@ -47,23 +47,23 @@ def _share_out(past: DataFrame, horizon_days: int) -> DataFrame:
     """A `forecast` per country and day, where day 0 is the cut-off.
 
     One country's counts are small and noisy, so trend and weekday pattern are learned from the
-    whole fleet's total on each recent day and shared out by each country's part of those.
+    whole fleet's total on every earlier day and shared out by each country's part of those.
     """
-    history = np.zeros(HISTORY_WEEKS * WEEK)
-    for day, fleet in summarize(past.where(f"day >= {-len(history)}"), ["day"], fleet="sum(actual)").collect():
-        history[day] = fleet
+    totals = dict(summarize(past, ["day"], fleet="sum(actual)").collect())
+    history = np.zeros(math.ceil(-min(totals, default=-1) / WEEK) * WEEK)
+    history[list(totals)] = list(totals.values())
     ordinary = ordinary_days(history)
     curve = project(history, ordinary, horizon_days) / max(1.0, history[ordinary].sum())
 
     is_ordinary = F.col("day").isin([int(index) - len(history) for index in np.flatnonzero(ordinary)])
-    countries = past.groupBy("country").agg(F.sum(F.when(is_ordinary, F.col("actual")).otherwise(0)).alias("recent"))
+    countries = past.groupBy("country").agg(F.sum(F.when(is_ordinary, F.col("actual")).otherwise(0)).alias("added"))
     days = countries.select("*", F.posexplode(F.lit(curve.tolist())).alias("day", "ratio"))
-    return days.selectExpr("country", "day", "recent * ratio AS forecast")
+    return days.selectExpr("country", "day", "added * ratio AS forecast")
 
 
 def ordinary_days(history: np.ndarray) -> np.ndarray:
-    """Which days to learn from: those since the first addition, bulk loads aside."""
-    started = history.cumsum() > 0
+    """Which days to learn from: those since the first addition, bulk loads and weeks without any feed aside."""
+    started = (history.cumsum() > 0) & history.reshape(-1, WEEK).any(axis=1).repeat(WEEK)
     return started & (history <= BULK_LOAD_RATIO * np.median(history[history > 0])) if started.any() else started
 
 

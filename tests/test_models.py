@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from datetime import datetime, time, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -61,6 +62,14 @@ def test_the_forecast_beats_repeating_the_last_week(spark, tmp_path):
     assert quality["absolute_error"] <= quality["last_week_error"]
 
 
+def test_the_forecast_learns_from_days_long_ago(spark, tmp_path):
+    cutoff = datetime.combine(queries.FLEET_ADDITIONS_CUTOFF, time())
+    days = [{"country": "FR" if age <= 70 else "NZ", "creation_date": cutoff - timedelta(age)} for age in range(1, 141)]
+    changes = [day | {"action": "I", "vs_value": "V"} for day in days]
+    found = queries.forecast_fleet_additions(spark, write_tables(tmp_path, value_changes=changes)).collect()
+    assert [row.forecast for row in found] == pytest.approx([0.5] * 28)
+
+
 def test_a_bulk_load_does_not_bend_the_forecast():
     week = [10.0, 12, 9, 11, 14, 2, 0]
     history = np.array(week * 8)
