@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fleetledger.functions.expressions import derive, nulls_last_key, summarize
-from fleetledger.operators.skew import SAMPLE_SEED, SAMPLES_PER_PART, HotKeys, find_hot_keys
+from fleetledger.operators.skew import SAMPLE_SEED, SAMPLES_PER_PART, HotKeys, hot_keys_in, sample_of, sample_rate
+from fleetledger.sources.scratch import materialize
 
 # The column that numbers the slices of a large group, in the group's order.
 SLICE = "_slice"
@@ -96,7 +97,10 @@ class OrderedGroups:
     sliced: DataFrame | None
 
     def scan(self, **running: Running) -> "OrderedGroups":
-        """Add the named running values. Consecutive scans share one shuffle and sort."""
+        """Add the named running values. Consecutive scans share one shuffle and sort.
+
+        Each also makes one pass over the sliced rows at once, to store what their slices hand on.
+        """
         sliced = None if self.sliced is None else self._scan_slices(running)
         return replace(self, whole=with_running(self.whole, self.by, self.order, **running), sliced=sliced)
 
@@ -117,7 +121,7 @@ class OrderedGroups:
         # The values at the start of each slice. There are about twice MAX_PARTS slices at most.
         before = {f"_earlier_{name}": Running(value.function, name, False) for name, value in running.items()}
         starts = with_running(slices, self.by, [SLICE], **before)
-        earlier = starts.selectExpr(*(f"{column} AS _of_{column}" for column in slice_key), *before)
+        earlier = materialize(starts.selectExpr(*(f"{column} AS _of_{column}" for column in slice_key), *before))
 
         same_slice = F.expr(" AND ".join(f"{column} <=> _of_{column}" for column in slice_key))
         within = with_running(self.sliced, slice_key, self.order, **running)
@@ -140,14 +144,19 @@ def ordered_groups(
         # What fits in a task is reduced after the one shuffle that it needs anyway.
         return summarize(some.repartition(*partition), partition + order, copies="count(*)") if count_copies else some
 
-    hot = find_hot_keys(rows, by)
-    if not hot:
-        return OrderedGroups(by, order, gathered(rows, by), None)
+    # One narrow sample serves both to find the hot groups and to cut them.
+    sample = sample_of(rows, by + order[:1]).persist()
+    try:
+        hot = hot_keys_in(sample, by)
+        if not hot:
+            return OrderedGroups(by, order, gathered(rows, by), None)
+        cuts = _Cuts.pick(sample, hot, order[:1])
+    finally:
+        sample.unpersist()
 
     large = rows.where(hot.condition)
-    cuts = _Cuts.sample(large, hot, order[:1])
     if cuts.repeat and len(order) > 1:
-        cuts = _Cuts.sample(large, hot, order)
+        cuts = _Cuts.pick(sample_of(large, by + order), hot, order)
     if cuts.repeat and count_copies:
         # The copies of one row would fill more than a task, so they are counted before they are shuffled.
         sliced = cuts.with_slice(summarize(large, by + order, copies="count(*)"))
@@ -166,15 +175,16 @@ class _Cuts:
     repeat: bool
 
     @classmethod
-    def sample(cls, large: DataFrame, hot: HotKeys, columns: list[str]) -> "_Cuts":
-        """Pick evenly spaced rows, about MAX_PARTS at most, from a sample of the hot groups.
+    def pick(cls, sample: DataFrame, hot: HotKeys, columns: list[str]) -> "_Cuts":
+        """Pick evenly spaced rows, about MAX_PARTS at most, from the hot groups in a `sample_of` the rows.
 
         They become a constant of the plan, so a retried task puts every row in the same slice.
         """
         rate = min(1.0, SAMPLES_PER_PART / hot.part_rows)
         spacing = max(1, int(rate * hot.part_rows))
         place = F.expr(nulls_last_key([hot.key_hash, *columns]))
-        places = large.sample(rate, SAMPLE_SEED).select(place.alias("place"))
+        thinned = sample.where(hot.condition).sample(rate / sample_rate(sample.sparkSession), SAMPLE_SEED + 1)
+        places = thinned.select(place.alias("place"))
         numbered = derive(places, number="row_number() OVER (PARTITION BY place.value_0 ORDER BY place)")
         cuts = [cut for (cut,) in numbered.where(f"number % {spacing} = 0").selectExpr("to_json(place)").collect()]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.functions.expressions import derive
 from fleetledger.sources.files import Folder
+from fleetledger.sources.scratch import materialize
 
 # Session setting: keys with fewer rows than this are never split.
 MIN_PART_ROWS_SETTING = "spark.fleetledger.minPartRows"
@@ -60,17 +61,31 @@ class HotKeys:
         return f"({self.key_hash} IN ({', '.join(f'{value}L' for value in hashes)}))"
 
 
+def sample_rate(spark: SparkSession) -> float:
+    """The share of rows that is enough to tell which keys exceed one part."""
+    return min(1.0, SAMPLES_PER_PART / min_part_rows(spark))
+
+
+def sample_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of a `sample_rate` share of the rows."""
+    return rows.selectExpr(*columns).sample(sample_rate(rows.sparkSession), SAMPLE_SEED)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from one sampled scan of the key columns which keys exceed one part."""
-    spark = rows.sparkSession
+    return hot_keys_in(sample_of(rows, keys), keys)
+
+
+def hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys of the rows that `sample` is the `sample_of`."""
+    spark = sample.sparkSession
     parts = min(MAX_PARTS, PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    floor = min_part_rows(spark)
-    rate = min(1.0, SAMPLES_PER_PART / floor)
+    floor, rate = min_part_rows(spark), sample_rate(spark)
     key_hash = f"xxhash64({', '.join(keys)})"
 
     # The roll-up's null row is the size of the sample. At most `parts` keys can exceed one part.
-    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(rate, SAMPLE_SEED)
-    largest = sample.rollup("key_hash").count().orderBy(F.expr("-count"), "key_hash").limit(parts + 1)
+    hashes = sample.selectExpr(f"{key_hash} AS key_hash")
+    largest = hashes.rollup("key_hash").count().orderBy(F.expr("-count"), "key_hash").limit(parts + 1)
     estimates = {value: count / rate for value, count in largest.collect()}
     part_rows = max(floor, estimates.pop(None, 0) / parts)
     return HotKeys(key_hash, {value: size for value, size in estimates.items() if size > part_rows}, part_rows)
@@ -97,6 +112,26 @@ def salted_join(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+class MeasuredTable:
+    """A table with few rows per key, computed once and measured, for joins to rows whose keys may be hot.
+
+    While it is small, as the keys of one batch or page usually are, it is broadcast, and the rows are
+    neither sampled nor shuffled. Beyond that the joins are salted.
+    """
+
+    def __init__(self, table: DataFrame):
+        self.rows = materialize(table)
+        row_bytes = f"octet_length(string(struct(*))) + {8 * len(table.columns)}"
+        (size,) = self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+        self._is_small = size <= MAX_BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join `rows`, as the left side, to this table."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.rows), list(on), how)
+        return salted_join(rows, self.rows, on, how)
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", within: DataFrame | None = None
 ) -> DataFrame:

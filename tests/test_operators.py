@@ -1,6 +1,7 @@
 """The skew-proof operators give the plain answers, and really spread a hot key."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -21,7 +22,7 @@ from fleetledger.operators.ordered import (
 )
 from fleetledger.operators.ranges import explode_range, overlapping_spans, remove_copies
 from fleetledger.operators.skew import MIN_PART_ROWS_SETTING, find_hot_keys, salted_join
-from tests.support import assert_same_rows, bag, settings
+from tests.support import assert_same_rows, bag, plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("tiny_parts")
 
@@ -127,8 +128,9 @@ def test_components_of_a_long_chain_a_large_star_and_pairs(spark):
     pairs = [(node, node // 2) for node in range(2000, 2010)]
     alone = [(3000, -2), (3000, -2)]
     memberships = spark.createDataFrame(chain + star + pairs + alone, "node bigint, link bigint")
-    members = {}
-    for node, component in linked_components(memberships).collect():
+    members, components = {}, linked_components(memberships)
+    assert not re.search("SinglePartition|Arrow", plan_of(components))
+    for node, component in components.collect():
         members.setdefault(component, []).append(node)
     expected = [range(151), range(1000, 1200), *(range(node, node + 2) for node in range(2000, 2010, 2))]
     assert sorted(map(sorted, members.values())) == list(map(list, expected))
