@@ -15,11 +15,14 @@ from fleetledger.models import queries as model_queries
 from fleetledger.plans import feed_ingest, invoice_extract, invoice_staging, migrations, outbound, vehicle_upkeep
 from fleetledger.plans import queries as plan_queries
 from fleetledger.plans.daily_cycle import DailyCycle
+from fleetledger.plans.extract_calls import Call, serve_calls
 from fleetledger.plans.invoice_cycle import run_invoice_cycle
-from fleetledger.plans.vehicle_load import load_vehicles
+from fleetledger.plans.staging_archive import archive_settled
+from fleetledger.plans.vehicle_load import RAW_FEED, load_vehicles
 from fleetledger.reports import queries as report_queries
 from fleetledger.session import build_session
 from fleetledger.sketches import queries as sketch_queries
+from fleetledger.sources.deliveries import add_rows
 from fleetledger.sources.schemas import TABLES
 from fleetledger.sources.store import Store
 from fleetledger.streaming import backlog as backlog_streams
@@ -98,6 +101,12 @@ def _add_feed_jobs(commands) -> None:
     )
     for parser in (queue, ingest):
         parser.add_argument("--landing", required=True, help="folder with one run_id=<run> subfolder per feed run")
+    _add(
+        commands,
+        "stage-feed",
+        "move the waiting raw records into typed staging, quarantining bad records",
+        lambda store, args: feed_ingest.stage_waiting_feed(store),
+    )
     _add(
         commands,
         "record-history",
@@ -111,9 +120,11 @@ def _add_vehicle_jobs(commands) -> None:
         commands,
         "load-vehicles",
         "load waiting feed runs into the vehicle master",
-        lambda store, args: load_vehicles(store, args.job_time, args.runs),
+        lambda store, args: load_vehicles(store, args.job_time, args.runs, args.source),
         timed=True,
     )
+    sources = (RAW_FEED, feed_ingest.VEHICLE_STAGING)
+    load.add_argument("--source", choices=sources, default=RAW_FEED, help="the raw records or typed staging")
     duplicates = _add(
         commands,
         "drop-duplicates",
@@ -167,6 +178,11 @@ def _extract(store: Store, args: argparse.Namespace) -> None:
     invoice_extract.run_extract(store, args.job_time, RELEASES[args.release], scope, work_list)
 
 
+def _serve_calls(store: Store, args: argparse.Namespace) -> None:
+    calls = args.call and [Call(region, run_id, int(offset)) for region, run_id, offset in args.call]
+    serve_calls(store, args.job_time, args.page_size, calls)
+
+
 def _count_invoices(store: Store, args: argparse.Namespace) -> None:
     headers, state = store.read("invoice_headers"), store.read("extract_state")
     counts = selection.count_invoices(headers, state, args.region, args.run, args.page_size)
@@ -187,6 +203,12 @@ def _add_staging_jobs(commands) -> None:
         "merge restaged payments into header staging",
         lambda store, args: invoice_staging.merge_payment_updates(store),
     )
+    _add(
+        commands,
+        "archive-invoices",
+        "move paid and manual invoices from staging to the archive",
+        lambda store, args: archive_settled(store),
+    )
     count = _add(commands, "count-invoices", "write invoice_counts: invoices and pages to extract", _count_invoices)
     _add_region_and_run(count)
     count.add_argument("--page-size", type=int, default=selection.PAGE_SIZE)
@@ -200,6 +222,9 @@ def _add_extract_jobs(commands) -> None:
     extract.add_argument("--offset", type=int, default=0, help="invoices to skip in each region")
     extract.add_argument("--limit", type=int, help="invoices to take in each region; by default all")
     extract.add_argument("--backlog", action="store_true", help="only the invoices that the backlog asks for")
+    calls = _add(commands, "serve-calls", "extract by region, run and page, and log each call", _serve_calls, True)
+    calls.add_argument("--call", nargs=3, action="append", metavar=("REGION", "RUN", "OFFSET"), help="by default all")
+    calls.add_argument("--page-size", type=int, default=selection.PAGE_SIZE)
     regional = _add(
         commands,
         "extract-by-region",
@@ -224,7 +249,7 @@ def _add_extract_jobs(commands) -> None:
     cycle = _add(
         commands,
         "invoice-cycle",
-        "merge payments, extract and send",
+        "merge payments, extract, and send what has changed",
         lambda store, args: run_invoice_cycle(store, args.job_time, RELEASES[args.release]),
         timed=True,
     )
@@ -259,7 +284,7 @@ def _add_other_jobs(commands) -> None:
         commands,
         "add-rows",
         "append delivered Parquet rows, such as new feed runs or retention entries, to an input table",
-        lambda store, args: store.add_rows(args.table, args.path),
+        lambda store, args: add_rows(store, args.table, args.path),
     )
     add.add_argument("table", choices=TABLES)
     add.add_argument("path")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from fleetledger.functions.expressions import derive, summarize
 
+BACKFILL_INPUTS = ("invoice_id", "line_type", "po_segment1", "lookup_code")
+
 _ITEM_PO = "CASE WHEN line_type = 'ITEM' THEN po_segment1 END"
 
 

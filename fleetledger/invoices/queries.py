@@ -44,7 +44,8 @@ def invoice_seed(spark: SparkSession, sf_dir: str) -> DataFrame:
     headers, state = read_tables(spark, sf_dir, "invoice_headers", "extract_state")
     staged = headers.where(all_present("region", "run_id"))
     columns = """invoice_id change invoice_number invoice_date dealer_invoice_amt vendor_number organization vin region
-                 payment_flag payment_date sent_status error_flag error_desc run_id creation_date last_update_date"""
+                 payment_flag payment_date sent_status error_flag error_desc run_id creation_date created_by
+                 last_update_date"""
     seeded = rules.seed(with_state(staged, state), CLOSING_TIME)
     untouched = derive(state.join(staged, "invoice_id", "left_anti"), change="'kept'")
     return seeded.selectExpr(*columns.split()).union(untouched.selectExpr(*columns.split()))

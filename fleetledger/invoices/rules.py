@@ -11,12 +11,15 @@ from fleetledger.invoices.releases import Release, moved_status
 from fleetledger.invoices.selection import START_STATUS
 from fleetledger.sources.schemas import BUCKETS, EXTRACTED_STATE, HEADER_AMOUNTS, INVOICE_HEADERS
 
+# Stands for the extract itself as the user who created a row.
+EXTRACT_USER = -1
+
 # The state columns that a new invoice copies from its header, with the header's name for each.
 _COPIED_FROM_HEADER = {
     **{
         name: name
         for name in EXTRACTED_STATE
-        if name in INVOICE_HEADERS and name not in ("invoice_id", "creation_date", "last_update_date")
+        if name in INVOICE_HEADERS and name not in ("invoice_id", "creation_date", "created_by", "last_update_date")
     },
     "payment_flag": "payment",
     "payment_date": "check_date",
@@ -53,7 +56,8 @@ def seed(invoices: DataFrame, job_time: datetime) -> DataFrame:
     )
     now = literal(job_time)
     copies = {name: f"header_{source}" for name, source in _COPIED_FROM_HEADER.items()}
-    rows = _update(rows, "NOT was_stored", **copies, error_flag="'N'", creation_date=now, last_update_date=now)
+    audit = {"creation_date": now, "created_by": str(EXTRACT_USER), "last_update_date": now}
+    rows = _update(rows, "NOT was_stored", **copies, **audit, error_flag="'N'")
     return _update(
         rows, "change = 'reset'", sent_status="'N'", error_desc="NULL", run_id="header_run_id", last_update_date=now
     )
@@ -124,7 +128,9 @@ def advance(worksheet: DataFrame, release: Release, job_time: datetime) -> DataF
     rows = back_fill(store_totals(decided, release), release)
     if not release.checks_completeness:
         return rows
-    return withdraw_incomplete(rows, "(change <> 'kept' OR new_status IS NOT NULL)", release.missing_po_text)
+    # The check covers the header's region, so it passes over a row that is stored under another.
+    touched = "(change <> 'kept' OR new_status IS NOT NULL) AND region = header_region"
+    return withdraw_incomplete(rows, touched, release.missing_po_text)
 
 
 def state_rows(worksheet: DataFrame) -> DataFrame:

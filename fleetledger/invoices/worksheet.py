@@ -8,13 +8,17 @@ here, so the rules that follow are plain projections.
 from pyspark.sql import DataFrame
 
 from fleetledger.functions.expressions import derive, summarize
-from fleetledger.invoices.backfill import backfill_candidates
+from fleetledger.invoices.backfill import BACKFILL_INPUTS, backfill_candidates
 from fleetledger.invoices.checks import LINE_WIDTHS, LONGEST_LINE_VALUES, check_headers
 from fleetledger.invoices.lines import STAGING_KEY, summarize_lines, with_line_summary
 from fleetledger.invoices.releases import REPROCESS, Release
-from fleetledger.sources.schemas import INVOICE_HEADERS
+from fleetledger.operators.skew import MeasuredTable
+from fleetledger.sources.schemas import INVOICE_HEADERS, LINE_BUSINESS_COLUMNS
+from fleetledger.sources.scratch import materialize
 
 EXTRACT_INPUTS = ("invoice_headers", "invoice_lines", "extract_state")
+# Up to this many runs are named in the filter of a scan; with more, only the join narrows it to them.
+MAX_PUSHED_RUNS = 1_000
 
 # No rule reads these, so they are not carried through the joins.
 _UNUSED_HEADER_COLUMNS = """wfapproval_status attribute1 attribute2 attribute3 attribute4 attribute5
@@ -42,8 +46,36 @@ def build_worksheet(headers: DataFrame, lines: DataFrame, state: DataFrame, rele
     return assemble_worksheet(headers, summary, backfill_candidates(lines), state)
 
 
-def width_worksheet(headers: DataFrame, lines: DataFrame, state: DataFrame, release: Release = REPROCESS) -> DataFrame:
+def partial_worksheet(
+    chosen: DataFrame, headers: DataFrame, lines: DataFrame, state: DataFrame, release: Release = REPROCESS
+) -> DataFrame:
+    """The worksheet of just the `chosen` pairs of `invoice_id` and `run_id`. Line staging is scanned twice."""
+    keys = MeasuredTable(chosen)
+    current, of_any_run = chosen_lines(keys, lines, release)
+    summary = summarize_lines(materialize(current), all_staged=not release.knows_runs)
+    headers, state = (keys.join(rows, ["invoice_id"], "left_semi") for rows in (headers, state))
+    return assemble_worksheet(headers, summary, backfill_candidates(of_any_run), state)
+
+
+def chosen_lines(keys: MeasuredTable, lines: DataFrame, release: Release = REPROCESS) -> tuple[DataFrame, DataFrame]:
+    """The rows that the checks read of some invoices, and the few columns that back-fill reads of all their runs.
+
+    The invoices' runs and range of ids become filters of the scans, which so skip most files.
+    """
+    first, last = keys.rows.selectExpr("min(invoice_id)", "max(invoice_id)").first()
+    in_range = lines.where(lines.invoice_id.between(first, last))
+    current, key = in_range.select(*LINE_BUSINESS_COLUMNS, "run_id"), ["invoice_id"]
+    if release.knows_runs:
+        key = STAGING_KEY
+        runs = [run_id for (run_id,) in keys.rows.select("run_id").distinct().take(MAX_PUSHED_RUNS + 1)]
+        if len(runs) <= MAX_PUSHED_RUNS:
+            current = current.where(current.run_id.isin(runs))
+    of_any_run = keys.join(in_range.select(*BACKFILL_INPUTS), ["invoice_id"], "left_semi")
+    return keys.join(current, key, "left_semi"), of_any_run
+
+
+def width_worksheet(headers: DataFrame, lines: DataFrame, state: DataFrame) -> DataFrame:
     """Just enough of the worksheet to find overlong values. Only the few overlong rows are shuffled."""
-    key = STAGING_KEY if release.knows_runs else ["invoice_id"]
     wide_rows = lines.where(" OR ".join(f"length({name}) > {width}" for name, width in LINE_WIDTHS.items()))
-    return with_state(headers.join(summarize(wide_rows, key, **LONGEST_LINE_VALUES), key, "left"), state)
+    longest = summarize(wide_rows, STAGING_KEY, **LONGEST_LINE_VALUES)
+    return with_state(headers.join(longest, STAGING_KEY, "left"), state)

@@ -8,12 +8,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.functions.expressions import summarize
+from fleetledger.functions.expressions import literal, summarize
 from fleetledger.plans import vehicle_upkeep
-from fleetledger.plans.vehicle_load import VehicleLoad, load_vehicles
+from fleetledger.plans.vehicle_load import VehicleLoad, load_label, load_vehicles
 from fleetledger.sources.store import Store
 from fleetledger.vehicles.value_sets import BATCH_SIZE
 
+# The loads that cycles have taken on, so that a later night can tell which still lack their other jobs.
+CYCLE_LOADS = "vehicle_cycle_loads"
+
 log = logging.getLogger(__name__)
 
 
@@ -27,14 +30,14 @@ class JobResult:
 
 
 class DailyCycle:
-    """One night's jobs. Running it again with the same job time does only what is left."""
+    """One night's jobs, and whatever earlier nights left undone. Running it again does only what is left."""
 
     def __init__(self, store: Store, job_time: datetime, batch_size: int = BATCH_SIZE):
         self.store = store
         self.job_time = job_time
         self.batch_size = batch_size
         self.results: list[JobResult] = []
-        self._load: VehicleLoad | None = None
+        self._own_load = load_label(job_time)
 
     def run(self) -> "DailyCycle":
         """Run the jobs in order until one fails. A feed file with bad dates fails only itself."""
@@ -79,19 +82,31 @@ class DailyCycle:
         )
 
     def _label(self, job: str) -> str:
-        return f"{job} {self.job_time.isoformat()}"
+        return f"{job} after {self._own_load}"
+
+    def _loads_lacking(self, job: str, table: str) -> dict[str, VehicleLoad]:
+        """The finished loads for which the job has not committed to its last table, by the label to commit under."""
+        loads = (VehicleLoad(self.store, write.label) for write in self.store.table(CYCLE_LOADS).history())
+        done = {write.label for write in self.store.table(table).history()}
+        labelled = {f"{job} after {load.label}": load for load in loads}
+        return {label: load for label, load in labelled.items() if label not in done and load.is_finished()}
 
     def _load_feed(self) -> None:
-        self._load = load_vehicles(self.store, self.job_time)
+        for label in (*(load.label for load in VehicleLoad.unfinished(self.store)), self._own_load):
+            taken = self.store.spark.sql(f"SELECT {literal(label)} AS load, {literal(self.job_time)} AS taken_at")
+            self.store.table(CYCLE_LOADS).append(taken, label)
+        load_vehicles(self.store, self.job_time)
 
     def _drop_duplicates(self) -> None:
-        vehicle_upkeep.drop_duplicates_of(self.store, self._load.loaded_runs(), self._label("duplicates"))
+        for label, load in self._loads_lacking("duplicates", "vehicle_master").items():
+            vehicle_upkeep.drop_duplicates_of(self.store, load.loaded_runs(), label)
 
     def _flag_retention(self) -> None:
         vehicle_upkeep.apply_retention_list(self.store, self._label("retention"))
 
     def _batch_values(self) -> None:
-        vehicle_upkeep.publish_batches(self.store, self._load.value_changes(), self.batch_size, self._label("batches"))
+        for label, load in self._loads_lacking("batches", vehicle_upkeep.VALUE_BATCHES).items():
+            vehicle_upkeep.publish_batches(self.store, load.value_changes(), self.batch_size, label)
 
 
 def _attempt(name: str, job: Callable[[], None]) -> JobResult:

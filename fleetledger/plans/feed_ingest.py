@@ -4,65 +4,94 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.expressions import derive, summarize
 from fleetledger.operators.ordered import ordered_groups, position
-from fleetledger.sources.schemas import VEHICLE_FEED, conform
+from fleetledger.operators.skew import lookup_join
+from fleetledger.sources.deliveries import new_deliveries
+from fleetledger.sources.schemas import VEHICLE_FEED, VEHICLE_MASTER, conform
 from fleetledger.sources.scratch import materialize
 from fleetledger.sources.store import Store
 from fleetledger.vehicles.feed import LAYOUT, RECORD_LENGTH, all_records
+from fleetledger.vehicles.organizations import with_organization
 
 VEHICLE_STAGING = "vehicle_staging"
 FILE_QUARANTINE = "vehicle_file_quarantine"
 
+# Deliveries are numbered as they are staged. Only records that come from the raw queue have a `record_id`.
+STAGING_COLUMNS = {
+    **{name: VEHICLE_MASTER[name] for name in (*LAYOUT, "org_id", "file_name", "object_number", "created_by")},
+    "record_length": "int",
+    **dict.fromkeys(("record_id", "delivery", "run_id"), "bigint"),
+}
+QUARANTINE_COLUMNS = {**dict.fromkeys(("vehicle_record", "reason", "bad_field"), "string"), **STAGING_COLUMNS}
+
 # Why a record, parsed beside its run, cannot be used; null if it can.
 QUARANTINE_REASON = """CASE WHEN run_id IS NULL THEN 'no_run'
                             WHEN received_at IS NULL THEN 'unlisted_run'
                             ELSE concat('bad_', bad_field) END"""
 
 
-def read_feed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The lines of the UTF-8 files under `<landing_dir>/run_id=<run>/`. A blank line is a record too."""
-    lines = spark.read.text(landing_dir).selectExpr("*", "value AS vehicle_record", "_metadata.*")
-    columns = {"run_id": "bigint", "vehicle_record": "string", "file_path": "string", "file_block_start": "bigint"}
-    return conform(lines, columns)
+def read_feed_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The lines of UTF-8 files that lie in folders named `run_id=<run>`. A blank line is a record too."""
+    run_id = r"try_cast(regexp_extract(_metadata.file_path, r'.*/run_id=([^/]*)/') AS bigint) AS run_id"
+    place = ("_metadata.file_path", "_metadata.file_block_start")
+    return spark.read.text(files).selectExpr(run_id, "value AS vehicle_record", *place)
 
 
 def queue_feed_files(store: Store, landing_dir: str) -> None:
-    """Add a delivery to the records that wait for the load, numbered in file order. A folder is queued only once."""
+    """Add the new files below a folder to the records that wait for the load, numbered in file order."""
     feed = store.table("vehicle_feed")
-    if feed.has(landing_dir):
-        return
-    (last_id,) = feed.read(empty_as=VEHICLE_FEED).selectExpr("coalesce(max(record_id), 0)").first()
-    # The generated id only orders the lines of one block, and is stored so that a retry cannot change it.
-    lines = derive(read_feed_files(store.spark, landing_dir), line="monotonically_increasing_id()", delivery="1")
-    delivery = ordered_groups(materialize(lines), ["delivery"], ["file_path", "file_block_start", "line"])
-    numbered = delivery.scan(number=position()).derive(record_id=f"{last_id} + number").rows()
-    feed.append(conform(numbered, VEHICLE_FEED), label=landing_dir)
+    for _, files, label in new_deliveries(store, "vehicle_feed", landing_dir, "text"):
+        (last_id,) = feed.read(empty_as=VEHICLE_FEED).selectExpr("coalesce(max(record_id), 0)").first()
+        # The generated id only orders the lines of one block, and is stored so that a retry cannot change it.
+        lines = derive(read_feed_files(store.spark, files), line="monotonically_increasing_id()", delivery="1")
+        delivery = ordered_groups(materialize(lines), ["delivery"], ["file_path", "file_block_start", "line"])
+        numbered = delivery.scan(number=position()).derive(record_id=f"{last_id} + number").rows()
+        feed.append(conform(numbered, VEHICLE_FEED), label)
 
 
 def ingest_feed_files(store: Store, landing_dir: str) -> None:
-    """Stage each record of a delivery under its run, or quarantine it. A folder is ingested only once."""
+    """Stage each record of the new files below a folder under its run, or quarantine it."""
+    for _, files, label in new_deliveries(store, VEHICLE_STAGING, landing_dir, "text"):
+        _stage(store, read_feed_files(store.spark, files), label)
+
+
+def stage_waiting_feed(store: Store) -> None:
+    """Move the waiting raw records of listed runs to typed staging or quarantine. After a stop, call it again."""
+    feed, staging, quarantine = map(store.table, ("vehicle_feed", VEHICLE_STAGING, FILE_QUARANTINE))
+    done = [write for write in feed.history() if (write.label or "").startswith("staging ")]
+    label = f"staging {len(done) + 1}"
+    _stage(store, lookup_join(feed.read(), store.read("feed_runs"), ["run_id"], "left_semi"), label)
+    staged, refused = (table.written_by(label).select("record_id") for table in (staging, quarantine))
+    feed.replace(feed.read().join(staged.union(refused), "record_id", "left_anti"), label)
+
+
+def _stage(store: Store, feed: DataFrame, label: str) -> None:
+    staging = store.table(VEHICLE_STAGING)
     records = derive(
-        all_records(read_feed_files(store.spark, landing_dir), store.read("feed_runs")),
+        with_organization(all_records(feed, store.read("feed_runs")), store.read("lookup_values")),
         record_length="length(vehicle_record)",
         created_by="invoked_by",
+        delivery=str(len(staging.history()) + 1),
         reason=QUARANTINE_REASON,
     )
-    origin = ["record_length", "file_name", "object_number", "created_by", "run_id"]
-    staged = records.where("reason IS NULL").selectExpr(*LAYOUT, *origin)
-    refused = records.where("reason IS NOT NULL").selectExpr("vehicle_record", "reason", "country", *origin)
-    store.table(VEHICLE_STAGING).append(staged, label=landing_dir, partition_by="run_id")
-    store.table(FILE_QUARANTINE).append(refused, label=landing_dir)
+    store.table(FILE_QUARANTINE).append(conform(records.where("reason IS NOT NULL"), QUARANTINE_COLUMNS), label)
+    staging.append(conform(records.where("reason IS NULL"), STAGING_COLUMNS), label, partition_by="run_id")
+
+
+def staged_and_quarantined(store: Store) -> DataFrame:
+    """The records of typed staging and of its quarantine; only the latter have a `reason`."""
+    staged = store.table(VEHICLE_STAGING).read(empty_as=STAGING_COLUMNS)
+    return staged.unionByName(store.table(FILE_QUARANTINE).read(empty_as=QUARANTINE_COLUMNS), allowMissingColumns=True)
 
 
 def ingest_totals(store: Store) -> DataFrame:
     """Control totals per run and country, counted from staging and quarantine as stored."""
-    records = store.read(VEHICLE_STAGING).unionByName(store.read(FILE_QUARANTINE), allowMissingColumns=True)
     return summarize(
-        records,
+        staged_and_quarantined(store),
         ["run_id", "country"],
         staged_rows="count_if(reason IS NULL)",
         quarantined_rows="count(reason)",
         short_rows=f"count_if(record_length < {RECORD_LENGTH})",
         long_rows=f"count_if(record_length > {RECORD_LENGTH})",
-        vins="count(DISTINCT vin)",
-        last_delivery="max(delivery_date)",
+        vins="count(DISTINCT IF(reason IS NULL, vin, NULL))",
+        last_delivery="max(delivery_date) FILTER (WHERE reason IS NULL)",
     )

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from fleetledger.invoices.releases import REPROCESS, Release
 from fleetledger.plans.invoice_extract import run_extract
 from fleetledger.plans.invoice_staging import merge_payment_updates
-from fleetledger.plans.outbound import send_invoices
+from fleetledger.plans.outbound import send_changes
 from fleetledger.sources.store import Store
 
 
 def run_invoice_cycle(store: Store, job_time: datetime, release: Release = REPROCESS) -> DataFrame:
-    """Merge payments, extract and send; returns the files' control totals.
+    """Merge payments, extract, and send the invoices whose lines have changed; returns the files' control totals.
 
     Running it again with the same job time does only what is left.
     """
     merge_payment_updates(store, f"payments {job_time.isoformat()}")
     run_extract(store, job_time, release)
-    return send_invoices(store, job_time)
+    return send_changes(store, job_time)

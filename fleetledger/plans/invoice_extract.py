@@ -15,9 +15,8 @@ from fleetledger.invoices.checks import IS_OVERLONG, overlong_values
 from fleetledger.invoices.releases import REPROCESS, STRICT, Release
 from fleetledger.invoices.rules import advance, state_rows
 from fleetledger.invoices.selection import EVERYTHING, Scope, is_selected, select_invoices
-from fleetledger.invoices.worksheet import EXTRACT_INPUTS, build_worksheet, width_worksheet, with_state
+from fleetledger.invoices.worksheet import EXTRACT_INPUTS, build_worksheet, partial_worksheet, with_state
 from fleetledger.operators.keys import require_unique
-from fleetledger.operators.skew import salted_join
 from fleetledger.sources.schemas import EXTRACTED_STATE
 from fleetledger.sources.scratch import materialize
 from fleetledger.sources.store import Store, Write
@@ -40,12 +39,10 @@ class ExtractPass:
     job_time: datetime
 
     @classmethod
-    def of_worksheet(
-        cls, selected: DataFrame, release: Release, job_time: datetime, widths: DataFrame | None = None
-    ) -> "ExtractPass":
-        """Split the selected invoices. `widths` is a cheaper worksheet of them to take the rejects from."""
-        overlong = overlong_values(selected if widths is None else widths)
-        rejects = derive(overlong, rejected_at=literal(job_time))
+    def of_worksheet(cls, worksheet: DataFrame, release: Release, job_time: datetime) -> "ExtractPass":
+        """Work out the worksheet once, and split the invoices that the release selects."""
+        selected = materialize(select_invoices(worksheet, release))
+        rejects = derive(overlong_values(selected), rejected_at=literal(job_time))
         return cls(selected.where(f"NOT {IS_OVERLONG}"), rejects, release, job_time)
 
     @classmethod
@@ -60,16 +57,16 @@ class ExtractPass:
         """Plan a pass over staging. Fails if an invoice id repeats in headers or state."""
         headers, lines, state = map(store.read, EXTRACT_INPUTS)
         require_unique("invoice_id", invoice_headers=headers, extract_state=state)
+        if work_list is None and scope == EVERYTHING:
+            return cls.of_worksheet(build_worksheet(headers, lines, state, release), release, job_time)
+
+        # Choose first, so that only the chosen invoices' rows are read, sorted and checked.
+        listed = headers
         if work_list is not None:
-            headers = headers.join(work_list.select("invoice_id").distinct(), "invoice_id", "left_semi")
-        if work_list is not None or scope != EVERYTHING:
-            # Choose first, so that only the chosen invoices' rows are sorted and checked.
-            chosen = materialize(select_invoices(with_state(headers, state), release, scope).select("invoice_id"))
-            headers, state = (rows.join(chosen, "invoice_id", "left_semi") for rows in (headers, state))
-            lines = salted_join(lines, chosen, ["invoice_id"], "left_semi")
-        worksheet = select_invoices(build_worksheet(headers, lines, state, release), release)
-        widths = select_invoices(width_worksheet(headers, lines, state, release), release)
-        return cls.of_worksheet(worksheet, release, job_time, widths)
+            listed = headers.join(work_list.select("invoice_id").distinct(), "invoice_id", "left_semi")
+        chosen = select_invoices(with_state(listed, state), release, scope)
+        keys = chosen.selectExpr("invoice_id", "header_run_id AS run_id")
+        return cls.of_worksheet(partial_worksheet(keys, headers, lines, state, release), release, job_time)
 
     def advanced(self) -> DataFrame:
         """The worksheet with the new state of the accepted invoices."""

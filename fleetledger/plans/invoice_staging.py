@@ -7,6 +7,7 @@ from fleetledger.functions.expressions import derive, literal, summarize
 from fleetledger.invoices import backlog, checks, payments
 from fleetledger.invoices.worksheet import EXTRACT_INPUTS, width_worksheet
 from fleetledger.sources.csv_files import read_csv
+from fleetledger.sources.deliveries import Delivery, new_deliveries
 from fleetledger.sources.schemas import INVOICE_HEADERS, TABLES
 from fleetledger.sources.scratch import materialize
 from fleetledger.sources.store import Store
@@ -26,29 +27,35 @@ _CONTROLLED = {
 }
 
 
-def ingest_headers(store: Store, folder: str) -> None:
-    """Upsert a delivery of header files by invoice id. Of several rows for one id the latest counts."""
-    delivered = _usable_rows(store, "invoice_headers", folder, needs_id=True)
+def latest_headers(headers: DataFrame) -> DataFrame:
+    """Of several headers with one invoice id, only the one changed last."""
     versions = f"struct(last_update_date, creation_date, struct({', '.join(INVOICE_HEADERS)}) AS header)"
-    latest = summarize(delivered, ["invoice_id"], latest=f"max({versions})").select("latest.header.*")
-    store.table("invoice_headers").upsert(latest, ["invoice_id"], label=folder)
+    return summarize(headers, ["invoice_id"], latest=f"max({versions})").select("latest.header.*")
+
+
+def ingest_headers(store: Store, folder: str) -> None:
+    """Upsert the new header files below a folder by invoice id."""
+    for delivery in new_deliveries(store, "invoice_headers", folder, "csv"):
+        delivered = _usable_rows(store, "invoice_headers", delivery, needs_id=True)
+        store.table("invoice_headers").upsert(latest_headers(delivered), ["invoice_id"], delivery.label)
 
 
 def ingest_lines(store: Store, folder: str) -> None:
-    """Append a delivery of line files under their runs. Repeated rows stay; a folder is ingested only once."""
-    delivered = _usable_rows(store, "invoice_lines", folder, needs_id=False)
-    store.table("invoice_lines").append(delivered, label=folder, partition_by="run_id")
+    """Append the new line files below a folder under their runs. Repeated rows stay."""
+    for delivery in new_deliveries(store, "invoice_lines", folder, "csv"):
+        delivered = _usable_rows(store, "invoice_lines", delivery, needs_id=False)
+        store.table("invoice_lines").append(delivered, delivery.label, partition_by="run_id")
 
 
-def _usable_rows(store: Store, table: str, folder: str, needs_id: bool) -> DataFrame:
+def _usable_rows(store: Store, table: str, delivery: Delivery, needs_id: bool) -> DataFrame:
     """Parse a delivery once and in full, quarantine the rows that cannot be staged and return the rest."""
     reason = f"""CASE WHEN unreadable IS NOT NULL THEN 'unreadable'
                       WHEN {needs_id} AND invoice_id IS NULL THEN 'no_invoice_id' END"""
-    rows = read_csv(store.spark, folder, TABLES[table]).selectExpr("*", "_metadata.file_path")
+    rows = read_csv(store.spark, delivery.files, TABLES[table])
     judged = materialize(derive(rows, reason=reason, file_path=f"IF({reason} IS NULL, NULL, file_path)"))
     content = f"coalesce(unreadable, to_json(struct({', '.join(TABLES[table])}))) AS content"
     refused = judged.where("reason IS NOT NULL").selectExpr(f"'{table}' AS table_name", "file_path", content, "reason")
-    store.table(STAGING_QUARANTINE).append(refused, label=f"{table} {folder}")
+    store.table(STAGING_QUARANTINE).append(refused, delivery.label)
     return judged.where("reason IS NULL").selectExpr(*TABLES[table])
 
 
@@ -56,7 +63,7 @@ def staging_totals(store: Store) -> DataFrame:
     """Control totals of header and line staging per run, to compare with the sender's."""
     headers, lines = (
         summarize(
-            derive(store.read(table), table_name=literal(table)),
+            derive(store.table(table).read(empty_as=TABLES[table]), table_name=literal(table)),
             ["table_name", "run_id"],
             row_count="count(*)",
             invoices="count(DISTINCT invoice_id)",

@@ -18,6 +18,8 @@ from fleetledger.sources.store import Store
 
 OUTBOUND = "outbound"
 HELD_INVOICES = "outbound_held"
+LAST_SENT = "outbound_last_sent"
+SENT_TOTALS = "outbound_totals"
 AMOUNTS = ("dealer_invoice_amt", *BUCKETS)
 SEPARATOR = "|"
 
@@ -65,13 +67,42 @@ def verify_files(invoices: DataFrame, folder: str) -> DataFrame:
 
 
 def send_invoices(store: Store, job_time: datetime) -> DataFrame:
-    """Write the files to `outbound/<job time>` and return their control totals with the rows `held` back.
+    """Write all sent and paid invoices to `outbound/<job time>`; returns control totals with the rows `held` back.
 
     An invoice with a fraction of a cent cannot be encoded and is held. The folder gets its name only
     after its files are proven, so the ledger never picks up a partial or wrong one.
     """
+    return _send(store, _outgoing(store), job_time)
+
+
+def send_changes(store: Store, job_time: datetime) -> DataFrame:
+    """Like `send_invoices`, for only the invoices whose line or region is not what this job last sent for them.
+
+    What a job time is to send is stored before any file is written. If that send stops, the next call,
+    whatever its job time, finishes it first.
+    """
+    last_sent, totals = store.table(LAST_SENT), store.table(SENT_TOTALS)
+
+    def finish(label: str) -> None:
+        if not totals.has(label):
+            totals.append(_send(store, last_sent.written_by(label), datetime.fromisoformat(label)), label)
+
+    for label in [write.label for write in last_sent.history() if write.label][-1:]:
+        finish(label)
+    invoices = _outgoing(store)
+    before = last_sent.read(empty_as=dict(invoices.dtypes)).selectExpr("invoice_id", "struct(*) AS before")
+    changed = invoices.join(before, "invoice_id", "left").where(f"NOT before <=> struct({', '.join(invoices.columns)})")
+    last_sent.upsert(changed.drop("before"), ["invoice_id"], job_time.isoformat())
+    finish(job_time.isoformat())
+    return totals.written_by(job_time.isoformat())
+
+
+def _outgoing(store: Store) -> DataFrame:
     outgoing = store.read("extract_state").where(one_of("sent_status", OUTBOUND_STATUSES))
-    invoices = outgoing.selectExpr("invoice_id", *_FILE_KEY, *(f"coalesce({name}, 0) AS {name}" for name in AMOUNTS))
+    return outgoing.selectExpr("invoice_id", *_FILE_KEY, *(f"coalesce({name}, 0) AS {name}" for name in AMOUNTS))
+
+
+def _send(store: Store, invoices: DataFrame, job_time: datetime) -> DataFrame:
     encodable = " AND ".join(map(in_whole_cents, AMOUNTS))
     culprits = ", ".join(f"IF({in_whole_cents(name)}, NULL, '{name}')" for name in AMOUNTS)
     reason = f"'Fraction of a cent in ' || concat_ws(', ', {culprits})"

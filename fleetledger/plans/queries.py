@@ -10,7 +10,7 @@ from fleetledger.functions.amounts import total
 from fleetledger.functions.expressions import derive, summarize
 from fleetledger.invoices.releases import FULL_PAYMENT_ONLY, INITIAL, MAX_BACKFILL, REPROCESS, STRICT, Release
 from fleetledger.period import CLOSING_TIME
-from fleetledger.plans import invoice_staging, outbound, vehicle_upkeep
+from fleetledger.plans import extract_calls, feed_ingest, invoice_staging, outbound, staging_archive, vehicle_upkeep
 from fleetledger.plans.daily_cycle import run_daily_cycle
 from fleetledger.plans.invoice_cycle import run_invoice_cycle
 from fleetledger.plans.invoice_extract import RegionalExtract, extract_by_region, extract_until_stable, run_extract
@@ -34,7 +34,7 @@ def vehicle_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def vehicle_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a load tells its operator about each waiting file: outcome, error text and unmapped countries."""
-    report = VehicleLoad.begin(Store.scratch(spark, sf_dir), CLOSING_TIME).report()
+    report = load_vehicles(Store.scratch(spark, sf_dir), CLOSING_TIME).report()
     countries = "nullif(array_join(unmapped_countries, ','), '') AS unmapped_countries"
     return report.selectExpr("run_id", "file_name", "records", "outcome", "error_text", countries)
 
@@ -46,6 +46,18 @@ def vehicle_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_vehicles(interrupted.reopened(), CLOSING_TIME).totals()
 
 
+def vehicle_staging_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Master, typed staging and quarantine after the waiting feed is staged and its sound runs are loaded."""
+    store = Store.scratch(spark, sf_dir)
+    feed_ingest.stage_waiting_feed(store)
+    load_vehicles(store, CLOSING_TIME, source=feed_ingest.VEHICLE_STAGING)
+    columns = """run_id country unit license vin model mileage cv_indicator status_code delivery_date service_date
+                 org_id file_name object_number created_by""".split()
+    waiting = feed_ingest.staged_and_quarantined(store)
+    left = waiting.selectExpr("IF(reason IS NULL, 'staging', 'quarantine') AS place", *columns)
+    return left.union(store.read("vehicle_master").selectExpr("'master'", *columns))
+
+
 def vehicle_drop_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The master without the surplus rows of vehicles that a movement file loaded twice."""
     store = Store.scratch(spark, sf_dir)
@@ -140,6 +152,20 @@ def invoice_extract_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def extract_call_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each call of the extract covers and does when every page of every region and run is served."""
+    store = Store.scratch(spark, sf_dir)
+    extract_calls.serve_calls(store, CLOSING_TIME)
+    return store.read(extract_calls.CALL_LOG).drop("served_at")
+
+
+def invoice_staging_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows and amounts that stay staged and that move when paid and manual invoices are archived."""
+    store = Store.scratch(spark, sf_dir)
+    staging_archive.archive_settled(store)
+    return staging_archive.archive_totals(store)
+
+
 def invoice_rerun_until_stable(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each invoice comes to rest when the strict extract is repeated, and after which pass."""
     store = Store.scratch(spark, sf_dir)

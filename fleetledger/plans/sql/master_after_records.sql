@@ -1,15 +1,5 @@
--- The master after the table `accepted`, which the enclosing statement defines, has replaced its vehicles.
-WITH merged AS (
-    SELECT * FROM vehicle_master m
-    WHERE record_status IS DISTINCT FROM 'X' AND NOT EXISTS (FROM accepted a WHERE a.vin = m.vin AND a.country = m.country)
-    UNION ALL BY NAME
-    SELECT a.*, o.org_id FROM accepted a JOIN {{vehicle_org_lookup}} o USING (record_id)
-    WHERE NOT EXISTS (
-        FROM accepted later
-        WHERE later.vin = a.vin AND later.country = a.country
-            AND (later.received_at, later.run_id) > (a.received_at, a.run_id))
-)
+-- The merged master without its audit columns.
 SELECT run_id, country, unit, license, vin, model_yr, veh_desc, model, mileage, cv_indicator, area_num, type_code,
     safety_recall, delivery_date, mdl_code, rte_cls, engine_size, status_code, service_date,
     file_name, org_id, data_retention_flag
-FROM merged
+FROM {{merged_master}}

@@ -7,7 +7,7 @@ WITH decided AS (
 ), filled AS (
     SELECT d.invoice_id, uses_greatest, next_status, next_code AS inv_status_code,
         outcome = 'passed' AND reads_lines AS stores_totals,
-        NOT was_stored OR is_reset OR given_status IS NOT NULL AS touched,
+        NOT was_stored OR ((is_reset OR given_status IS NOT NULL) AND s.region = h.region) AS touched,
         EXISTS (FROM invoice_lines l WHERE l.invoice_id = h.invoice_id AND l.run_id = h.run_id) AS has_lines,
         if(was_stored, s.region, h.region) AS region,
         if(NOT was_stored OR is_reset OR (given_status = 'Paid' AND start_status = 'Sent'), h.run_id, s.run_id) AS run_id,

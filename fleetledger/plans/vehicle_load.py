@@ -1,8 +1,9 @@
-"""Loading waiting feed files into the vehicle master.
+"""Loading waiting feed files, raw or from typed staging, into the vehicle master.
 
-A load makes four writes: its report, which fixes the runs to load; the new master; the value
-changes; and the remaining staging. Each is committed under the load's label, so a load that stopped
-anywhere is finished, exactly once, by the next start.
+A load first stores the parsed records and a report that fixes the runs it has `accepted`. From those it
+writes the new master, the value changes and the remaining staging, and only then reports the runs as
+`loaded`. Each write is committed under the load's label, so a load that stopped anywhere is finished,
+exactly once, by the next start.
 """
 
 import logging
@@ -12,16 +13,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.functions.expressions import literal, summarize
+from fleetledger.functions.expressions import derive, literal, summarize
 from fleetledger.operators.skew import lookup_join
+from fleetledger.plans.feed_ingest import VEHICLE_STAGING, staged_and_quarantined
 from fleetledger.sources.schemas import FEED_RUNS
 from fleetledger.sources.store import Store
-from fleetledger.vehicles.feed import IS_MOVEMENT_FILE, listed_records
+from fleetledger.vehicles.feed import IS_MOVEMENT_FILE, LAYOUT, parse_records
 from fleetledger.vehicles.master import as_master_rows, replace_by_key
 from fleetledger.vehicles.organizations import with_organization
 from fleetledger.vehicles.value_sets import queued_changes
 
+RAW_FEED = "vehicle_feed"
+LOAD_RECORDS = "vehicle_load_records"
 LOAD_REPORT = "vehicle_load_report"
+ERROR_TEXT_WIDTH = 2000
+
+# The column by which each source tells rows that came after a load began from those that it took.
+_ARRIVAL_ORDER = {RAW_FEED: "record_id", VEHICLE_STAGING: "delivery"}
+_BAD_PLACE = {RAW_FEED: "record", VEHICLE_STAGING: "delivery"}
 
 log = logging.getLogger(__name__)
 
@@ -31,23 +40,9 @@ def only_runs(rows: DataFrame, runs: Sequence[int] | None, column: str = "run_id
     return rows if runs is None else rows.where(F.col(column).isin(list(runs)))
 
 
-def validate_runs(records: DataFrame, lookup_values: DataFrame) -> DataFrame:
-    """One row per run of the listed records. A single bad date fails its whole file."""
-    countries = summarize(
-        records,
-        [*FEED_RUNS, "country"],
-        records="count(*)",
-        bad_records="count(bad_field)",
-        first_bad="min(record_id) FILTER (WHERE bad_field IS NOT NULL)",
-    )
-    return summarize(
-        with_organization(countries, lookup_values),
-        list(FEED_RUNS),
-        records="sum(records)",
-        outcome="IF(sum(bad_records) = 0, 'loaded', 'failed')",
-        error_text="concat('Bad date in ', sum(bad_records), ' record(s), first in record ', min(first_bad))",
-        unmapped_countries="sort_array(collect_set(country) FILTER (WHERE lookup_rows <> 1))",
-    )
+def load_label(job_time: datetime, runs: Sequence[int] | None = None, source: str = RAW_FEED) -> str:
+    """What a load's writes are committed under."""
+    return f"load {job_time.isoformat()} {source} {'all' if runs is None else sorted(runs)}"
 
 
 class VehicleLoad:
@@ -56,61 +51,90 @@ class VehicleLoad:
     def __init__(self, store: Store, label: str):
         self.store = store
         self.label = label
-        self.job_time = datetime.fromisoformat(label.split()[1])
+        _, job_time, self.source, _ = label.split(maxsplit=3)
+        self.job_time = datetime.fromisoformat(job_time)
+        self._reports = store.table(LOAD_REPORT)
+        self._end_label = f"end of {label}"
 
     @classmethod
-    def begin(cls, store: Store, job_time: datetime, runs: Sequence[int] | None = None) -> "VehicleLoad":
-        """Validate the waiting runs and record which of them this load takes."""
-        load = cls(store, f"load {job_time.isoformat()} {'all' if runs is None else sorted(runs)}")
-        records = listed_records(only_runs(store.read("vehicle_feed"), runs), store.read("feed_runs"))
-        store.table(LOAD_REPORT).append(validate_runs(records, store.read("lookup_values")), load.label)
+    def begin(
+        cls, store: Store, job_time: datetime, runs: Sequence[int] | None = None, source: str = RAW_FEED
+    ) -> "VehicleLoad":
+        """Finish any interrupted load, then validate the waiting runs and record which of them this one takes."""
+        for interrupted in cls.unfinished(store):
+            interrupted.finish()
+        load = cls(store, load_label(job_time, runs, source))
+        if not load._reports.has(load.label):
+            waiting = parse_records(store.read(source)) if source == RAW_FEED else staged_and_quarantined(store)
+            listed = lookup_join(only_runs(waiting, runs), store.read("feed_runs"), ["run_id"], "left_semi")
+            arrival = f"{_ARRIVAL_ORDER[source]} AS arrival"
+            store.table(LOAD_RECORDS).replace(listed.selectExpr("run_id", arrival, *LAYOUT, "bad_field"))
+            load._reports.upsert(load._validate(), ["run_id"], load.label)
         return load
 
     @classmethod
     def unfinished(cls, store: Store) -> list["VehicleLoad"]:
-        """The loads that began but never cleared their staging."""
-        labels = (write.label for write in store.table(LOAD_REPORT).history())
-        return [cls(store, label) for label in labels if not store.table("vehicle_feed").has(label)]
+        """The loads that began but never reported their end."""
+        labels = (write.label or "" for write in store.table(LOAD_REPORT).history())
+        begun = (cls(store, label) for label in labels if label.startswith("load "))
+        return [load for load in begun if not load.is_finished()]
+
+    def is_finished(self) -> bool:
+        """Whether all the load's writes are committed."""
+        return self._reports.has(self._end_label)
 
     def report(self) -> DataFrame:
         """Per run: its records, outcome, error text and the countries without a usable lookup value."""
-        return self.store.table(LOAD_REPORT).written_by(self.label)
+        return self._reports.written_by(self._end_label if self.is_finished() else self.label)
 
     def loaded_runs(self) -> DataFrame:
         """The runs that this load takes, in the columns of `feed_runs`."""
-        return self.report().where("outcome = 'loaded'").selectExpr(*FEED_RUNS)
+        return self._accepted().selectExpr(*FEED_RUNS)
 
     def value_changes(self) -> DataFrame:
         """The changes that this load queued."""
         return self.store.table("value_changes").written_by(self.label)
 
     def publish_master(self) -> None:
-        """Replace the master's vehicles by those of the loaded runs."""
-        records = listed_records(self.store.read("vehicle_feed"), self.loaded_runs())
-        arrivals = as_master_rows(records, self.store.read("lookup_values"), self.job_time)
-        master = replace_by_key(self.store.read("vehicle_master").drop("received_at"), arrivals)
-        self.store.table("vehicle_master").replace(master.drop("received_at"), self.label)
+        """Replace the master's vehicles by those of the loaded runs.
+
+        Loaded rows keep the `received_at` of their run, so an older file that is loaded later replaces nothing.
+        """
+        arrivals = as_master_rows(self._records(self.loaded_runs()), self.store.read("lookup_values"), self.job_time)
+        master = self.store.table("vehicle_master")
+        master.replace(replace_by_key(master.read(), arrivals), self.label)
 
     def queue_value_changes(self) -> None:
         """Ask the ledger to add or remove the vehicles of the loaded movement files."""
-        records = listed_records(self.store.read("vehicle_feed"), self.loaded_runs().where(IS_MOVEMENT_FILE))
+        records = self._records(self.loaded_runs().where(IS_MOVEMENT_FILE)).withColumnRenamed("arrival", "record_id")
         self.store.table("value_changes").append(queued_changes(records, self.job_time), self.label)
 
     def clear_staging(self) -> None:
-        """Leave only the records of failed, unlisted and other runs waiting."""
-        remaining = lookup_join(self.store.read("vehicle_feed"), self.loaded_runs(), ["run_id"], "left_anti")
-        self.store.table("vehicle_feed").replace(remaining.select("record_id", "run_id", "vehicle_record"), self.label)
+        """Leave waiting only the records of failed, unlisted and other runs, and those that came meanwhile."""
+        staging = self.store.table(self.source)
+        if staging.exists():
+            waiting = staging.read()
+            marked = lookup_join(waiting, self._accepted().select("run_id", "last_arrival"), ["run_id"], "left")
+            remaining = marked.where(f"({_ARRIVAL_ORDER[self.source]} <= last_arrival) IS NOT TRUE")
+            partition_by = None if self.source == RAW_FEED else "run_id"
+            staging.replace(remaining.select(*waiting.columns), self.label, partition_by)
 
     def finish(self) -> None:
-        """Do the steps that remain. Staging goes last, because the others read it."""
+        """Do the steps that remain. If one fails, the report says so of every accepted run until a later start."""
         steps = {
             "vehicle_master": self.publish_master,
             "value_changes": self.queue_value_changes,
-            "vehicle_feed": self.clear_staging,
+            self.source: self.clear_staging,
         }
         for table, step in steps.items():
-            if not self.store.table(table).has(self.label):
-                step()
+            if not self.is_finished() and not self.store.table(table).has(self.label):
+                try:
+                    step()
+                except Exception as error:
+                    cause = f"Writing {table} failed: {type(error).__name__}: {error}"
+                    self._report_outcome("interrupted", literal(cause[:ERROR_TEXT_WIDTH]))
+                    raise
+        self._report_outcome("loaded", "NULL", self._end_label)
 
     def totals(self) -> DataFrame:
         """Where each run's records are now, counted from the stored tables."""
@@ -118,7 +142,7 @@ class VehicleLoad:
         rows = (
             added.selectExpr("run_id", "'master' AS place")
             .union(self.value_changes().selectExpr("batch_id", "'queue'"))
-            .union(self.store.read("vehicle_feed").selectExpr("run_id", "'staging'"))
+            .union(self.store.read(self.source).selectExpr("run_id", "'staging'"))
             .unionByName(self.report().select("run_id", "outcome"), allowMissingColumns=True)
         )
         runs = summarize(
@@ -131,15 +155,51 @@ class VehicleLoad:
         )
         return runs.where("outcome IS NOT NULL")
 
+    def _records(self, runs: DataFrame) -> DataFrame:
+        return lookup_join(self.store.read(LOAD_RECORDS), runs, ["run_id"])
+
+    def _accepted(self) -> DataFrame:
+        return self._reports.written_by(self.label).where("outcome = 'accepted'")
+
+    def _validate(self) -> DataFrame:
+        """One row per waiting run. A single bad date fails its whole file."""
+        countries = summarize(
+            self._records(self.store.read("feed_runs")),
+            [*FEED_RUNS, "country"],
+            records="count(*)",
+            last_arrival="max(arrival)",
+            bad_records="count(bad_field)",
+            first_bad="min(arrival) FILTER (WHERE bad_field IS NOT NULL)",
+        )
+        place = f" record(s), first in {_BAD_PLACE[self.source]} "
+        return summarize(
+            with_organization(countries, self.store.read("lookup_values")),
+            list(FEED_RUNS),
+            records="sum(records)",
+            last_arrival="max(last_arrival)",
+            outcome="IF(sum(bad_records) = 0, 'accepted', 'failed')",
+            error_text=f"concat('Bad date in ', sum(bad_records), '{place}', min(first_bad))",
+            unmapped_countries="sort_array(collect_set(country) FILTER (WHERE lookup_rows <> 1))",
+        )
+
+    def _report_outcome(self, outcome: str, error_text: str, label: str | None = None) -> None:
+        report = derive(
+            self._reports.written_by(self.label),
+            outcome=f"IF(outcome = 'accepted', '{outcome}', outcome)",
+            error_text=f"IF(outcome = 'accepted', {error_text}, error_text)",
+        )
+        self._reports.upsert(report, ["run_id"], label)
+
 
-def load_vehicles(store: Store, job_time: datetime, runs: Sequence[int] | None = None) -> VehicleLoad:
-    """Finish any interrupted load, then load the given runs, by default all that are waiting.
+def load_vehicles(
+    store: Store, job_time: datetime, runs: Sequence[int] | None = None, source: str = RAW_FEED
+) -> VehicleLoad:
+    """Finish any interrupted load, then load the given runs, by default all that are waiting in `source`.
 
-    The job time and runs name the load: calling again with the same ones changes nothing.
+    The source is the raw feed or typed VEHICLE_STAGING, where a run with a quarantined record keeps
+    waiting. The arguments name the load: calling again with the same ones changes nothing.
     """
-    for interrupted in VehicleLoad.unfinished(store):
-        interrupted.finish()
-    load = VehicleLoad.begin(store, job_time, runs)
+    load = VehicleLoad.begin(store, job_time, runs, source)
     load.finish()
 
     countries = "sort_array(array_distinct(flatten(collect_set(unmapped_countries))))"

@@ -1,7 +1,10 @@
 """The CSV dialect in which headers and lines are delivered."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetledger.sources.deliveries import reader_path
 from fleetledger.sources.schemas import Columns, ddl
 
 # UTF-8 with a heading line and RFC 4180 quoting; an empty field is null. Spaces are data. The line
@@ -18,14 +21,24 @@ DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
-    """Read all files below a folder; `unreadable` holds the text of a row that does not fit the columns.
+def read_csv(spark: SparkSession, files: list[str], columns: Columns) -> DataFrame:
+    """Read files whose lines end as their heading does, with LF or CRLF.
 
-    A file whose heading names other columns is an error. Since values may span lines, one task
-    reads one file: large deliveries should come as many files.
+    Adds `file_path`, and `unreadable` with the text of a row that does not fit the columns. A file whose
+    heading names other columns is an error. Since values may span lines, one task reads one file: large
+    deliveries should come as many files.
     """
-    reader = spark.read.schema(ddl({**columns, "unreadable": "string"})).options(**DIALECT)
-    return reader.csv(folder, columnNameOfCorruptRecord="unreadable", enforceSchema=False, recursiveFileLookup=True)
+
+    def read(some: list[str], line_end: str) -> DataFrame:
+        reader = spark.read.schema(ddl({**columns, "unreadable": "string"})).options(**DIALECT)
+        rows = reader.csv(some, lineSep=line_end, columnNameOfCorruptRecord="unreadable", enforceSchema=False)
+        return rows.selectExpr("*", "_metadata.file_path")
+
+    heading = rf"""endswith(value, '\r') AND translate(lower(value), '"\r\uFEFF', '') = '{",".join(columns)}'"""
+    headings = spark.read.text(files, lineSep="\n").where(heading).select("_metadata.file_path").distinct()
+    crlf = {reader_path(uri) for (uri,) in headings.collect()}
+    kinds = {"\r\n": sorted(crlf), "\n": sorted(set(files) - crlf)}
+    return reduce(DataFrame.union, (read(some, line_end) for line_end, some in kinds.items() if some))
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

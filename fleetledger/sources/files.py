@@ -20,6 +20,10 @@ class Folder:
         """Whether the folder has a file or subfolder of that name."""
         return self._file_system.exists(self._entry(name))
 
+    def is_folder(self) -> bool:
+        """Whether the path really names a folder, and not a file or a pattern."""
+        return self._file_system.isDirectory(self._to_path(self.path))
+
     def make(self, subfolder: str) -> None:
         """Create a subfolder unless it exists."""
         self._file_system.mkdirs(self._entry(subfolder))

@@ -24,7 +24,7 @@ HEADER_AMOUNTS = ("dealer_invoice_amt", "service_vehicle_tax_amt", "fact_invoice
 ENCODED_AMOUNTS = (*(f"frm_{name}" for name in HEADER_AMOUNTS + BUCKETS), "sum_of_amounts", "format_zero")
 
 _USER_AUDIT = {"creation_date": TIME, "created_by": "string", "last_update_date": TIME, "last_updated_by": "string"}
-_STAGING_AUDIT = {
+STAGING_AUDIT = {
     "creation_date": TIME,
     "created_by": "bigint",
     "last_update_date": TIME,
@@ -68,7 +68,7 @@ INVOICE_HEADERS = {
     "vendor_id": "bigint",
     **_of("string", "segment1 vendor_name vendor_site_code wfapproval_status check_date region"),
     **_of("string", "attribute1 attribute2 attribute3 attribute4 attribute5"),
-    **_STAGING_AUDIT,
+    **STAGING_AUDIT,
     "run_id": "string",
 }
 
@@ -86,7 +86,7 @@ LINE_BUSINESS_COLUMNS = {
     **_of("string", "po_segment1 cancel_flag interface_source_code lookup_code tag"),
 }
 
-INVOICE_LINES = {**LINE_BUSINESS_COLUMNS, **_STAGING_AUDIT, "run_id": "string"}
+INVOICE_LINES = {**LINE_BUSINESS_COLUMNS, **STAGING_AUDIT, "run_id": "string"}
 
 EXTRACT_STATE = {
     "invoice_id": "bigint",

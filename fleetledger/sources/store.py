@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.sources.files import Folder
-from fleetledger.sources.schemas import TABLES, Columns, conform, ddl, no_rows, read_table, without_empty_texts
+from fleetledger.sources.schemas import TABLES, Columns, conform, ddl, no_rows, read_table
 from fleetledger.sources.scratch import new_folder
 
 Mode = Literal["replace", "append", "upsert"]
@@ -75,11 +75,12 @@ class Table:
 
         A table that was never written is an error, unless `empty_as` gives its columns.
         """
-        rows = self._initial
-        for _, group in groupby(self.history(), Write.shape):
+        rows, history = self._initial, self.history()
+        last_replace = max((i for i, write in enumerate(history) if write.mode == "replace"), default=0)
+        for _, group in groupby(history[last_replace:], Write.shape):
             writes = list(group)
             if writes[0].mode == "replace":
-                rows = self._scan(writes[-1:]).drop("_write")
+                rows = self._scan(writes).drop("_write")
             elif writes[0].mode == "append":
                 rows = _stack(rows, self._scan(writes).drop("_write"))
             else:
@@ -216,11 +217,6 @@ class Store:
         """The current rows of a table."""
         return self.table(name).read()
 
-    def add_rows(self, name: str, path: str) -> None:
-        """Append delivered Parquet rows to an input table. A path is added only once."""
-        delivered = self.spark.read.schema(ddl(TABLES[name])).parquet(path)
-        self.table(name).append(without_empty_texts(delivered), label=path)
-
     def export(self, folder: str, names: Sequence[str] | None = None) -> None:
         """Write tables as they are now to new `<folder>/<name>.parquet` folders.
 

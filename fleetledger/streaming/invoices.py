@@ -10,12 +10,12 @@ from fleetledger.functions.expressions import all_present, summarize
 from fleetledger.invoices.backfill import backfill_candidates
 from fleetledger.invoices.lines import STAGING_KEY, summarize_lines
 from fleetledger.invoices.releases import REPROCESS
-from fleetledger.invoices.selection import select_invoices
 from fleetledger.invoices.worksheet import assemble_worksheet
 from fleetledger.operators.keys import require_unique
-from fleetledger.operators.skew import salted_join
+from fleetledger.operators.skew import MeasuredTable, salted_join
 from fleetledger.plans.invoice_extract import ExtractPass
-from fleetledger.sources.schemas import LINE_BUSINESS_COLUMNS, TIME
+from fleetledger.plans.invoice_staging import latest_headers
+from fleetledger.sources.schemas import LINE_BUSINESS_COLUMNS, STAGING_AUDIT, TIME
 from fleetledger.sources.scratch import materialize
 from fleetledger.sources.store import Store
 from fleetledger.streaming.sinks import start_batches, start_distinct
@@ -25,6 +25,7 @@ BACKFILL_CANDIDATES = "backfill_candidates"
 DISTINCT_LINES = "distinct_lines"
 LINE_ARRIVALS = "line_arrivals"
 WAITING_LINES = "lines_waiting_for_header"
+BATCHES_PER_SWEEP = 32
 
 ON_TIME = "line_at BETWEEN header_at - INTERVAL 1 HOUR AND header_at + INTERVAL 6 HOURS"
 ARRIVAL_COLUMNS = {
@@ -51,7 +52,8 @@ def start_invoice_extract(
     """Extract each header as it arrives, against line staging as it is when the job starts.
 
     The lines are checked and totalled once per version of their table, not once per batch. Rows are
-    stamped with `job_time`, or else with the time of their batch.
+    stamped with `job_time`, or else with the time of their batch. A header that is delivered again, at
+    most with other audit values, changes nothing. Of different versions in one batch the latest counts.
     """
     lines, summary, backfill = map(store.table, ("invoice_lines", LINE_SUMMARY, BACKFILL_CANDIDATES))
     version = f"lines {lines.version()}"
@@ -60,15 +62,16 @@ def start_invoice_extract(
         backfill.replace(backfill_candidates(lines.read()), version)
         summary.replace(summarize_lines(lines.read()), version)
 
-    def extract(batch: DataFrame, label: str) -> None:
-        require_unique("invoice_id", invoice_headers=batch)
+    def extract(fresh: DataFrame, label: str) -> None:
+        batch = materialize(latest_headers(fresh))
         # Cutting the large tables down to the batch first spares them a shuffle while batches are small.
+        ids = MeasuredTable(batch.select("invoice_id"))
         tables = (summary.read(), backfill.read(), store.read("extract_state"))
-        named = (rows.join(batch.select("invoice_id"), "invoice_id", "left_semi") for rows in tables)
-        worksheet = materialize(select_invoices(assemble_worksheet(batch, *named), REPROCESS))
+        worksheet = assemble_worksheet(batch, *(ids.join(rows, ["invoice_id"], "left_semi") for rows in tables))
         ExtractPass.of_worksheet(worksheet, REPROCESS, job_time or datetime.now()).publish(store, label)
 
-    return start_batches(store, "invoice_extract", headers, extract, interval)
+    content = [name for name in headers.columns if name not in STAGING_AUDIT]
+    return start_distinct(store, "extract_state", headers, content, extract, interval)
 
 
 def start_line_dedup(store: Store, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -84,6 +87,7 @@ def start_header_line_match(
 
     A stream-to-stream join would keep every line for ever, all of an invoice's in one partition.
     Here a line is added to its header's totals and forgotten; only lines without a header yet wait.
+    Those are appended, and read again when their header first arrives, so a batch rewrites no others.
     """
     timed_headers = headers.where("creation_date IS NOT NULL").selectExpr(*STAGING_KEY, "creation_date AS header_at")
     usable_lines = lines.where(all_present(*STAGING_KEY, "creation_date"))
@@ -91,19 +95,22 @@ def start_header_line_match(
     arrivals, waiting = store.table(LINE_ARRIVALS), store.table(WAITING_LINES)
 
     def match(batch: DataFrame, label: str) -> None:
-        named = batch.select("invoice_id").distinct()
-        stored = arrivals.read(empty_as=ARRIVAL_COLUMNS).join(named, "invoice_id", "left_semi")
+        named = MeasuredTable(batch.select("invoice_id").distinct())
+        stored = materialize(named.join(arrivals.read(empty_as=ARRIVAL_COLUMNS), ["invoice_id"], "left_semi"))
         new_headers = batch.where("header_at IS NOT NULL").select(*STAGING_KEY, "header_at")
         known = new_headers.union(stored.select(*new_headers.columns)).distinct()
         new_lines = summarize(
             batch.where("line_at IS NOT NULL"), [*STAGING_KEY, "line_at"], lines="count(*)", amount=total("amount")
         )
-        candidates = new_lines.unionByName(waiting.read(empty_as=_WAITING_COLUMNS))
-        paired = materialize(salted_join(candidates, known, STAGING_KEY, "left"))
+        first_seen = MeasuredTable(new_headers.join(stored, STAGING_KEY, "left_anti").select(*STAGING_KEY).distinct())
+        released = first_seen.join(waiting.read(empty_as=_WAITING_COLUMNS), STAGING_KEY, "left_semi")
+        paired = materialize(MeasuredTable(known).join(new_lines.unionByName(released), STAGING_KEY, "left"))
 
-        # Waiting lines are released last, so a batch that is repeated between the two writes finds them still.
+        waiting.append(paired.where("header_at IS NULL").select(*_WAITING_COLUMNS), label)
         arrivals.upsert(_add_lines(stored, new_headers, paired.where(ON_TIME)), new_headers.columns, label)
-        waiting.replace(paired.where("header_at IS NULL").select(*_WAITING_COLUMNS), label)
+        if [write.mode for write in waiting.history()[-BATCHES_PER_SWEEP:]] == ["append"] * BATCHES_PER_SWEEP:
+            matched = arrivals.read().select(*STAGING_KEY)
+            waiting.replace(salted_join(waiting.read(), matched, STAGING_KEY, "left_anti"))
 
     both = timed_headers.unionByName(timed_lines, allowMissingColumns=True)
     return start_batches(store, LINE_ARRIVALS, both, match, interval)

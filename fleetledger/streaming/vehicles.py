@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.functions.expressions import derive, summarize
-from fleetledger.operators.skew import salted_join
+from fleetledger.operators.skew import MeasuredTable
 from fleetledger.plans.feed_ingest import QUARANTINE_REASON
 from fleetledger.sources.schemas import VEHICLE_FEED
 from fleetledger.sources.scratch import materialize
@@ -46,7 +46,7 @@ def start_vehicle_master(
 
         accepted = records.where("reason IS NULL")
         arrivals = materialize(as_master_rows(accepted, store.read("lookup_values"), job_time or datetime.now()))
-        affected = salted_join(master.read(), arrivals.select(*VEHICLE_KEY).distinct(), VEHICLE_KEY, "left_semi")
+        affected = MeasuredTable(arrivals.select(*VEHICLE_KEY).distinct()).join(master.read(), VEHICLE_KEY, "left_semi")
         master.upsert(replace_by_key(materialize(affected), arrivals), VEHICLE_KEY, label, nulls_match=False)
 
     return start_batches(store, "vehicle_master", feed, upsert, interval)

@@ -3,10 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetledger.functions.expressions import all_present, derive, literal, nulls_last_key, summarize
 from fleetledger.operators.ranges import remove_copies
-from fleetledger.operators.skew import lookup_join, salted_join
+from fleetledger.operators.skew import MeasuredTable, lookup_join, salted_join
 from fleetledger.sources.schemas import TIME, VEHICLE_MASTER, conform
 from fleetledger.vehicles.feed import IS_MOVEMENT_FILE, PLACEHOLDER_PLATE
 from fleetledger.vehicles.organizations import with_organization
@@ -37,13 +38,16 @@ def replace_by_key(master: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The master after all runs of `arrivals`, as if each had deleted its vehicles and added its rows.
 
     Only a vehicle's latest run survives that, repeats included, so any number of runs is applied
-    in one join. Stored rows without a `received_at` are older than every run.
+    in one join. Stored rows without a `received_at` are older than every run. Of the others, only those
+    that are not older than all arrivals can outlast one, so the table to join stays about their size.
     """
-    rows = master.where(NOT_DELETED).unionByName(arrivals, allowMissingColumns=True)
-    run_order = "struct(received_at, run_id)"
-    latest = summarize(rows.where(f"received_at IS NOT NULL AND {HAS_KEY}"), VEHICLE_KEY, latest=f"max({run_order})")
-    kept = salted_join(rows, latest, VEHICLE_KEY, "left").where(f"latest IS NULL OR latest = {run_order}")
-    return kept.selectExpr(*rows.columns)
+    stored, run_order = master.where(NOT_DELETED), "struct(received_at, run_id)"
+    rows = stored.unionByName(arrivals, allowMissingColumns=True)
+    oldest = arrivals.selectExpr("min(received_at)").scalar()
+    contenders = rows.where(HAS_KEY).where(F.col("received_at") >= oldest)
+    latest = MeasuredTable(summarize(contenders, VEHICLE_KEY, latest=f"max({run_order})"))
+    kept = latest.join(rows.where(HAS_KEY), VEHICLE_KEY, "left").where(f"latest IS NULL OR latest = {run_order}")
+    return kept.selectExpr(*rows.columns).union(rows.where(f"NOT {HAS_KEY}"))
 
 
 def merge_audit(master: DataFrame, records: DataFrame) -> DataFrame:

@@ -24,12 +24,14 @@ def extract(folder: str, release: Release, state: State | None = None, carries_o
     for row in read_rows(folder, "invoice_lines"):
         staged[row["invoice_id"]].append(row)
 
+    regions = {row["invoice_id"]: row["region"] for row in read_rows(folder, "extract_state")}
     shared_notes = defaultdict(dict)
     for header in sorted(read_rows(folder, "invoice_headers"), key=lambda row: row["invoice_id"]):
         invoice_id = header["invoice_id"]
         rows = _rows_to_read(header, staged[invoice_id], release)
         if _is_processed(header, rows, state.get(invoice_id), release):
             notes = shared_notes[header["region"], header["run_id"]] if carries_over else {}
+            header["stored_elsewhere"] = regions.get(invoice_id, header["region"]) != header["region"]
             state[invoice_id] = _process(header, rows, staged[invoice_id], state.get(invoice_id), release, notes)
     return state
 
@@ -101,7 +103,7 @@ def _process(header: dict, rows: list, staged: list, stored: dict | None, releas
         notes["area"] = candidates.get(release.backfill_area) or notes.get("area")
         result["area_number"] = notes["area"] or result["area_number"]
 
-    touched = start is None or "sent_status" in changes
+    touched = (start is None or "sent_status" in changes) and not header["stored_elsewhere"]
     if release.checks_completeness and touched and result["error_flag"] not in (None, "Y"):
         gaps = [
             (not rows, checks.NO_LINES_TEXT),

@@ -2,6 +2,7 @@
 
 import io
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager, redirect_stdout
@@ -163,6 +164,30 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def scans_of(spark: SparkSession, table: str):
+    """Yields a list that afterwards holds the description of each scan of an input table run within the context."""
+    status = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return status.executionsList()
+
+    scans, first = [], executions().last().executionId() + 1 if status.executionsCount() else 0
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield scans
+    sampled = set()
+    for number in range(first, executions().last().executionId() + 1):
+        tree, *nodes = status.execution(number).get().physicalPlanDescription().split("\n\n")
+        ran = re.findall(r"Scan parquet +(\(\d+\))", tree.split("== Initial Plan ==")[0])
+        found = [node for node in nodes if node.strip().startswith(tuple(ran)) and f"/{table}.parquet]" in node]
+        if "InMemoryRelation" in tree:
+            # A cached sample shows its scan in every plan that uses it, but runs it once.
+            found = {node.strip().split("\n", 1)[1] for node in found} - sampled
+            sampled |= found
+        scans.extend(found)
+
+
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows as a multiset of tuples."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -1,21 +1,38 @@
 """Files coming in and going out, and schema changes. The damaged file contents are made up for the tests."""
 
 from collections import Counter
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from fleetledger.plans import feed_ingest, invoice_staging, migrations, outbound
+from fleetledger.plans.invoice_cycle import run_invoice_cycle
+from fleetledger.plans.vehicle_load import load_vehicles
 from fleetledger.sources.csv_files import write_csv
-from fleetledger.sources.schemas import INVOICE_HEADERS, read_table
+from fleetledger.sources.deliveries import add_rows
+from fleetledger.sources.schemas import INVOICE_HEADERS, TABLES, read_table
 from fleetledger.sources.store import Store
-from tests.support import NOW, Stopped, assert_same_rows, bag, feed, record, run, stopping_before, stored
+from tests.support import (
+    NOW,
+    Stopped,
+    assert_same_rows,
+    bag,
+    feed,
+    header,
+    line,
+    record,
+    run,
+    stopping_after,
+    stopping_before,
+    stored,
+)
 
 
 def deliver(path: Path, lines: list[str]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    path.write_text("".join(f"{text}\n" for text in lines), encoding="utf-8")
 
 
 @pytest.fixture
@@ -48,6 +65,63 @@ def test_queued_records_are_numbered_on_in_file_order(store_of, tmp_path, tiny_p
     assert bag(queued) == Counter(enumerate(lines, 2))
 
 
+def csv_of(table: str, invoice_id: int) -> list[str]:
+    return [",".join(TABLES[table]), str(invoice_id) + "," * (len(TABLES[table]) - 1)]
+
+
+@pytest.mark.parametrize(
+    ("ingest", "table", "column"),
+    [
+        (feed_ingest.queue_feed_files, "vehicle_feed", "run_id"),
+        (feed_ingest.ingest_feed_files, feed_ingest.VEHICLE_STAGING, "run_id"),
+        (invoice_staging.ingest_headers, "invoice_headers", "invoice_id"),
+        (invoice_staging.ingest_lines, "invoice_lines", "invoice_id"),
+    ],
+)
+def test_a_file_that_lands_late_is_taken_exactly_once(store_of, tmp_path, ingest, table, column):
+    def land(number):
+        lines = [record(vin="A")] if column == "run_id" else csv_of(table, number)
+        deliver(tmp_path / f"landing/run_id={number}/part [{number}] 100%.txt", lines)
+
+    store = store_of(feed_runs=map(run, (1, 2, 3)))
+    land(1)
+    ingest(store, str(tmp_path / "landing"))
+    land(2)
+    with stopping_before(table), pytest.raises(Stopped):
+        ingest(store, str(tmp_path / "landing"))
+    land(3)
+    for folder in ("landing/", "landing/run_id=3"):
+        ingest(store.reopened(), f"{tmp_path}/{folder}")
+    assert bag(store.read(table).select(column)) == Counter([(1,), (2,), (3,)])
+
+
+def test_late_parquet_files_are_added_with_the_run_of_their_folder(spark, empty_store, tmp_path):
+    for number in (1, 2):
+        spark.range(1).toDF("record_id").write.parquet(str(tmp_path / f"landing/run_id={number}"))
+        add_rows(empty_store, "vehicle_feed", str(tmp_path / "landing"))
+    assert bag(empty_store.read("vehicle_feed").select("run_id")) == Counter([(1,), (2,)])
+
+
+def test_ingested_files_can_be_loaded(store_of, tmp_path):
+    store = store_of(feed_runs=[run(1), run(2)])
+    deliver(tmp_path / "landing/run_id=1/a.txt", [record(vin="A")])
+    deliver(tmp_path / "landing/run_id=2/a.txt", [record(vin="B"), record(service_date="1")])
+    feed_ingest.ingest_feed_files(store, str(tmp_path / "landing"))
+    load_vehicles(store, NOW, source=feed_ingest.VEHICLE_STAGING)
+    vins = (bag(store.read(table).select("vin")) for table in ("vehicle_master", feed_ingest.VEHICLE_STAGING))
+    assert list(vins) == [Counter([("A",)]), Counter([("B",)])]
+
+
+def test_both_line_ends_are_read_and_quoted_breaks_are_kept(empty_store, tmp_path):
+    breaks, gap = "a\r\nb\nc\r", "," * (len(INVOICE_HEADERS) - 2)
+    for number, end in enumerate(("", "\r")):
+        rows = [",".join(INVOICE_HEADERS), f'{number}1,"{breaks}"{gap}7', f'{number}2,{gap}"7\r"', f"{number}3,{gap}"]
+        deliver(tmp_path / f"headers/{number} a.csv", [row + end for row in rows])
+    invoice_staging.ingest_headers(empty_store, str(tmp_path / "headers"))
+    found = empty_store.read("invoice_headers").select("inv_type", "run_id")
+    assert bag(found) == Counter([(breaks, "7"), (None, "7\r"), (None, None)] * 2)
+
+
 def test_every_value_survives_a_csv_delivery(spark, awkward, empty_store, tmp_path):
     jobs = {"invoice_headers": invoice_staging.ingest_headers, "invoice_lines": invoice_staging.ingest_lines}
     for name, ingest in jobs.items():
@@ -95,6 +169,21 @@ def test_files_that_do_not_add_up_are_never_published(outgoing, monkeypatch):
     assert not list(Path(outgoing.path(outbound.OUTBOUND)).glob("2024*"))
 
 
+def test_the_cycle_sends_no_line_twice_and_finishes_a_stopped_send(store_of):
+    store = store_of(
+        invoice_headers=[header(1, payment="Y"), header(2, payment="Y"), header(3)],
+        invoice_lines=map(line, (1, 2, 3)),
+        extract_state=[stored(1, "Error")],
+    )
+    with stopping_after(outbound.LAST_SENT), pytest.raises(Stopped):
+        run_invoice_cycle(store, NOW)
+    for days in (1, 2):
+        run_invoice_cycle(store.reopened(), NOW + timedelta(days))
+    files = Path(store.path(outbound.OUTBOUND)).glob("2024*/*/*.txt")
+    sent = [(file.parts[-3][6:8], text[:6]) for file in files for text in file.read_text().splitlines()]
+    assert sorted(sent) == [("01", "1|Sent"), ("01", "2|Paid"), ("01", "3|Sent"), ("02", "1|Paid")]
+
+
 def test_adding_the_run_id_keeps_old_rows_and_happens_once(spark, empty_store):
     table = empty_store.table("invoice_lines")
     table.replace(spark.range(1))

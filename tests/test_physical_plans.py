@@ -4,12 +4,15 @@ import pytest
 
 from fleetledger.invoices import queries as invoices
 from fleetledger.invoices.lines import summarize_lines
-from fleetledger.invoices.selection import count_invoices
+from fleetledger.invoices.selection import Scope, count_invoices
 from fleetledger.operators import skew
+from fleetledger.operators.ordered import ordered_groups, sum_so_far
+from fleetledger.plans.invoice_extract import run_extract
+from fleetledger.plans.vehicle_load import load_vehicles
 from fleetledger.reports import queries as reports
 from fleetledger.sources.schemas import read_table, read_tables
 from fleetledger.vehicles import queries as vehicles
-from tests.support import plan_of, settings
+from tests.support import NOW, header, line, plan_of, scans_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -56,3 +59,40 @@ def test_growing_tables_are_never_broadcast_paired_or_gathered(spark, awkward, m
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     plan = plan_of(query(spark, awkward))
     assert not [step for step in ("Broadcast", "Cartesian", "SinglePartition", "EvalPython") if step in plan]
+
+
+@pytest.fixture
+def hot_invoice(store_of, tiny_parts):
+    lines = [line(5, line_number=number) for number in range(300)] + [line(n, run_id="6") for n in range(10)]
+    return store_of(invoice_headers=map(header, range(10)), invoice_lines=lines)
+
+
+def test_a_full_pass_with_a_sliced_invoice_reads_the_lines_four_times(spark, hot_invoice):
+    with scans_of(spark, "invoice_lines") as scans:
+        run_extract(hot_invoice, NOW)
+    assert len(scans) == 4
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "expected_scans"), [(1 << 20, 2), (0, 4)])
+def test_a_page_pushes_its_run_and_ids_into_the_scans(spark, hot_invoice, monkeypatch, broadcast_bytes, expected_scans):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    with scans_of(spark, "invoice_lines") as scans:
+        run_extract(hot_invoice, NOW, scope=Scope("EU", "7", offset=4, limit=3))
+    assert len(scans) == expected_scans
+    for scan in scans:
+        assert "GreaterThanOrEqual(invoice_id,4), LessThanOrEqual(invoice_id,6)" in scan and "created_by" not in scan
+        assert "EqualTo(run_id,7)" in scan or "amount" not in scan
+    assert hot_invoice.read("extract_state").where("invoice_id = 5").first().bo == 30_000
+
+
+def test_a_load_reads_the_raw_feed_twice(spark, awkward_store):
+    with scans_of(spark, "vehicle_feed") as scans:
+        load_vehicles(awkward_store, NOW)
+    assert len(scans) == 2
+
+
+def test_chained_scans_of_a_sliced_group_add_no_shuffle(spark, tiny_parts):
+    groups = ordered_groups(spark.range(500).selectExpr("id % 2 AS key", "id", "id AS total"), ["key"], ["id"])
+    for name, value in (("once", "total"), ("twice", "once"), ("thrice", "twice")):
+        groups = groups.scan(**{name: sum_so_far(value)})
+        assert plan_of(groups.sliced).count("Exchange hashpartitioning") == 1

@@ -7,6 +7,7 @@ import pytest
 
 from fleetledger.plans.invoice_extract import run_extract
 from fleetledger.sources import store as store_module
+from fleetledger.sources.deliveries import add_rows
 from fleetledger.sources.scratch import CHECKPOINT_SETTING, shared_folder
 from fleetledger.sources.store import Store, Table
 from tests.support import NOW, bag, header, line, stored, write_table
@@ -60,6 +61,16 @@ def test_many_upserts_are_compacted(table, rows, monkeypatch):
     assert bag(table.read()) == Counter([("a", 2), ("b", 1)])
 
 
+def test_reading_opens_nothing_older_than_the_last_replace(table, rows, monkeypatch):
+    table.append(rows(("a", 1)))
+    table.upsert(rows(("a", 2)), ["key"])
+    table.replace(rows(("b", 3)))
+    table.append(rows(("c", 4)))
+    opened, locate = [], table._location
+    monkeypatch.setattr(table, "_location", lambda write: opened.append(write.number) or locate(write))
+    assert (bag(table.read()), opened) == (Counter([("b", 3), ("c", 4)]), [3, 4])
+
+
 def test_a_write_that_another_has_overtaken_is_refused(spark, table, rows):
     write = table.prepare(rows(("a", 1)), "replace")
     Table(spark, table.path).replace(rows(("b", 2)))
@@ -89,7 +100,7 @@ def test_delivered_rows_are_added_once_and_without_empty_texts(store_of, tmp_pat
     store = store_of(retention_list=[{"unit": "U1"}])
     write_table(tmp_path / "more.parquet", "retention_list", [{"unit": "", "license": " "}])
     for _ in range(2):
-        store.add_rows("retention_list", str(tmp_path / "more.parquet"))
+        add_rows(store, "retention_list", str(tmp_path / "more.parquet"))
     assert bag(store.read("retention_list")) == Counter([("U1", None), (None, " ")])
 
 

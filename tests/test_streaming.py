@@ -45,6 +45,16 @@ def test_a_repeated_batch_does_not_advance_a_status_twice(store_of, job):
     assert store.read(EXTRACT_REJECTS).count() == 1
 
 
+def test_a_header_that_is_delivered_again_changes_nothing_until_it_differs(store_of, job):
+    store = store_of(invoice_lines=[line(1), line(1, run_id="8")], extract_state=[stored(1, "Error")])
+    catch_up = job(store, invoices.start_invoice_extract, "invoice_headers")
+    catch_up([header(1, payment="Y")] * 2)
+    catch_up([header(1, payment="Y"), header(1, payment="Y", last_update_date=NOW)])
+    assert store.read("extract_state").first().sent_status == "Sent"
+    catch_up([header(1, payment="Y", run_id="8")])
+    assert store.read("extract_state").first().sent_status == "Paid"
+
+
 def test_a_late_record_of_an_older_run_replaces_nothing(store_of, job):
     store = store_of(feed_runs=[run(1, day=1), run(2, day=2)], vehicle_master=[{"vin": "A", "country": "FR"}])
     catch_up = job(store, vehicles.start_vehicle_master, "vehicle_feed")
@@ -72,7 +82,19 @@ def test_window_counts_survive_a_repeated_batch(store_of, job):
     assert bag(store.read(vehicles.FLEET_MOVEMENTS).drop("window_start")) == Counter({("FR", 2, 1, 1): 7})
 
 
-def test_lines_wait_for_their_header_and_count_once(store_of, job):
+def test_a_batch_leaves_other_invoices_waiting_lines_alone(store_of, job):
+    store = store_of()
+    catch_up = job(store, invoices.start_header_line_match, "invoice_headers", "invoice_lines")
+    catch_up([], [line(n, creation_date=NOW) for n in (1, 2)])
+    catch_up([header(1, creation_date=NOW)], [])
+    catch_up([header(n, creation_date=NOW) for n in (1, 2)], [])
+    waiting = store.table(invoices.WAITING_LINES)
+    assert [waiting.written_by(write.label).count() for write in waiting.history()] == [2, 0, 0]
+    assert bag(store.read(invoices.LINE_ARRIVALS).select("invoice_id", "on_time_rows")) == Counter([(1, 1), (2, 1)])
+
+
+def test_lines_wait_for_their_header_and_count_once(store_of, job, monkeypatch):
+    monkeypatch.setattr(invoices, "BATCHES_PER_SWEEP", 3)
     store = store_of()
     catch_up = job(store, invoices.start_header_line_match, "invoice_headers", "invoice_lines")
     catch_up([], [line(1, creation_date=NOW + timedelta(minutes=minutes)) for minutes in (-61, -60, 360, 361)])

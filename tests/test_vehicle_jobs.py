@@ -5,9 +5,10 @@ from datetime import timedelta
 
 import pytest
 
-from fleetledger.plans import vehicle_upkeep
+from fleetledger.plans import feed_ingest, vehicle_upkeep
 from fleetledger.plans.daily_cycle import DailyCycle
-from fleetledger.plans.vehicle_load import load_vehicles
+from fleetledger.plans.vehicle_load import LOAD_REPORT, load_vehicles
+from fleetledger.sources.deliveries import add_rows
 from tests.support import MOVEMENT_FILE, NOW, REFRESH_FILE, Stopped, bag, feed, run, stopping_before, write_table
 
 
@@ -58,8 +59,9 @@ def test_a_load_stamps_its_rows_and_reports_each_run(store, caplog):
     assert "lookup value: ZZ" in caplog.text
 
 
-def test_loading_runs_singly_gives_the_same_tables(store):
-    for run_id in (2, 1):
+@pytest.mark.parametrize("order", [(2, 1), (1, 2)])
+def test_loading_runs_singly_gives_the_same_tables(store, order):
+    for run_id in order:
         load_vehicles(store, NOW, [run_id])
     assert_loaded(store)
 
@@ -68,8 +70,37 @@ def test_loading_runs_singly_gives_the_same_tables(store):
 def test_the_next_load_finishes_one_that_stopped(store, table):
     with stopping_before(table), pytest.raises(Stopped):
         load_vehicles(store, NOW)
+    assert values(store, LOAD_REPORT, "outcome") == ["failed", "interrupted", "interrupted"]
+    assert store.read(LOAD_REPORT).where("run_id = 1").first().error_text == f"Writing {table} failed: Stopped: {table}"
     load_vehicles(store.reopened(), NOW + timedelta(hours=1))
     assert_loaded(store)
+    assert values(store, LOAD_REPORT, "outcome") == ["failed", "loaded", "loaded"]
+
+
+def test_records_that_arrive_during_a_stop_are_not_cleared_unloaded(store, tmp_path):
+    with stopping_before("vehicle_feed"), pytest.raises(Stopped):
+        load_vehicles(store, NOW)
+    (late,) = feed((1, {"vin": "E", "license": "LATE"}))
+    write_table(tmp_path / "late.parquet", "vehicle_feed", [late | {"record_id": 8}])
+    add_rows(store, "vehicle_feed", str(tmp_path / "late.parquet"))
+    load_vehicles(store, NOW + timedelta(hours=1))
+    assert "LATE" in values(store, "vehicle_master", "license")
+
+
+def test_typed_staging_is_loaded_run_by_run_and_purged_last(store):
+    staging = feed_ingest.VEHICLE_STAGING
+    with stopping_before("vehicle_feed"), pytest.raises(Stopped):
+        feed_ingest.stage_waiting_feed(store)
+    for _ in range(2):
+        feed_ingest.stage_waiting_feed(store)
+    with stopping_before("value_changes"), pytest.raises(Stopped):
+        load_vehicles(store, NOW, [1], staging)
+    assert (values(store, "vehicle_feed", "run_id"), values(store, staging, "run_id")) == ([], [1, 2, 2, 2, 2, 3])
+
+    load_vehicles(store, NOW, [2, 3], staging)
+    assert values(store, "vehicle_master", "license") == ["99", "ABROAD", "KEPT", "NEWEST", "REAL"]
+    assert values(store, "value_changes", "vs_value") == ["A-NEWER", "B-99", "B-ABROAD", "B-REAL"]
+    assert values(store, staging, "license") == ["SOUND"]
 
 
 def test_duplicates_are_dropped_only_from_the_named_runs(store_of):
@@ -102,7 +133,7 @@ def test_a_late_file_takes_its_place_in_the_history(store_of, tmp_path):
     vehicle_upkeep.record_history(store)
     store.table("vehicle_feed").replace(store.read("vehicle_feed").where("false"))
     write_table(tmp_path / "late.parquet", "vehicle_feed", feed((2, {"vin": "A", "license": "TWO"})))
-    store.add_rows("vehicle_feed", str(tmp_path / "late.parquet"))
+    add_rows(store, "vehicle_feed", str(tmp_path / "late.parquet"))
     vehicle_upkeep.record_history(store)
     versions = store.read(vehicle_upkeep.VEHICLE_HISTORY).select("version_no", "license")
     assert bag(versions) == Counter([(1, "ONE"), (2, "TWO"), (3, "ONE")])
@@ -118,3 +149,12 @@ def test_a_failed_job_stops_the_cycle_and_a_second_start_does_the_rest(store):
     totals = DailyCycle(store.reopened(), NOW).run().raise_on_failure().totals()
     assert bag(totals) == Counter([("FR", 3, 1, 1, 3, 0, 1), ("ZZ", 1, 0, 0, 1, 0, 1)])
     assert store.read("retention_list").isEmpty()
+
+
+@pytest.mark.parametrize("table", ["vehicle_master", vehicle_upkeep.VALUE_BATCHES])
+def test_the_next_night_cleans_and_batches_the_runs_of_a_failed_one(store, table):
+    with stopping_before(table):
+        DailyCycle(store, NOW).run()
+    DailyCycle(store.reopened(), NOW + timedelta(days=1)).run().raise_on_failure()
+    assert values(store, "vehicle_master", "license") == ["ABROAD", "KEPT", "NEWEST", "REAL"]
+    assert values(store, vehicle_upkeep.VALUE_BATCHES, "batch_no") == [1] * 4
