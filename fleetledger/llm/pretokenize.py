@@ -50,9 +50,9 @@ class Pretokenizer:
         for function in functions:
             functions += sorted({tuple(then[state] for state in function) for then in single} - set(functions))
         number = {function: i for i, function in enumerate(functions)}
-        self._function_of = np.array([number[function] for function in single], np.uint16)
+        self._function_of = np.array([number[function] for function in single], np.int32)
         composed = [[number[tuple(then[state] for state in function)] for then in functions] for function in functions]
-        self._composed = np.array(composed, np.uint16)
+        self._composed = np.array(composed, np.int32)
         # From the start of a text on, a function gives the same state whatever it is applied to.
         states = [function[LAST] for function in functions]
         self._opens = np.array([[_step(state, kind)[1] for kind in range(2 * FIRST)] for state in states])
@@ -64,7 +64,7 @@ class Pretokenizer:
         first[np.searchsorted(offsets, bounds)] = True
         kinds = self._classify(points, first)
         before = np.roll(self._scan(self._function_of.take(kinds)), 1)
-        return offsets[np.flatnonzero(self._opens.take(before * np.uint16(2 * FIRST) + kinds))]
+        return offsets[np.flatnonzero(self._opens.take(before * (2 * FIRST) + kinds))]
 
     def _classify(self, points: np.ndarray, first: np.ndarray) -> np.ndarray:
         kinds = self._classes.take(points)
@@ -93,4 +93,4 @@ class Pretokenizer:
         return scanned
 
     def _compose(self, functions: np.ndarray, then: np.ndarray) -> np.ndarray:
-        return self._composed.take(functions * np.uint16(len(self._composed)) + then)
+        return self._composed.take(functions * len(self._composed) + then)

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -54,6 +55,13 @@ def test_pieces_of_mixed_scripts_match_the_pattern(assert_pieces, texts):
     assert_pieces(texts)
 
 
+def test_composing_transition_functions_is_associative():
+    pretokenizer = Pretokenizer()
+    compose, table = pretokenizer._compose, pretokenizer._composed
+    a, b, c = np.random.default_rng(1).integers(len(table), size=(3, 100_000), dtype=table.dtype)
+    assert np.array_equal(compose(compose(a, b), c), compose(a, compose(b, c)))
+
+
 def test_ids_match_tiktoken_and_decode_to_the_text(spark, tokenizer, expected_ids):
     every_character = "".join(f" {chr(point)}'s" for point in range(0x20000) if not 0xD800 <= point < 0xE000)
     texts = [None, "", "It's 2 o'clock  \n\n<|endoftext|>", "a" * 20_000, " " * 999, prose(1, 300_000), every_character]
