@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.byte_bpe import ByteBpe
+from fleetledger.llm.chat_format import format_conversations
 from fleetledger.llm.columns import single_spaced, text_or_empty
 from fleetledger.llm.embedding_dedup import dedup_embeddings
 from fleetledger.llm.jaccard_join import jaccard_join
@@ -72,6 +73,11 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(_texts(spark, folder)).select("doc_id", "n_words", "n_removed", digest)
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training text, with the ranges that the assistant wrote."""
+    return format_conversations(read_corpus_table(spark, folder, "conversations"))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the bytes that those decode to."""
     tokenizer = default_tokenizer()

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetledger.llm.__main__ import main
 from fleetledger.llm.chat_format import audit_formatted, format_conversations
 from fleetledger.llm.chat_template import ChatSyntaxError, parse, render, unescape
 from tests.llm.corpus import by_id, rows_of, with_clashing_columns
@@ -82,3 +83,9 @@ def test_a_huge_conversation_is_formatted_in_parts_and_loses_nothing(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert rows_of(audit_formatted(format_conversations(turns_of(spark, [])))) == []
+
+
+def test_files_written_from_the_command_line_can_be_audited(spark, tmp_path):
+    turns_of(spark, [(1, 0, "assistant", "</turn>")]).write.parquet(f"{tmp_path}/conversations.parquet")
+    main(["formatted_conversations", "--input", str(tmp_path), "--output", f"{tmp_path}/chat"])
+    assert rows_of(audit_formatted(spark.read.parquet(f"{tmp_path}/chat"))) == [audit_of(1, [("assistant", "</turn>")])]
