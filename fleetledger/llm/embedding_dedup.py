@@ -9,6 +9,7 @@ import hashlib
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,7 @@ from fleetledger.llm.links import classify_members, collapse_copies, compare_til
 from fleetledger.operators.skew import salted_join
 from fleetledger.sources.scratch import materialize
 
-SAMPLES_PER_CELL = 32
-MIN_SAMPLES_PER_CELL = 4
+SAMPLES_PER_CENTRE = 32
 _PRODUCTS_AT_ONCE = 1 << 22
 # Far more than rounding can add to a cosine with a single-precision centre.
 _ROUNDING = 1e-5
@@ -33,14 +33,16 @@ _NO_CELL = -1
 class CellIndex:
     """How the cells are made.
 
-    There is a cell per `cell_size` distinct vectors, as far as `max_sample` vectors can fit centres for
-    them in `iterations` passes; only that sample reaches the driver. Each vector joins up to `probes` cells,
-    and a cell is compared in blocks of about `block_size` vectors, however full it is.
+    There is a cell per `cell_size` distinct vectors. If that takes more than `max_centres`, cells are cut
+    further by k-means on what their centres leave unexplained, level by level. All centres are fitted in
+    `iterations` passes on one sample of at most SAMPLES_PER_CENTRE * `max_centres` vectors, which is all
+    that is collected. A vector follows up to `probes` centres at each level, and a cell is compared
+    in blocks of about `block_size` vectors, however full it is.
     """
 
     cell_size: int = 256
     probes: int = 3
-    max_sample: int = 131_072
+    max_centres: int = 4_096
     iterations: int = 10
     block_size: int = 1_024
 
@@ -61,9 +63,9 @@ def dedup_embeddings(vectors: DataFrame, threshold: float = 0.95, index: CellInd
     rows = vectors.select(F.col("vec_id").alias("id"), F.lit(0).alias("key"), "embedding")
     members = append_columns(rows, ["embedding"], _digests, "node binary")
     nodes = materialize(collapse_copies(members, F.first("embedding").alias("embedding")))
-    centres = _far_apart(_fit_centres(nodes, index), threshold)
-    assign = partial(_assign, centres, min(index.probes, len(centres)), threshold)
-    assigned = materialize(append_columns(nodes.drop("first"), ["embedding"], assign, "cells array<int>, core boolean"))
+    assign = partial(_assign, _fit_levels(nodes, index, threshold), index.probes, threshold)
+    outputs = "cells array<long>, core boolean"
+    assigned = materialize(append_columns(nodes.drop("first"), ["embedding"], assign, outputs))
     compared = compare_tiles(_arrange_blocks(assigned, index.block_size), partial(_compare, threshold))
     classes = find_classes(nodes, compared.unionByName(_core_links(assigned)))
     return classify_members(members, classes).selectExpr(
@@ -82,19 +84,34 @@ def spherical_k_means(directions: np.ndarray, n_cells: int, iterations: int) ->
     return centres
 
 
-def _fit_centres(nodes: DataFrame, index: CellIndex) -> np.ndarray:
+def _fit_levels(nodes: DataFrame, index: CellIndex, threshold: float) -> list[np.ndarray]:
+    """The centres of each level."""
     count = nodes.count()
     if not count:
-        return np.ones((1, 1), np.float32)
-    n_cells = max(1, min(math.ceil(count / index.cell_size), index.max_sample // MIN_SAMPLES_PER_CELL))
-    size = min(index.max_sample, SAMPLES_PER_CELL * n_cells)
+        return [np.ones((1, 1), np.float32)]
+    n_cells = math.ceil(count / index.cell_size)
+    n_levels = max(1, math.ceil(math.log(n_cells, index.max_centres)))
+    n_centres = math.ceil(n_cells ** (1 / n_levels))
+    sample = _sample_directions(nodes, count, SAMPLES_PER_CENTRE * n_centres)
+    levels = [_far_apart(spherical_k_means(sample, n_centres, index.iterations), threshold)]
+    while len(levels) < n_levels:
+        sample = _unexplained(sample, levels[-1], _nearest(sample, levels[-1], 1))
+        levels.append(spherical_k_means(sample[::-1], n_centres, index.iterations))
+    return levels
+
+
+def _sample_directions(nodes: DataFrame, count: int, size: int) -> np.ndarray:
     # Digests are random, so the smallest ones are a fair sample. The filter spares the sort most of the rows.
     drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(count)) < 2 * size + 100).orderBy("node").limit(size)
     sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
     width = int(np.median(pc.list_value_length(sample)))
     step = max(1, _PRODUCTS_AT_ONCE // (4 * width))
-    parts = [_directions(sample[low : low + step], width).astype(np.float32) for low in range(0, len(sample), step)]
-    return spherical_k_means(np.concatenate(parts), n_cells, index.iterations)
+    parts = (_directions(sample[low : low + step], width) for low in range(0, len(sample), step))
+    return np.concatenate([part.astype(np.float32) for part in parts])
+
+
+def _twice_the_angle(cosine: float) -> float:
+    return 2 * cosine**2 - 1
 
 
 def _far_apart(centres: np.ndarray, threshold: float) -> np.ndarray:
@@ -102,23 +119,47 @@ def _far_apart(centres: np.ndarray, threshold: float) -> np.ndarray:
     kept = np.ones(len(centres), bool)
     for i, centre in enumerate(centres):
         if kept[i]:
-            kept[i + 1 :] &= centres[i + 1 :] @ centre < 2 * threshold**2 - 1
+            kept[i + 1 :] &= centres[i + 1 :] @ centre < _twice_the_angle(threshold)
     return centres[kept]
 
 
-def _assign(centres: np.ndarray, probes: int, threshold: float, embeddings: pa.Array) -> list:
+def _assign(levels: list[np.ndarray], probes: int, threshold: float, embeddings: pa.Array) -> list:
     """Each vector's nearest cells, as far as a link could reach them, and whether it is in the core of its only one."""
+    centres = levels[0]
     directions = _directions(embeddings, centres.shape[1])
     cells = _nearest(directions, centres, probes)
-    own = centres[cells[:, 0]]
-    for others in cells.T[1:]:
-        normals = own - centres[others]
-        to_border = (directions * normals).sum(axis=1) / np.linalg.norm(normals, axis=1)
-        others[to_border > math.sqrt(1 - threshold**2) + _ROUNDING] = _NO_CELL
-    central = (directions * own).sum(axis=1) >= math.sqrt((1 + threshold) / 2) + _ROUNDING
+    cosines = np.einsum("vd,vpd->vp", directions, centres[cells])
+    gaps = np.linalg.norm(centres[cells[:, :1]] - centres[cells], axis=2)
+    cells[cosines[:, :1] - cosines > gaps * math.sqrt(1 - threshold**2) + _ROUNDING] = _NO_CELL
+
+    central = cosines[:, 0] >= math.sqrt((1 + threshold) / 2) + _ROUNDING
     usual_length = pc.list_value_length(embeddings).to_numpy() == centres.shape[1]
     core = central & usual_length & (cells[:, 1:] == _NO_CELL).all(axis=1)
-    return [lists_of(cells.astype(np.int32).ravel(), np.arange(len(cells) + 1) * probes), core]
+    if len(levels) > 1:
+        # Close to a centre, what is left unexplained is mostly noise, so such vectors also meet in the uncut cell.
+        uncut = np.where(cosines >= _twice_the_angle(threshold), cells, _NO_CELL)
+        cells = np.hstack([uncut, np.where(core[:, None], _NO_CELL, _finer_cells(directions, cells, levels, probes))])
+    return [lists_of(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1]), core]
+
+
+def _finer_cells(directions: np.ndarray, cells: np.ndarray, levels: list[np.ndarray], probes: int) -> np.ndarray:
+    """The parts of their cells that vectors join, numbered after the cells themselves."""
+    rest, chosen, paths = directions, cells, cells
+    for coarse, fine in pairwise(levels):
+        rest = _unexplained(rest, coarse, chosen)
+        chosen = _nearest(rest, fine, probes)
+        paths = paths.reshape(-1, 1) * len(fine) + chosen
+    return np.where(paths < 0, _NO_CELL, paths + len(levels[0])).reshape(len(directions), -1)
+
+
+def _unexplained(directions: np.ndarray, centres: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each direction and each of its chosen centres, the direction in which it lies from that centre."""
+    repeated, centres = np.repeat(directions, chosen.shape[1], axis=0), centres[chosen.ravel()]
+    return _unit(repeated - (repeated * centres).sum(axis=1, keepdims=True) * centres)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(rows.dtype).tiny)
 
 
 def _arrange_blocks(assigned: DataFrame, block_size: int) -> DataFrame:
@@ -148,6 +189,7 @@ def _core_links(assigned: DataFrame) -> DataFrame:
 
 
 def _nearest(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    count = min(count, len(centres))
     found = np.empty((len(directions), count), np.int64)
     step = max(1, _PRODUCTS_AT_ONCE // len(centres))
     for low in range(0, len(directions), step):
@@ -179,8 +221,7 @@ def _directions(embeddings: pa.Array, width: int) -> np.ndarray:
     # Scaling by a power of two loses nothing and keeps the squares within range.
     values = np.ldexp(values, -np.frexp(np.maximum.reduceat(np.abs(values), bounds[:-1]))[1][owner])
     slots = owner * width + (np.arange(len(values)) - bounds[owner]) % width
-    rows = np.bincount(slots, values, len(embeddings) * width).reshape(-1, width)
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(float).tiny)
+    return _unit(np.bincount(slots, values, len(embeddings) * width).reshape(-1, width))
 
 
 def _compare(threshold: float, left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
@@ -188,9 +229,11 @@ def _compare(threshold: float, left: pa.RecordBatch, right: pa.RecordBatch) -> n
     linked = _directions(left["embedding"], width) @ _directions(right["embedding"], width).T >= threshold
 
     # A pair that shares several cells counts in the first of them.
+    one, other = np.nonzero(linked)
     own, theirs = (side["cells"].flatten().to_numpy().reshape(len(side), -1).T for side in (left, right))
     for cells in own:
-        earlier = (cells != _NO_CELL) & (cells < left["cell"].to_numpy())
+        earlier = ((cells != _NO_CELL) & (cells < left["cell"].to_numpy()))[one]
+        rows, columns = one[earlier], other[earlier]
         for others in theirs:
-            linked[earlier] &= cells[earlier, None] != others
+            linked[rows, columns] &= cells[rows] != others[columns]
     return linked

@@ -113,21 +113,25 @@ def test_embedding_links_are_exact_when_vectors_join_every_cell(spark, tiny_part
     assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in found)
 
 
-def test_embedding_recall_for_pairs_just_above_the_threshold(spark):
+@pytest.mark.parametrize("max_centres", [250, 16])
+def test_embedding_recall_for_pairs_just_above_the_threshold(spark, max_centres):
     draw = np.random.default_rng(2)
     originals = draw.normal(size=(2_000, 64))
     vectors = np.vstack([originals, originals + draw.normal(scale=0.31, size=originals.shape)]).astype("f")
-    found = by_id(dedup_embeddings(embeddings(spark, vectors), index=CellIndex(cell_size=16)), "vec_id")
+    index = CellIndex(cell_size=16, max_centres=max_centres)
+    found = by_id(dedup_embeddings(embeddings(spark, vectors), index=index), "vec_id")
     expected = [n_links for n_links, _ in all_pairs_of_vectors(vectors)]
     assert all(row["n_links"] <= n_links for row, n_links in zip(found, expected))
     assert sum(row["n_links"] for row in found) >= 0.95 * sum(expected) > 2_000
 
 
-def test_a_crowd_of_near_copies_loses_no_link_however_many_centres_it_draws(spark):
+@pytest.mark.parametrize("max_centres", [100, 5])
+def test_a_crowd_of_near_copies_loses_no_link_however_many_centres_it_draws(spark, max_centres):
     draw = np.random.default_rng(3)
     noise = np.repeat([0.03, 0.2, 0.3], [1_200, 150, 150])[:, None] * draw.normal(size=(1_500, 64))
     vectors = draw.permutation(np.vstack([draw.normal(size=64) + noise, draw.normal(size=(1_500, 64))])).astype("f")
-    found = by_id(dedup_embeddings(embeddings(spark, vectors), index=CellIndex(cell_size=32, block_size=200)), "vec_id")
+    index = CellIndex(cell_size=32, max_centres=max_centres, block_size=200)
+    found = by_id(dedup_embeddings(embeddings(spark, vectors), index=index), "vec_id")
     assert [(row["n_links"], row["component_id"]) for row in found] == all_pairs_of_vectors(vectors)
 
 
