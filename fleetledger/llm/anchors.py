@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fleetledger.llm.batches import by_position, lists_of, pieces, run_starts
 from fleetledger.llm.columns import row_key, spare_name
 from fleetledger.llm.words import fold_windows, gram_hashes, scramble
+from fleetledger.sources.scratch import materialize_and_free
 
 # A suffix starts `lead` tokens into its `context`, which spans its windows and starts at token `start` of the text.
 # `tail` further tokens only repeat the context. `shared` says that other groups may have suffixes with this seed.
@@ -152,7 +153,7 @@ class SparseSuffixes:
         """
         key = spare_name(docs, f"{name}_key")
         keyed = docs.withColumn(key, row_key())
-        seeds = self._repeated_seeds(docs).toDF(key, name)
+        seeds = materialize_and_free(self._repeated_seeds(docs)).toDF(key, name)
         seeded, positions = by_position(keyed.join(seeds, key, "left"), ["text", key, "doc_id", name])
 
         def emit(batches):
