@@ -107,6 +107,13 @@ def _add_feed_jobs(commands) -> None:
         "move the waiting raw records into typed staging, quarantining bad records",
         lambda store, args: feed_ingest.stage_waiting_feed(store),
     )
+    discard = _add(
+        commands,
+        "discard-runs",
+        "drop the waiting and quarantined records of damaged runs before they are delivered again",
+        lambda store, args: feed_ingest.discard_runs(store, args.runs),
+    )
+    discard.add_argument("runs", type=int, nargs="+")
     _add(
         commands,
         "record-history",

@@ -51,27 +51,24 @@ def partial_worksheet(
 ) -> DataFrame:
     """The worksheet of just the `chosen` pairs of `invoice_id` and `run_id`. Line staging is scanned twice."""
     keys = MeasuredTable(chosen)
-    current, of_any_run = chosen_lines(keys, lines, release)
+    current, of_any_run = _chosen_lines(keys, lines, release)
     summary = summarize_lines(materialize(current), all_staged=not release.knows_runs)
-    headers, state = (keys.join(rows, ["invoice_id"], "left_semi") for rows in (headers, state))
+    headers, state = (keys.matching(rows, ["invoice_id"]) for rows in (headers, state))
     return assemble_worksheet(headers, summary, backfill_candidates(of_any_run), state)
 
 
-def chosen_lines(keys: MeasuredTable, lines: DataFrame, release: Release = REPROCESS) -> tuple[DataFrame, DataFrame]:
+def _chosen_lines(keys: MeasuredTable, lines: DataFrame, release: Release) -> tuple[DataFrame, DataFrame]:
     """The rows that the checks read of some invoices, and the few columns that back-fill reads of all their runs.
 
     The invoices' runs and range of ids become filters of the scans, which so skip most files.
     """
-    first, last = keys.rows.selectExpr("min(invoice_id)", "max(invoice_id)").first()
-    in_range = lines.where(lines.invoice_id.between(first, last))
-    current, key = in_range.select(*LINE_BUSINESS_COLUMNS, "run_id"), ["invoice_id"]
+    current, key = lines.select(*LINE_BUSINESS_COLUMNS, "run_id"), ["invoice_id"]
     if release.knows_runs:
         key = STAGING_KEY
         runs = [run_id for (run_id,) in keys.rows.select("run_id").distinct().take(MAX_PUSHED_RUNS + 1)]
         if len(runs) <= MAX_PUSHED_RUNS:
             current = current.where(current.run_id.isin(runs))
-    of_any_run = keys.join(in_range.select(*BACKFILL_INPUTS), ["invoice_id"], "left_semi")
-    return keys.join(current, key, "left_semi"), of_any_run
+    return keys.matching(current, key), keys.matching(lines.select(*BACKFILL_INPUTS), ["invoice_id"])
 
 
 def width_worksheet(headers: DataFrame, lines: DataFrame, state: DataFrame) -> DataFrame:

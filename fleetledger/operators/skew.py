@@ -116,14 +116,15 @@ class MeasuredTable:
     """A table with few rows per key, computed once and measured, for joins to rows whose keys may be hot.
 
     While it is small, as the keys of one batch or page usually are, it is broadcast, and the rows are
-    neither sampled nor shuffled. Beyond that the joins are salted.
+    neither sampled nor shuffled. Beyond that the joins are salted. Its first column must be a key.
     """
 
     def __init__(self, table: DataFrame):
         self.rows = materialize(table)
-        row_bytes = f"octet_length(string(struct(*))) + {8 * len(table.columns)}"
-        (size,) = self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+        key, row_bytes = table.columns[0], f"octet_length(string(struct(*))) + {8 * len(table.columns)}"
+        size, low, high = self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)", f"min({key})", f"max({key})").first()
         self._is_small = size <= MAX_BROADCAST_BYTES
+        self._in_range = F.col(key).between(low, high)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `rows`, as the left side, to this table."""
@@ -131,6 +132,10 @@ class MeasuredTable:
             return rows.join(F.broadcast(self.rows), list(on), how)
         return salted_join(rows, self.rows, on, how)
 
+    def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The rows that the table names, by default in all its columns. Their scan skips files outside its range."""
+        return self.join(rows.where(self._in_range), on or self.rows.columns, "left_semi")
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", within: DataFrame | None = None

@@ -1,5 +1,7 @@
 """Reading delivered fixed-width files: raw into the queue of the load, or typed into staging."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger.functions.expressions import derive, summarize
@@ -64,6 +66,18 @@ def stage_waiting_feed(store: Store) -> None:
     feed.replace(feed.read().join(staged.union(refused), "record_id", "left_anti"), label)
 
 
+def discard_runs(store: Store, runs: Sequence[int]) -> None:
+    """Drop all waiting and quarantined records of damaged runs, so that they can be delivered again in new files.
+
+    The quarantine goes last, since it is what keeps the rest of a run from being loaded.
+    """
+    for name, partition_by in (("vehicle_feed", None), (VEHICLE_STAGING, "run_id"), (FILE_QUARANTINE, None)):
+        table = store.table(name)
+        if table.exists():
+            rows = table.read()
+            table.replace(rows.where(rows.run_id.isNull() | ~rows.run_id.isin(list(runs))), partition_by=partition_by)
+
+
 def _stage(store: Store, feed: DataFrame, label: str) -> None:
     staging = store.table(VEHICLE_STAGING)
     records = derive(

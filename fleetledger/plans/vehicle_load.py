@@ -30,7 +30,10 @@ ERROR_TEXT_WIDTH = 2000
 
 # The column by which each source tells rows that came after a load began from those that it took.
 _ARRIVAL_ORDER = {RAW_FEED: "record_id", VEHICLE_STAGING: "delivery"}
-_BAD_PLACE = {RAW_FEED: "record", VEHICLE_STAGING: "delivery"}
+_FAULT_TEXT = {
+    RAW_FEED: "Bad date in %d record(s), first in record %d",
+    VEHICLE_STAGING: "%d record(s) in quarantine, first in delivery %d",
+}
 
 log = logging.getLogger(__name__)
 
@@ -65,10 +68,8 @@ class VehicleLoad:
             interrupted.finish()
         load = cls(store, load_label(job_time, runs, source))
         if not load._reports.has(load.label):
-            waiting = parse_records(store.read(source)) if source == RAW_FEED else staged_and_quarantined(store)
-            listed = lookup_join(only_runs(waiting, runs), store.read("feed_runs"), ["run_id"], "left_semi")
-            arrival = f"{_ARRIVAL_ORDER[source]} AS arrival"
-            store.table(LOAD_RECORDS).replace(listed.selectExpr("run_id", arrival, *LAYOUT, "bad_field"))
+            waiting = only_runs(load._waiting_records(), runs)
+            store.table(LOAD_RECORDS).replace(lookup_join(waiting, store.read("feed_runs"), ["run_id"], "left_semi"))
             load._reports.upsert(load._validate(), ["run_id"], load.label)
         return load
 
@@ -155,6 +156,13 @@ class VehicleLoad:
         )
         return runs.where("outcome IS NOT NULL")
 
+    def _waiting_records(self) -> DataFrame:
+        if self.source == RAW_FEED:
+            records, fault = parse_records(self.store.read(RAW_FEED)), "bad_field"
+        else:
+            records, fault = staged_and_quarantined(self.store), "reason"
+        return records.selectExpr("run_id", f"{_ARRIVAL_ORDER[self.source]} AS arrival", *LAYOUT, f"{fault} AS fault")
+
     def _records(self, runs: DataFrame) -> DataFrame:
         return lookup_join(self.store.read(LOAD_RECORDS), runs, ["run_id"])
 
@@ -162,23 +170,23 @@ class VehicleLoad:
         return self._reports.written_by(self.label).where("outcome = 'accepted'")
 
     def _validate(self) -> DataFrame:
-        """One row per waiting run. A single bad date fails its whole file."""
+        """One row per waiting run. A single faulty record fails its whole file."""
         countries = summarize(
             self._records(self.store.read("feed_runs")),
             [*FEED_RUNS, "country"],
             records="count(*)",
             last_arrival="max(arrival)",
-            bad_records="count(bad_field)",
-            first_bad="min(arrival) FILTER (WHERE bad_field IS NOT NULL)",
+            bad_records="count(fault)",
+            first_bad="min(arrival) FILTER (WHERE fault IS NOT NULL)",
         )
-        place = f" record(s), first in {_BAD_PLACE[self.source]} "
+        fault_text = f"format_string('{_FAULT_TEXT[self.source]}', sum(bad_records), min(first_bad))"
         return summarize(
             with_organization(countries, self.store.read("lookup_values")),
             list(FEED_RUNS),
             records="sum(records)",
             last_arrival="max(last_arrival)",
             outcome="IF(sum(bad_records) = 0, 'accepted', 'failed')",
-            error_text=f"concat('Bad date in ', sum(bad_records), '{place}', min(first_bad))",
+            error_text=f"IF(sum(bad_records) = 0, NULL, {fault_text})",
             unmapped_countries="sort_array(collect_set(country) FILTER (WHERE lookup_rows <> 1))",
         )
 
@@ -205,7 +213,7 @@ def load_vehicles(
     countries = "sort_array(array_distinct(flatten(collect_set(unmapped_countries))))"
     failed, unmapped = load.report().selectExpr("count_if(outcome = 'failed')", countries).first()
     if failed:
-        log.warning("%d run(s) hold bad dates and stay in staging; see %s", failed, LOAD_REPORT)
+        log.warning("%d run(s) hold faulty records and stay in staging; see %s", failed, LOAD_REPORT)
     if unmapped:
         log.warning("Countries without exactly one organization lookup value: %s", ", ".join(unmapped))
     return load

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.functions.expressions import all_present, derive, summarize
+from fleetledger.operators.skew import MeasuredTable
 from fleetledger.sources.schemas import TIME
 from fleetledger.sources.store import Store
 from fleetledger.streaming.sinks import start_batches
@@ -31,7 +32,8 @@ def start_backlog_bursts(store: Store, backlog: DataFrame, interval: str | None
     bursts = store.table(BACKLOG_BURSTS)
 
     def merge(attempts: DataFrame, label: str) -> None:
-        bursts.upsert(merge_bursts(bursts.read(empty_as=BURST_COLUMNS), attempts), BURST_KEY, label)
+        named = MeasuredTable(attempts.select("invoice_number").distinct())
+        bursts.upsert(merge_bursts(named.matching(bursts.read(empty_as=BURST_COLUMNS)), attempts), BURST_KEY, label)
 
     usable = backlog.where(all_present("invoice_number", "creation_date"))
     stream = usable.select(*BURST_KEY, "creation_date", "load_status")

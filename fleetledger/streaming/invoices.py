@@ -67,7 +67,7 @@ def start_invoice_extract(
         # Cutting the large tables down to the batch first spares them a shuffle while batches are small.
         ids = MeasuredTable(batch.select("invoice_id"))
         tables = (summary.read(), backfill.read(), store.read("extract_state"))
-        worksheet = assemble_worksheet(batch, *(ids.join(rows, ["invoice_id"], "left_semi") for rows in tables))
+        worksheet = assemble_worksheet(batch, *map(ids.matching, tables))
         ExtractPass.of_worksheet(worksheet, REPROCESS, job_time or datetime.now()).publish(store, label)
 
     content = [name for name in headers.columns if name not in STAGING_AUDIT]
@@ -96,14 +96,14 @@ def start_header_line_match(
 
     def match(batch: DataFrame, label: str) -> None:
         named = MeasuredTable(batch.select("invoice_id").distinct())
-        stored = materialize(named.join(arrivals.read(empty_as=ARRIVAL_COLUMNS), ["invoice_id"], "left_semi"))
+        stored = materialize(named.matching(arrivals.read(empty_as=ARRIVAL_COLUMNS)))
         new_headers = batch.where("header_at IS NOT NULL").select(*STAGING_KEY, "header_at")
         known = new_headers.union(stored.select(*new_headers.columns)).distinct()
         new_lines = summarize(
             batch.where("line_at IS NOT NULL"), [*STAGING_KEY, "line_at"], lines="count(*)", amount=total("amount")
         )
         first_seen = MeasuredTable(new_headers.join(stored, STAGING_KEY, "left_anti").select(*STAGING_KEY).distinct())
-        released = first_seen.join(waiting.read(empty_as=_WAITING_COLUMNS), STAGING_KEY, "left_semi")
+        released = first_seen.matching(waiting.read(empty_as=_WAITING_COLUMNS))
         paired = materialize(MeasuredTable(known).join(new_lines.unionByName(released), STAGING_KEY, "left"))
 
         waiting.append(paired.where("header_at IS NULL").select(*_WAITING_COLUMNS), label)

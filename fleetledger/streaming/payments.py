@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetledger.functions.expressions import derive, one_of, summarize
 from fleetledger.invoices.releases import REPROCESS, moved_status
+from fleetledger.operators.skew import MeasuredTable
 from fleetledger.sources.schemas import TIME
 from fleetledger.sources.scratch import materialize
 from fleetledger.sources.store import Store
@@ -38,8 +39,10 @@ def start_payment_status(store: Store, updates: DataFrame, interval: str | None
     statuses = store.table(PAYMENT_STATUS)
 
     def correct(batch: DataFrame, label: str) -> None:
-        stored = statuses.read(empty_as=STATUS_COLUMNS)
-        statuses.upsert(apply_updates(stored, materialize(batch), store.read("extract_state")), ["invoice_id"], label)
+        fresh = materialize(batch)
+        named = MeasuredTable(fresh.select("invoice_id").distinct())
+        stored, state = map(named.matching, (statuses.read(empty_as=STATUS_COLUMNS), store.read("extract_state")))
+        statuses.upsert(apply_updates(stored, fresh, state), ["invoice_id"], label)
 
     return start_distinct(store, PAYMENT_STATUS, timed, timed.columns, correct, interval)
 

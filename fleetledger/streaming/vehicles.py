@@ -46,7 +46,7 @@ def start_vehicle_master(
 
         accepted = records.where("reason IS NULL")
         arrivals = materialize(as_master_rows(accepted, store.read("lookup_values"), job_time or datetime.now()))
-        affected = MeasuredTable(arrivals.select(*VEHICLE_KEY).distinct()).join(master.read(), VEHICLE_KEY, "left_semi")
+        affected = MeasuredTable(arrivals.select(*VEHICLE_KEY).distinct()).matching(master.read())
         master.upsert(replace_by_key(materialize(affected), arrivals), VEHICLE_KEY, label, nulls_match=False)
 
     return start_batches(store, "vehicle_master", feed, upsert, interval)

@@ -102,7 +102,7 @@ def test_late_parquet_files_are_added_with_the_run_of_their_folder(spark, empty_
     assert bag(empty_store.read("vehicle_feed").select("run_id")) == Counter([(1,), (2,)])
 
 
-def test_ingested_files_can_be_loaded(store_of, tmp_path):
+def test_ingested_files_are_loaded_and_a_damaged_run_is_replaced(store_of, tmp_path):
     store = store_of(feed_runs=[run(1), run(2)])
     deliver(tmp_path / "landing/run_id=1/a.txt", [record(vin="A")])
     deliver(tmp_path / "landing/run_id=2/a.txt", [record(vin="B"), record(service_date="1")])
@@ -111,6 +111,12 @@ def test_ingested_files_can_be_loaded(store_of, tmp_path):
     vins = (bag(store.read(table).select("vin")) for table in ("vehicle_master", feed_ingest.VEHICLE_STAGING))
     assert list(vins) == [Counter([("A",)]), Counter([("B",)])]
 
+    feed_ingest.discard_runs(store, [2])
+    deliver(tmp_path / "landing/run_id=2/repaired.txt", [record(vin="B"), record(vin="C")])
+    feed_ingest.ingest_feed_files(store, str(tmp_path / "landing"))
+    load_vehicles(store, NOW + timedelta(days=1), source=feed_ingest.VEHICLE_STAGING)
+    assert bag(store.read("vehicle_master").select("vin")) == Counter([("A",), ("B",), ("C",)])
+
 
 def test_both_line_ends_are_read_and_quoted_breaks_are_kept(empty_store, tmp_path):
     breaks, gap = "a\r\nb\nc\r", "," * (len(INVOICE_HEADERS) - 2)
