@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models. Nothing else in the library needs them."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import fleetledger
+
+# Tasks carry the library's code with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(fleetledger)
