@@ -19,6 +19,8 @@ BAD, GOOD = 0, 1
 # Standardized features are clipped, so that nothing unseen in training can outweigh all the rest.
 _MAX_DEVIATIONS = 6
 _MIN_SCALE = 0.01
+# Beyond this a label is certain anyway, and products of potentials would leave the range of doubles.
+_MAX_EVIDENCE = 100
 _LEARNING_RATE = 0.1
 # A neighbour's features cost this many times more than a line's own. Without that, labels that only
 # whole documents have would make them look just as telling.
@@ -80,8 +82,10 @@ class LineCrf:
 
         parameters, momentum, spread = np.zeros((3, len(costs)))
         for step in range(1, steps + 1):
-            good, expected = forward_backward(inputs @ parameters[:-4], parameters[-4:].reshape(2, 2), opens)
-            gradient = np.append((good - truth) @ inputs, expected.ravel() - observed) / len(truth) + costs * parameters
+            evidence = np.einsum("lf,f->l", inputs, parameters[:-4])
+            good, expected = forward_backward(evidence, parameters[-4:].reshape(2, 2), opens)
+            errors = np.append(np.einsum("l,lf->f", good - truth, inputs), expected.ravel() - observed)
+            gradient = errors / len(truth) + costs * parameters
             # Adam (Kingma and Ba, 2015).
             momentum, spread = 0.9 * momentum + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
             parameters -= _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
@@ -112,30 +116,29 @@ def forward_backward(evidence: np.ndarray, transitions: np.ndarray, opens: np.nd
     `evidence` is each line's log potential for GOOD against BAD, `transitions[a, b]` that of label b
     after label a, and `opens` marks the first line of each chain.
     """
-    own = np.column_stack([np.zeros(len(evidence)), evidence])
-    forward = _messages(own, transitions, opens)
-    backward = _messages(own[::-1], transitions.T, np.roll(opens, -1)[::-1])[::-1]
-    belief = forward + backward - own
-    pairs = (forward[:-1, :, None] + transitions + backward[1:, None, :])[~opens[1:]]
-    pairs = np.exp(pairs - pairs.max(axis=(1, 2), keepdims=True))
-    good = np.exp(belief[:, GOOD] - np.logaddexp(belief[:, BAD], belief[:, GOOD]))
-    return good, (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    own = np.stack([np.ones(len(evidence)), np.exp(np.clip(evidence, -_MAX_EVIDENCE, _MAX_EVIDENCE))])
+    moves = np.exp(transitions)
+    forward = _messages(own, moves, opens)
+    backward = _messages(own[:, ::-1], moves.T, np.roll(opens, -1)[::-1])[:, ::-1]
+    belief = forward * backward / own
+    pairs = forward[:, None, :-1] * moves[:, :, None] * backward[None, :, 1:]
+    return belief[GOOD] / belief.sum(axis=0), (pairs * (~opens[1:] / pairs.sum(axis=(0, 1)))).sum(axis=2)
 
 
-def _messages(own: np.ndarray, transitions: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """The log weight of all labellings up to each line, by its label.
+def _messages(own: np.ndarray, moves: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """The relative weight of all labellings up to each line, by its label.
 
     This is a running product of 2 x 2 matrices, taken by doubling so that all lines advance together.
     """
-    products = np.where(opens[:, None, None], 0, transitions) + own[:, None, :]
-    place = np.arange(len(own))
+    products = np.ascontiguousarray(np.where(opens, 1, moves[:, :, None]) * own)
+    place = np.arange(len(opens))
     depth = place - np.maximum.accumulate(np.where(opens, place, 0))
     reach = 1
-    while len(later := np.flatnonzero(depth >= reach)):
-        a, b = products[later - reach], products[later]
-        products[later] = np.logaddexp(*(a[:, :, via, None] + b[:, None, via, :] for via in (BAD, GOOD)))
+    while reach <= depth.max(initial=0):
+        longer = sum(products[:, via, None, :-reach] * products[None, via, :, reach:] for via in (BAD, GOOD))
+        np.divide(longer, longer.sum(axis=(0, 1)), out=products[:, :, reach:], where=depth[reach:] >= reach)
         reach *= 2
-    return products[:, 0, :]
+    return products[0]
 
 
 def _unpack(parameters: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
