@@ -4,6 +4,7 @@ import base64
 import heapq
 from array import array
 from collections.abc import Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from fleetledger.llm.pretokenize import Pretokenizer
 # A task remembers the tokens of this many pieces, of at most this many bytes each.
 CACHE_ENTRIES = 400_000
 CACHE_PIECE_BYTES = 64
+# Ends a piece, and is the rank of a pair that does not merge.
+_NO_TOKEN = (1 << 31) - 1
 
 
 class ByteBpe:
@@ -40,23 +43,15 @@ class ByteBpe:
         Texts of any length are encoded whole, each on its own, so repeated rows get the same tokens. A null
         or empty text has none. Bytes that are not UTF-8 first become U+FFFD. No rows give no rows.
         """
-        pretokenizer, cache = Pretokenizer(), {}
+        pretokenizer, merger = Pretokenizer(), _PairMerger(self.ranks)
         lengths = np.zeros(max(self.ranks.values()) + 1, np.int32)
         lengths[list(self.ranks.values())] = [len(token) for token in self.ranks]
 
-        def remember(piece: bytes) -> bytes:
-            packed = array("i", self.merge(piece)).tobytes()
-            if len(cache) >= CACHE_ENTRIES:
-                cache.clear()
-            if len(piece) <= CACHE_PIECE_BYTES:
-                cache[piece] = packed
-            return packed
-
         def encode_texts(texts):
             data, bounds = flat_bytes(texts)
             starts = pretokenizer.piece_starts(data, bounds)
             pieces = slices_of(data, np.append(starts, len(data))).dictionary_encode()
-            merged = [cache.get(piece) or remember(piece) for piece in pieces.dictionary.to_numpy(False).tolist()]
+            merged = merger.merge(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
             packed, piece_bounds = flat_bytes(pa.array(merged, pa.large_binary()).take(pieces.indices))
             ids, text_bounds = packed.view(np.int32), piece_bounds[np.searchsorted(starts, bounds)] // 4
             ends = np.cumsum(lengths.take(ids)) - np.repeat(bounds[:-1], np.diff(text_bounds))
@@ -82,11 +77,53 @@ class ByteBpe:
 
         return append_columns(encoded, ["token_ids"], decode_lists, "decoded binary")
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Join neighbouring parts, lowest rank and then leftmost first. A heap keeps a huge piece affordable."""
-        rank_of, size = self.ranks.get, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
+
+class _PairMerger:
+    """Turns pieces into packed 32-bit ids by joining neighbouring parts, lowest rank and then leftmost first."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks = ranks
+        self._cache: dict[bytes, bytes] = {}
+        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
+        splits = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
+        pairs = [(ranks[a] << 32 | ranks[b], rank) for a, b, rank in splits if a in ranks and b in ranks]
+        self._pairs, self._pair_ranks = np.array([*sorted(pairs), (_NO_TOKEN << 32 | _NO_TOKEN, _NO_TOKEN)]).T.copy()
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of distinct pieces. A piece that is a token is never taken apart."""
+        if len(self._cache) > CACHE_ENTRIES or not self._cache:
+            self._cache = {token: array("i", [rank]).tobytes() for token, rank in self._ranks.items()}
+        known = list(map(self._cache.get, pieces))
+        short = [piece for piece, ids in zip(pieces, known) if not ids and len(piece) <= CACHE_PIECE_BYTES]
+        self._cache.update(zip(short, self._merge_together(short)))
+        return [ids or self._cache.get(piece) or self._merge_long(piece) for piece, ids in zip(pieces, known)]
+
+    def _rank_at(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+        wanted = ids[places] << 32 | ids[places + 1]
+        found = np.searchsorted(self._pairs, wanted)
+        return np.where(self._pairs[found] == wanted, self._pair_ranks[found], _NO_TOKEN)
+
+    def _merge_together(self, pieces: list[bytes]) -> list[bytes]:
+        """Each pass makes the best merge of every piece at once."""
+        data, bounds = flat_bytes(pa.array(pieces, pa.binary()))
+        ids = np.insert(self._byte_ids[data], bounds[1:], _NO_TOKEN)
+        bounds = bounds + np.arange(len(bounds))
+        ranks = np.roll(self._rank_at(ids, np.arange(len(ids)) - 1), -1)
+        while True:
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), bounds[:-1])
+            places = best[best >> 32 != _NO_TOKEN] & _NO_TOKEN
+            if not len(places):
+                packed = ids.astype(np.int32).tobytes()
+                return [packed[start : stop - 4] for start, stop in pairwise((4 * bounds).tolist())]
+            ids[places] = ranks[places]
+            ids, ranks = np.delete(ids, places + 1), np.delete(ranks, places + 1)
+            bounds -= np.searchsorted(places, bounds)
+            places -= np.arange(len(places))
+            ranks[places - 1], ranks[places] = self._rank_at(ids, places - 1), self._rank_at(ids, places)
+
+    def _merge_long(self, piece: bytes) -> bytes:
+        """Passes would take quadratic time on a long piece; a heap of its pairs does not."""
+        rank_of, size = self._ranks.get, len(piece)
         # A part is known by its first byte. One that was merged away ends at -1.
         end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
         pairs = [(rank, i, i + 1, i + 2) for i in range(size - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
@@ -100,7 +137,7 @@ class ByteBpe:
                 heapq.heappush(pairs, (rank, start_before[start], start, end))
             if end < size and (rank := rank_of(piece[start : end_of[end]])) is not None:
                 heapq.heappush(pairs, (rank, start, end, end_of[end]))
-        return [rank_of(piece[start:end]) for start, end in enumerate(end_of[:size]) if end > 0]
+        return array("i", [rank_of(piece[start:end]) for start, end in enumerate(end_of[:size]) if end > 0]).tobytes()
 
 
 def decode_range(first: Column, stop: Column) -> Column:
