@@ -16,9 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetledger.llm.batches import by_position, lists_of, pieces, run_starts
+from fleetledger.llm.batches import by_position, lists_of, map_batches, pieces, run_starts
 from fleetledger.llm.columns import row_key, spare_name
 from fleetledger.llm.words import fold_windows, gram_hashes, scramble
 from fleetledger.sources.scratch import materialize_and_free
@@ -139,7 +138,7 @@ class SparseSuffixes:
                 yield pa.record_batch({"record": pa.array([row.tobytes() for row in records], pa.binary())})
 
         chosen = docs.select("doc_id", "text").sample(document_rate, 1).select(row_key().alias("key"), "text")
-        records = chosen.mapInArrow(draw, "record binary").limit(2 * size).toArrow()["record"]
+        records = map_batches(chosen, draw, "record binary").limit(2 * size).toArrow()["record"]
         return b"".join(records.to_pylist()), rate
 
     def attach_repeats(
@@ -161,7 +160,7 @@ class SparseSuffixes:
                 piece = piece.select(positions)
                 yield from self._suffixes(*piece.filter(piece.column(3).is_valid()).columns, route)
 
-        repeats = search(seeded.mapInArrow(emit, from_arrow_schema(SUFFIXES)))
+        repeats = search(map_batches(seeded, emit, SUFFIXES))
         spans = repeats.repartition("key").groupBy("key").agg(F.collect_set(F.struct("doc_id", "start", "end")))
         own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
         joined = keyed.join(spans.toDF(key, name), key, "left")
@@ -185,7 +184,7 @@ class SparseSuffixes:
                 announced = seeds[first & known]
 
         texts = docs.select(row_key().alias("key"), "text")
-        seeds = texts.mapInArrow(announce, "key long, seed long, known boolean")
+        seeds = map_batches(texts, announce, "key long, seed long, known boolean")
         holders = F.count("*").over(Window.partitionBy("seed", F.when(F.col("known"), F.col("key"))))
         repeated = seeds.withColumn("holders", holders).where("known OR holders > 1")
         low_halves = repeated.selectExpr("key", "CAST(shiftright(shiftleft(seed, 32), 32) AS int) AS seed")
@@ -235,7 +234,7 @@ def search_groups(suffixes: DataFrame, search: Callable, size: int) -> DataFrame
 
     partitions = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = suffixes.repartitionById(partitions, F.col("group")).sortWithinPartitions("group", "seed")
-    return dealt.mapInArrow(run, from_arrow_schema(FINDINGS))
+    return map_batches(dealt, run, FINDINGS)
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

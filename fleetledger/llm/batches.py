@@ -6,10 +6,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 # Bytes of text, or items of lists, that a task works on at once. A longer single value is a piece of its own.
 PIECE_SIZE = 1 << 20
+# Spark's default of 64 MB is held several times over by the JVM and by every Python worker.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def map_batches(rows: DataFrame, function: Callable, schema: pa.Schema | StructType | str) -> DataFrame:
+    """`mapInArrow` in small batches. Their size is a setting of the session, which is made unless it already is."""
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(function, from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema)
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
@@ -69,7 +79,7 @@ def append_columns(
             made = compute(*(piece.column(i) for i in given))
             yield pa.record_batch([*(piece.column(i) for i in kept), *made], names=schema.names)
 
-    return plain.mapInArrow(extend, schema).toDF(*(field.name for field in fields))
+    return map_batches(plain, extend, schema).toDF(*(field.name for field in fields))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,9 +8,8 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetledger.llm.batches import PIECE_SIZE, pieces
+from fleetledger.llm.batches import PIECE_SIZE, map_batches, pieces
 from fleetledger.llm.chat_template import parse, render, unescape
 from fleetledger.llm.columns import text_or_empty
 
@@ -62,7 +61,7 @@ def format_conversations(turns: DataFrame, section_turns: int = 256, part_chars:
     texts = (F.make_valid_utf8(text_or_empty(name)).alias(name) for name in ("role", "text"))
     dealt = turns.select(F.col("conv_id").cast("long"), section, "turn", *texts).repartition("conv_id", "section")
     ordered = dealt.sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-    return ordered.mapInArrow(lambda batches: _batches(format_parts(batches), FORMATTED), from_arrow_schema(FORMATTED))
+    return map_batches(ordered, lambda batches: _batches(format_parts(batches), FORMATTED), FORMATTED)
 
 
 def audit_formatted(formatted: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
             yield dict(zip(AUDIT.names, values))
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return ordered.mapInArrow(lambda batches: _batches(audit(batches), AUDIT), from_arrow_schema(AUDIT))
+    return map_batches(ordered, lambda batches: _batches(audit(batches), AUDIT), AUDIT)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.batches import append_columns, pieces
+from fleetledger.llm.batches import append_columns, map_batches, pieces
 from fleetledger.llm.folding import Folding
 from fleetledger.llm.labels import labelled_sample
 from fleetledger.llm.words import Words, gram_hashes
@@ -166,4 +166,4 @@ def _count_terms(sample: DataFrame) -> DataFrame:
             counts = [pa.array([kind[term] for term in terms], pa.int64()) for kind in (toxic, clean)]
             yield pa.record_batch([pa.array(terms, pa.string()), *counts], names=["term", "toxic", "clean"])
 
-    return sample.mapInArrow(count, "term string, toxic long, clean long")
+    return map_batches(sample, count, "term string, toxic long, clean long")
