@@ -3,7 +3,7 @@
 import base64
 import heapq
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +20,8 @@ CACHE_ENTRIES = 400_000
 CACHE_PIECE_BYTES = 64
 # Ends a piece, and is the rank of a pair that does not merge.
 _NO_TOKEN = (1 << 31) - 1
+_ENCODED = "token_ids array<int>, token_ends array<int>"
+_DECODED = "decoded binary"
 
 
 class ByteBpe:
@@ -43,6 +45,27 @@ class ByteBpe:
         Texts of any length are encoded whole, each on its own, so repeated rows get the same tokens. A null
         or empty text has none. Bytes that are not UTF-8 first become U+FFFD. No rows give no rows.
         """
+        return append_columns(_with_valid_text(docs), ["text"], self._encoder(), _ENCODED)
+
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Add `decoded`, the bytes that `token_ids` stand for; a column so named is replaced.
+
+        It is binary because tokens may end within a character. A null list is empty, and ids that are
+        null or not in the vocabulary stand for nothing.
+        """
+        return append_columns(encoded, ["token_ids"], self._decoder(), _DECODED)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like `decode(encode(docs))`, but with one Python worker per task instead of two."""
+        encode_texts, decode_lists = self._encoder(), self._decoder()
+
+        def both(texts):
+            ids, ends = encode_texts(texts)
+            return [ids, ends, *decode_lists(ids)]
+
+        return append_columns(_with_valid_text(docs), ["text"], both, f"{_ENCODED}, {_DECODED}")
+
+    def _encoder(self) -> Callable[[pa.Array], list]:
         pretokenizer, merger = Pretokenizer(), _PairMerger(self.ranks)
         lengths = np.zeros(max(self.ranks.values()) + 1, np.int32)
         lengths[list(self.ranks.values())] = [len(token) for token in self.ranks]
@@ -57,15 +80,9 @@ class ByteBpe:
             ends = np.cumsum(lengths.take(ids)) - np.repeat(bounds[:-1], np.diff(text_bounds))
             return [lists_of(ids, text_bounds), lists_of(ends.astype(np.int32), text_bounds)]
 
-        valid = docs.withColumn("text", F.make_valid_utf8("text"))
-        return append_columns(valid, ["text"], encode_texts, "token_ids array<int>, token_ends array<int>")
+        return encode_texts
 
-    def decode(self, encoded: DataFrame) -> DataFrame:
-        """Add `decoded`, the bytes that `token_ids` stand for; a column so named is replaced.
-
-        It is binary because tokens may end within a character. A null list is empty, and ids that are
-        null or not in the vocabulary stand for nothing.
-        """
+    def _decoder(self) -> Callable[[pa.Array], list]:
         unknown = max(self.ranks.values()) + 1
         spelled = {rank: token for token, rank in self.ranks.items()}
         vocabulary = pa.array([spelled.get(rank, b"") for rank in range(unknown + 1)], pa.large_binary())
@@ -75,7 +92,11 @@ class ByteBpe:
             data, token_bounds = flat_bytes(vocabulary.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
             return [slices_of(data, token_bounds[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())])]
 
-        return append_columns(encoded, ["token_ids"], decode_lists, "decoded binary")
+        return decode_lists
+
+
+def _with_valid_text(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text", F.make_valid_utf8("text"))
 
 
 class _PairMerger:
