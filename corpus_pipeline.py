@@ -38,11 +38,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace `text` by `token_ids` and `n_tokens`. `round_trip` says that they decode to the text, null as empty."""
-    tokenizer = default_tokenizer()
-    decoded = tokenizer.decode(tokenizer.encode(docs).drop("token_ends"))
+    decoded = default_tokenizer().round_trip(docs)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     counted = decoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": same})
-    return counted.drop("text", "decoded")
+    return counted.drop("text", "token_ends", "decoded")
 
 
 STAGES = [
