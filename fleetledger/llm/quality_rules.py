@@ -49,7 +49,8 @@ def apply_quality_rules(docs: DataFrame, host: Column | str = "source", limits:
     """
     host = F.col(host) if isinstance(host, str) else host
     key, measures, removed = (spare_name(docs, name) for name in ("row_key", "measures", "removed"))
-    measured = docs.withColumns({key: row_key(host), measures: measure_text(text_or_empty())})
+    # Spark would copy a plain column's expression into any filter on the verdict; it cannot copy a generator's.
+    measured = docs.withColumns({key: row_key(host), measures: F.explode(F.array(measure_text(text_or_empty())))})
     rows = measured.join(_boilerplate(docs, host, limits).toDF(key, removed), key, "left")
 
     n_words, numbers = F.col(measures).n_words, F.col(removed).numbers

@@ -3,7 +3,7 @@
 import re
 
 from fleetledger.llm import queries
-from fleetledger.llm.quality_rules import MEASURES, Limits, apply_quality_rules
+from fleetledger.llm.quality_rules import MEASURES, SYMBOLS, Limits, apply_quality_rules
 from fleetledger.llm.reference_sql import QUALITY_MEASURES_AND_VERDICT
 from tests.llm.corpus import (
     assert_own_columns_kept,
@@ -63,3 +63,8 @@ def test_clashing_columns_null_text_and_no_rows(spark):
 
 def test_no_python_runs_on_the_executors(spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(queries.quality_rules(spark, sample_folder("sf0.001"))))
+
+
+def test_filtering_on_the_verdict_measures_each_text_once(spark):
+    kept = apply_quality_rules(queries.read_corpus_table(spark, sample_folder("sf0.001"), "documents")).where("kept")
+    assert plan_of(kept).count(SYMBOLS) == 1
