@@ -104,28 +104,38 @@ def _count_words(spaced: Column) -> Column:
 
 
 def _count_repeated_words(words: Column) -> Column:
-    """Sorting puts equal windows side by side. Most texts are spared it, because no hash of a window repeats."""
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WORDS - 1))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WORDS)))
+    """Sorting puts equal windows side by side: first cheaply by hash, then the few that share one by their words."""
 
-    def window_at(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, REPEAT_WORDS), " ").alias("words"), start.alias("start"))
+    def window(start: Column) -> Column:
+        return F.slice(words, start, REPEAT_WORDS)
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return (window.words == F.get(windows, i - 1).words) | (window.words == F.get(windows, i + 1).words)
+    def by_hash(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window(start)), 32) + start
 
-        return F.sort_array(F.filter(windows, has_twin).start)
+    def by_words(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.array_join(window(start), " ").alias("words"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         added = F.transform(found, lambda start, i: F.least(start - F.get(found, i - 1), F.lit(REPEAT_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
-    return (
-        F.when(F.size(words) <= REPEAT_WORDS, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(starts), 0)
-        .otherwise(_let(_let(F.sort_array(F.transform(starts, window_at)), repeated_starts), covered))
-    )
+    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WORDS - 1))
+    suspects = _with_twins(F.transform(starts, by_hash), lambda hashed: F.shiftright(hashed, 32))
+    repeated = _with_twins(F.transform(suspects, by_words), lambda found: found.words)
+    return F.when(F.size(words) > REPEAT_WORDS, _let(F.sort_array(repeated.start), covered)).otherwise(0)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key, which must lead their order, with another."""
+
+    def keep(ordered: Column) -> Column:
+        def has_twin(item: Column, i: Column) -> Column:
+            return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(items), keep)
 
 
 def _boilerplate(docs: DataFrame, host: Column, limits: Limits) -> DataFrame:
