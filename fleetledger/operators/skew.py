@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetledger.functions.expressions import derive
+from fleetledger.functions.expressions import all_present, derive
 from fleetledger.sources.files import Folder
 from fleetledger.sources.scratch import materialize
 
@@ -130,7 +130,11 @@ class MeasuredTable:
         """Join `rows`, as the left side, to this table."""
         if self._is_small:
             return rows.join(F.broadcast(self.rows), list(on), how)
-        return salted_join(rows, self.rows, on, how)
+        # Rows with a null key match nothing, so they pass the shuffle by.
+        joined = salted_join(rows.where(all_present(*on)), self.rows, on, how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(rows.where(f"NOT {all_present(*on)}"), allowMissingColumns=True)
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The rows that the table names, by default in all its columns. Their scan skips files outside its range."""

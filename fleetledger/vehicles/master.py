@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetledger.functions.expressions import all_present, derive, literal, nulls_last_key, summarize
 from fleetledger.operators.ranges import remove_copies
@@ -43,11 +42,13 @@ def replace_by_key(master: DataFrame, arrivals: DataFrame) -> DataFrame:
     """
     stored, run_order = master.where(NOT_DELETED), "struct(received_at, run_id)"
     rows = stored.unionByName(arrivals, allowMissingColumns=True)
-    oldest = arrivals.selectExpr("min(received_at)").scalar()
-    contenders = rows.where(HAS_KEY).where(F.col("received_at") >= oldest)
-    latest = MeasuredTable(summarize(contenders, VEHICLE_KEY, latest=f"max({run_order})"))
-    kept = latest.join(rows.where(HAS_KEY), VEHICLE_KEY, "left").where(f"latest IS NULL OR latest = {run_order}")
-    return kept.selectExpr(*rows.columns).union(rows.where(f"NOT {HAS_KEY}"))
+    contenders = arrivals.select(*VEHICLE_KEY, "received_at", "run_id")
+    if "received_at" in stored.columns:
+        oldest = arrivals.selectExpr("min(received_at)").scalar()
+        contenders = contenders.union(stored.where(stored.received_at >= oldest).select(*contenders.columns))
+    latest = MeasuredTable(summarize(contenders.where(HAS_KEY), VEHICLE_KEY, latest=f"max({run_order})"))
+    kept = latest.join(rows, VEHICLE_KEY, "left").where(f"latest IS NULL OR latest = {run_order}")
+    return kept.selectExpr(*rows.columns)
 
 
 def merge_audit(master: DataFrame, records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from fleetledger.operators import skew
 from fleetledger.operators.components import linked_components
 from fleetledger.operators.keys import RepeatedKeyError, require_unique
 from fleetledger.operators.ordered import (
@@ -95,6 +96,18 @@ def test_salted_join_spreads_a_hot_key(spark, skewed, shape):
     assert max(tasks.values()) < ROWS / 6
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
+def test_a_measured_table_joins_alike_whether_or_not_it_is_broadcast(spark, skewed, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    table = spark.createDataFrame([("hot", 1), ("5", 3), (None, 4)], "key string, value int")
+    measured = skew.MeasuredTable(table)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ("Broadcast" in plan_of(measured.join(skewed, ["key"]))) == bool(broadcast_bytes)
+    for how in ("left", "left_anti"):
+        assert_same_rows(bag(measured.join(skewed, ["key"], how)), bag(skewed.join(table, "key", how)))
+    assert_same_rows(bag(measured.matching(skewed, ["key"])), bag(skewed.join(table, "key", "left_semi")))
+
+
 def test_salted_join_refuses_to_keep_copied_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed, ["key"], "full")
