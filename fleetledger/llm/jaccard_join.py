@@ -21,7 +21,7 @@ from fleetledger.llm.columns import row_key
 from fleetledger.llm.links import classify_members, collapse_copies, compare_tiles, find_classes
 from fleetledger.llm.words import Words, gram_hashes, scramble
 from fleetledger.operators.skew import salted_join
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import materialize, materialize_and_free
 
 _SHINGLES_AT_ONCE = 4096
 
@@ -132,7 +132,7 @@ def _arrange_blocks(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
     """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.xxhash64("node")).alias("hub"))
-    shared = materialize(salted_join(entries, hubs.where("size > 1").drop("size"), ["bucket"]))
+    shared = materialize_and_free(salted_join(entries, hubs.where("size > 1").drop("size"), ["bucket"]))
 
     homes = shared.groupBy("node").agg(F.min("hub").alias("home"), F.collect_list("bucket").alias("buckets"))
     housed = homes.join(nodes.select("node", "first.key", "first.id", "copies", "n_shingles"), "node")

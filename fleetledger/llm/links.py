@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.batches import groups
+from fleetledger.llm.batches import groups, map_batches
 from fleetledger.operators.components import connected_components
 from fleetledger.operators.skew import salted_join
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import materialize, materialize_and_free
 
 
 def collapse_copies(members: DataFrame, *aggregates: Column) -> DataFrame:
@@ -47,7 +47,7 @@ def compare_tiles(visitors: DataFrame, compare: Callable[[pa.RecordBatch, pa.Rec
     # Comparing costs far more per byte than shuffling, so small partitions must not be merged.
     partitions = int(visitors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = tiled.drop("partners", "partner").repartition(partitions, "low", "high").sortWithinPartitions("low", "high")
-    return materialize(dealt.mapInArrow(run, "node binary, root binary, n_links long"))
+    return materialize_and_free(map_batches(dealt, run, "node binary, root binary, n_links long"))
 
 
 def _summary(tile: pa.RecordBatch, one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
@@ -71,9 +71,8 @@ def find_classes(nodes: DataFrame, tiles: DataFrame) -> DataFrame:
     linked = materialize(components.join(counts, "node").join(nodes.select("node", "first"), "node"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = salted_join(linked.drop("first"), leaders, ["component"])
-    return nodes.join(led, "node", "left").selectExpr(
-        "node", "copies - 1 + coalesce(n_links, 0) AS n_links", "coalesce(leader, first) AS first"
-    )
+    columns = ("node", "copies - 1 + coalesce(n_links, 0) AS n_links", "coalesce(leader, first) AS first")
+    return materialize(nodes.join(led, "node", "left").selectExpr(*columns))
 
 
 def classify_members(members: DataFrame, classes: DataFrame) -> DataFrame:
