@@ -116,8 +116,10 @@ def _classes(docs: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFram
 
     nodes = materialize(collapse_copies(members, *(F.first(name).alias(name) for name in ("n_shingles", "buckets"))))
     texts = docs.select(row_key().alias("key"), "doc_id", "text").dropDuplicates(["key"])
-    visitors = _arrange_blocks(nodes, join).join(texts, "key").where("id <=> doc_id").drop("key", "id", "doc_id")
-    visitors = append_columns(visitors, ["text"], shingle, "shingles binary, min_hashes binary", drop=["text"])
+    paired = _arrange_blocks(nodes, join).join(texts, "key")
+    shingled = append_columns(paired, ["text"], shingle, "shingles binary, min_hashes binary", drop=["text"])
+    # This guards against two rows with one key. As part of the join it would shuffle all texts a second time.
+    visitors = shingled.where("id <=> doc_id").drop("key", "id", "doc_id")
 
     steps = [*range(join.values_per_step, join.n_values, join.values_per_step), join.n_values]
     compare = partial(_compare, join.threshold, {compared: join.fewest_matches(compared) for compared in steps})
