@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import append_columns, bounds_of, lists_of, owners_of
 from fleetledger.llm.links import classify_members, collapse_copies, compare_tiles, find_classes
-from fleetledger.operators.skew import salted_join
+from fleetledger.operators.skew import MeasuredTable
 from fleetledger.sources.scratch import materialize
 
 SAMPLES_PER_CENTRE = 32
@@ -173,7 +173,7 @@ def _arrange_blocks(assigned: DataFrame, block_size: int) -> DataFrame:
     def block(number):
         return F.xxhash64("cell", F.size("embedding"), number)
 
-    return salted_join(seats, sizes.where("outer_blocks > 0"), ["cell"]).withColumns(
+    return MeasuredTable(sizes.where("outer_blocks > 0")).join(seats, ["cell"]).withColumns(
         {
             "block": block(F.expr("IF(core, -1 - pmod(hash(node), core_blocks), pmod(hash(node), outer_blocks))")),
             "partners": F.transform(F.expr("sequence(IF(core, 0, -core_blocks), outer_blocks - 1)"), block),
@@ -185,7 +185,7 @@ def _core_links(assigned: DataFrame) -> DataFrame:
     """What comparing each core with itself would report."""
     cores = assigned.where("core").selectExpr("cells[0] AS cell", "node", "copies")
     totals = cores.groupBy("cell").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
-    return salted_join(cores, totals, ["cell"]).selectExpr("node", "root", "total - copies AS n_links")
+    return MeasuredTable(totals).join(cores, ["cell"]).selectExpr("node", "root", "total - copies AS n_links")
 
 
 def _nearest(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
