@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 
 from fleetledger.functions.expressions import summarize
 from fleetledger.operators.skew import salted_join
-from fleetledger.sources.scratch import materialize
+from fleetledger.sources.scratch import materialize, materialize_as_table
+
+# Each pass triples the digits of Spark's size estimate; writing the edges as a table starts it afresh.
+_PASSES_PER_TABLE = 4
 
 
 def linked_components(memberships: DataFrame) -> DataFrame:
@@ -30,6 +33,8 @@ def connected_components(pairs: DataFrame, one: str, other: str) -> DataFrame:
     while not merges or edges.count():
         merges.append(_choose_merges(edges, len(merges)))
         edges = _contract(edges, merges[-1])
+        if len(merges) % _PASSES_PER_TABLE == 0:
+            edges = materialize_as_table(edges)
 
     components = merges.pop().withColumnRenamed("target", "component")
     for merged in reversed(merges):

@@ -35,6 +35,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: readers prune columns, share out small files and know the true size.
+
+    A checkpoint inherits Spark's size estimate, which is a product over all joins behind it. In a loop
+    of joins, the number of its digits grows exponentially.
+    """
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_and_free(rows: DataFrame) -> DataFrame:
     """`materialize`, and let Spark drop the shuffle files behind the rows without waiting for garbage collection."""
     with unless_set(rows.sparkSession, _SHUFFLE_CLEANUP):

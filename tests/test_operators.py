@@ -23,6 +23,7 @@ from fleetledger.operators.ordered import (
 )
 from fleetledger.operators.ranges import explode_range, overlapping_spans, remove_copies
 from fleetledger.operators.skew import MIN_PART_ROWS_SETTING, find_hot_keys, salted_join
+from fleetledger.sources.scratch import materialize, materialize_as_table
 from tests.support import assert_same_rows, bag, plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("tiny_parts")
@@ -149,6 +150,15 @@ def test_components_of_a_long_chain_a_large_star_and_pairs(spark):
     assert sorted(map(sorted, members.values())) == list(map(list, expected))
 
 
+def test_a_table_forgets_the_size_estimate_that_a_checkpoint_inherits(spark):
+    def estimate(rows):
+        return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+    joined = spark.range(1000).join(spark.range(1000), "id").join(spark.range(1000), "id")
+    table = materialize_as_table(joined)
+    assert table.count() == 1000 and estimate(table) < 10**5 and estimate(materialize(joined)) > 10**9
+
+
 def test_a_repeated_key_names_its_table(spark):
     unique = spark.range(5)
     require_unique("id", first=unique, second=unique)
