@@ -2,25 +2,27 @@
 
 Bands of MinHash values propose candidates. A candidate's values are then compared a few at a time, and it
 is dropped as soon as the posterior probability that it reaches the threshold falls below a tolerance.
-The rest are verified exactly (BayesLSH-Lite: Satuluri and Parthasarathy, 2012).
+The rest are verified exactly (BayesLSH-Lite: Satuluri and Parthasarathy, 2012). In a group that fills
+many blocks, the pairs that the triangle inequality already proves are counted without a comparison (see `crowds`).
 """
 
 import hashlib
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import append_columns, bounds_of, flat_bytes, lists_of, owners_of, run_starts, slices_of
 from fleetledger.llm.columns import row_key
-from fleetledger.llm.links import classify_members, collapse_copies, compare_tiles, find_classes
-from fleetledger.llm.words import Words, gram_hashes, scramble
-from fleetledger.operators.skew import salted_join
+from fleetledger.llm.crowds import find_cores
+from fleetledger.llm.links import classify_members, collapse_copies, compare_tiles, find_classes, link_cores
+from fleetledger.llm.words import scramble, shingle_sets
+from fleetledger.operators.skew import MeasuredTable, salted_join
 from fleetledger.sources.scratch import materialize, materialize_and_free
 
 _SHINGLES_AT_ONCE = 4096
@@ -32,7 +34,9 @@ class JaccardJoin:
 
     With the defaults, a pair exactly at the threshold shares no band once in 20,000 times, and closer
     pairs far less often. A block holds about `block_documents` documents or `block_shingles` shingles at
-    most; larger groups are compared block by block.
+    most; larger groups are compared block by block. That sends each text to every block of its group, while
+    finding the group's core takes a few passes, so it is sought from `crowd_blocks` blocks on. No link
+    depends on these three sizes, except that a core also has those that share no band.
     """
 
     threshold: float = 0.8
@@ -43,6 +47,7 @@ class JaccardJoin:
     tolerance: float = 1e-5
     block_documents: int = 1_000
     block_shingles: int = 500_000
+    crowd_blocks: int = 8
 
     @property
     def n_values(self) -> int:
@@ -69,8 +74,10 @@ def jaccard_join(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFram
 
     Texts of any length are used whole; one shorter than a shingle is a single shingle. Null and wordless
     texts link with nothing. Repeated rows link with each other. A null id never names a class that has
-    another. Other columns are ignored, and no rows give no rows. Exact copies cost nothing, but exact
-    counts for n different texts that all resemble each other take n * n comparisons, spread over tasks.
+    another. Other columns are ignored, and no rows give no rows.
+
+    Exact copies take linear work, and so do near copies within half the linking distance of their group's usual
+    text. Each looser copy is compared with its whole group, in tiles spread over tasks.
     """
     members = _sketch(docs, join)
     return classify_members(members, _classes(docs, members, join)).withColumnRenamed("id", "doc_id")
@@ -93,7 +100,7 @@ def _sketch(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each row's `id`, `key`, `node` (a digest of its shingles), `n_shingles` and `buckets`, one for each band."""
 
     def sketch(texts):
-        shingles, bounds = _shingle_sets(texts, join.shingle_words)
+        shingles, bounds = shingle_sets(texts, join.shingle_words)
         banded = _min_hashes(shingles, bounds, join.n_values).reshape(len(texts), join.bands, join.band_values)
         buckets = np.tile(scramble(np.arange(join.bands, dtype=np.uint64)), (len(texts), 1))
         for values in np.moveaxis(banded, 2, 0):
@@ -109,57 +116,83 @@ def _sketch(docs: DataFrame, join: JaccardJoin) -> DataFrame:
 
 def _classes(docs: DataFrame, members: DataFrame, join: JaccardJoin) -> DataFrame:
     def shingle(texts):
-        shingles, bounds = _shingle_sets(texts, join.shingle_words)
+        shingles, bounds = shingle_sets(texts, join.shingle_words)
         values = _min_hashes(shingles, bounds, join.n_values).view(np.uint8)
         value_bounds = np.arange(len(texts) + 1) * values.shape[1]
         return [slices_of(shingles.view(np.uint8), 8 * bounds), slices_of(values.ravel(), value_bounds)]
 
     nodes = materialize(collapse_copies(members, *(F.first(name).alias(name) for name in ("n_shingles", "buckets"))))
-    texts = docs.select(row_key().alias("key"), "doc_id", "text").dropDuplicates(["key"])
-    paired = _arrange_blocks(nodes, join).join(texts, "key")
+    texts = docs.select(row_key().alias("key"), "doc_id", "text")
+    housed, proven = _find_homes(nodes, join), []
+    crowded = housed.where(F.col("n_blocks") >= join.crowd_blocks)
+    if not crowded.isEmpty():
+        housed = _separate_cores(housed, crowded, texts, join)
+        proven.append(link_cores(housed.where("in_core").selectExpr("home AS core", "node", "copies")))
+    paired = _arrange_blocks(housed).join(texts.dropDuplicates(["key"]), "key")
     shingled = append_columns(paired, ["text"], shingle, "shingles binary, min_hashes binary", drop=["text"])
     # This guards against two rows with one key. As part of the join it would shuffle all texts a second time.
     visitors = shingled.where("id <=> doc_id").drop("key", "id", "doc_id")
 
     steps = [*range(join.values_per_step, join.n_values, join.values_per_step), join.n_values]
     compare = partial(_compare, join.threshold, {compared: join.fewest_matches(compared) for compared in steps})
-    return find_classes(nodes, compare_tiles(visitors, compare))
+    return find_classes(nodes, reduce(DataFrame.unionByName, proven, compare_tiles(visitors, compare)))
 
 
-def _arrange_blocks(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Give each node that shares a bucket a `block`, and as `partners` all the blocks found in its buckets.
+def _find_homes(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The nodes that share `buckets` with others, each with the `home` of its smallest neighbour.
 
-    Any arrangement brings every candidate pair into exactly one tile. Following the smallest neighbour
-    puts most groups of near copies into a single block, so that their shingles travel once.
+    Most groups of near copies thus get one home and one block, so that their shingles travel once.
     """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     hubs = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.xxhash64("node")).alias("hub"))
     shared = materialize_and_free(salted_join(entries, hubs.where("size > 1").drop("size"), ["bucket"]))
 
-    homes = shared.groupBy("node").agg(F.min("hub").alias("home"), F.collect_list("bucket").alias("buckets"))
-    housed = homes.join(nodes.select("node", "first.key", "first.id", "copies", "n_shingles"), "node")
+    # The list is hashed into a salt, so a retried task must give it in the same order.
+    buckets = F.sort_array(F.collect_list("bucket")).alias("buckets")
+    homes = shared.groupBy("node").agg(F.min("hub").alias("home"), buckets).withColumn("in_core", F.lit(False))
+    return _size_homes(homes.join(nodes.select("node", "first.key", "first.id", "copies", "n_shingles"), "node"), join)
+
+
+def _size_homes(housed: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Add the `n_nodes` of each node's home, and the `n_blocks` that they fill."""
     load = F.greatest(F.count("*") / join.block_documents, F.sum("n_shingles") / join.block_shingles)
-    sized = salted_join(housed, housed.groupBy("home").agg(F.ceil(load).alias("n_blocks")), ["home"])
-    block = F.xxhash64("home", F.pmod(F.hash("node"), "n_blocks")).alias("block")
-    placed = materialize(sized.select("node", "key", "id", "copies", block, "buckets"))
-
-    seats = placed.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    present = seats.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
-    partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners")
-    return salted_join(seats, present, ["bucket"]).groupBy("node", "key", "id", "copies", "block").agg(partners)
-
-
-def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct shingle hashes of all texts end to end, and the bounds between texts."""
-    words = Words.of(texts)
-    hashes = words.hashes()
-    grams = gram_hashes(hashes, size)
-    sets = []
-    for start, stop in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
-        short = stop - start < size
-        found = gram_hashes(hashes[start:stop], stop - start) if short else np.sort(grams[start : stop - size + 1])
-        sets.append(found[run_starts(found)])
-    return np.concatenate(sets), bounds_of([len(found) for found in sets])
+    sizes = housed.groupBy("home").agg(F.count("*").alias("n_nodes"), F.ceil(load).alias("n_blocks"))
+    return materialize(salted_join(housed, sizes, ["home"]))
+
+
+def _separate_cores(housed: DataFrame, crowded: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Give the core of each crowded home a home of its own, and mark its nodes as `in_core`."""
+    wanted = MeasuredTable(crowded.select("key", "id", "node", "home", "n_nodes"))
+    found = wanted.join(texts, ["key"]).where("id <=> doc_id")
+    crowds = materialize_and_free(found.select("node", "home", "n_nodes", "text").distinct())
+    marked = housed.join(find_cores(crowds, join.threshold, join.shingle_words), "node", "left")
+    moved = marked.withColumns({"home": F.coalesce("centre", "home"), "in_core": F.col("centre").isNotNull()})
+    return _size_homes(moved.drop("centre", "n_nodes", "n_blocks"), join)
+
+
+def _arrange_blocks(housed: DataFrame) -> DataFrame:
+    """Give each node a `block`, and as `partners` the blocks found in its buckets, but for those of its own core.
+
+    Every candidate pair outside a core meets in exactly one tile. Buckets list *units*, which are single blocks
+    or whole cores, so that their lists do not grow with a core.
+    """
+
+    def own_number(count: str) -> Column:
+        return F.pmod(F.hash("node"), count)
+
+    def blocks_of(unit: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), unit.n_blocks - 1), lambda number: F.xxhash64(unit.home, number))
+
+    single = F.struct(F.xxhash64("home", own_number("n_blocks")).alias("home"), F.lit(1).cast("long").alias("n_blocks"))
+    placed = housed.withColumn("unit", F.when(F.col("in_core"), F.struct("home", "n_blocks")).otherwise(single))
+    block = F.xxhash64("unit.home", own_number("unit.n_blocks")).alias("block")
+    seats = placed.select("node", "key", "id", "copies", block, "unit", "in_core", F.explode("buckets").alias("bucket"))
+    present = seats.groupBy("bucket").agg(F.collect_set("unit").alias("units"))
+
+    others = F.when(F.col("in_core"), F.array_remove("units", F.col("unit"))).otherwise(F.col("units"))
+    met = F.array_distinct(F.flatten(F.collect_list(others)))
+    visits = salted_join(seats, present, ["bucket"]).groupBy("node", "key", "id", "copies", "block")
+    return visits.agg(F.flatten(F.transform(met, blocks_of)).alias("partners")).where("size(partners) > 0")
 
 
 def _min_hashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import groups, map_batches
 from fleetledger.operators.components import connected_components
-from fleetledger.operators.skew import salted_join
+from fleetledger.operators.skew import MeasuredTable, salted_join
 from fleetledger.sources.scratch import materialize, materialize_and_free
 
 
@@ -64,6 +64,12 @@ def _summary(tile: pa.RecordBatch, one: np.ndarray, other: np.ndarray) -> pa.Rec
     return pa.record_batch(columns, names=["node", "root", "n_links"])
 
 
+def link_cores(cores: DataFrame) -> DataFrame:
+    """What `compare_tiles` would report for rows of `core`, `node` and `copies`, where all nodes of a core link."""
+    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return MeasuredTable(totals).join(cores, ["core"]).selectExpr("node", "root", "total - copies AS n_links")
+
+
 def find_classes(nodes: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per `node`: the `n_links` of each of its copies, and the `first` member that links lead to from it."""
     counts = tiles.groupBy("node").agg(F.sum("n_links").alias("n_links"))

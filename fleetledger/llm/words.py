@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from fleetledger.llm.batches import flat_bytes
+from fleetledger.llm.batches import bounds_of, flat_bytes, run_starts
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -80,5 +80,18 @@ class Words:
         return hashes
 
 
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct shingle hashes of all texts end to end, and the bounds between texts."""
+    words = Words.of(texts)
+    hashes = words.hashes()
+    grams = gram_hashes(hashes, size)
+    sets = []
+    for start, stop in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
+        short = stop - start < size
+        found = gram_hashes(hashes[start:stop], stop - start) if short else np.sort(grams[start : stop - size + 1])
+        sets.append(found[run_starts(found)])
+    return np.concatenate(sets), bounds_of([len(found) for found in sets])
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetledger.llm import queries
+from fleetledger.llm import links, queries
 from fleetledger.llm.embedding_dedup import CellIndex, dedup_embeddings, spherical_k_means
 from fleetledger.llm.jaccard_join import JaccardJoin, drop_near_duplicates, jaccard_join
 from tests.llm.corpus import assert_own_columns_kept, by_id, documents, prose, rows_of, with_clashing_columns
@@ -54,13 +54,37 @@ def families():
     return texts
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(block_documents=16)])
+@pytest.mark.parametrize("join", [JaccardJoin(), *(JaccardJoin(block_documents=16, crowd_blocks=n) for n in (2, 99))])
 def test_jaccard_join_finds_every_link_however_groups_are_cut(spark, join):
     texts = families()
     found = by_id(jaccard_join(documents(spark, texts), join))
     assert [(row["n_links"], row["class_id"]) for row in found] == all_pairs_of_texts(texts)
 
 
+def edited(text: str, place: int, mark: str) -> str:
+    words = text.split()
+    words[place % len(words)] = mark
+    return " ".join(words)
+
+
+def test_tight_crowds_are_counted_exactly_without_comparing_their_pairs(spark, tiny_parts, monkeypatch):
+    visits = []
+
+    def counting(visitors, compare):
+        visits.append(visitors.selectExpr("explode(partners)").count())
+        return links.compare_tiles(visitors, compare)
+
+    monkeypatch.setattr("fleetledger.llm.jaccard_join.compare_tiles", counting)
+    crowds = [edited(prose(seed, 150), 7 * number, f"edit{number}") for seed in (1, 2) for number in range(200)]
+    looser = [edited(edited(crowds[number], 40, "second"), 90, "third") for number in range(3)]
+    texts = crowds + looser + crowds[:5]
+    docs = documents(spark, texts)
+    found = by_id(jaccard_join(docs.union(docs.where("doc_id = 407")), JaccardJoin(block_documents=10)))
+    assert [(row["n_links"], row["class_id"]) for row in found] == all_pairs_of_texts([*texts, texts[407]])
+    # Each crowd fills 20 blocks, so comparing them with each other would take 20 visits per text.
+    assert visits[0] < 2 * len(texts)
+
+
 def test_jaccard_query_matches_all_pairs_on_the_sample_with_hot_keys_split(spark, tiny_parts):
     folder = sample_folder("sf0.001")
     texts = [row["text"] for row in sorted(read_rows(folder, "documents"), key=lambda row: row["doc_id"])]
