@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetledger.llm.batches import PIECE_SIZE, map_batches, pieces
 from fleetledger.llm.chat_template import parse, render, unescape
 from fleetledger.llm.columns import text_or_empty
+from fleetledger.operators.skew import MeasuredTable
 
 TRAINED_ROLE = "assistant"
 FORMATTED = pa.schema(
@@ -19,6 +20,7 @@ FORMATTED = pa.schema(
         "conv_id": pa.int64(),
         "section": pa.int64(),
         "part": pa.int64(),
+        "whole": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
     }
@@ -33,6 +35,8 @@ AUDIT = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+# A row that is either a finished audit or a part that still waits for the rest of its conversation.
+_AUDIT_OR_PART = pa.unify_schemas([AUDIT, FORMATTED])
 # What a row or turn counts for besides its text, so that empty ones also fill a batch or part.
 _OVERHEAD_CHARS = 64
 
@@ -41,9 +45,9 @@ def format_conversations(turns: DataFrame, section_turns: int = 256, part_chars:
     """Render rows of `conv_id`, `turn`, `role` and `text` with the template of `chat_template`.
 
     Returns FORMATTED rows. `loss_spans` are the code point ranges of the assistant's texts, end excluded.
-    An ordinary conversation is one row. A longer one is several, which in (`section`, `part`) order, null
-    last, make up its text: each `section_turns` turn numbers are a section that any task may take, and a
-    part ends with the turn that brings it to about `part_chars`. No text is cut, however long.
+    An ordinary conversation is one row, marked `whole`. A longer one is several, which in (`section`, `part`)
+    order, null last, make up its text: each `section_turns` turn numbers are a section that any task may take,
+    and a part ends with the turn that brings it to about `part_chars`. No text is cut, however long.
 
     Null roles and texts are empty, rows without an id are one conversation, and null turn numbers come last.
     Rows with the same number, repeated ones too, are all kept, in order of role and text. Other columns
@@ -52,14 +56,16 @@ def format_conversations(turns: DataFrame, section_turns: int = 256, part_chars:
 
     def format_parts(batches):
         for (conv_id, section), rows in groupby(_rows(batches), itemgetter("conv_id", "section")):
-            for part, said in enumerate(_bunches(rows, part_chars)):
+            for part, (said, more) in enumerate(pairwise(chain(_bunches(rows, part_chars), [None]))):
                 text, parsed = render([(row["role"], row["text"]) for row in said])
                 spans = [{"start": turn.start, "end": turn.end} for turn in parsed if turn.role == TRAINED_ROLE]
-                yield {"conv_id": conv_id, "section": section, "part": part, "text": text, "loss_spans": spans}
+                whole = not (part or more or said[0]["divided"])
+                yield dict(zip(FORMATTED.names, (conv_id, section, part, whole, text, spans)))
 
     section = F.expr(f"CAST(turn AS bigint) div {section_turns:d}").alias("section")
     texts = (F.make_valid_utf8(text_or_empty(name)).alias(name) for name in ("role", "text"))
-    dealt = turns.select(F.col("conv_id").cast("long"), section, "turn", *texts).repartition("conv_id", "section")
+    sectioned = turns.select(F.col("conv_id").cast("long"), section, "turn", *texts)
+    dealt = _mark_divided(sectioned).repartition("conv_id", "section")
     ordered = dealt.sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     return map_batches(ordered, lambda batches: _batches(format_parts(batches), FORMATTED), FORMATTED)
 
@@ -68,27 +74,44 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
     """Read FORMATTED rows back into one AUDIT row per conversation, to hold against its source.
 
     `turns_sha256` is over role, LF, text, LF of each parsed turn. `loss_chars` and `loss_sha256` are over the
-    unescaped text under the loss mask. A digest cannot be split, so a conversation's rows stream through one
-    task, which holds only a few of them at a time.
+    unescaped text under the loss mask. A `whole` conversation is read where it lies. A digest cannot be split,
+    so the rows of any other are shuffled to one task, which holds only a few of them at a time.
     """
 
-    def audit(batches):
-        for conv_id, rows in groupby(_rows(batches), itemgetter("conv_id")):
-            all_turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for row in rows:
-                parsed = parse(row["text"])
-                trained = "".join(unescape(row["text"][span["start"] : span["end"]]) for span in row["loss_spans"])
-                all_turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in parsed).encode())
-                loss.update(trained.encode())
-                n_turns += len(parsed)
-                loss_chars += len(trained)
-                formatted_chars += len(row["text"])
-            values = (conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars)
-            yield dict(zip(AUDIT.names, values))
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return map_batches(ordered, lambda batches: _batches(audit(batches), AUDIT), AUDIT)
+    def audit_whole(batches):
+        return _batches((_audit([row]) if row["whole"] else row for row in _rows(batches)), _AUDIT_OR_PART)
+
+    def audit_rest(batches):
+        for _, rows in groupby(_rows(batches), itemgetter("conv_id")):
+            first = next(rows)
+            yield first if first["text"] is None else _audit(chain([first], rows))
+
+    dealt = map_batches(formatted, audit_whole, _AUDIT_OR_PART).repartition("conv_id")
+    ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    return map_batches(ordered, lambda batches: _batches(audit_rest(batches), AUDIT), AUDIT)
+
+
+def _mark_divided(turns: DataFrame) -> DataFrame:
+    """Add `divided`: true in conversations of several sections, else null. Finding those reads no text."""
+    keyed = turns.withColumn("conversation", F.xxhash64("conv_id"))
+    divided = (F.min(F.struct("section")) != F.max(F.struct("section"))).alias("divided")
+    long_ones = MeasuredTable(keyed.groupBy("conversation").agg(divided).where("divided"))
+    return long_ones.join(keyed, ["conversation"], "left").drop("conversation")
+
+
+def _audit(parts: Iterable[dict]) -> dict:
+    all_turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for row in parts:
+        parsed = parse(row["text"])
+        trained = "".join(unescape(row["text"][span["start"] : span["end"]]) for span in row["loss_spans"])
+        all_turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in parsed).encode())
+        loss.update(trained.encode())
+        n_turns += len(parsed)
+        loss_chars += len(trained)
+        formatted_chars += len(row["text"])
+    values = (row["conv_id"], n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars)
+    return dict(zip(AUDIT.names, values))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -104,7 +127,7 @@ def _bunches(rows: Iterable[dict], chars: int) -> Iterator[list[dict]]:
     bunch, size = [], 0
     for row in rows:
         bunch.append(row)
-        size += len(row.get("text", "")) + _OVERHEAD_CHARS
+        size += len(row.get("text") or "") + _OVERHEAD_CHARS
         if size >= chars:
             yield bunch
             bunch, size = [], 0

@@ -81,6 +81,16 @@ def test_a_huge_conversation_is_formatted_in_parts_and_loses_nothing(spark):
     assert rows_of(audit_formatted(formatted)) == [audit_of(1, turns)]
 
 
+def test_only_a_conversation_of_one_row_is_whole(spark):
+    short = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 900, "user", "late start"), (3, None, "user", "c")]
+    divided = [(conv_id, turn, "assistant", "d") for conv_id in (4, None) for turn in (0, None)]
+    parted = [(5, turn, "assistant", "e" * 500) for turn in range(2)]
+    formatted = format_conversations(turns_of(spark, short + divided + parted), part_chars=400)
+    found = [(row["conv_id"], row["whole"]) for row in by_id(formatted, "conv_id")]
+    assert found == [(1, True), (2, True), (3, True), *[(4, False)] * 2, *[(5, False)] * 2, *[(None, False)] * 2]
+    assert [row["n_turns"] for row in by_id(audit_formatted(formatted), "conv_id")] == [2, 1, 1, 2, 2, 2]
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(audit_formatted(format_conversations(turns_of(spark, [])))) == []
 
