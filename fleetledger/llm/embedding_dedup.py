@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetledger.llm.batches import append_columns, bounds_of, lists_of, owners_of
-from fleetledger.llm.links import classify_members, collapse_copies, compare_tiles, find_classes
+from fleetledger.llm.links import classify_members, collapse_copies, compare_tiles, find_classes, link_cores
 from fleetledger.operators.skew import MeasuredTable
 from fleetledger.sources.scratch import materialize
 
@@ -67,7 +67,8 @@ def dedup_embeddings(vectors: DataFrame, threshold: float = 0.95, index: CellInd
     outputs = "cells array<long>, core boolean"
     assigned = materialize(append_columns(nodes.drop("first"), ["embedding"], assign, outputs))
     compared = compare_tiles(_arrange_blocks(assigned, index.block_size), partial(_compare, threshold))
-    classes = find_classes(nodes, compared.unionByName(_core_links(assigned)))
+    cores = assigned.where("core").selectExpr("cells[0] AS core", "node", "copies")
+    classes = find_classes(nodes, compared.unionByName(link_cores(cores)))
     return classify_members(members, classes).selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "id <=> class_id AS kept"
     )
@@ -181,13 +182,6 @@ def _arrange_blocks(assigned: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _core_links(assigned: DataFrame) -> DataFrame:
-    """What comparing each core with itself would report."""
-    cores = assigned.where("core").selectExpr("cells[0] AS cell", "node", "copies")
-    totals = cores.groupBy("cell").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
-    return MeasuredTable(totals).join(cores, ["cell"]).selectExpr("node", "root", "total - copies AS n_links")
-
-
 def _nearest(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     count = min(count, len(centres))
     found = np.empty((len(directions), count), np.int64)
