@@ -68,7 +68,9 @@ def read_invoices(invoices: OrderedGroups, count_repeats: bool) -> DataFrame:
     findings = _read_whole(invoices)
     if invoices.sliced is None:
         return findings
-    return findings.unionByName(_join_slices(materialize(_read_slices(invoices)), invoices.by))
+    large = _join_slices(materialize(_read_slices(invoices)), invoices.by)
+    # Unless these few rows are stored, the tasks that sort the whole invoices also join the slices and the headers.
+    return findings.unionByName(materialize(large))
 
 
 def _judge(rows: DataFrame, partition: list[str], order: list[str]) -> DataFrame:

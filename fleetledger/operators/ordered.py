@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from fleetledger.functions.expressions import derive, nulls_last_key, summarize
-from fleetledger.operators.skew import SAMPLE_SEED, SAMPLES_PER_PART, HotKeys, hot_keys_in, sample_of, sample_rate
+from fleetledger.operators.skew import (
+    SAMPLE_SEED,
+    SAMPLES_PER_PART,
+    HotKeys,
+    hot_keys_in,
+    sample_of,
+    sample_rate,
+    spread,
+)
 from fleetledger.sources.scratch import materialize
 
 # The column that numbers the slices of a large group, in the group's order.
@@ -137,12 +145,15 @@ def ordered_groups(
 
     Rows that tie stay in one slice, so the order should tell rows apart. Where rows repeat, ask
     for `count_copies`: it keeps the distinct `by` and `order` values with their number of `copies`.
+    A task then holds its rows twice, to count and to sort them, so the tasks are sized by their rows.
     """
     by, order = list(by), list(order)
 
     def gathered(some: DataFrame, partition: list[str]) -> DataFrame:
+        if not count_copies:
+            return some
         # What fits in a task is reduced after the one shuffle that it needs anyway.
-        return summarize(some.repartition(*partition), partition + order, copies="count(*)") if count_copies else some
+        return summarize(spread(some, partition, hot.all_rows), partition + order, copies="count(*)")
 
     # One narrow sample serves both to find the hot groups and to cut them.
     sample = sample_of(rows, by + order[:1]).persist()
@@ -159,7 +170,8 @@ def ordered_groups(
         cuts = _Cuts.pick(sample_of(large, by + order), hot, order)
     if cuts.repeat and count_copies:
         # The copies of one row would fill more than a task, so they are counted before they are shuffled.
-        sliced = cuts.with_slice(summarize(large, by + order, copies="count(*)"))
+        counted = summarize(large, by + order, copies="count(*)")
+        sliced = spread(cuts.with_slice(counted), [*by, SLICE], hot.all_rows)
     else:
         sliced = gathered(cuts.with_slice(large), [*by, SLICE])
     return OrderedGroups(by, order, gathered(rows.where(f"NOT {hot.condition}"), by), sliced)

@@ -1,9 +1,11 @@
 """The shapes of plans on which the jobs depend at scale."""
 
+from itertools import pairwise
+
 import pytest
 
 from fleetledger.invoices import queries as invoices
-from fleetledger.invoices.lines import summarize_lines
+from fleetledger.invoices.lines import summarize_lines, with_line_summary
 from fleetledger.invoices.selection import Scope, count_invoices
 from fleetledger.operators import skew
 from fleetledger.operators.ordered import ordered_groups, sum_so_far
@@ -73,6 +75,15 @@ def test_a_full_pass_with_a_sliced_invoice_reads_the_lines_four_times(spark, hot
     assert len(scans) == 4
 
 
+def test_the_tasks_that_sort_lines_join_neither_slices_nor_headers(hot_invoice):
+    summary = summarize_lines(hot_invoice.read("invoice_lines"))
+    plan = plan_of(summary)
+    assert (plan.count("Sort ["), plan.count("Join")) == (1, 0)
+    steps = plan_of(with_line_summary(hot_invoice.read("invoice_headers"), summary)).splitlines()
+    (after_summary,) = [step for step, source in pairwise(steps) if "Union" in source]
+    assert "Exchange hashpartitioning" in after_summary
+
+
 @pytest.mark.parametrize(("broadcast_bytes", "expected_scans"), [(1 << 20, 2), (0, 4)])
 def test_a_page_pushes_its_run_and_ids_into_the_scans(spark, hot_invoice, monkeypatch, broadcast_bytes, expected_scans):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
