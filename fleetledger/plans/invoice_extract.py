Write the regional extract's pending rows without shuffling them

Symptom: invoice_extract_restart wrote and read 482 MB of shuffle for 0.06 GB of input.
Evidence: 93 MB of it was one rebalance of the finished state rows by region, made only to lay out the pending files, although the rows were already spread evenly by invoice id.
Fix: Each task now writes its rows straight into the region folders. A region's commit coalesces them by row count, so the state does not inherit small files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1445 -> 1313 s, shuffle 4.63 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.43 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 588 -> 588 MB; at 6 GB of input CPU 5114 -> 4574 s, shuffle 29.37 -> 17.53 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 8.65 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1376 -> 1476 s, shuffle 4.65 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.41 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 588 -> 588 MB.

@@ -4,11 +4,12 @@ A pass is not idempotent: a second one can move a status on again. So every comm
 made from the job time, and repeating a call with the same arguments does nothing.
 """
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from fleetledger.functions.expressions import derive, literal, summarize
 from fleetledger.invoices.checks import IS_OVERLONG, overlong_values
@@ -17,6 +18,7 @@ from fleetledger.invoices.rules import advance, state_rows
 from fleetledger.invoices.selection import EVERYTHING, Scope, is_selected, select_invoices
 from fleetledger.invoices.worksheet import EXTRACT_INPUTS, build_worksheet, partial_worksheet, with_state
 from fleetledger.operators.keys import require_unique
+from fleetledger.operators.skew import min_part_rows
 from fleetledger.sources.schemas import EXTRACTED_STATE
 from fleetledger.sources.scratch import materialize
 from fleetledger.sources.store import Store, Write
@@ -122,21 +124,25 @@ class RegionalExtract:
             planned = ExtractPass.of_store(store, release, job_time)
             store.table(PENDING_REJECTS).replace(planned.rejects, label, partition_by="region")
             rows = planned.advanced().selectExpr(*EXTRACTED_STATE, "header_region")
-            pending.replace(rows, label, partition_by="header_region")
+            # The worksheet is spread evenly by invoice, whatever the size of a region, so it needs no shuffle.
+            pending.replace(rows, label, partition_by="header_region", rebalance=False)
         return cls(store, label)
 
     def open_regions(self) -> list[str | None]:
         """The regions that are not committed yet."""
         done = {write.label for write in self._state.history()}
-        return [region for region in sorted(self._has_rejects, key=str) if self._label(region) not in done]
+        return [region for region in sorted(self._counts, key=str) if self._label(region) not in done]
 
     def write_region(self, region: str | None) -> Write:
         """Commit a region's rejects and write its state rows, which stay invisible until committed."""
-        if self._has_rejects[region]:
+        counts = self._counts[region]
+        if counts.rejects:
             rejects = self._rejects.where(self._rejects.region.eqNullSafe(region))
             self.store.table(EXTRACT_REJECTS).append(rejects, self._label(region))
         rows = self._rows.where(self._rows.header_region.eqNullSafe(region))
-        return self._state.prepare(state_rows(rows), "upsert", self._label(region), key=STATE_KEY)
+        # Pending rows lie in a file per task that made them; the state should not inherit many small files.
+        files = max(1, math.ceil(counts.accepted / min_part_rows(self.store.spark)))
+        return self._state.prepare(state_rows(rows).coalesce(files), "upsert", self._label(region), key=STATE_KEY)
 
     def finish(self) -> None:
         """Write and commit the open regions, one after another."""
@@ -147,10 +153,11 @@ class RegionalExtract:
         return f"{self.label} {region!r}"
 
     @cached_property
-    def _has_rejects(self) -> dict[str | None, bool]:
+    def _counts(self) -> dict[str | None, Row]:
         accepted = self._rows.selectExpr("header_region AS region", "false AS rejected")
         invoices = accepted.union(self._rejects.selectExpr("region", "true"))
-        return dict(summarize(invoices, ["region"], rejects="bool_or(rejected)").collect())
+        counts = summarize(invoices, ["region"], accepted="count_if(NOT rejected)", rejects="count_if(rejected)")
+        return {row.region: row for row in counts.collect()}
 
 
 def extract_by_region(store: Store, job_time: datetime, release: Release = REPROCESS) -> None:

@@ -96,9 +96,11 @@ class Table:
             raise KeyError(f"{self.path} has no write labelled {label!r}")
         return self._scan(writes).drop("_write")
 
-    def replace(self, rows: DataFrame, label: str | None = None, partition_by: str | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, label: str | None = None, partition_by: str | None = None, rebalance: bool = True
+    ) -> None:
         """Make these rows the whole table."""
-        self._write_once(rows, "replace", label, partition_by=partition_by)
+        self._write_once(rows, "replace", label, partition_by=partition_by, rebalance=rebalance)
 
     def append(self, rows: DataFrame, label: str | None = None, partition_by: str | None = None) -> None:
         """Add rows. They may bring new columns, which are null in the rows already stored."""
@@ -119,16 +121,21 @@ class Table:
         partition_by: str | None = None,
         key: Sequence[str] = (),
         nulls_match: bool = True,
+        rebalance: bool = True,
     ) -> Write:
-        """Write the files of a change; readers see nothing of it before `commit`."""
+        """Write the files of a change; readers see nothing of it before `commit`.
+
+        Without `rebalance`, a partitioned write shuffles nothing, and each task writes a file per value it holds.
+        """
         columns = dict(rows.dtypes)
         if mode != "replace":
             self._require_stored_types(columns)
         number = next(n for n in count(self.version() + 1) if not self._folder.exists(f"_write={n}"))
         write = Write(number, label, mode, columns, partition_by, list(key), nulls_match)
-        # Rebalancing gives small partition values one file each and spreads large ones over many tasks.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(self._location(write))
+        if partition_by and rebalance:
+            # Rebalancing gives small partition values one file each and spreads large ones over many tasks.
+            rows = rows.hint("rebalance", partition_by)
+        rows.write.parquet(self._location(write), partitionBy=partition_by)
         return write
 
     def commit(self, write: Write) -> None:

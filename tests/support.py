@@ -165,20 +165,41 @@ def settings(spark: SparkSession, values: dict[str, str]):
 
 
 @contextmanager
-def scans_of(spark: SparkSession, table: str):
-    """Yields a list that afterwards holds the description of each scan of an input table run within the context."""
+def plans_run(spark: SparkSession):
+    """Yields a list that afterwards holds the tree and the node descriptions of each plan run within the context."""
     status = spark._jsparkSession.sharedState().statusStore()
 
     def executions():
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return status.executionsList()
 
-    scans, first = [], executions().last().executionId() + 1 if status.executionsCount() else 0
+    plans, first = [], executions().last().executionId() + 1 if status.executionsCount() else 0
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        yield scans
-    sampled = set()
+        yield plans
     for number in range(first, executions().last().executionId() + 1):
         tree, *nodes = status.execution(number).get().physicalPlanDescription().split("\n\n")
+        plans.append((tree, nodes))
+
+
+@contextmanager
+def shuffles_run(spark: SparkSession):
+    """Yields a list that afterwards holds the set of column names of each shuffle run within the context."""
+    shuffles = []
+    with plans_run(spark) as plans:
+        yield shuffles
+    for tree, nodes in plans:
+        ran = tuple(re.findall(r"\bExchange (\(\d+\))", tree.split("== Initial Plan ==")[0]))
+        shuffles.extend(set(re.findall(r"(\w+)#\d+", node)) for node in nodes if node.strip().startswith(ran))
+
+
+@contextmanager
+def scans_of(spark: SparkSession, table: str):
+    """Yields a list that afterwards holds the description of each scan of an input table run within the context."""
+    scans = []
+    with plans_run(spark) as plans:
+        yield scans
+    sampled = set()
+    for tree, nodes in plans:
         ran = re.findall(r"Scan parquet +(\(\d+\))", tree.split("== Initial Plan ==")[0])
         found = [node for node in nodes if node.strip().startswith(tuple(ran)) and f"/{table}.parquet]" in node]
         if "InMemoryRelation" in tree:

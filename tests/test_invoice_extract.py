@@ -14,6 +14,7 @@ from fleetledger.plans import queries as jobs
 from fleetledger.plans.invoice_extract import EXTRACT_REJECTS, RegionalExtract, extract_by_region, run_extract
 from fleetledger.reports import queries as reports
 from fleetledger.reports.release_changes import RESULT_COLUMNS
+from fleetledger.sources.store import Store
 from tests import brute_force
 from tests.support import EARLIER, NOW, assert_same_rows, bag, header, line, stored
 
@@ -118,6 +119,19 @@ def test_an_interrupted_regional_pass_moves_no_invoice_twice(store_of):
     assert bag(store.read(EXTRACT_REJECTS).select("invoice_id")) == Counter([(8,), (9,)])
 
 
+@pytest.mark.parametrize("regions", [[], [None, "eu", " ", *["EU"] * 50]], ids=["no invoices", "odd regions"])
+def test_a_regional_pass_equals_a_whole_one(spark, store_of, tmp_path, tiny_parts, regions):
+    regional = store_of(
+        invoice_headers=[header(n, region=region) for n, region in enumerate(regions)],
+        invoice_lines=[line(None), line(0), *map(line, range(len(regions)))],
+        extract_state=[stored(1, "Error"), stored(99, None, region=None)],
+    )
+    whole = Store(spark, regional.input_dir, str(tmp_path / "whole"))
+    extract_by_region(regional, NOW, INITIAL)
+    run_extract(whole, NOW, INITIAL)
+    assert_same_rows(bag(regional.read("extract_state")), bag(whole.read("extract_state")))
+
+
 @pytest.mark.parametrize(
     ("query", "release"),
     [(jobs.invoice_extract_initial, INITIAL), (jobs.invoice_extract_full_payment, FULL_PAYMENT_ONLY)],

@@ -9,12 +9,12 @@ from fleetledger.invoices.lines import summarize_lines, with_line_summary
 from fleetledger.invoices.selection import Scope, count_invoices
 from fleetledger.operators import skew
 from fleetledger.operators.ordered import ordered_groups, sum_so_far
-from fleetledger.plans.invoice_extract import run_extract
+from fleetledger.plans.invoice_extract import PENDING_STATE, extract_by_region, run_extract
 from fleetledger.plans.vehicle_load import load_vehicles
 from fleetledger.reports import queries as reports
 from fleetledger.sources.schemas import read_table, read_tables
 from fleetledger.vehicles import queries as vehicles
-from tests.support import NOW, header, line, plan_of, scans_of, settings
+from tests.support import NOW, header, line, plan_of, scans_of, settings, shuffles_run
 
 
 @pytest.fixture(autouse=True)
@@ -96,6 +96,16 @@ def test_a_page_pushes_its_run_and_ids_into_the_scans(spark, hot_invoice, monkey
     assert hot_invoice.read("extract_state").where("invoice_id = 5").first().bo == 30_000
 
 
+def test_regions_are_written_in_few_files_without_shuffling_the_new_state(spark, store_of):
+    headers = [header(n, region="EU" if n % 2 else "AP") for n in range(40)]
+    store = store_of(invoice_headers=headers, invoice_lines=map(line, range(40)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}), shuffles_run(spark) as shuffles:
+        extract_by_region(store, NOW)
+    assert shuffles and not [columns for columns in shuffles if {"header_region", "frm_bo"} <= columns]
+    assert len(store.read(PENDING_STATE).inputFiles()) > 2
+    assert sum("_write=" in file for file in store.read("extract_state").inputFiles()) == 2
+
+
 def test_a_load_reads_the_raw_feed_twice(spark, awkward_store):
     with scans_of(spark, "vehicle_feed") as scans:
         load_vehicles(awkward_store, NOW)
