@@ -5,6 +5,7 @@ headers is then one row to one row, whatever the size of an invoice.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetledger.functions.expressions import all_present, derive
 from fleetledger.functions.text import ascii_upper, joined
@@ -62,22 +63,35 @@ def has_po_prefix(source_code: str) -> str:
     return f"({ascii_upper(source_code)} <=> '{PREFIXING_SOURCE}')"
 
 
-def with_line_summary(headers: DataFrame, summary: DataFrame) -> DataFrame:
+def with_line_summary(headers: DataFrame, summary: DataFrame, shuffle_by_invoice: bool = False) -> DataFrame:
     """Give every header the summary of its rows; `row_count` is null if it has none.
 
     Adds the PO and area that the last active rows name, and `line_error`, null for sound rows.
+    With `shuffle_by_invoice`, the join shares its shuffle with other joins on the invoice id.
     """
-    key = [name for name in STAGING_KEY if name in summary.columns]
     prefix = f"IF({has_po_prefix('last_matched.interface_source_code')}, {PREFIX_LENGTH}, 0)"
-    return derive(
-        headers.join(summary, key, "left"),
-        unmapped_rows="coalesce(unmapped_rows, 0)",
+    summary = derive(
+        summary,
         line_po_number=f"nullif(substring(last_unmatched.conv_po_num, 1 + {prefix}), '')",
         line_area_number="last_active.lookup_code",
+    )
+    return derive(
+        _join_summary(headers, summary, shuffle_by_invoice),
+        unmapped_rows="coalesce(unmapped_rows, 0)",
         line_error=_error_text(),
     )
 
 
+def _join_summary(headers: DataFrame, summary: DataFrame, shuffle_by_invoice: bool) -> DataFrame:
+    key = [name for name in STAGING_KEY if name in summary.columns]
+    if not shuffle_by_invoice or "run_id" not in key:
+        return headers.join(summary, key, "left")
+    # Spark shuffles by every bare equality of a join. Here the run only picks among an invoice's rows, one per run.
+    current = F.expr("invoice_id = _staged_id AND (run_id = _staged_run) IS TRUE")
+    staged = summary.withColumnsRenamed({"invoice_id": "_staged_id", "run_id": "_staged_run"})
+    return headers.join(staged, current, "left").drop("_staged_id", "_staged_run")
+
+
 def _error_text() -> str:
     """The one text for all faults.
 

@@ -16,7 +16,7 @@ from fleetledger.invoices.checks import IS_OVERLONG, overlong_values
 from fleetledger.invoices.releases import REPROCESS, STRICT, Release
 from fleetledger.invoices.rules import advance, state_rows
 from fleetledger.invoices.selection import EVERYTHING, Scope, is_selected, select_invoices
-from fleetledger.invoices.worksheet import EXTRACT_INPUTS, build_worksheet, partial_worksheet, with_state
+from fleetledger.invoices.worksheet import EXTRACT_INPUTS, build_worksheet, partial_worksheet, rule_inputs, with_state
 from fleetledger.operators.keys import require_unique
 from fleetledger.operators.skew import min_part_rows
 from fleetledger.sources.schemas import EXTRACTED_STATE
@@ -43,7 +43,7 @@ class ExtractPass:
     @classmethod
     def of_worksheet(cls, worksheet: DataFrame, release: Release, job_time: datetime) -> "ExtractPass":
         """Work out the worksheet once, and split the invoices that the release selects."""
-        selected = materialize(select_invoices(worksheet, release))
+        selected = materialize(select_invoices(rule_inputs(worksheet), release))
         rejects = derive(overlong_values(selected), rejected_at=literal(job_time))
         return cls(selected.where(f"NOT {IS_OVERLONG}"), rejects, release, job_time)
 

@@ -11,7 +11,7 @@ from fleetledger.invoices.checks import IS_OVERLONG
 from fleetledger.invoices.releases import REPROCESS, Release
 from fleetledger.invoices.rules import advance
 from fleetledger.invoices.selection import is_selected
-from fleetledger.invoices.worksheet import build_worksheet
+from fleetledger.invoices.worksheet import build_worksheet, rule_inputs
 from fleetledger.sources.schemas import BUCKETS
 from fleetledger.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def compare_releases(
     def results(release: Release, name: str) -> DataFrame:
         # Releases that read the same rows share a worksheet.
         if release.knows_runs not in worksheets:
-            worksheets[release.knows_runs] = materialize(build_worksheet(headers, lines, state, release))
+            worksheets[release.knows_runs] = materialize(rule_inputs(build_worksheet(headers, lines, state, release)))
         compared = f"struct({', '.join(columns)})"
         marked = derive(
             worksheets[release.knows_runs],

@@ -1,6 +1,7 @@
 """How an invoice's rows are judged, by example, and that cutting an invoice into slices changes nothing."""
 
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -92,3 +93,18 @@ def test_slices_give_the_findings_of_whole_invoices(spark, tmp_path, all_staged)
         sliced = summarize_lines(lines, all_staged)
     assert "Union" in plan_of(sliced) and "Union" not in plan_of(whole)
     assert_same_rows(bag(sliced.selectExpr("to_json(struct(*))")), bag(whole.selectExpr("to_json(struct(*))")))
+
+
+@pytest.mark.parametrize("shuffle_by_invoice", [False, True])
+def test_a_header_gets_the_summary_of_its_own_run_only(store_of, shuffle_by_invoice):
+    staged = [(1, "7"), (1, "7"), (1, "6"), (1, "5"), (2, None), (None, "7"), (3, "7")]
+    areas = {(1, "7"): "a", (1, "6"): "b", (1, "07"): "c", (2, None): "d", (2, "7"): "e", (None, "7"): "f"}
+    store = store_of(
+        invoice_headers=[header(number, run_id=run) for number, run in staged],
+        invoice_lines=[line(number, run_id=run, lookup_code=area) for (number, run), area in areas.items()],
+    )
+    summary = summarize_lines(store.read("invoice_lines"))
+    invoices = with_line_summary(store.read("invoice_headers"), summary, shuffle_by_invoice)
+    matched = [(1, "7", "a"), (1, "7", "a"), (1, "6", "b")]
+    unmatched = [(1, "5", None), (2, None, None), (None, "7", None), (3, "7", None)]
+    assert bag(invoices.select("invoice_id", "run_id", "line_area_number")) == Counter(matched + unmatched)

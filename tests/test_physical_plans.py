@@ -8,11 +8,11 @@ from fleetledger.invoices import queries as invoices
 from fleetledger.invoices.lines import summarize_lines, with_line_summary
 from fleetledger.invoices.selection import Scope, count_invoices
 from fleetledger.operators import skew
-from fleetledger.operators.ordered import ordered_groups, sum_so_far
+from fleetledger.operators.ordered import SLICE, ordered_groups, sum_so_far
 from fleetledger.plans.invoice_extract import PENDING_STATE, extract_by_region, run_extract
 from fleetledger.plans.vehicle_load import load_vehicles
 from fleetledger.reports import queries as reports
-from fleetledger.sources.schemas import read_table, read_tables
+from fleetledger.sources.schemas import EXTRACTED_STATE, conform, read_table, read_tables
 from fleetledger.vehicles import queries as vehicles
 from tests.support import NOW, header, line, plan_of, scans_of, settings, shuffles_run
 
@@ -75,6 +75,17 @@ def test_a_full_pass_with_a_sliced_invoice_reads_the_lines_four_times(spark, hot
     assert len(scans) == 4
 
 
+@pytest.mark.parametrize("part_rows", ["20", "1000"], ids=["sliced", "whole"])
+def test_a_full_pass_shuffles_headers_totals_and_state_once_each(spark, hot_invoice, part_rows):
+    hot_invoice.table("extract_state").replace(conform(spark.range(3).toDF("invoice_id"), EXTRACTED_STATE))
+    with settings(spark, {skew.MIN_PART_ROWS_SETTING: part_rows}), shuffles_run(spark) as shuffles:
+        run_extract(hot_invoice, NOW)
+    (headers,) = [columns for columns in shuffles if columns & {"check_date", "header_check_date"}]
+    (totals,) = [columns for columns in shuffles if "total_cost" in columns and SLICE not in columns]
+    (state,) = [columns for columns in shuffles if "sent_status" in columns]
+    assert not (headers | totals | state) & {"header_error", "line_error", "company", "last_matched"}
+
+
 def test_the_tasks_that_sort_lines_join_neither_slices_nor_headers(hot_invoice):
     summary = summarize_lines(hot_invoice.read("invoice_lines"))
     plan = plan_of(summary)
