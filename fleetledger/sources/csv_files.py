Tell a CSV file's line ends from its heading alone

Symptom: invoice_staging_ingest read every delivered file twice, 8,338,104 rows in all for 0.05 GB of input.
Evidence: A text scan of the whole delivery (2,160,285 rows, 540 MB) ran before the CSV parse, only to learn whether each heading ends in LF or CRLF.
Fix: Read each file up to the end of its heading, normally one 4 KB block, several files at a time. Compressed files, byte order marks and leading blank lines are handled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1090 -> 988 s, shuffle 4.99 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 11.74 -> 6.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4226 -> 4243 s, shuffle 30.55 -> 30.55 GB, spill 9.20 -> 9.02 GB, read 70.71 -> 38.14 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1090 -> 950 s, shuffle 5.00 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 6.33 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -1,10 +1,15 @@
 """The CSV dialect in which headers and lines are delivered."""
 
-from functools import reduce
+from codecs import BOM_UTF8
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetledger.sources.deliveries import reader_path
+from fleetledger.sources.deliveries import plain_path
+from fleetledger.sources.files import Folder
 from fleetledger.sources.schemas import Columns, ddl
 
 # UTF-8 with a heading line and RFC 4180 quoting; an empty field is null. Spaces are data. The line
@@ -20,6 +25,12 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Opening a file is mostly waiting for the store, so several headings are read at a time.
+_HEADING_READERS = 16
+_BLOCK_BYTES = 4096
+# A longer first line is no heading, and its file is refused however the line ends.
+_MAX_HEADING_BYTES = 1 << 20
+
 
 def read_csv(spark: SparkSession, files: list[str], columns: Columns) -> DataFrame:
     """Read files whose lines end as their heading does, with LF or CRLF.
@@ -34,11 +45,23 @@ def read_csv(spark: SparkSession, files: list[str], columns: Columns) -> DataFra
         rows = reader.csv(some, lineSep=line_end, columnNameOfCorruptRecord="unreadable", enforceSchema=False)
         return rows.selectExpr("*", "_metadata.file_path")
 
-    heading = rf"""endswith(value, '\r') AND translate(lower(value), '"\r\uFEFF', '') = '{",".join(columns)}'"""
-    headings = spark.read.text(files, lineSep="\n").where(heading).select("_metadata.file_path").distinct()
-    crlf = {reader_path(uri) for (uri,) in headings.collect()}
-    kinds = {"\r\n": sorted(crlf), "\n": sorted(set(files) - crlf)}
-    return reduce(DataFrame.union, (read(some, line_end) for line_end, some in kinds.items() if some))
+    files, kinds = sorted(set(files)), defaultdict(list)
+    with ThreadPoolExecutor(_HEADING_READERS) as pool:
+        for file, line_end in zip(files, pool.map(partial(_heading_end, spark), files)):
+            kinds[line_end].append(file)
+    return reduce(DataFrame.union, (read(some, line_end) for line_end, some in kinds.items()))
+
+
+def _heading_end(spark: SparkSession, file: str) -> str:
+    """How the first line that is not blank ends. Spark's own readers would go on through the whole file."""
+    folder, name = plain_path(file).rsplit("/", 1)
+    start = b""
+    with closing(Folder(spark, folder).read_blocks(name, _BLOCK_BYTES)) as blocks:
+        for block in blocks:
+            start = (start + block).removeprefix(BOM_UTF8).lstrip()
+            if b"\n" in start or len(start) > _MAX_HEADING_BYTES:
+                break
+    return "\r\n" if start.partition(b"\n")[0].endswith(b"\r") else "\n"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

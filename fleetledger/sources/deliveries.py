@@ -50,6 +50,11 @@ def reader_path(uri: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
 
 
+def plain_path(path: str) -> str:
+    """The real path of the file that a `reader_path` names."""
+    return re.sub(r"\\(.)", r"\1", path)
+
+
 def add_rows(store: Store, table: str, path: str) -> None:
     """Append the rows of the new Parquet files at `path` to an input table."""
     for delivery in new_deliveries(store, table, path, "parquet"):

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer, on Spark's own file systems."""
 
+from collections.abc import Generator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -47,6 +49,16 @@ class Folder:
         finally:
             stream.close()
 
+    def read_blocks(self, name: str, size: int) -> Generator[bytes, None, None]:
+        """A file's content, `size` bytes at a time, decompressed as Spark's readers would do it."""
+        codecs = getattr(self._spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+        stream = codecs.createInputStream(self._spark._jsparkSession.sessionState().newHadoopConf(), self._entry(name))
+        try:
+            while block := bytes(stream.readNBytes(size)):
+                yield block
+        finally:
+            stream.close()
+
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"_draft-{uuid4().hex}"

@@ -1,5 +1,7 @@
 """Files coming in and going out, and schema changes. The damaged file contents are made up for the tests."""
 
+import bz2
+import gzip
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
@@ -22,6 +24,7 @@ from tests.support import (
     feed,
     header,
     line,
+    plans_run,
     record,
     run,
     stopping_after,
@@ -128,6 +131,43 @@ def test_both_line_ends_are_read_and_quoted_breaks_are_kept(empty_store, tmp_pat
     assert bag(found) == Counter([(breaks, "7"), (None, "7\r"), (None, None)] * 2)
 
 
+def test_delivered_files_are_scanned_once(spark, empty_store, tmp_path):
+    deliver(tmp_path / "lines/a.csv", csv_of("invoice_lines", 1))
+    with plans_run(spark) as plans:
+        invoice_staging.ingest_lines(empty_store, str(tmp_path / "lines"))
+    assert sum("Scan csv" in tree or "Scan text" in tree for tree, _ in plans) == 1
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_line_ends_are_found_in_odd_files(empty_store, tmp_path, end):
+    heading, gap = ",".join(TABLES["invoice_lines"]), "," * (len(TABLES["invoice_lines"]) - 1)
+    quoted = ",".join(f'"{name.upper()}"' for name in TABLES["invoice_lines"])
+    rows = f"{end}1{gap}7{end}{gap}{end}"
+    files = {
+        "marked {1} [2] 3%.csv": f"\ufeff{quoted}{rows}".encode(),
+        "blank lines first.csv": f"{end * 5000}{heading}{rows}".encode(),
+        "packed.csv.gz": gzip.compress(f"{heading}{rows}".encode()),
+        "packed.csv.bz2": bz2.compress(f"{heading}{rows}".encode()),
+        "no rows.csv": f"{heading}{end}".encode(),
+        "no line end.csv": heading.encode(),
+        "empty.csv": b"",
+    }
+    (tmp_path / "lines").mkdir()
+    for name, content in files.items():
+        (tmp_path / "lines" / name).write_bytes(content)
+    invoice_staging.ingest_lines(empty_store, str(tmp_path / "lines"))
+    assert bag(empty_store.read("invoice_lines").select("invoice_id", "run_id")) == {(1, "7"): 4, (None, None): 4}
+    assert empty_store.read(invoice_staging.STAGING_QUARANTINE).isEmpty()
+
+
+@pytest.mark.parametrize("end", ["", "\r"])
+def test_a_heading_with_other_columns_is_refused(empty_store, tmp_path, end):
+    deliver(tmp_path / "lines/a.csv", [row + end for row in csv_of("invoice_headers", 1)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        invoice_staging.ingest_lines(empty_store, str(tmp_path / "lines"))
+    assert not empty_store.table("invoice_lines").exists()
+
+
 def test_every_value_survives_a_csv_delivery(spark, awkward, empty_store, tmp_path):
     jobs = {"invoice_headers": invoice_staging.ingest_headers, "invoice_lines": invoice_staging.ingest_lines}
     for name, ingest in jobs.items():
