Find a delivery's new files once

Symptom: invoice_staging_ingest worked out the list of new files twice for every delivery.
Evidence: The scan of the landing folder, with its anti join against all files taken so far, ran once to test for emptiness and again to record the list, in four stages per delivery.
Fix: Fetch the new paths once, as the readers need them anyway, and record them from that list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1090 -> 988 s, shuffle 4.99 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 11.74 -> 6.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4226 -> 4243 s, shuffle 30.55 -> 30.55 GB, spill 9.20 -> 9.02 GB, read 70.71 -> 38.14 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1090 -> 950 s, shuffle 5.00 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 6.33 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -1,5 +1,6 @@
 """Taking in delivered files so that each counts exactly once, whenever it lands and however often a job runs."""
 
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from fleetledger.sources.schemas import TABLES, ddl, without_empty_texts
 from fleetledger.sources.store import Store
 
 _FILE_COLUMNS = {"file_path": "string"}
+_PATHS_PER_TASK = 10_000
 
 
 class Delivery(NamedTuple):
@@ -38,10 +40,12 @@ def new_deliveries(store: Store, table: str, path: str, file_format: str) -> Ite
             yield delivery(write.label)
 
     landed = store.spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
-    fresh = landed.join(taken.read(empty_as=_FILE_COLUMNS), "file_path", "left_anti")
-    if not fresh.isEmpty():
+    # The readers need these paths as a list anyway. Fetching them now compares them with those taken only once.
+    fresh = landed.join(taken.read(empty_as=_FILE_COLUMNS), "file_path", "left_anti").toArrow()
+    if fresh.num_rows:
         label = f"{table} {file_format} delivery {taken.version() + 1}"
-        taken.append(derive(fresh, found_at=literal(path)).hint("rebalance"), label)
+        listed = store.spark.createDataFrame(fresh).coalesce(math.ceil(fresh.num_rows / _PATHS_PER_TASK))
+        taken.append(derive(listed, found_at=literal(path)), label)
         yield delivery(label)
 
 

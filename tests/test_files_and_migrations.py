@@ -138,6 +138,16 @@ def test_delivered_files_are_scanned_once(spark, empty_store, tmp_path):
     assert sum("Scan csv" in tree or "Scan text" in tree for tree, _ in plans) == 1
 
 
+def test_each_call_compares_the_landed_files_with_those_taken_once(spark, empty_store, tmp_path):
+    for name in ("a", "b", "b"):
+        deliver(tmp_path / f"lines/{name}.csv", csv_of("invoice_lines", 1))
+        with plans_run(spark) as plans:
+            invoice_staging.ingest_lines(empty_store, str(tmp_path / "lines"))
+        assert sum("Scan binaryFile" in tree for tree, _ in plans) == 1
+    assert bag(empty_store.read("invoice_lines").select("invoice_id")) == {(1,): 2}
+    assert len(empty_store.table("invoice_lines").history()) == 2
+
+
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
 def test_line_ends_are_found_in_odd_files(empty_store, tmp_path, end):
     heading, gap = ",".join(TABLES["invoice_lines"]), "," * (len(TABLES["invoice_lines"]) - 1)
